@@ -27,7 +27,8 @@ def _histogram(results: DataFrame) -> DataFrame:
     """Per quiz and best score, the students ``at`` it and ``below`` it, and all the quiz's ``takers``."""
     quiz = Window.partitionBy("quiz_id")
     counts = results.groupBy("quiz_id", "best_score").agg(F.count("*").alias("at"))
-    return counts.withColumns({"below": F.sum("at").over(quiz.orderBy("best_score")) - F.col("at"), "takers": F.sum("at").over(quiz)})
+    below = F.sum("at").over(quiz.orderBy("best_score")) - F.col("at")
+    return counts.withColumns({"below": below, "takers": F.sum("at").over(quiz)})
 
 
 def quiz_standings(attempts: DataFrame) -> DataFrame:
@@ -83,7 +84,9 @@ def student_retake_funnel(attempts: DataFrame) -> DataFrame:
         .groupBy("student_id", "quiz_id", "attempt_number")
         .agg(F.max(passes()).alias("passed"))
     )
-    reached = tries.groupBy("attempt_number").agg(F.count_distinct("student_id").alias("students"), F.count("*").alias("pairs"))
+    reached = tries.groupBy("attempt_number").agg(
+        F.count_distinct("student_id").alias("students"), F.count("*").alias("pairs")
+    )
     # Pairs that never pass are counted under a null number, which only the total includes.
     first_passes = (
         tries.groupBy("student_id", "quiz_id")
@@ -92,6 +95,8 @@ def student_retake_funnel(attempts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("first_passes"))
     )
     counts = ["students", "pairs", "first_passes"]
+    # The windows below are unpartitioned, over one row per attempt number.
+    passed_so_far = F.sum("first_passes").over(Window.orderBy("attempt_number"))
     return (
         union_all([reached, first_passes])
         .groupBy("attempt_number")
@@ -102,7 +107,7 @@ def student_retake_funnel(attempts: DataFrame) -> DataFrame:
             "attempt_number",
             *counts,
             percent("students", first_group_value("students", "attempt_number")).alias("pct_of_first_students"),
-            percent(F.sum("first_passes").over(Window.orderBy("attempt_number")), "all_pairs").alias("passed_so_far_pct"),
+            percent(passed_so_far, "all_pairs").alias("passed_so_far_pct"),
         )
     )
 

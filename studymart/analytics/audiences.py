@@ -55,7 +55,7 @@ def course_bundles(audiences: Overlaps, min_students: int = 20, max_courses: int
     ``all_confidence`` is the share of the most popular course's students who take the whole set.
     """
     return audiences.frequent_sets(min_students, max_courses).selectExpr(
-        *(f"try_element_at(sort_array(items), {position}) AS course_{position}" for position in range(1, max_courses + 1)),
+        *(f"try_element_at(sort_array(items), {n}) AS course_{n}" for n in range(1, max_courses + 1)),
         "size(items) AS bundle_size",
         "shared AS students",
         "shared / largest_size AS all_confidence",

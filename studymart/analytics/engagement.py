@@ -13,7 +13,7 @@ from studymart.sources.spec import Tables
 
 def cohort_retention(students: DataFrame, attempts: DataFrame) -> DataFrame:
     """The share of each signup cohort that takes a quiz in its first month and in each later one."""
-    cohorts = complete(students, "student_id", "signup_date").select("student_id", month_start("signup_date").alias("cohort"))
+    cohorts = complete(students, "student_id", "signup_date").withColumn("cohort", month_start("signup_date"))
     sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
     active_months = (
         complete(attempts, "student_id", "attempt_date")
@@ -38,7 +38,7 @@ def cohort_retention(students: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def study_streaks(attempts: DataFrame) -> DataFrame:
     """Each student's runs of consecutive study days and longest break. The window sees one row per day."""
-    days = complete(attempts, "student_id", "attempt_date").select("student_id", F.to_date("attempt_date").alias("day")).distinct()
+    days = complete(attempts.withColumn("day", F.to_date("attempt_date")), "student_id", "day").distinct()
     timeline = Window.partitionBy("student_id").orderBy("day")
     starts_streak = F.expr("idle_days IS NULL OR idle_days > 0")
     length = F.datediff("day", "streak_start") + 1
@@ -62,16 +62,17 @@ def module_dropoff(sources: Tables) -> DataFrame:
     A stage is a module position that holds a quiz. A student's path is unbroken up to the n-th
     stage exactly if that is also the n-th stage they reached.
     """
-    modules = complete(sources["course_module"], "module_id", "course_id", "sequence").withColumnRenamed("sequence", "module_number")
+    modules = sources["course_module"].withColumnRenamed("sequence", "module_number").dropna()
     quizzes = lookup(sources["quiz"].select("quiz_id", "module_id"), modules, ["module_id"]).drop("module_id")
     stage = ["course_id", "module_number"]
     along_course = Window.partitionBy("course_id").orderBy("module_number")
+    along_path = Window.partitionBy("course_id", "student_id").orderBy("module_number")
     stages = quizzes.select(stage).distinct().withColumn("stage_no", F.row_number().over(along_course))
     reached = (
         lookup(complete(sources["quiz_attempt"], "student_id", "quiz_id"), quizzes, ["quiz_id"])
         .select(*stage, "student_id")
         .distinct()
-        .withColumn("reached_as", F.row_number().over(Window.partitionBy("course_id", "student_id").orderBy("module_number")))
+        .withColumn("reached_as", F.row_number().over(along_path))
         .groupBy(*stage, "reached_as")
         .count()
     )
@@ -98,15 +99,21 @@ def student_course_progress(sources: Tables) -> DataFrame:
     tried = (
         lookup(per_quiz, quizzes, ["quiz_id"], hot=HotKeys(attempts, ["quiz_id"]))
         .groupBy(pair)
-        .agg(F.count("*").alias("quizzes_tried"), F.count("passed_at").alias("quizzes_passed"), F.max("passed_at").alias("last_pass"))
+        .agg(
+            F.count("*").alias("quizzes_tried"),
+            F.count("passed_at").alias("quizzes_passed"),
+            F.max("passed_at").alias("last_pass"),
+        )
     )
-    enrolled = complete(enrollments, *pair, also=("enroll_date",)).groupBy(pair).agg(F.min("enroll_date").alias("enrolled_on"))
+    enrolled = enrollments.dropna(subset=pair).groupBy(pair).agg(F.min("enroll_date").alias("enrolled_on"))
     totals = quizzes.groupBy("course_id").agg(F.count("*").alias("quizzes_total"))
     counts = ["quizzes_total", "quizzes_tried", "quizzes_passed"]
     all_passed = F.col("quizzes_passed") == F.col("quizzes_total")
     status = F.when(F.col("quizzes_tried") == 0, "not_started").when(all_passed, "completed").otherwise("in_progress")
+    progress = enrolled.join(tried, pair, "left")
     return (
-        lookup(enrolled.join(tried, pair, "left"), totals, ["course_id"], "left", hot=HotKeys(enrollments, ["course_id"]))
+        lookup(progress, totals, ["course_id"], "left", hot=HotKeys(enrollments, ["course_id"]))
         .fillna(0, counts)
-        .select(*pair, "enrolled_on", *counts, status.alias("status"), F.when(all_passed, F.col("last_pass")).alias("completed_at"))
+        .withColumns({"status": status, "completed_at": F.when(all_passed, F.col("last_pass"))})
+        .select(*pair, "enrolled_on", *counts, "status", "completed_at")
     )

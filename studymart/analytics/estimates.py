@@ -23,9 +23,10 @@ def student_sketches(sources: Tables) -> DataFrame:
 
     Sketches of further attempts can simply be appended to the stored ones.
     """
-    attempts = with_course(complete(sources["quiz_attempt"], "quiz_id", "student_id", "attempt_date"), sources, "category_id")
+    attempts = complete(sources["quiz_attempt"], "quiz_id", "student_id", "attempt_date")
     return (
-        attempts.groupBy("category_id", month_start("attempt_date").alias("attempt_month"))
+        with_course(attempts, sources, "category_id")
+        .groupBy("category_id", month_start("attempt_date").alias("attempt_month"))
         .agg(F.count("*").alias("attempts"), F.hll_sketch_agg("student_id", SKETCH_BITS).alias("sketch"))
         .withColumn("attempt_month", month_label("attempt_month"))
     )
@@ -40,7 +41,8 @@ def active_students(sketches: DataFrame) -> DataFrame:
 def time_quantiles(sources: Tables, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Estimate percentiles of time spent per course. Each is a time that occurs in the course."""
     attempts = with_course(complete(sources["quiz_attempt"], "quiz_id", "time_spent_seconds"), sources)
-    seconds = F.percentile_approx("time_spent_seconds", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
+    quantiles = [percentile / 100 for percentile in percentiles]
+    seconds = F.percentile_approx("time_spent_seconds", quantiles, QUANTILE_ACCURACY)
     return attempts.groupBy("course_id").agg(
         F.count("*").alias("attempts"),
         *(seconds[position].alias(f"p{percentile}_seconds") for position, percentile in enumerate(percentiles)),
@@ -63,7 +65,8 @@ def category_overlap(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     Enrollments shrink to one theta sketch per category. Each sketch then meets those before it,
     which makes exactly the rows of the result.
     """
-    enrolled = lookup(complete(enrollments, "course_id", "student_id"), complete(courses, "course_id", "category_id"), ["course_id"])
+    categories = complete(courses, "course_id", "category_id")
+    enrolled = lookup(complete(enrollments, "course_id", "student_id"), categories, ["course_id"])
     sketches = enrolled.groupBy("category_id").agg(F.theta_sketch_agg("student_id", SKETCH_BITS).alias("sketch"))
     numbered = number_staged_rows(stage(sketches), "position")
     later = numbered.filter("position > 1").selectExpr(
@@ -91,7 +94,8 @@ def draw_sample(sources: Tables, size: int = 2000, seed: int = 0) -> DataFrame:
     per_quiz = attempts.groupBy("quiz_id").count().join(quizzes, "quiz_id")
     populations = stage(per_quiz.groupBy("category_id").agg(F.sum("count").alias("population")))
     enough = size + 10 * size**0.5 + 100
-    drawn = lookup(attempts.withColumn("draw", F.rand(seed)), lookup(quizzes, populations, ["category_id"]), ["quiz_id"])
+    sized = lookup(quizzes, populations, ["category_id"])
+    drawn = lookup(attempts.withColumn("draw", F.rand(seed)), sized, ["quiz_id"])
     likely = drawn.filter(F.col("draw") * F.col("population") < enough)
     return top_per_group(likely, ["category_id"], ["draw"], size).drop("draw", "place")
 

@@ -25,12 +25,11 @@ def overlapping_attempts(attempts: DataFrame) -> DataFrame:
     """
     attempt = ["student_id", "quiz_id", "attempt_date", "time_spent_seconds"]
     ends_at = "attempt_date + make_dt_interval(0, 0, 0, time_spent_seconds)"
-    events = (
-        complete(attempts, *attempt)
-        .filter("time_spent_seconds > 0")
-        .distinct()
-        .selectExpr(*attempt, f"stack(2, attempt_date, 1, {ends_at}, 0) AS (moment, is_start)")
-    )
+    timed = complete(attempts, *attempt).filter("time_spent_seconds > 0")
+    hot = HotKeys(timed, ["student_id"])
+    # Without a hot student, one shuffle by student serves every step below.
+    spans = (timed if hot else timed.repartition("student_id")).distinct()
+    events = spans.selectExpr(*attempt, f"stack(2, attempt_date, 1, {ends_at}, 0) AS (moment, is_start)")
     is_start = F.col("is_start")
     scopes = [
         RunningSums({"started": is_start, "ended": 1 - is_start}),
@@ -38,7 +37,7 @@ def overlapping_attempts(attempts: DataFrame) -> DataFrame:
     ]
     # Ends sort before starts at the same moment, so attempts that only touch do not overlap.
     order = ["moment", "is_start", "quiz_id", "time_spent_seconds"]
-    swept = running_sums(events, ["student_id"], order, scopes, HotKeys(complete(attempts, "student_id"), ["student_id"]))
+    swept = running_sums(events, ["student_id"], order, scopes, hot)
     others_started, others_ended = F.expr("started - started_here"), F.expr("ended - ended_here")
     return (
         swept.groupBy(attempt)
@@ -70,7 +69,7 @@ def detect_suspicious_students(
     per_quiz = timed.groupBy("student_id", "quiz_id").agg(
         F.avg("score").alias("score"), F.avg(-F.ln("time_spent_seconds")).alias("speed")
     )
-    results = lookup(per_quiz, quizzes.select("quiz_id", "max_score"), ["quiz_id"], "left", hot=HotKeys(timed, ["quiz_id"]))
+    results = lookup(per_quiz, quizzes, ["quiz_id"], "left", hot=HotKeys(timed, ["quiz_id"]))
     signals = ("score", "speed")
     results, platform = observed(
         results.select("student_id", "quiz_id", score_share().alias("score"), "speed"),

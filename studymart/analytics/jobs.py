@@ -104,7 +104,8 @@ def course_path_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_active_students(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store a sketch per category and month, and estimate distinct students at every level from them."""
-    return estimates.active_students(_stored("student_sketches", estimates.student_sketches(Sources(spark, source_dir))))
+    sketches = _stored("student_sketches", estimates.student_sketches(Sources(spark, source_dir)))
+    return estimates.active_students(sketches)
 
 
 def approx_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

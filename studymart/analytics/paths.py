@@ -20,14 +20,17 @@ def student_paths(enrollments: DataFrame) -> DataFrame:
 
 def arrivals(paths: DataFrame) -> DataFrame:
     """How many students (``weight``) come to course ``dst`` from course ``src``, which is null if they start there."""
-    return paths.selectExpr("previous_course AS src", "course_id AS dst").groupBy("src", "dst").agg(F.count("*").alias("weight"))
+    moves = paths.selectExpr("previous_course AS src", "course_id AS dst")
+    return moves.groupBy("src", "dst").agg(F.count("*").alias("weight"))
 
 
 def course_flow_rank(enrollments: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Score courses by PageRank over the students' moves, to find those that paths lead to."""
     moves = stage(arrivals(student_paths(enrollments)))
     ranked = page_rank(moves.selectExpr("dst AS node"), moves.filter("src IS NOT NULL"), iterations, damping)
-    return ranked.selectExpr("node AS course_id", "weight_in AS moves_in", "weight_out AS moves_out", "rank AS flow_rank")
+    return ranked.withColumnsRenamed(
+        {"node": "course_id", "weight_in": "moves_in", "weight_out": "moves_out", "rank": "flow_rank"}
+    )
 
 
 def course_path_lengths(enrollments: DataFrame, min_students: int = 3) -> DataFrame:

@@ -1,11 +1,15 @@
 """Quiz difficulty with the strength of the takers taken out, by alternating between the two sides."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.analytics.assessment import best_scores
 from studymart.functions.measures import PASS_MARK, USUAL_MAX_SCORE, score_share
-from studymart.operators.joins import lookup, union_all
+from studymart.operators.joins import RepeatedLookup, lookup, union_all
 from studymart.operators.skew import HotKeys
 from studymart.sources.files import OwnFolder
 from studymart.sources.scratch import observed, scratch_folder, stage
@@ -15,21 +19,34 @@ PRIOR_RESULTS = 5
 MIN_VARIANCE = 1e-4
 
 
+@dataclass(frozen=True)
 class _Results:
-    """One ``result`` per student and quiz, staged once for any number of passes."""
+    """One ``result`` per student and quiz, ready to be joined to either side's estimates many times."""
 
-    def __init__(self, rows: DataFrame, result: Column, scratch: OwnFolder):
-        rows = rows.select("student_id", "quiz_id", result.alias("result"))
-        rows, seen = observed(rows, mean=F.avg("result"), variance=F.var_pop("result"))
-        self.rows = stage(rows, folder=scratch)
-        self.mean, self.variance = seen.get["mean"] or 0.0, seen.get["variance"] or 0.0
-        self._hot = {key: HotKeys(self.rows, [key]) for key in ("student_id", "quiz_id")}
+    rows: DataFrame
+    mean: float
+    variance: float
+    with_students: RepeatedLookup
+    with_quizzes: RepeatedLookup
+    scratch: OwnFolder
 
     def per_quiz(self, students: DataFrame, *aggregates: Column) -> DataFrame:
-        return lookup(self.rows, students, ["student_id"], hot=self._hot["student_id"]).groupBy("quiz_id").agg(*aggregates)
+        return self.with_students.join(students).groupBy("quiz_id").agg(*aggregates)
 
     def per_student(self, quizzes: DataFrame, *aggregates: Column) -> DataFrame:
-        return lookup(self.rows, quizzes, ["quiz_id"], hot=self._hot["quiz_id"]).groupBy("student_id").agg(*aggregates)
+        """The quizzes' estimates are written first, which cuts the lineage once per iteration."""
+        return self.with_quizzes.join(stage(quizzes, folder=self.scratch)).groupBy("student_id").agg(*aggregates)
+
+
+@contextmanager
+def _prepared(tries: DataFrame, result: Column) -> Iterator[_Results]:
+    rows = tries.select("student_id", "quiz_id", result.alias("result"))
+    rows, seen = observed(rows, mean=F.avg("result"), variance=F.var_pop("result"))
+    with scratch_folder(tries.sparkSession, "results") as scratch:
+        rows = stage(rows, folder=scratch)
+        mean, variance = seen.get["mean"] or 0.0, seen.get["variance"] or 0.0
+        with RepeatedLookup(rows, ["student_id"]) as with_students, RepeatedLookup(rows, ["quiz_id"]) as with_quizzes:
+            yield _Results(rows, mean, variance, with_students, with_quizzes, scratch)
 
 
 def _first_tries(attempts: DataFrame) -> DataFrame:
@@ -41,15 +58,13 @@ def adjusted_quiz_difficulty(attempts: DataFrame, iterations: int = 10) -> DataF
 
     Fits ``result = mean + quiz effect + student effect`` by ridge-regularized alternating least squares.
     """
-    with scratch_folder(attempts.sparkSession, "effects") as scratch:
-        results = _Results(_first_tries(attempts), F.col("best_score"), scratch)
-        effect = (F.sum(F.col("result") - results.mean - F.col("effect")) / (F.count("*") + PRIOR_RESULTS)).alias("effect")
+    with _prepared(_first_tries(attempts), F.col("best_score")) as results:
+        effect = _shrunk_mean(f"result - {results.mean}D - effect", 0.0).alias("effect")
         per_quiz = [effect, F.count("*").alias("students"), F.avg("result").alias("raw_mean")]
         quizzes = results.rows.withColumn("effect", F.lit(0.0)).groupBy("quiz_id").agg(*per_quiz)
         for _ in range(iterations - 1):
-            students = results.per_student(stage(quizzes.select("quiz_id", "effect"), folder=scratch), effect)
-            quizzes = results.per_quiz(students, *per_quiz)
-        return stage(quizzes.select("quiz_id", "students", "raw_mean", (F.col("effect") + results.mean).alias("adjusted_mean")))
+            quizzes = results.per_quiz(results.per_student(quizzes.select("quiz_id", "effect"), effect), *per_quiz)
+        return stage(quizzes.withColumn("adjusted_mean", F.col("effect") + results.mean).drop("effect"))
 
 
 def calibrate_quizzes(attempts: DataFrame, quizzes: DataFrame, iterations: int = 6) -> DataFrame:
@@ -62,8 +77,7 @@ def calibrate_quizzes(attempts: DataFrame, quizzes: DataFrame, iterations: int =
     """
     hot_quizzes = HotKeys(attempts, ["quiz_id"])
     tries = lookup(_first_tries(attempts), quizzes.select("quiz_id", "max_score"), ["quiz_id"], hot=hot_quizzes)
-    with scratch_folder(attempts.sparkSession, "calibration") as scratch:
-        results = _Results(tries, score_share("best_score"), scratch)
+    with _prepared(tries, score_share("best_score")) as results:
         variance = max(results.variance, MIN_VARIANCE)
         precision = "(1 + sum(slope * slope / noise))"
         posterior = [
@@ -81,7 +95,8 @@ def calibrate_quizzes(attempts: DataFrame, quizzes: DataFrame, iterations: int =
             F.count("*").alias("takers"),
         )
         for _ in range(iterations):
-            items = stage(results.per_quiz(results.per_student(items, *posterior), *refit), folder=scratch)
+            items = results.per_quiz(results.per_student(items, *posterior), *refit)
+        items = stage(items, folder=results.scratch)
         calibrated = [
             items.selectExpr(
                 "'quiz' AS entity",
@@ -91,7 +106,11 @@ def calibrate_quizzes(attempts: DataFrame, quizzes: DataFrame, iterations: int =
                 "slope / sqrt(noise) AS discrimination",
             ),
             results.per_student(items, *posterior).selectExpr(
-                "'student' AS entity", "student_id AS entity_id", "responses", "ability", "sqrt(uncertainty) AS standard_error"
+                "'student' AS entity",
+                "student_id AS entity_id",
+                "responses",
+                "ability",
+                "sqrt(uncertainty) AS standard_error",
             ),
         ]
         return stage(union_all(calibrated))

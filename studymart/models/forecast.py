@@ -2,16 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studymart.functions.dates import start_of
-from studymart.plans.links import complete, with_course
+from studymart.plans.links import with_course
+from studymart.sources.scratch import stage
 from studymart.sources.spec import Tables
 
-# The days after which an observation counts half, for a category's level and for the weekly pattern.
-LEVEL_HALF_LIFE = 21
-PATTERN_HALF_LIFE = 180
+# The weeks after which an observation counts half, for a category's level and for the weekly pattern.
+LEVEL_HALF_LIFE = 3
+PATTERN_HALF_LIFE = 26
 
 
 def forecast_daily_attempts(sources: Tables, first_day: date, days: int = 28) -> DataFrame:
@@ -21,22 +22,28 @@ def forecast_daily_attempts(sources: Tables, first_day: date, days: int = 28) ->
     a week. The shares are pooled over all categories, since a small one alone is mostly noise.
     Whole weeks are weighted alike, so the day of the week that history ends on does not matter.
     """
-    past = complete(sources["quiz_attempt"], "quiz_id", "attempt_date").filter(F.col("attempt_date") < start_of(F.lit(first_day)))
-    daily = with_course(past, sources, "category_id").groupBy("category_id", F.datediff("attempt_date", F.lit(first_day)).alias("day")).count()
+    past = sources["quiz_attempt"].filter(F.col("attempt_date") < start_of(F.lit(first_day)))
+    day = F.datediff("attempt_date", F.lit(first_day)).alias("day")
+    daily = stage(with_course(past, sources, "category_id").groupBy("category_id", day).count())
+    weeks_ago, weekday = F.expr("(-1 - day) div 7"), F.expr("pmod(day, 7)")
+
+    def decayed_count(half_life: float) -> Column:
+        return F.sum(F.col("count") * 0.5 ** (weeks_ago / half_life))
 
-    level_decay, pattern_decay = 0.5 ** (7 / LEVEL_HALF_LIFE), 0.5 ** (7 / PATTERN_HALF_LIFE)
-    weeks_ago = F.expr("(-1 - day) div 7")
-    for_level, for_pattern = (F.col("count") * F.pow(F.lit(decay), weeks_ago) for decay in (level_decay, pattern_decay))
     # The weights of all weeks since the category began, those without attempts included.
-    total_weight = (1 - F.pow(F.lit(level_decay), F.max(weeks_ago) + 1)) / (1 - level_decay)
-    by_weekday = [F.sum(F.when(F.pmod("day", F.lit(7)) == weekday, for_pattern).otherwise(0.0)) for weekday in range(7)]
-    categories = daily.groupBy("category_id").agg((F.sum(for_level) / total_weight).alias("weekly"), F.array(*by_weekday).alias("pattern"))
-
-    same_day = Window.partitionBy("day")
-    on_weekday = F.sum(F.expr("pattern[day % 7]")).over(same_day)
-    in_week = F.sum(F.aggregate("pattern", F.lit(0.0), lambda total, part: total + part)).over(same_day)
-    return categories.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).select(
-        "category_id",
-        F.date_add(F.lit(first_day), "day").alias("forecast_day"),
-        (F.col("weekly") * (on_weekday + 1) / (in_week + 7)).alias("attempts_forecast"),
+    total_weight = (1 - 0.5 ** ((F.max(weeks_ago) + 1) / LEVEL_HALF_LIFE)) / (1 - 0.5 ** (1 / LEVEL_HALF_LIFE))
+    levels = daily.groupBy("category_id").agg((decayed_count(LEVEL_HALF_LIFE) / total_weight).alias("weekly"))
+    pattern = (
+        daily.groupBy(weekday.alias("weekday"))
+        .agg(decayed_count(PATTERN_HALF_LIFE).alias("volume"))
+        .withColumn("share", F.try_divide("volume", F.sum("volume").over(Window.partitionBy())))
+    )
+    return (
+        levels.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .join(pattern, weekday == F.col("weekday"), "left")
+        .select(
+            "category_id",
+            F.date_add(F.lit(first_day), "day").alias("forecast_day"),
+            F.expr("weekly * coalesce(share, 0) AS attempts_forecast"),
+        )
     )

@@ -16,7 +16,7 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: Colu
     Without examples of both outcomes there is nothing to fit, and the probability is the smoothed base rate.
     """
     names = [f"x{position}" for position in range(len(features))]
-    table = examples.select(*(feature.cast("double") for feature in features), label.cast("double")).toDF(*names, "label")
+    table = examples.select(*(column.cast("double") for column in (*features, label))).toDF(*names, "label")
     table, seen = observed(table, examples=F.count("*"), positives=F.count_if(F.col("label") == 1))
     with scratch_folder(examples.sparkSession, "training") as scratch:
         table = stage(table, folder=scratch)
@@ -25,5 +25,5 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: Colu
             return F.lit((positives + 1) / (total + 2))
         vectors = table.select(array_to_vector(F.array(*names)).alias("features"), "label")
         model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(vectors)
-    log_odds = sum((float(weight) * feature for weight, feature in zip(model.coefficients, features)), F.lit(model.intercept))
+    log_odds = model.intercept + sum(float(weight) * feature for weight, feature in zip(model.coefficients, features))
     return 1 / (1 + F.exp(-log_odds))

@@ -52,9 +52,10 @@ class PassModel:
 
 def _fit_effect(pairs: DataFrame, key: str, name: str, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
     """Return each key's effect, and the pairs with their leave-one-out effect moved out of the ``residual``."""
-    totals = stage(pairs.groupBy(key).agg(F.sum("residual").alias("total"), (F.count("*") + PRIOR_RESULTS).alias("weight")))
+    totals = stage(pairs.groupBy(key).agg(F.sum("residual"), F.count("*") + PRIOR_RESULTS).toDF(key, "total", "weight"))
     without_own = F.expr("(total - residual) / (weight - 1)")
-    explained = lookup(pairs, totals, [key], hot=hot).withColumns({name: without_own, "residual": F.col("residual") - without_own})
+    moved = {name: without_own, "residual": F.col("residual") - without_own}
+    explained = lookup(pairs, totals, [key], hot=hot).withColumns(moved)
     return totals.selectExpr(key, f"total / weight AS {name}"), explained.drop("total", "weight")
 
 

@@ -9,68 +9,72 @@ from studymart.analytics.paths import arrivals, student_paths
 from studymart.operators.joins import lookup, union_all
 from studymart.operators.keys import surrogate_keys
 from studymart.operators.olap import top_per_group
-from studymart.operators.skew import HotKeys
+from studymart.operators.skew import shuffle_partitions
 from studymart.sources.scratch import stage
 
-# The model: a student's latest courses vote for their most common successors, each half as strongly as the next newer.
+# The model's memory: a student's latest courses, each counting half as much as the next newer.
 RECENT_COURSES = 3
-SUCCESSORS = 20
 RECENCY_DECAY = 0.5
 # A move's probability is shrunk as if this many more students had gone elsewhere.
 PRIOR_STUDENTS = 10
-RANKS_PER_ROW = 1024
+POSITIONS_PER_ROW = 1024
 
 
 def recommend_courses(enrollments: DataFrame, courses: DataFrame, cutoff: date, places: int = 5) -> DataFrame:
-    """Recommend courses that a student has not taken, from enrollments before the cutoff.
+    """Recommend courses that a student has not taken, from the enrollments before the cutoff.
 
-    Courses are scored by how often others moved on to them from the student's latest courses.
-    Popularity breaks ties and fills the remaining places, so a list is short only if the student
-    has taken nearly everything.
+    A course scores by the likeliest move to it from one of the student's latest courses; courses
+    without such a move follow by popularity. The result is exact without scoring every course: a
+    student with n courses finds enough new ones among the first n + ``places`` of any ranked list.
     """
-    past = lookup(enrollments.filter(F.col("enroll_date") < F.lit(cutoff)), courses.select("course_id"), ["course_id"], "left_semi")
-    paths = stage(student_paths(past))
-    moves = stage(arrivals(paths))
-    audience = moves.groupBy(F.col("dst").alias("course_id")).agg(F.sum("weight").alias("students"))
-    popular = surrogate_keys(audience, "popularity_rank", [F.desc("students"), "course_id"])
-
+    past = enrollments.filter(F.col("enroll_date") < F.lit(cutoff))
+    paths = stage(student_paths(lookup(past, courses.select("course_id"), ["course_id"], "left_semi")))
+    entries = _ranked_lists(arrivals(paths))
+    offers = lookup(_positions_to_read(paths, entries, places), entries.drop("source"), ["position"])
     candidates = [
-        _successor_votes(paths, moves, popular),
-        _popular_fill(paths, popular, places),
+        offers.selectExpr("student_id", "course_id", "trust * weight AS score", "position"),
         paths.selectExpr("student_id", "course_id", "true AS taken"),
     ]
-    scored = (
+    new_courses = (
         union_all(candidates)
         .groupBy("student_id", "course_id")
-        .agg(F.sum("votes").alias("votes"), F.min("popularity_rank").alias("popularity_rank"), F.max("taken").alias("taken"))
+        .agg(F.min(F.struct(-F.col("score"), "position")).alias("best_offer"), F.max("taken").alias("taken"))
         .filter("taken IS NULL")
     )
-    best_first = [F.desc_nulls_last("votes"), F.asc_nulls_last("popularity_rank"), "course_id"]
-    return top_per_group(scored, ["student_id"], best_first, places).select("student_id", "place", "course_id")
+    return top_per_group(new_courses, ["student_id"], ["best_offer"], places).select("student_id", "place", "course_id")
 
 
-def _successor_votes(paths: DataFrame, moves: DataFrame, popular: DataFrame) -> DataFrame:
-    successors = (
-        top_per_group(moves.filter("src IS NOT NULL"), ["src"], [F.desc("weight"), "dst"], SUCCESSORS)
-        .join(popular.selectExpr("course_id AS src", "students"), "src")
-        .selectExpr("src", "dst", f"weight / (students + {PRIOR_STUDENTS}) AS probability")
+def _ranked_lists(moves: DataFrame) -> DataFrame:
+    """Each ``source`` course's successors, and all courses under a null source, numbered through, commonest first."""
+    both = moves.groupingSets([("src", "dst"), ("dst",)], "src", "dst").agg(
+        F.sum("weight").alias("weight"), F.grouping("src").alias("is_overall")
     )
-    recent = top_per_group(paths, ["student_id"], [F.desc("enrolled_on"), F.desc("course_id")], RECENT_COURSES)
-    voting = lookup(recent.withColumnRenamed("course_id", "src"), successors, ["src"], hot=HotKeys(paths, ["course_id"]))
-    return voting.selectExpr("student_id", "dst AS course_id", f"probability * pow({RECENCY_DECAY}, place - 1) AS votes")
+    entries = both.filter("src IS NOT NULL OR is_overall = 1").selectExpr("src AS source", "dst AS course_id", "weight")
+    return surrogate_keys(entries, "position", ["source", F.desc("weight"), "course_id"])
 
 
-def _popular_fill(paths: DataFrame, popular: DataFrame, places: int) -> DataFrame:
-    """A student with n courses is offered the n + ``places`` most popular, of which enough must be new.
-
-    The ranks are counted out in blocks, so that one huge account does not do it all in one task.
-    """
+def _positions_to_read(paths: DataFrame, entries: DataFrame, places: int) -> DataFrame:
+    """The list entries that each student needs, with the ``trust`` that turns an entry's weight into a score."""
+    lists = entries.groupBy(F.struct("source").alias("list")).agg(
+        F.min("position").alias("first"), F.max("position").alias("last"), F.sum("weight").alias("total")
+    )
+    recent = top_per_group(paths, ["student_id"], [F.desc("enrolled_on"), F.desc("course_id")], RECENT_COURSES)
+    wanted = recent.join(paths.groupBy("student_id").count(), "student_id").selectExpr(
+        "student_id",
+        "place",
+        f"count + {places} AS depth",
+        f"stack(2, course_id, pow({RECENCY_DECAY}, place - 1), NULL, 0D) AS (source, recency)",
+    )
+    wanted = stage(wanted.filter("source IS NOT NULL OR place = 1").withColumn("list", F.struct("source")))
+    # Positions are counted out in blocks, so that one huge account does not do it all in one task.
     blocks = (
-        paths.groupBy("student_id")
-        .agg((F.count("*") + places).alias("last_rank"))
-        .selectExpr("*", f"explode(sequence(1L, last_rank, {RANKS_PER_ROW})) AS first_rank")
+        lookup(wanted, lists, ["list"])
+        .withColumn("last", F.expr("least(last, first + depth - 1)"))
+        .withColumn("first", F.explode(F.sequence("first", "last", F.lit(POSITIONS_PER_ROW))))
+        .repartition(shuffle_partitions(paths.sparkSession), "student_id", "first")
     )
-    ranks = blocks.repartition("student_id", "first_rank").selectExpr(
-        "student_id", f"explode(sequence(first_rank, least(first_rank + {RANKS_PER_ROW - 1}, last_rank))) AS popularity_rank"
+    return blocks.selectExpr(
+        "student_id",
+        f"recency / (total + {PRIOR_STUDENTS}) AS trust",
+        f"explode(sequence(first, least(first + {POSITIONS_PER_ROW - 1}, last))) AS position",
     )
-    return lookup(ranks, popular.drop("students"), ["popularity_rank"])

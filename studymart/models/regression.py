@@ -29,7 +29,11 @@ def fit_score_model(sources: Tables) -> DataFrame:
     unique = f"t_varies AND n_varies AND tt * nn - tn * tn > {COLLINEAR_WITHIN} * tt * nn"
     return (
         moments.selectExpr("*", f"if({unique}, tt * nn - tn * tn, NULL) AS determinant")
-        .selectExpr("*", "(ty * nn - ny * tn) / determinant AS per_log_second", "(ny * tt - ty * tn) / determinant AS per_attempt")
+        .selectExpr(
+            "*",
+            "(ty * nn - ny * tn) / determinant AS per_log_second",
+            "(ny * tt - ty * tn) / determinant AS per_attempt",
+        )
         .selectExpr(
             "category_id",
             "attempts",

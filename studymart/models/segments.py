@@ -20,7 +20,8 @@ MIN_SPREAD = 1e-9
 
 def segment_students(attempts: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Describe each student by activity, score, pace and retaking, and cluster the standardized features by k-means."""
-    measured = complete(attempts, "student_id", "score", "attempt_number", "time_spent_seconds").filter("time_spent_seconds > 0")
+    timed = attempts.filter("time_spent_seconds > 0")
+    measured = complete(timed, "student_id", "score", "attempt_number", "time_spent_seconds")
     students, seen = observed(
         measured.groupBy("student_id").agg(*(F.expr(formula).alias(name) for name, formula in FEATURES.items())),
         students=F.count("*"),

@@ -50,26 +50,35 @@ def check_bounds(rows: DataFrame, id_column: str, columns: Sequence[ColumnSpec])
 def audit_tables(tables: Tables, specs: Collection[TableSpec]) -> DataFrame:
     """Count the violations of every declared constraint: keys, links, required values and bounds.
 
-    Returns ``table_name``, ``rule`` and ``violations``, with no row for a rule that holds.
+    Each table's key is one integer column. Returns ``table_name``, ``rule`` and ``violations``,
+    with no row for a rule that holds.
     """
     findings = []
     for spec in specs:
-        rows = tables[spec.name]
-        checks = []
-        if spec.key:
-            checks.append(check_primary_key(rows, spec.key).selectExpr("'primary_key' AS rule", "row_count"))
-        if rules := constraint_rules(spec):
-            broken = F.array_compact(F.array(*(F.when(F.expr(test), rule) for rule, test in rules.items())))
-            faulty = rows.filter(" OR ".join(rules.values()))
-            checks.append(faulty.select(F.explode(broken).alias("rule"), F.lit(1).alias("row_count")))
+        rows, table = tables[spec.name], f"'{spec.name}' AS table_name"
+        findings.append(_audit_rows(rows, spec).selectExpr(table, "rule", "row_count"))
         for column in spec.columns:
             if column.parent:
                 orphans = check_foreign_key(rows, tables[column.parent], [column.name])
-                checks.append(orphans.select(F.lit(f"unknown_{column.name}").alias("rule"), "row_count"))
-        findings += [check.withColumn("table_name", F.lit(spec.name)) for check in checks]
+                findings.append(orphans.selectExpr(table, f"'unknown_{column.name}' AS rule", "row_count"))
     return union_all(findings).groupBy("table_name", "rule").agg(F.sum("row_count").alias("violations"))
 
 
+def _audit_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Count surplus rows per key, missing values and oversized values in one scan.
+
+    Keys are marked off as bits, 64 to a group. Generated keys are dense, so far fewer rows are
+    shuffled than by grouping on the key itself.
+    """
+    (key,) = spec.key
+    distinct_keys = f"coalesce(bit_count(bit_or(shiftleft(1L, CAST(`{key}` & 63 AS int)))), 0)"
+    counts = {"repeated_key": f"count(`{key}`) - {distinct_keys}"}
+    counts |= {rule: f"count_if({test})" for rule, test in constraint_rules(spec).items()}
+    pairs = ", ".join(f"'{rule}', {count}" for rule, count in counts.items())
+    groups = rows.groupBy(F.shiftright(key, 6)).agg(F.expr(f"map({pairs}) AS counts"))
+    return groups.selectExpr("explode(counts) AS (rule, row_count)").filter("row_count > 0")
+
+
 def column_profile(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Each column's declared position, type and nullability, with the nulls observed in one scan."""
     described = [
@@ -88,5 +97,5 @@ def filter_not_like(rows: DataFrame, column: str, patterns: Sequence[str]) -> Da
 
 def table_inventory(tables: Tables, exclude: Sequence[str] = ()) -> DataFrame:
     """Names and row counts. Tables named like an ``exclude`` pattern are optimized away unread."""
-    names = union_all(rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items())
-    return filter_not_like(names, "table_name", exclude)
+    sizes = (rows.agg(F.lit(name), F.count("*")).toDF("table_name", "row_count") for name, rows in tables.items())
+    return filter_not_like(union_all(sizes), "table_name", exclude)

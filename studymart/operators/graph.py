@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studymart.operators.joins import lookup, union_all
+from studymart.operators.joins import RepeatedLookup, lookup, union_all
 from studymart.operators.skew import HotKeys
 from studymart.sources.files import OwnFolder
 from studymart.sources.scratch import observed, scratch_folder, stage
@@ -37,31 +37,35 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """
     nodes, seen = observed(degrees(nodes, edges), nodes=F.count("*"))
     nodes = stage(nodes)
-    even_share = 1 / max(seen.get["nodes"], 1)
-
-    # The pool has no id. Ids are wrapped in structs, in which null equals null.
-    weighted = lookup(edges, nodes.selectExpr("node AS src", "weight_out"), ["src"])
-    links = union_all(
-        [
-            weighted.selectExpr("src", "dst", "weight / weight_out AS share"),
-            nodes.select(F.col("node").alias("dst"), F.lit(even_share).alias("share")),
-        ]
-    )
-    dead_ends = nodes.filter("weight_out = 0").selectExpr("node AS dst")
-    to_pool = lookup(links, dead_ends, ["dst"], "left_semi", hot=HotKeys(edges, ["dst"])).drop("dst")
-    wrapped = ["named_struct('id', src) AS node", "named_struct('id', dst) AS dst", "share"]
-
     with scratch_folder(edges.sparkSession, "page-rank") as scratch:
-        links = stage(union_all([links, to_pool]).selectExpr(*wrapped), folder=scratch)
-        hot = HotKeys(links, ["node"])
+        links = stage(_transitions(nodes, seen.get["nodes"], edges), folder=scratch)
         receiver = F.col("dst").alias("node")
         received = F.expr(f"sum(share * ({damping}D * rank + if(node.id IS NULL, 1 - {damping}D, 0))) AS rank")
         ranks = links.filter("node.id IS NULL").groupBy(receiver).agg(F.sum("share").alias("rank"))
-        for iteration in range(1, iterations + 1):
-            ranks = lookup(links, ranks, ["node"], hot=hot).groupBy(receiver).agg(received)
-            if iteration % ITERATIONS_PER_WRITE == 0 and iteration < iterations:
-                ranks = stage(ranks, folder=scratch)
-        return nodes.join(stage(ranks.selectExpr("node.id AS node", "rank")), "node")
+        with RepeatedLookup(links, ["node"]) as outgoing:
+            for iteration in range(1, iterations + 1):
+                ranks = outgoing.join(ranks).groupBy(receiver).agg(received)
+                if iteration % ITERATIONS_PER_WRITE == 0 and iteration < iterations:
+                    ranks = stage(ranks, folder=scratch)
+            return nodes.join(stage(ranks.selectExpr("node.id AS node", "rank")), "node")
+
+
+def _transitions(nodes: DataFrame, node_count: int, edges: DataFrame) -> DataFrame:
+    """The ``share`` of each ``node``'s rank that goes to each ``dst``, the pool included.
+
+    The pool's rank is that of all dead ends together, so it gets a copy of whatever they get. It
+    has no id: ids are wrapped in structs, in which null equals null.
+    """
+    along_edges = lookup(edges, nodes.selectExpr("node AS src", "weight_out"), ["src"])
+    from_pool = nodes.selectExpr("node AS dst", f"1D / {max(node_count, 1)} AS share")
+    links = union_all([along_edges.selectExpr("src", "dst", "weight / weight_out AS share"), from_pool])
+    dead_ends = nodes.filter("weight_out = 0").selectExpr("node AS dst")
+    to_pool = lookup(links, dead_ends, ["dst"], "left_semi", hot=HotKeys(edges, ["dst"])).drop("dst")
+    # Without any dead end the pool would receive nothing and drop out of the iteration.
+    pool_to_itself = edges.sparkSession.range(1, numPartitions=1).selectExpr("0D AS share")
+    return union_all([links, to_pool, pool_to_itself]).selectExpr(
+        "named_struct('id', src) AS node", "named_struct('id', dst) AS dst", "share"
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -84,8 +88,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _star_step(links: DataFrame, centre: str, high: str, low: str, scratch: OwnFolder) -> tuple[DataFrame, bool]:
     """Rewire each link, given the ``lowest`` neighbour below its ``centre`` end. Also say whether any link moved."""
     lowest = links.groupBy(F.col("high").alias(centre)).agg(F.min("low").alias("lowest"))
-    rewired = lookup(links, lowest, [centre], "left").selectExpr(f"{high} AS high", f"{low} AS low", f"{low} != low AS moved")
-    merged, seen = observed(rewired.groupBy("high", "low").agg(F.max("moved").alias("moved")), moved=F.count_if("moved"))
+    rewired = (
+        lookup(links, lowest, [centre], "left")
+        .selectExpr(f"{high} AS high", f"{low} AS low", f"{low} != low AS moved")
+        .groupBy("high", "low")
+        .agg(F.max("moved").alias("moved"))
+    )
+    merged, seen = observed(rewired, moved=F.count_if("moved"))
     return stage(merged.drop("moved"), folder=scratch), seen.get["moved"] > 0
 
 
@@ -93,7 +102,8 @@ def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Breadth-first search: each reachable ``node``, its ``hops``, and the smallest node one hop closer (``via``)."""
     edges = stage(edges.selectExpr("src AS via", "dst AS node"))
     hot = HotKeys(edges, ["via"])
-    frontier = stage(starts.select("node", F.lit(None).cast(edges.schema["via"].dataType).alias("via"), F.lit(0).alias("hops")))
+    no_node = F.lit(None).cast(edges.schema["via"].dataType)
+    frontier = stage(starts.select("node", no_node.alias("via"), F.lit(0).alias("hops")))
     levels = [frontier]
     for hops in count(1):
         reached = union_all(levels)

@@ -2,14 +2,16 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.operators.skew import HotKeys, is_small, shuffle_partitions
 
 LOOKUP_TYPES = ("inner", "left", "left_semi", "left_anti")
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 8
 
 
 def lookup(
@@ -24,34 +26,72 @@ def lookup(
 
     A table of checked size is broadcast. A larger one is shuffled, with the rows of hot keys salted
     over all partitions and only the table's rows for those keys copied. Where ``rows`` is costly
-    to compute, pass ``hot`` measured on its input. Each key must have one type on both sides.
+    to compute, pass ``hot`` measured on its input.
     """
     if how not in LOOKUP_TYPES:
         raise ValueError(f"how must be one of {LOOKUP_TYPES}, not {how!r}")
-    table_keys = [f"_table_{key}" for key in keys]
-    table = table.withColumnsRenamed(dict(zip(keys, table_keys)))
-    conditions = [F.expr(f"`{key}` = `{table_key}`") for key, table_key in zip(keys, table_keys)]
-    if where is not None:
-        conditions.append(where)
-
-    hot = HotKeys(rows, keys) if hot is None else hot
     if is_small(table):
-        table = F.broadcast(table)
-    elif not is_small(rows) and hot:
-        rows, table = _salt(rows, keys, table, table_keys, hot)
-        conditions.append(F.col("_salt") == F.col("_table_salt"))
-    return rows.join(table, reduce(and_, conditions), how).drop(*table_keys, "_salt", "_table_salt")
+        return _join(rows, F.broadcast(table), keys, how, where)
+    hot = HotKeys(rows, keys) if hot is None else hot
+    if is_small(rows) or not hot:
+        return _join(rows, table, keys, how, where)
+    copied = _copy_per_salt(table, rows, keys, hot)
+    return _join(_salt(rows, keys, hot), copied, [*keys, "_salt"], how, where).drop("_salt")
+
+
+class RepeatedLookup:
+    """``lookup`` for rows that meet a new table in every iteration. Use it as a context manager.
+
+    Where the tables are too large to broadcast, the rows are salted, shuffled and sorted once and
+    kept on the executors' disks, so that only the tables move. Lost blocks are rebuilt from ``rows``.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows = rows
+        self._keys = list(keys)
+        self._hot = HotKeys(rows, keys)
+        self._kept: DataFrame | None = None
+
+    def join(self, table: DataFrame) -> DataFrame:
+        if is_small(table) or is_small(self._rows):
+            return lookup(self._rows, table, self._keys)
+        rows, keys = self._rows, self._keys
+        if self._hot:
+            table = _copy_per_salt(table, rows, keys, self._hot)
+            rows, keys = _salt(rows, keys, self._hot), [*keys, "_salt"]
+        if self._kept is None:
+            spread = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
+            self._kept = spread.persist(StorageLevel.DISK_ONLY)
+        return _join(self._kept, table, keys, "inner", None).drop("_salt")
+
+    def __enter__(self) -> "RepeatedLookup":
+        return self
 
+    def __exit__(self, error_type, error, traceback) -> None:
+        if self._kept is not None:
+            self._kept.unpersist()
 
-def _salt(
-    rows: DataFrame, keys: Sequence[str], table: DataFrame, table_keys: Sequence[str], hot: HotKeys
-) -> tuple[DataFrame, DataFrame]:
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:
+    renamed = {key: f"_table_{key}" for key in keys}
+    equal = F.expr(" AND ".join(f"`{key}` = `{table_key}`" for key, table_key in renamed.items()))
+    condition = equal if where is None else equal & where
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def _salt_count(rows: DataFrame) -> int:
+    return SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
+def _salt(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """Salt by input partition: it spreads identical rows too, and a retried task salts as it did before."""
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    salt = F.when(hot.contain(keys), F.spark_partition_id() % salts).otherwise(0)
-    like_rows = [F.col(table_key).try_cast(rows.schema[key].dataType) for key, table_key in zip(keys, table_keys)]
-    last_salt = F.when(hot.contain(like_rows), salts - 1).otherwise(0)
-    return rows.withColumn("_salt", salt), table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return rows.withColumn("_salt", F.when(hot.contain(keys), F.spark_partition_id() % _salt_count(rows)).otherwise(0))
+
+
+def _copy_per_salt(table: DataFrame, rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    is_hot = hot.contain([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    last_salt = F.when(is_hot, _salt_count(rows) - 1).otherwise(0)
+    return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
 
 
 def chain_join(rows: DataFrame, hops: Sequence[tuple[DataFrame, str]], how: str = "inner") -> DataFrame:
@@ -71,6 +111,12 @@ def star_join(fact: DataFrame, dimensions: Iterable[tuple[DataFrame, str]]) -> D
     return rows
 
 
+def left_join(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One-to-many, keeping parents without children. A plain left join would put a large family in one task."""
+    childless = parents.join(children.select(*keys).distinct(), list(keys), "left_anti")
+    return union_all([childless, lookup(children, parents, keys)])
+
+
 def bridge_join(left: DataFrame, bridge: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Resolve a many-to-many link: one row per bridge row whose two ends exist."""
     return star_join(bridge, [(right, right_key), (left, left_key)])

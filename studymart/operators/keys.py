@@ -24,13 +24,6 @@ def number_staged_rows(staged: DataFrame, name: str, start: int = 1, file_order:
     return placed.join(offsets, "_file").select(F.expr("_first_key + _index").alias(name), *staged.columns)
 
 
-def fill_missing_keys(rows: DataFrame, name: str, start: int = 1, folder: OwnFolder | None = None) -> DataFrame:
-    """Give consecutive keys from ``start``, in no particular order, to the rows whose key is null."""
-    staged = stage(rows.withColumn("_keyless", F.col(name).isNull().cast("int")), "_keyless", folder)
-    numbered = number_staged_rows(staged.filter("_keyless = 1").drop(name), name, start)
-    return staged.filter("_keyless = 0").unionByName(numbered).drop("_keyless")
-
-
 def surrogate_keys(
     rows: DataFrame, name: str, order_by: Sequence[Column | str], start: int = 1, folder: OwnFolder | None = None
 ) -> DataFrame:
@@ -42,3 +35,16 @@ def surrogate_keys(
     in_order = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin").drop("_origin")
     staged = stage(in_order.withColumn("_sorted", F.monotonically_increasing_id()), folder=folder)
     return number_staged_rows(staged, name, start, file_order="_sorted").drop("_sorted")
+
+
+def fill_missing_keys(
+    rows: DataFrame, name: str, order_by: Sequence[Column | str] = (), start: int = 1, folder: OwnFolder | None = None
+) -> DataFrame:
+    """Give consecutive keys from ``start`` to the rows whose key is null. Without an order, nothing is sorted."""
+    staged = stage(rows.withColumn("_keyless", F.col(name).isNull().cast("int")), "_keyless", folder)
+    keyless = staged.filter("_keyless = 1").drop(name)
+    if order_by:
+        numbered = surrogate_keys(keyless, name, order_by, start, folder)
+    else:
+        numbered = number_staged_rows(keyless, name, start)
+    return staged.filter("_keyless = 0").unionByName(numbered).drop("_keyless")

@@ -47,7 +47,8 @@ def _totals(
         .filter("_choice = 1")
         .drop("_choice", "_spare")
     )
-    return totals.withColumns({name: F.coalesce(F.col(name).cast("string"), F.lit(text)) for name, text in labels.items()})
+    labelled = {name: F.coalesce(F.col(name).cast("string"), F.lit(label)) for name, label in labels.items()}
+    return totals.withColumns(labelled)
 
 
 def rank_groups(groups: DataFrame, measure: str, name: str, within: Sequence[str] = ()) -> DataFrame:

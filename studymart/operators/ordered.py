@@ -63,11 +63,11 @@ def with_previous(
         return rows.withColumn(name, F.lag(column).over(in_group))
     ranges, cell = _hot_ranges(rows, keys, order_by, hot), [*keys, _RANGE]
     last_values = ranges.groupBy(*cell).agg(F.max_by(column, F.struct(*order_by)).alias("_last"))
-    carried = last_values.select(*cell, F.lag("_last").over(Window.partitionBy(*keys).orderBy(_RANGE)).alias(name))
+    carried = F.lag("_last").over(Window.partitionBy(*keys).orderBy(_RANGE)).alias("_carried")
     in_range = Window.partitionBy(*cell).orderBy(*order_by)
-    previous = F.when(F.row_number().over(in_range) == 1, F.col(name)).otherwise(F.lag(column).over(in_range))
-    ordinary = rows.filter(~hot.contain(keys)).withColumn(name, F.lag(column).over(in_group))
-    return ordinary.unionByName(ranges.join(carried, cell).withColumn(name, previous))
+    previous = F.when(F.row_number().over(in_range) == 1, F.col("_carried")).otherwise(F.lag(column).over(in_range))
+    linked = ranges.join(last_values.select(*cell, carried), cell).select(*rows.columns, previous.alias(name))
+    return rows.filter(~hot.contain(keys)).withColumn(name, F.lag(column).over(in_group)).unionByName(linked)
 
 
 def _hot_ranges(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], hot: HotKeys) -> DataFrame:

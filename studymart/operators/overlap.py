@@ -9,7 +9,7 @@ an account that holds every item adds no pair of its own, yet counts wherever it
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.operators.joins import lookup, union_all
@@ -48,13 +48,17 @@ class Overlaps:
         With ``best_per_item``, pairs may be absent that are not among either item's best so many,
         by most shared members and then lowest item.
         """
-        reachable = f"size_1 >= {min_shared} AND 100 * size_1 >= {min_jaccard_pct} * size_2"
-        counts = self._ordinary_hits().filter(reachable).groupBy(*PAIR).agg(F.count("*").alias("shared"))
+
+        def enough(shared: str) -> str:
+            return f"{shared} >= {min_shared} AND 100 * {shared} >= {min_jaccard_pct} * (size_1 + size_2 - {shared})"
+
+        counts = self._ordinary_hits().filter(enough("size_1")).groupBy(*PAIR).agg(F.count("*").alias("shared"))
         if self._any_busy:
-            unseen = self._busy_candidates(min_shared, min_jaccard_pct, best_per_item).filter(reachable)
-            candidates = stage(_add_up([counts, unseen.withColumn("shared", F.lit(0))]))
-            counts = _add_up([candidates, self._busy_hits(candidates).select(*PAIR, F.lit(1).alias("shared"))])
-        return counts.filter(f"shared >= {min_shared} AND 100 * shared >= {min_jaccard_pct} * (size_1 + size_2 - shared)")
+            needed = F.expr(f"greatest({min_shared}, ({min_jaccard_pct} * size + 99) div 100)")
+            unseen = self._busy_candidates(needed, best_per_item).filter(enough("at_most"))
+            candidates = stage(_add_up([counts, unseen.selectExpr(*PAIR, "0 AS shared")]))
+            counts = _add_up([candidates, self._busy_hits(candidates).selectExpr(*PAIR, "1 AS shared")])
+        return counts.filter(enough("shared"))
 
     def frequent_sets(self, min_shared: int, max_items: int) -> DataFrame:
         """The sets of two or more ``items`` that enough members hold, with ``shared`` and the ``largest_size``.
@@ -62,7 +66,8 @@ class Overlaps:
         Sets grow an item at a time, and only out of a member's frequent sets (Agrawal and Srikant, 1994).
         """
         frequent = stage(self.pairs(min_shared))
-        hits = lookup(self._ordinary_hits().filter(f"size_1 >= {min_shared}"), frequent, ["item_1", "item_2"], "left_semi")
+        hits = self._ordinary_hits().filter(f"size_1 >= {min_shared}")
+        hits = lookup(hits, frequent, ["item_1", "item_2"], "left_semi")
         if self._any_busy:
             hits = hits.unionByName(self._busy_hits(frequent))
         found = [frequent.selectExpr("array(item_1, item_2) AS items", "shared", "size_2 AS largest_size")]
@@ -94,24 +99,29 @@ class Overlaps:
         holds_first = lookup(pairs.select(PAIR), self._busy.selectExpr("item AS item_1", "member"), ["item_1"])
         return lookup(holds_first, self._busy.selectExpr("item AS item_2", "member"), ["item_2", "member"], "left_semi")
 
-    def _busy_candidates(self, min_shared: int, min_jaccard_pct: int, best_per_item: int | None) -> DataFrame:
-        """Pairs that might reach the thresholds through busy members alone."""
-        needed = F.expr(f"greatest({min_shared}, ({min_jaccard_pct} * size + 99) div 100)")
+    def _busy_candidates(self, needed: Column, best_per_item: int | None) -> DataFrame:
+        """Pairs that might share the ``needed`` number of busy members.
+
+        A pair is found at the least busy member it shares, so it shares ``at_most`` as many as
+        that member's place among either item's busiest.
+        """
         busiest = top_per_group(self._busy, ["item"], [F.desc("load"), "member"], MAX_SET_ASIDE)
-        prefix = stage(self._busy.join(busiest.filter(F.col("place") < needed), ["item", "member"], "left_anti"))
+        placed = self._busy.join(busiest.select("item", "member", "place"), ["item", "member"], "left")
+        prefix = stage(placed.withColumn("place", F.coalesce("place", "size")).filter(F.col("place") >= needed))
         partners = prefix if best_per_item is None else prefix.join(self._stand_ins(best_per_item), "item", "left_semi")
 
         # What remains of a member is cut into blocks, so that no task gets all of it.
         blocks = F.ceil(F.col("load") / self._busy_above)
-        entry = F.struct("size", "item")
+        entry = F.struct("size", "item", "place")
         left = prefix.select("member", F.pmod(F.xxhash64("item"), blocks).alias("block"), entry.alias("a"))
-        right = partners.select("member", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), entry.alias("b"))
-        spread = left.repartition(shuffle_partitions(left.sparkSession), "member", "block")
+        every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
         return (
-            spread.join(right, ["member", "block"])
-            .filter("a.item != b.item")
+            left.repartition(shuffle_partitions(left.sparkSession), "member", "block")
+            .join(partners.select("member", every_block, entry.alias("b")), ["member", "block"])
+            .filter("a.item != b.item" if best_per_item else "a.item < b.item")
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-            .selectExpr("a.item AS item_1", "a.size AS size_1", "b.item AS item_2", "b.size AS size_2")
+            .selectExpr("a.item", "a.size", "b.item", "b.size", "least(a.place, b.place)")
+            .toDF(*PAIR, "at_most")
         )
 
     def _stand_ins(self, best_per_item: int) -> DataFrame:
@@ -123,11 +133,10 @@ class Overlaps:
 
 def _extend(hits: DataFrame, count: int) -> DataFrame:
     """Join a member's sets of ``count`` items that differ only in the last into sets of one item more."""
-    stem = ["member", *(f"item_{n}" for n in range(1, count))]
-    siblings = hits.selectExpr(*stem, f"item_{count} AS item_{count + 1}", f"size_{count} AS size_{count + 1}")
-    spread = hits.repartition(shuffle_partitions(hits.sparkSession), *stem)
-    in_order = f"size_{count} < size_{count + 1} OR (size_{count} = size_{count + 1} AND item_{count} < item_{count + 1})"
-    return spread.join(siblings, stem).filter(in_order)
+    stem, added = ["member", *(f"item_{n}" for n in range(1, count))], count + 1
+    siblings = hits.selectExpr(*stem, f"item_{count} AS item_{added}", f"size_{count} AS size_{added}")
+    in_order = f"size_{count} < size_{added} OR (size_{count} = size_{added} AND item_{count} < item_{added})"
+    return hits.repartition(shuffle_partitions(hits.sparkSession), *stem).join(siblings, stem).filter(in_order)
 
 
 def _add_up(counts: list[DataFrame]) -> DataFrame:

@@ -36,11 +36,10 @@ class Screening:
 
     def labelled(self) -> DataFrame:
         """All rows, with their ``reason`` (null if accepted) and ``status``."""
-        reasons = [F.expr(f"if({test}, '{reason}', NULL)") for reason, test in (self.skip | self.reject).items()]
-        reason = F.col("reason")
-        status = F.when(reason.isNull(), ACCEPTED).when(reason.isin(list(self.skip)), SKIPPED).otherwise(REJECTED)
-        labelled = self.rows.withColumn("reason", F.coalesce(*reasons, F.lit(None).cast("string")))
-        return labelled.withColumn("status", status)
+        reasons = "".join(f"if({test}, '{reason}', NULL), " for reason, test in (self.skip | self.reject).items())
+        skips = "".join(f"WHEN reason = '{reason}' THEN '{SKIPPED}' " for reason in self.skip)
+        status = f"CASE WHEN reason IS NULL THEN '{ACCEPTED}' {skips}ELSE '{REJECTED}' END AS status"
+        return self.rows.selectExpr("*", f"coalesce({reasons}string(NULL)) AS reason").selectExpr("*", status)
 
     def with_unique(self, keys: Sequence[str]) -> "Screening":
         """Also reject every copy of a key that comes more than once. Skipped copies count."""

@@ -1,6 +1,7 @@
 """The course dimension, which keeps every version of a course's title, category and price."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from studymart.operators.joins import lookup
 from studymart.operators.keys import fill_missing_keys
 from studymart.operators.merge import any_differs, update_matching
 from studymart.operators.screening import ACCEPTED, Screening, conform_schema, constraint_rules, with_defaults
+from studymart.plans.options import DEFAULTS, LoadOptions
 from studymart.plans.quarantine import LoadCounts, quarantine
 from studymart.plans.schema import DIM_COURSE
+from studymart.session import in_parallel
 from studymart.sources.platform import EXTRACT_DATE
 from studymart.sources.scratch import scratch_folder
 from studymart.sources.spec import Tables
@@ -64,21 +67,28 @@ def merge_versions(history: DataFrame, screening: Screening, null_safe: bool = F
     return scd2_merge(history, accepted, ["course_id"], TRACKED, HISTORY_START, None if null_safe else "category")
 
 
-def store_versions(draft: Draft, screening: Screening, null_safe: bool = False) -> None:
+def store_versions(draft: Draft, screening: Screening, options: LoadOptions = DEFAULTS) -> None:
     """Merge screened rows into the stored history. New versions get keys above all earlier ones."""
     history = draft.or_empty(DIM_COURSE)
     last_key = history.agg(F.max("course_key")).first()[0] or 0
+    versions = merge_versions(history, screening, options.null_safe)
+    key_order = ["course_id", "version_no"] if options.sorted_keys else []
     with scratch_folder(draft.spark, "versions") as scratch:
-        versions = fill_missing_keys(merge_versions(history, screening, null_safe), "course_key", last_key + 1, scratch)
-        draft.replace(DIM_COURSE.name, conform_schema(versions, DIM_COURSE))
+        draft.replace(DIM_COURSE.name, fill_missing_keys(versions, "course_key", key_order, last_key + 1, scratch))
 
 
-def load_courses(draft: Draft, extracts: DataFrame, categories: DataFrame, null_safe: bool = False) -> LoadCounts:
+def load_courses(
+    draft: Draft, extracts: DataFrame, categories: DataFrame, options: LoadOptions = DEFAULTS
+) -> LoadCounts:
     """Load one or more extracts; raise ValueError if one is dated before the start of a stored version."""
-    _require_in_order(draft.or_empty(DIM_COURSE), extracts.agg(F.min("load_date")).first()[0])
+    if DIM_COURSE.name in draft:
+        _require_in_order(draft[DIM_COURSE.name], extracts.agg(F.min("load_date")).first()[0])
     screening = screen_courses(extracts, categories).with_unique(["course_id", "load_date", "extracted_at"])
-    store_versions(draft, screening, null_safe)
-    return quarantine(draft, DIM_COURSE.name, screening.labelled())
+    writes = {
+        "history": partial(store_versions, draft, screening, options),
+        "quarantine": partial(quarantine, draft, DIM_COURSE.name, screening.labelled()),
+    }
+    return in_parallel(draft.spark, writes)["quarantine"]
 
 
 def _require_in_order(history: DataFrame, load_date: date | None) -> None:

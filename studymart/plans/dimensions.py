@@ -47,7 +47,7 @@ def _screen_instructors(sources: Tables) -> Screening:
 
 
 def _screen_quizzes(sources: Tables) -> Screening:
-    quizzes = sources["quiz"].selectExpr("quiz_id AS quiz_key", "quiz_id", "module_id", "title AS quiz_title", "max_score")
+    quizzes = sources["quiz"].withColumnRenamed("title", "quiz_title").selectExpr("quiz_id AS quiz_key", "*")
     modules = sources["course_module"].selectExpr("module_id", "sequence AS module_number", "true AS _has_module")
     rows = lookup(quizzes, modules, ["module_id"], "left")
     return Screening(rows, skip={"no_module": "_has_module IS NULL"}, reject=constraint_rules(DIM_QUIZ))

@@ -12,7 +12,7 @@ from studymart.functions.measures import threshold_flag
 from studymart.operators.history import is_empty_version
 from studymart.operators.joins import chain_join, lookup, star_join
 from studymart.operators.keys import number_staged_rows, surrogate_keys
-from studymart.operators.screening import ACCEPTED, Screening
+from studymart.operators.screening import ACCEPTED, REJECTED, Screening
 from studymart.operators.skew import HotKeys
 from studymart.plans.quarantine import LoadCounts, quarantine
 from studymart.plans.schema import FACT
@@ -37,6 +37,9 @@ REJECT_RULES = {
 }
 LAST_KEY = "last_attempt_key"
 
+_MEASURES = ("score", "max_score", "time_spent_seconds", "attempt_number")
+_STAGED = ("student_id", "quiz_id", "instructor_id", "course_key", "_day", *_MEASURES)
+
 
 def quiz_routes(sources: Tables, dimensions: Tables, folder: OwnFolder | None = None) -> DataFrame:
     """Stage, for each quiz and version of its course, all that an attempt inherits from them.
@@ -61,11 +64,11 @@ def quiz_routes(sources: Tables, dimensions: Tables, folder: OwnFolder | None =
     loaded_quizzes = dimensions["dim_quiz"].selectExpr("quiz_key AS quiz_id", "true AS _quiz_loaded")
     modules = sources["course_module"].selectExpr("module_id", "course_id", "true AS _has_module")
     courses = sources["course"].selectExpr("course_id", "instructor_id", "true AS _has_course")
-    instructors = dimensions["dim_instructor"].selectExpr("instructor_key AS instructor_id", "true AS _instructor_loaded")
+    teachers = dimensions["dim_instructor"].selectExpr("instructor_key AS instructor_id", "true AS _instructor_loaded")
 
-    course_versions = lookup(courses, instructors, ["instructor_id"], "left").join(versions, "course_id", "left")
-    routes = chain_join(quizzes, [(modules, "module_id"), (course_versions, "course_id")], "left")
-    return stage(routes.join(loaded_quizzes, "quiz_id", "left").drop("module_id", "course_id"), folder=folder)
+    hops = [(modules, "module_id"), (courses, "course_id"), (teachers, "instructor_id")]
+    linked = chain_join(lookup(quizzes, loaded_quizzes, ["quiz_id"], "left"), hops, "left")
+    return stage(lookup(linked, versions, ["course_id"], "left").drop("module_id", "course_id"), folder=folder)
 
 
 def screen_attempts(attempts: DataFrame, routes: DataFrame, dim_student: DataFrame) -> Screening:
@@ -85,10 +88,7 @@ def as_facts(accepted: DataFrame) -> DataFrame:
         F.col("instructor_id").alias("instructor_key"),
         F.col("quiz_id").alias("quiz_key"),
         date_key("_day").alias("date_key"),
-        "score",
-        "max_score",
-        "time_spent_seconds",
-        "attempt_number",
+        *_MEASURES,
         threshold_flag("score").alias("pass_flag"),
     )
 
@@ -114,7 +114,10 @@ def _store_facts(draft: Draft, attempts: DataFrame, routes: DataFrame, append: b
     last_key = draft.marks.get(LAST_KEY, 0) if append else 0
     write = draft.append if append else draft.replace
     with scratch_folder(draft.spark, "facts") as scratch:
-        staged = stage(screen_attempts(attempts, routes, draft["dim_student"]).labelled(), "status", scratch)
+        labelled = screen_attempts(attempts, routes, draft["dim_student"]).labelled()
+        # The two timestamps are most of a row's bytes, and only the quarantine keeps them.
+        times = [f"if(status = '{REJECTED}', {name}, NULL) AS {name}" for name in ("attempt_date", "recorded_at")]
+        staged = stage(labelled.selectExpr(*_STAGED, *times, "reason", "status"), "status", scratch)
         facts = as_facts(staged.filter(F.col("status") == ACCEPTED))
         if sorted_keys:
             facts = surrogate_keys(facts, "attempt_key", ["date_key", *facts.columns], last_key + 1, scratch)

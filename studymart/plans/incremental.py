@@ -1,13 +1,16 @@
 """Loads that take only what has newly arrived. Each batch has a number, and offering it again does nothing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from studymart.functions.dates import start_of
 from studymart.functions.measures import passes, sums
 from studymart.plans.dimensions import load_calendar
 from studymart.plans.facts import append_facts
 from studymart.plans.links import complete, with_course
-from studymart.plans.schema import FACT
+from studymart.plans.schema import DIM_DATE, FACT
 from studymart.session import in_parallel
 from studymart.sources.spec import Tables
 from studymart.sources.store import BATCH_NO, Draft, Snapshot, TableStore
@@ -16,11 +19,13 @@ DAILY_SUMMARY = "course_daily_summary"
 
 
 def add_attempts(draft: Draft, attempts: DataFrame, routes: DataFrame) -> None:
-    """Append attempts to a warehouse's fact, extending its calendar to their days."""
-    in_parallel(
-        draft.spark,
-        {"calendar": lambda: load_calendar(draft, attempts), "fact": lambda: append_facts(draft, attempts, routes)},
-    )
+    """Append attempts to a warehouse's fact, extending its calendar, without a gap, to their days."""
+    days = attempts.select("attempt_date").union(draft[DIM_DATE.name].select(start_of(F.col("full_date"))))
+    loads = {
+        DIM_DATE.name: partial(load_calendar, draft, days),
+        FACT.name: partial(append_facts, draft, attempts, routes),
+    }
+    in_parallel(draft.spark, loads)
 
 
 def append_fact_batch(store: TableStore, batch_no: int, attempts: DataFrame, routes: DataFrame) -> bool:

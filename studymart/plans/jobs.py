@@ -5,41 +5,23 @@ To load a lasting warehouse, call the same steps with a ``TableStore`` of your o
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studymart.operators.joins import union_all
-from studymart.plans import courses, derived, dimensions, etl, facts, incremental
+from studymart.plans import courses, derived, dimensions, etl, facts, incremental, sandbox
+from studymart.plans.options import LoadOptions
 from studymart.plans.schema import DIM_COURSE, DIM_DATE, FACT, WAREHOUSE_TABLES
-from studymart.session import in_parallel
 from studymart.sources.platform import EXTRACT_DATE, PRIOR_LOAD_DATE, Sources, arrived_before, as_of_prior_load
 from studymart.sources.scratch import scratch_store
 from studymart.sources.spec import Tables, TableSpec
 from studymart.sources.store import TableStore
 
 
-def backfilled_store(sources: Sources) -> TableStore:
-    """A scratch warehouse as the earlier loads left it."""
-    store = scratch_store(sources.spark)
-    etl.backfill(sources, store)
-    return store
-
-
-def store_with_dimensions(sources: Sources) -> TableStore:
-    """A scratch warehouse with up-to-date dimensions and no fact yet."""
-    store = scratch_store(sources.spark)
-    with store.draft() as draft:
-        tables = derived.derive_dimensions(sources)
-        in_parallel(sources.spark, {name: partial(draft.replace, name, rows) for name, rows in tables.items()})
-    return store
-
-
 def run_full_etl(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bring the earlier warehouse up to date in one call, and report what happened to each table."""
-    sources = Sources(spark, source_dir)
-    return etl.run_etl(sources, backfilled_store(sources), courses.default_load_date(sources)).summary()
+    return sandbox.full_load(Sources(spark, source_dir)).summary()
 
 
 def run_first_etl(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,9 +43,9 @@ def run_first_etl(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_full_etl_strict(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all or nothing, and report each table's violations and the rows that readers find afterwards."""
     sources = Sources(spark, source_dir)
-    store = backfilled_store(sources)
+    store, load_date = sandbox.backfilled(sources), courses.default_load_date(sources)
     try:
-        counts, published = etl.run_etl(sources, store, courses.default_load_date(sources), strict=True).counts, True
+        counts, published = etl.run_etl(sources, store, load_date, LoadOptions(strict=True)).counts, True
     except etl.LoadRefused as refusal:
         counts, published = refusal.counts, False
 
@@ -79,7 +61,7 @@ def run_full_etl_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     Reports what a reader finds after each phase. No phase gets anything from another but the location.
     """
     sources = Sources(spark, source_dir)
-    location, load_date = backfilled_store(sources).root.path, courses.default_load_date(sources)
+    location, load_date = sandbox.backfilled(sources).root.path, courses.default_load_date(sources)
 
     def seen_after(phase: str) -> DataFrame:
         tables = _per_table(
@@ -129,16 +111,7 @@ def load_dim_course_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_fact_quiz_attempt(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the fact, and return it with the course version that each attempt was tied to."""
-    return facts.with_course_version(loaded_warehouse(Sources(spark, source_dir)))
-
-
-def loaded_warehouse(sources: Sources) -> Tables:
-    """A scratch warehouse with up-to-date dimensions and a freshly reloaded fact."""
-    store = store_with_dimensions(sources)
-    with store.draft() as draft:
-        facts.reload_facts(draft, sources)
-        etl.require_constraints(draft, [FACT])
-    return store.read()
+    return facts.with_course_version(sandbox.with_facts(Sources(spark, source_dir)).read())
 
 
 def conform_schema(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,7 +141,7 @@ def close_withdrawn_courses(spark: SparkSession, source_dir: str) -> DataFrame:
 def append_new_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the fact in arrival batches, the last of them twice, and report what each batch added."""
     sources = Sources(spark, source_dir)
-    store = store_with_dimensions(sources)
+    store = sandbox.with_dimensions(sources)
     routes = facts.quiz_routes(sources, store.read())
     for batch_no, attempts in _deliveries(sources["quiz_attempt"]):
         incremental.append_fact_batch(store, batch_no, attempts, routes)
@@ -200,8 +173,8 @@ def _load_twice(dimension: dimensions.Type1Dimension, sources: Sources) -> DataF
 
 def _store_with_history(sources: Sources, load_date: date) -> TableStore:
     store = scratch_store(sources.spark)
-    archived, live = courses.archived_extracts(sources["course_snapshot"]), courses.live_extract(sources["course"], load_date)
-    for extracts in (archived, live):
+    archived = courses.archived_extracts(sources["course_snapshot"])
+    for extracts in (archived, courses.live_extract(sources["course"], load_date)):
         with store.draft() as draft:
             courses.load_courses(draft, extracts, sources["category"])
     return store

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.operators.screening import REJECTED, SKIPPED
@@ -22,9 +22,13 @@ def quarantine_name(table: str) -> str:
     return f"rejected_{table}"
 
 
+def _counters() -> dict[str, Column]:
+    return {status: F.count_if(F.col("status") == status) for status in (SKIPPED, REJECTED)}
+
+
 def count_left_out(labelled: DataFrame) -> LoadCounts:
     """Count the rows of ``Screening.labelled`` that a load would leave out, writing nothing."""
-    return LoadCounts(*labelled.agg(*(F.count_if(F.col("status") == status) for status in (SKIPPED, REJECTED))).first())
+    return LoadCounts(*labelled.agg(*_counters().values()).first())
 
 
 def quarantine(draft: Draft, table: str, labelled: DataFrame, append: bool = False) -> LoadCounts:
@@ -32,7 +36,7 @@ def quarantine(draft: Draft, table: str, labelled: DataFrame, append: bool = Fal
 
     A load that sees its whole source replaces the quarantine; one that sees only new rows appends.
     """
-    counted, counts = observed(labelled, **{status: F.count_if(F.col("status") == status) for status in (SKIPPED, REJECTED)})
+    counted, counts = observed(labelled, **_counters())
     working_columns = [name for name in labelled.columns if name.startswith("_")]
     rejected = counted.filter(F.col("status") == REJECTED).drop("status", *working_columns)
     (draft.append if append else draft.replace)(quarantine_name(table), rejected)

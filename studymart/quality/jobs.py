@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studymart.plans.courses import default_load_date
+from studymart.plans import sandbox
 from studymart.plans.derived import course_versions, derive_dimensions
-from studymart.plans.etl import run_etl
-from studymart.plans.jobs import backfilled_store
 from studymart.plans.schema import WAREHOUSE_TABLES
 from studymart.quality import source_checks, warehouse_checks
 from studymart.sources.platform import Sources
@@ -57,5 +55,4 @@ def reconcile_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the load, and count what it quarantined by table and reason."""
-    sources = Sources(spark, source_dir)
-    return warehouse_checks.quarantine_summary(run_etl(sources, backfilled_store(sources), default_load_date(sources)).after)
+    return warehouse_checks.quarantine_summary(sandbox.full_load(Sources(spark, source_dir)).after)

@@ -65,7 +65,10 @@ def broken_links(sources: Tables) -> DataFrame:
     """The ids that some row points to although their table lacks them."""
     return union_all(
         constraints.check_foreign_key(sources[spec.name], sources[column.parent], [column.name]).selectExpr(
-            f"'{spec.name}' AS child_table", f"'{column.name}' AS child_column", f"{column.name} AS missing_id", "row_count"
+            f"'{spec.name}' AS child_table",
+            f"'{column.name}' AS child_column",
+            f"{column.name} AS missing_id",
+            "row_count",
         )
         for spec in SOURCE_TABLES.values()
         for column in spec.columns
@@ -75,7 +78,9 @@ def broken_links(sources: Tables) -> DataFrame:
 
 def missing_values(sources: Tables) -> DataFrame:
     """How many rows lack each combination of required values."""
-    return union_all(_from_table(constraints.check_not_null(sources[name], columns), name) for name, columns in REQUIRED.items())
+    return union_all(
+        _from_table(constraints.check_not_null(sources[name], columns), name) for name, columns in REQUIRED.items()
+    )
 
 
 def oversized_values(sources: Tables) -> DataFrame:

@@ -30,7 +30,8 @@ def reconcile_attempts(sources: Tables, dimensions: Tables) -> DataFrame:
     """Account for every source attempt: it loads, or the first reason why not. Unused outcomes show zeros."""
     attempts = sources["quiz_attempt"]
     screened = screen_attempts(attempts, quiz_routes(sources, dimensions), dimensions["dim_student"]).labelled()
-    outcomes = attempts.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit([*SKIP_RULES, *REJECT_RULES, LOADED])).alias("outcome"))
+    every_outcome = F.explode(F.lit([*SKIP_RULES, *REJECT_RULES, LOADED])).alias("outcome")
+    outcomes = attempts.sparkSession.range(1, numPartitions=1).select(every_outcome)
     return (
         union_all([screened.selectExpr(f"coalesce(reason, '{LOADED}') AS outcome", "1 AS attempts", "score"), outcomes])
         .groupBy("outcome")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studymart.functions.dates import month_label, month_start
+from studymart.functions.dates import date_parts, month_label, month_start
 from studymart.functions.measures import percent, rounded_ratio, threshold_flag
 from studymart.operators.olap import cube_totals, first_group_value, mean_of_groups, rank_groups, rollup_totals
 from studymart.plans.links import complete
@@ -12,7 +12,8 @@ from studymart.sources.platform import Sources
 
 def attempts_per_try(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of attempts per quiz and attempt number."""
-    return Sources(spark, source_dir)["quiz_attempt"].groupBy("quiz_id", "attempt_number").agg(F.count("*").alias("attempts"))
+    attempts = Sources(spark, source_dir)["quiz_attempt"]
+    return attempts.groupBy("quiz_id", "attempt_number").agg(F.count("*").alias("attempts"))
 
 
 def scored_attempts_per_student(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -24,7 +25,8 @@ def scored_attempts_per_student(spark: SparkSession, source_dir: str) -> DataFra
 
 def passes_per_quiz(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of passing attempts per quiz."""
-    return Sources(spark, source_dir)["quiz_attempt"].groupBy("quiz_id").agg(F.sum(threshold_flag("score")).alias("passed"))
+    attempts = Sources(spark, source_dir)["quiz_attempt"]
+    return attempts.groupBy("quiz_id").agg(F.sum(threshold_flag("score")).alias("passed"))
 
 
 def mean_score_per_quiz(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,18 +43,20 @@ def mean_score_per_student(spark: SparkSession, source_dir: str) -> DataFrame:
 def pass_rate_per_quiz(spark: SparkSession, source_dir: str) -> DataFrame:
     """The percentage of each quiz's scored attempts that pass."""
     attempts = Sources(spark, source_dir)["quiz_attempt"]
-    return attempts.groupBy("quiz_id").agg(percent(F.sum(threshold_flag("score")), F.count("score")).alias("pass_rate_pct"))
+    pass_rate = percent(F.sum(threshold_flag("score")), F.count("score"))
+    return attempts.groupBy("quiz_id").agg(pass_rate.alias("pass_rate_pct"))
 
 
 def attempt_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """The days of the first and the last attempt."""
     attempts = Sources(spark, source_dir)["quiz_attempt"]
-    return attempts.agg(F.to_date(F.min("attempt_date")).alias("first_day"), F.to_date(F.max("attempt_date")).alias("last_day"))
+    day = F.to_date("attempt_date")
+    return attempts.agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
 
 
 def enrollments_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrollments by quarter, by year and in total."""
-    periods = Sources(spark, source_dir)["enrollment"].selectExpr("year(enroll_date) AS year", "quarter(enroll_date) AS quarter")
+    periods = Sources(spark, source_dir)["enrollment"].select(date_parts("enroll_date"))
     labels = {"year": "ALL YEARS", "quarter": "ALL QUARTERS"}
     return rollup_totals(periods, ["year", "quarter"], [F.count("*").alias("enrollments")], labels)
 
@@ -67,7 +71,8 @@ def attempts_by_year_and_try(spark: SparkSession, source_dir: str) -> DataFrame:
 def course_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Courses ranked by their number of enrollments."""
     enrollments = complete(Sources(spark, source_dir)["enrollment"], "course_id")
-    return rank_groups(enrollments.groupBy("course_id").agg(F.count("*").alias("enrollments")), "enrollments", "popularity_rank")
+    counts = enrollments.groupBy("course_id").agg(F.count("*").alias("enrollments"))
+    return rank_groups(counts, "enrollments", "popularity_rank")
 
 
 def enrollments_against_typical_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,7 +82,8 @@ def enrollments_against_typical_month(spark: SparkSession, source_dir: str) -> D
 
 def enrollments_against_first_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each month's enrollments beside those of the first month."""
-    return _monthly_enrollments(spark, source_dir).withColumn("first_month", first_group_value("enrollments", "enroll_month"))
+    months = _monthly_enrollments(spark, source_dir)
+    return months.withColumn("first_month", first_group_value("enrollments", "enroll_month"))
 
 
 def _monthly_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:

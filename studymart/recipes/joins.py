@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studymart.operators.history import match_current, point_in_time_join
-from studymart.operators.joins import bridge_join, chain_join, lookup, star_join
+from studymart.operators.joins import bridge_join, chain_join, left_join, lookup, star_join
 from studymart.plans.derived import archived_versions, course_versions
 from studymart.sources.platform import Sources
 
@@ -17,8 +17,13 @@ def courses_with_category(spark: SparkSession, source_dir: str) -> DataFrame:
 def attempts_with_instructor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attempts followed through quiz and module to their course and its instructor."""
     sources = Sources(spark, source_dir)
-    hops = [(sources["quiz"].drop("title"), "quiz_id"), (sources["course_module"], "module_id"), (sources["course"], "course_id")]
-    return chain_join(sources["quiz_attempt"], hops).select("student_id", "quiz_id", "module_id", "course_id", "instructor_id", "score")
+    hops = [
+        (sources["quiz"].drop("title"), "quiz_id"),
+        (sources["course_module"], "module_id"),
+        (sources["course"], "course_id"),
+    ]
+    attempts = chain_join(sources["quiz_attempt"], hops)
+    return attempts.select("student_id", "quiz_id", "module_id", "course_id", "instructor_id", "score")
 
 
 def named_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -31,7 +36,8 @@ def named_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
 def course_outlines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each course with its modules; a course without any has one row with nulls."""
     sources = Sources(spark, source_dir)
-    return sources["course"].join(sources["course_module"], "course_id", "left").select("course_id", "title", "module_id", "sequence")
+    outlines = left_join(sources["course"], sources["course_module"], ["course_id"])
+    return outlines.select("course_id", "title", "module_id", "sequence")
 
 
 def skill_offers(spark: SparkSession, source_dir: str) -> DataFrame:

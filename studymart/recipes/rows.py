@@ -19,7 +19,8 @@ def price_list(spark: SparkSession, source_dir: str) -> DataFrame:
 def never_changed_courses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The courses whose first version is still the current one."""
     versions = course_versions(Sources(spark, source_dir))
-    return versions.filter((F.col("version_no") == 1) & F.col("is_current")).select("course_id", "title", "category", "price")
+    unchanged = versions.filter((F.col("version_no") == 1) & F.col("is_current"))
+    return unchanged.select("course_id", "title", "category", "price")
 
 
 def tidy_quiz_titles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,7 +31,8 @@ def tidy_quiz_titles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def prices_at_prior_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each course's price on the day of the previous load."""
-    return valid_on(course_versions(Sources(spark, source_dir)), PRIOR_LOAD_DATE).select("course_id", "version_no", "price")
+    versions = course_versions(Sources(spark, source_dir))
+    return valid_on(versions, PRIOR_LOAD_DATE).select("course_id", "version_no", "price")
 
 
 def graded_attempts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -70,7 +70,8 @@ def edited_courses(spark: SparkSession, source_dir: str) -> DataFrame:
 def numbered_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
     """All attempts with gap-free keys in time order, the same on every run."""
     order = ("attempt_date", "student_id", "quiz_id", "attempt_number", "score", "time_spent_seconds", "recorded_at")
-    return surrogate_keys(Sources(spark, source_dir)["quiz_attempt"], "attempt_key", [F.asc_nulls_last(name) for name in order])
+    attempts = Sources(spark, source_dir)["quiz_attempt"]
+    return surrogate_keys(attempts, "attempt_key", [F.asc_nulls_last(name) for name in order])
 
 
 def enrollment_days(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -39,7 +39,9 @@ def student_tenure(spark: SparkSession, source_dir: str, as_of: date | None = EX
     """Each student's days on the platform up to the last full day before ``as_of``; None means today."""
     last_full_day = F.date_sub(F.current_date() if as_of is None else F.lit(as_of), 1)
     return Sources(spark, source_dir)["student"].select(
-        "student_id", last_full_day.alias("last_full_day"), F.datediff(last_full_day, "signup_date").alias("tenure_days")
+        "student_id",
+        last_full_day.alias("last_full_day"),
+        F.datediff(last_full_day, "signup_date").alias("tenure_days"),
     )
 
 

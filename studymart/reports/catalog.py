@@ -11,7 +11,8 @@ from studymart.sources.spec import Tables
 
 def course_catalog(sources: Tables) -> DataFrame:
     """Courses with their category and instructor names. A course that lacks either is left out."""
-    named = star_join(sources["course"], [(sources["category"], "category_id"), (sources["instructor"], "instructor_id")])
+    links = [(sources["category"], "category_id"), (sources["instructor"], "instructor_id")]
+    named = star_join(sources["course"], links)
     columns = ["course_id", "title AS course_title", "category_name", "name AS instructor_name", "price"]
     return named.selectExpr(*columns).orderBy("course_id")
 
@@ -31,7 +32,8 @@ def enrollments_per_course(sources: Tables) -> DataFrame:
 def course_skills(sources: Tables) -> DataFrame:
     """One row per tag that links a known course to a known skill, by course title."""
     tags = bridge_join(sources["course"], sources["course_skill_tag"], sources["skill"], "course_id", "skill_id")
-    return tags.orderBy(F.asc_nulls_last("title"), "course_id", "skill_id").selectExpr("title AS course_title", "skill_name")
+    in_order = tags.orderBy(F.asc_nulls_last("title"), "course_id", "skill_id")
+    return in_order.selectExpr("title AS course_title", "skill_name")
 
 
 def course_changes(sources: Tables) -> DataFrame:

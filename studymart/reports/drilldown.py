@@ -23,7 +23,12 @@ def calendar_rollup(warehouse: Tables) -> DataFrame:
     levels = ["year", "quarter", "month"]
     grain = F.expr(f"CASE {TOTAL_MASK} WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'all' END")
     return rollup_totals(fact_totals(warehouse, *levels, "student_key"), levels, measures).select(
-        grain.alias("grain"), *levels, "attempts", "students", percent("passed", "attempts").alias("pass_rate_pct"), avg_score()
+        grain.alias("grain"),
+        *levels,
+        "attempts",
+        "students",
+        percent("passed", "attempts").alias("pass_rate_pct"),
+        avg_score(),
     )
 
 
@@ -47,7 +52,7 @@ def cohort_attempt_cube(warehouse: Tables) -> DataFrame:
     with_and_without = f"inline(array(struct(mask, {cohort}), struct(mask + 4 AS mask, NULL AS {cohort})))"
     slices = [
         by_cohort.selectExpr(with_and_without, category, number, "students", *ADDITIVE),
-        totals.sparkSession.range(0, 1, 1, 1).selectExpr("7L AS mask", "0L AS attempts", "0L AS students"),
+        totals.sparkSession.range(1, numPartitions=1).selectExpr("7L AS mask", "0L AS attempts", "0L AS students"),
     ]
     return (
         union_all(slices)
@@ -60,9 +65,8 @@ def cohort_attempt_cube(warehouse: Tables) -> DataFrame:
 
 def instructor_rank_by_quarter(warehouse: Tables) -> DataFrame:
     """Instructors ranked by mean score within each quarter, with their rank in the quarter before."""
-    means = fact_totals(warehouse, "year", "quarter", "instructor_key").select(
-        "year", "quarter", "instructor_key", "attempts", avg_score(), precise_ratio("score_sum", "attempts").alias("mean")
-    )
+    keys, mean = ["year", "quarter", "instructor_key"], precise_ratio("score_sum", "attempts").alias("mean")
+    means = fact_totals(warehouse, *keys).select(*keys, "attempts", avg_score(), mean)
     quarter_before = Window.partitionBy("instructor_key").orderBy(F.expr("year * 4 + quarter")).rangeBetween(-1, -1)
     ranked = rank_groups(means, "mean", "score_rank", within=["year", "quarter"]).drop("mean")
     return ranked.withColumn("previous_rank", F.max("score_rank").over(quarter_before))
@@ -70,8 +74,12 @@ def instructor_rank_by_quarter(warehouse: Tables) -> DataFrame:
 
 def top_courses_per_category(warehouse: Tables, places: int = 5) -> DataFrame:
     """The courses that reach the most students in each category, with their share of its attempts."""
-    totals = with_attributes(fact_totals(warehouse, "student_key", "course_key"), warehouse, dim_course=["category", "course_id"])
-    courses = stage(totals.groupBy("category", "course_id").agg(F.count_distinct("student_key").alias("students"), *sums("attempts")))
+    totals = fact_totals(warehouse, "student_key", "course_key")
+    courses = stage(
+        with_attributes(totals, warehouse, dim_course=["category", "course_id"])
+        .groupBy("category", "course_id")
+        .agg(F.count_distinct("student_key").alias("students"), *sums("attempts"))
+    )
     categories = courses.groupBy(F.col("category").alias("of_category")).agg(F.sum("attempts").alias("all_attempts"))
     return (
         top_per_group(courses, ["category"], [F.desc("students"), F.desc("attempts"), "course_id"], places)
@@ -137,9 +145,11 @@ def pass_rate_by_skill(warehouse: Tables, tags: DataFrame, skills: DataFrame) ->
         .groupBy("skill_id")
         .agg(F.count("*").alias("courses"), *sums("attempts", "passed"))
     )
-    reach = lookup(totals, tags, ["course_id"]).groupBy("skill_id").agg(F.count_distinct("student_key").alias("students"))
+    students = F.count_distinct("student_key").alias("students")
+    reach = lookup(totals, tags, ["course_id"]).groupBy("skill_id").agg(students)
     return (
         skills.join(by_course.join(reach, "skill_id"), "skill_id", "left")
         .fillna(0, ["courses", "students", "attempts"])
-        .select("skill_id", "skill_name", "courses", "students", "attempts", percent("passed", "attempts").alias("pass_rate_pct"))
+        .withColumn("pass_rate_pct", percent("passed", "attempts"))
+        .select("skill_id", "skill_name", "courses", "students", "attempts", "pass_rate_pct")
     )

@@ -5,10 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from studymart.operators.history import valid_on
-from studymart.plans.courses import default_load_date
+from studymart.plans import sandbox
 from studymart.plans.derived import course_versions, derive_warehouse
-from studymart.plans.etl import run_etl
-from studymart.plans.jobs import backfilled_store, loaded_warehouse
 from studymart.reports import catalog, dashboard, drilldown, inspection, pricing, restatement
 from studymart.sources.platform import Sources
 from studymart.sources.scratch import scratch_store
@@ -46,14 +44,13 @@ def attempt_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_dashboard_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the warehouse, publish the five dashboard reports, and show that they add up to the fact."""
-    sources = Sources(spark, source_dir)
-    warehouse = run_etl(sources, backfilled_store(sources), default_load_date(sources)).after
+    warehouse = sandbox.full_load(Sources(spark, source_dir)).after
     return dashboard.publish_dashboard(warehouse, scratch_store(spark))
 
 
 def fact_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five whole rows of the stored fact."""
-    return inspection.fact_preview(loaded_warehouse(Sources(spark, source_dir)))
+    return inspection.fact_preview(sandbox.with_facts(Sources(spark, source_dir)).read())
 
 
 def top_student_courses(spark: SparkSession, source_dir: str) -> DataFrame:

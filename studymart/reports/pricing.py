@@ -14,7 +14,8 @@ from studymart.plans.links import complete
 
 
 def _daily(enrollments: DataFrame) -> DataFrame:
-    return complete(enrollments, "course_id", "enroll_date").groupBy("course_id", "enroll_date").agg(F.count("*").alias("enrollments"))
+    dated = complete(enrollments, "course_id", "enroll_date")
+    return dated.groupBy("course_id", "enroll_date").agg(F.count("*").alias("enrollments"))
 
 
 def enrollment_value_by_month(enrollments: DataFrame, dim_course: DataFrame) -> DataFrame:

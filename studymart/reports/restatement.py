@@ -46,9 +46,10 @@ def instructor_restatement(sources: Tables) -> DataFrame:
     other_terms = lookup(quizzes, terms, ["course_id"], where=F.expr("former != today"))
     other_terms = stage(other_terms.select("quiz_id", "since", "until", "former"))
     during = F.expr("attempt_date >= since AND (until IS NULL OR attempt_date < until)")
-    attempts = lookup(complete(sources["quiz_attempt"], "quiz_id", "attempt_date"), other_terms, ["quiz_id"], "left", during)
+    attempts = complete(sources["quiz_attempt"], "quiz_id", "attempt_date")
     return (
-        attempts.groupBy("quiz_id", "former")
+        lookup(attempts, other_terms, ["quiz_id"], "left", during)
+        .groupBy("quiz_id", "former")
         .agg(F.count("*").alias("attempts"), F.count("former").alias("moved"))
         .join(quizzes, "quiz_id")
         .selectExpr(

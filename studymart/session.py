@@ -10,11 +10,21 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Delete a checkpoint once no DataFrame needs it; iterative jobs make many.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # A load runs several hundred generated classes, which the default cache of 100 would keep recompiling.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# Streams remember every key they have seen, which belongs on the executors' disks and not in their heaps.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. No result depends on these settings, so any other session works too."""

@@ -173,5 +173,8 @@ def arrived_before(day: date) -> Column:
 def as_of_prior_load(sources: Tables) -> Tables:
     """The sources with students, instructors and quizzes as the previous load saw them."""
     prior = sources["prior_extract"].withColumn("title", F.col("name"))
-    kept = (STUDENT, INSTRUCTOR, QUIZ)
-    return ChainMap({spec.name: prior.filter(f"source_table = '{spec.name}'").select(spec.names) for spec in kept}, sources)
+    earlier = {
+        spec.name: prior.filter(f"source_table = '{spec.name}'").select(spec.names)
+        for spec in (STUDENT, INSTRUCTOR, QUIZ)
+    }
+    return ChainMap(earlier, sources)

@@ -109,7 +109,11 @@ class Draft(Snapshot):
 
     def publish(self) -> None:
         """Show all writes to readers at once; raise FileExistsError if another job published first."""
-        self.store.root.create_text(_manifest_name(self.version), json.dumps(self.manifest))
+        try:
+            self.store.root.create_text(_manifest_name(self.version), json.dumps(self.manifest))
+        except FileExistsError:
+            self.discard()
+            raise
         self._written.clear()
 
     def discard(self) -> None:

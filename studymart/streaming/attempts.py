@@ -4,7 +4,7 @@ They aggregate before they touch any state, so a hot quiz or a flood of copies r
 per task, and a batch costs in proportion to its own size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -69,19 +69,29 @@ def hourly_activity(attempts: DataFrame, store: TableStore, max_delay_hours: int
 def low_pass_alerts(
     attempts: DataFrame, store: TableStore, days: int = 7, min_attempts: int = 10, below_pct: int = 40
 ) -> DataStreamWriter:
-    """Keep an alert for each quiz and sliding window with a low pass rate; late attempts raise and lift them."""
-    windows = (
-        complete(attempts, "quiz_id", "attempt_date", "score")
-        .groupBy("quiz_id", F.to_date(F.window("attempt_date", f"{days} days", "1 day").start).alias("window_start"))
-        .agg(F.count("*").alias("attempts"), F.count_if(passes()).alias("passed"))
+    """Keep an alert for each quiz and sliding window with a low pass rate; late attempts raise and lift them.
+
+    One state row holds the counts of ``days`` consecutive windows, so an attempt updates at most two rows.
+    """
+    in_blocks = complete(attempts, "quiz_id", "attempt_date", "score").withColumn(
+        "block", F.to_date(F.window("attempt_date", f"{2 * days - 1} days", f"{days} days").start)
     )
 
+    def window(shift: int) -> Column:
+        inside = F.datediff("attempt_date", "block").between(shift, shift + days - 1)
+        return F.struct(
+            F.date_add("block", shift).alias("window_start"),
+            F.count_if(inside).alias("attempts"),
+            F.count_if(inside & passes()).alias("passed"),
+        )
+
     def update(draft: Draft, batch: DataFrame) -> None:
         # Counts only grow, so a window with too few attempts has never had an alert to lift.
-        busy = batch.filter(F.col("attempts") >= min_attempts)
+        busy = batch.select("quiz_id", F.inline("windows")).filter(F.col("attempts") >= min_attempts)
         LOW_PASS_ALERTS.upsert(draft, busy, delete_where=F.expr(f"100 * passed >= {below_pct} * attempts"))
 
-    return into_store(windows, store, LOW_PASS_ALERTS.name, update, mode="update")
+    blocks = in_blocks.groupBy("quiz_id", "block").agg(F.array(*map(window, range(days))).alias("windows"))
+    return into_store(blocks, store, LOW_PASS_ALERTS.name, update, mode="update")
 
 
 def gradebook(attempts: DataFrame, store: TableStore) -> DataStreamWriter:

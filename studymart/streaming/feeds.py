@@ -12,12 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from studymart.sources.scratch import scratch_folder
 from studymart.sources.spec import TableSpec
 
-MAX_BATCH_BYTES = 256 << 30
 
-
-def landing_stream(spark: SparkSession, spec: TableSpec, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+def landing_stream(spark: SparkSession, spec: TableSpec, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that appear in a folder, oldest first, with the table's declared schema."""
-    return spark.readStream.schema(spec.ddl).option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(spec.ddl).options(**limit).parquet(folder)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -9,9 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from studymart.plans import sandbox
 from studymart.plans.derived import derive_dimensions
 from studymart.plans.facts import quiz_routes, with_course_version
-from studymart.plans.jobs import store_with_dimensions
 from studymart.plans.schema import DIM_COURSE
 from studymart.sources.platform import PRIOR_LOAD_DATE, SOURCE_TABLES, Sources
 from studymart.sources.scratch import scratch_store, stage
@@ -22,7 +22,9 @@ from studymart.streaming.feeds import Feed, replay
 _ARRIVAL_COLUMNS = {"quiz_attempt": "recorded_at", "course_snapshot": "extracted_at", "enrollment": "enroll_date"}
 
 
-def _replayed(job: Callable[..., DataStreamWriter], sources: Sources, *tables: str, store: TableStore | None = None) -> Snapshot:
+def _replayed(
+    job: Callable[..., DataStreamWriter], sources: Sources, *tables: str, store: TableStore | None = None
+) -> Snapshot:
     store = store or scratch_store(sources.spark)
     feeds = [Feed(SOURCE_TABLES[name], sources[name], _ARRIVAL_COLUMNS[name]) for name in tables]
     replay(partial(job, store=store), feeds, stops=[PRIOR_LOAD_DATE])
@@ -32,7 +34,7 @@ def _replayed(job: Callable[..., DataStreamWriter], sources: Sources, *tables: s
 def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact, loaded from arriving attempts exactly once, with the course version of each."""
     sources = Sources(spark, source_dir)
-    store = store_with_dimensions(sources)
+    store = sandbox.with_dimensions(sources)
     job = partial(warehouse.load_facts, routes=quiz_routes(sources, store.read()))
     return with_course_version(_replayed(job, sources, "quiz_attempt", store=store))
 
@@ -66,7 +68,8 @@ def stream_hourly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_low_pass_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The standing alerts for quizzes with a low pass rate over seven days."""
-    return attempts.LOW_PASS_ALERTS.read(_replayed(attempts.low_pass_alerts, Sources(spark, source_dir), "quiz_attempt"))
+    tables = _replayed(attempts.low_pass_alerts, Sources(spark, source_dir), "quiz_attempt")
+    return attempts.LOW_PASS_ALERTS.read(tables)
 
 
 def stream_gradebook(spark: SparkSession, source_dir: str) -> DataFrame:

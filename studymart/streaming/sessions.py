@@ -1,81 +1,87 @@
 """Study sessions that attempts can extend or join, however late they come.
 
-Spark's own session windows either drop late rows or rewrite every session on every batch. Here
-attempts are reduced to time slots as long as the allowed gap, so a slot never spans two sessions
-and even the busiest student has a bounded number of slots per day. A batch chains the slots of the
-students it touches and writes only the sessions that it changed.
+Spark's own session windows either drop late rows or rewrite every session on every batch. Here a
+batch chains the stored attempts of only the students it touches, and writes only the sessions that
+it changed. Time is cut into slots as long as the allowed gap, so a slot never spans two sessions
+and a session can be keyed by its first slot.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from studymart.functions.measures import passes, sums
-from studymart.operators.joins import lookup, union_all
+from studymart.functions.measures import passes
+from studymart.operators.joins import lookup
 from studymart.operators.skew import HotKeys
 from studymart.plans.links import complete
 from studymart.sources.scratch import scratch_folder, stage
 from studymart.sources.store import BATCH_NO, Draft, Snapshot, TableStore
 from studymart.streaming.sinks import KeyedTable, into_store
 
-_SLOTS = "study_slots"
+_ATTEMPTS = "session_attempts"
 _SESSIONS = KeyedTable("study_sessions", ["student_id", "first_slot"])
+_SLOT = ["student_id", "slot"]
 
 
 def study_sessions(attempts: DataFrame, store: TableStore, gap_minutes: int = 30) -> DataStreamWriter:
     """Keep each student's sessions: runs of attempts that begin at most ``gap_minutes`` apart."""
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        arrived = (
-            complete(batch, "student_id", "attempt_date", also=("quiz_id", "score"))
-            .groupBy("student_id", F.window("attempt_date", f"{gap_minutes} minutes").start.alias("slot"), "quiz_id")
-            .agg(
-                F.min("attempt_date").alias("first_at"),
-                F.max("attempt_date").alias("last_at"),
-                F.count("*").alias("attempts"),
-                F.count_if(passes()).alias("passed"),
-            )
+        draft.append(_ATTEMPTS, complete(batch, "student_id", "attempt_date", also=("quiz_id", "score")))
+        stored = draft.with_batch_no(_ATTEMPTS)
+        hot = HotKeys(stored, ["student_id"])
+        touched = draft.last_written(_ATTEMPTS).select("student_id").distinct()
+        rows = lookup(stored, touched, ["student_id"], "left_semi", hot=hot).select(
+            "*",
+            F.window("attempt_date", f"{gap_minutes} minutes").start.alias("slot"),
+            (F.col(BATCH_NO) == draft.batch_no).alias("is_new"),
         )
-        draft.append(_SLOTS, arrived)
-        stored = draft.with_batch_no(_SLOTS).withColumn("is_new", F.col(BATCH_NO) == draft.batch_no)
-        touched = lookup(stored, draft.last_written(_SLOTS).select("student_id").distinct(), ["student_id"], "left_semi")
+        is_hot = hot.contain(["student_id"])
+        instants = {"first_at": F.col("attempt_date"), "last_at": F.col("attempt_date")}
+        chained = _chain(rows.filter(~is_hot).withColumns(instants), gap_minutes).drop(*instants)
         with scratch_folder(draft.spark, "sessions") as scratch:
-            slots = stage(_slots_of_changed_sessions(touched, gap_minutes), folder=scratch)
-            keys = ["student_id", "slot"]
-            sessions = (
-                lookup(touched, slots, keys, hot=HotKeys(stored, keys))
-                .groupBy(*_SESSIONS.keys)
-                .agg(
-                    F.min("first_at").alias("session_start"),
-                    F.max("last_at").alias("last_attempt_at"),
-                    *sums("attempts"),
-                    F.count_distinct("quiz_id").alias("quizzes"),
-                    *sums("passed"),
+            if hot:
+                # A hot student is chained by slots, of which a day has few, and the result is joined back.
+                slots = rows.filter(is_hot).groupBy(_SLOT).agg(
+                    F.min("attempt_date").alias("first_at"),
+                    F.max("attempt_date").alias("last_at"),
+                    F.max("is_new").alias("is_new"),
                 )
-            )
-            absorbed = slots.filter("was_stored AND slot != first_slot").selectExpr("student_id", "slot AS first_slot")
-            _SESSIONS.upsert(draft, union_all([sessions, absorbed]), delete_where=F.col("attempts").isNull())
+                first_slots = stage(_chain(slots, gap_minutes).select(*_SLOT, "first_slot"), folder=scratch)
+                chained = chained.unionByName(lookup(rows.filter(is_hot), first_slots, _SLOT))
+            _SESSIONS.upsert(draft, _summarize(chained), delete_where=F.col("attempts") == 0)
 
     return into_store(attempts, store, _SESSIONS.name, update)
 
 
-def _slots_of_changed_sessions(rows: DataFrame, gap_minutes: int) -> DataFrame:
-    """Give each slot the ``first_slot`` of its session, keeping the sessions that hold a new attempt."""
-    timeline = Window.partitionBy("student_id").orderBy("slot")
+def _chain(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """Give each span of time the ``first_slot`` of its session, and keep the sessions with something new."""
+    timeline = Window.partitionBy("student_id").orderBy("first_at")
     continues = F.col("first_at") <= F.lag("last_at").over(timeline) + F.expr(f"INTERVAL {gap_minutes} MINUTES")
     return (
-        rows.groupBy("student_id", "slot")
+        spans.withColumn("_starts", F.when(continues, None).otherwise(F.col("slot")))
+        .withColumn("first_slot", F.max("_starts").over(timeline))
+        .withColumn("_changed", F.max("is_new").over(Window.partitionBy("student_id", "first_slot")))
+        .filter("_changed")
+        .drop("_starts", "_changed")
+    )
+
+
+def _summarize(chained: DataFrame) -> DataFrame:
+    """One row per session, and an empty one for each stored slot whose own session may have been absorbed."""
+    own = "first_slot, attempt_date, quiz_id, score"
+    absorbed = "if(is_new, NULL, nullif(slot, first_slot)), NULL, NULL, NULL"
+    filed = chained.selectExpr("student_id", f"stack(2, {own}, {absorbed}) AS ({own})")
+    return (
+        filed.filter("first_slot IS NOT NULL")
+        .groupBy(*_SESSIONS.keys)
         .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.max("is_new").alias("is_new"),
-            F.max(~F.col("is_new")).alias("was_stored"),
+            F.min("attempt_date").alias("session_start"),
+            F.max("attempt_date").alias("last_attempt_at"),
+            F.count("attempt_date").alias("attempts"),
+            F.count_distinct("quiz_id").alias("quizzes"),
+            F.count_if(passes()).alias("passed"),
         )
-        .withColumn("starts", F.when(continues, None).otherwise(F.col("slot")))
-        .withColumn("first_slot", F.max("starts").over(timeline))
-        .withColumn("changed", F.max("is_new").over(Window.partitionBy("student_id", "first_slot")))
-        .filter("changed")
-        .select("student_id", "slot", "first_slot", "was_stored")
     )
 
 

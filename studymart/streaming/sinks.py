@@ -56,4 +56,4 @@ class KeyedTable:
         changes = tables.with_batch_no(self.name)
         values = [name for name in changes.columns if name not in (*self.keys, BATCH_NO)]
         latest = changes.groupBy(*self.keys).agg(*(F.max_by(name, BATCH_NO).alias(name) for name in values))
-        return latest.filter("NOT _deleted").drop("_deleted")
+        return latest.filter("_deleted IS NOT TRUE").drop("_deleted")

@@ -20,7 +20,9 @@ from studymart.sources.store import Draft, TableStore
 from studymart.streaming.sinks import into_store
 
 LIVE_PASS_RATE = "live_pass_rate"
-COURSES_SEEN = TableSpec("courses_seen", (ColumnSpec("course_id", "bigint"), ColumnSpec("last_extract", "timestamp_ntz")))
+COURSES_SEEN = TableSpec(
+    "courses_seen", (ColumnSpec("course_id", "bigint"), ColumnSpec("last_extract", "timestamp_ntz"))
+)
 
 
 def load_facts(attempts: DataFrame, routes: DataFrame, store: TableStore) -> DataStreamWriter:
