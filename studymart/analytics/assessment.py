@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studymart.functions.measures import PASS_MARK, passes, percent, rounded_ratio, sum_or_zero
+from studymart.operators.filters import complete
 from studymart.operators.joins import lookup, union_all
 from studymart.operators.olap import first_group_value
 from studymart.operators.skew import HotKeys
-from studymart.plans.links import complete
 from studymart.sources.scratch import stage
 
 MIN_STUDENTS_TO_CORRELATE = 3

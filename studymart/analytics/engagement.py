@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from studymart.functions.dates import month_label, month_start
 from studymart.functions.measures import passes, percent
+from studymart.operators.filters import complete
 from studymart.operators.joins import lookup
 from studymart.operators.skew import HotKeys
-from studymart.plans.links import complete, quiz_courses
+from studymart.plans.links import quiz_courses
 from studymart.sources.spec import Tables
 
 

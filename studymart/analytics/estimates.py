@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from studymart.functions.dates import month_label, month_start
 from studymart.functions.measures import passes, sums
+from studymart.operators.filters import complete
 from studymart.operators.joins import lookup
 from studymart.operators.keys import number_staged_rows
 from studymart.operators.olap import top_per_group
-from studymart.plans.links import complete, quiz_courses, with_course
+from studymart.plans.links import quiz_courses, with_course
 from studymart.sources.scratch import stage
 from studymart.sources.spec import Tables
 

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.functions.measures import score_share
+from studymart.operators.filters import complete
 from studymart.operators.joins import lookup
 from studymart.operators.ordered import RunningSums, running_sums
 from studymart.operators.skew import HotKeys
-from studymart.plans.links import complete
 from studymart.sources.scratch import observed, stage
 
 # A quiz's norms lean on the platform's as much as on this many takers of its own.

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studymart.operators.filters import complete
 from studymart.operators.graph import page_rank, shortest_hops
 from studymart.operators.ordered import with_previous
 from studymart.operators.skew import HotKeys
-from studymart.plans.links import complete
 from studymart.sources.scratch import stage
 
 

@@ -4,6 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,7 +106,7 @@ def backfill(run: Invocation) -> None:
 def load(run: Invocation) -> None:
     """Bring a warehouse up to date, creating it if need be."""
     given = run.arguments
-    options = LoadOptions(strict=given.strict, null_safe=given.null_safe, sorted_keys=given.sorted_keys)
+    options = LoadOptions(**{option.name: getattr(given, option.name) for option in fields(LoadOptions)})
     etl.run_etl(run.sources(), run.store("warehouse"), given.date, options).summary().orderBy("table_name").show()
 
 
@@ -114,6 +115,14 @@ def report(run: Invocation) -> None:
     run.emit(REPORTS[run.arguments.name](run.warehouse()))
 
 
+def sql(run: Invocation) -> None:
+    """Run Spark SQL on the tables of a stored warehouse, and on the sources if they are given."""
+    tables = {**run.warehouse(), **(run.sources() if run.arguments.sources else {})}
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    run.emit(run.spark.sql(run.arguments.statement))
+
+
 def publish(run: Invocation) -> None:
     """Publish the dashboard's tables from a stored warehouse."""
     dashboard.publish_dashboard(run.warehouse(), run.store("into")).orderBy("report_name").show(truncate=False)
@@ -157,6 +166,7 @@ def build_parser() -> argparse.ArgumentParser:
     loading = add(load, "sources", "warehouse")
     loading.add_argument("--date", type=date.fromisoformat, help="day on which course changes start (default: today)")
     loading.add_argument("--strict", action="store_true", help="publish nothing if any row is faulty")
+    loading.add_argument("--incremental", action="store_true", help="keep the stored facts and add what is missing")
     loading.add_argument("--null-safe", action="store_true", help="version a category that moves to or from null")
     loading.add_argument("--sorted-keys", action="store_true", help="generate reproducible keys, at the cost of a sort")
     add(publish, "warehouse", "into")
@@ -164,10 +174,12 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", type=int, metavar="SECONDS", help="keep running (default: catch up and stop)")
     streaming.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
+    querying = add(sql, "warehouse", may_use=("sources",))
+    querying.add_argument("statement")
     reporting, running = add(report, "warehouse"), add(job, "sources")
     reporting.add_argument("name", choices=REPORTS)
     running.add_argument("name", choices=JOBS, metavar="name", help="one of the jobs that 'list' shows")
-    for command in (reporting, running):
+    for command in (querying, reporting, running):
         command.add_argument("--output", help="new folder to write the result to as Parquet (default: print it)")
         command.add_argument("--rows", type=int, default=50, help="rows to print")
     return parser

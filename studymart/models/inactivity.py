@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from studymart.functions.dates import start_of
 from studymart.models.logistic import fit_probability
-from studymart.plans.links import complete
+from studymart.operators.filters import complete
 from studymart.sources.platform import arrived_before
 
 RECENT_DAYS = 90

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from studymart.functions.dates import start_of
 from studymart.functions.measures import PASS_MARK, passes, score_share
 from studymart.models.logistic import fit_probability
+from studymart.operators.filters import complete
 from studymart.operators.joins import lookup
 from studymart.operators.skew import HotKeys
-from studymart.plans.links import complete
 from studymart.sources.scratch import observed, stage
 
 TRY = ["student_id", "quiz_id", "attempt_number"]

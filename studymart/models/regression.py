@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studymart.plans.links import complete, with_course
+from studymart.operators.filters import complete
+from studymart.plans.links import with_course
 from studymart.sources.spec import Tables
 
 # Predictors whose squared correlation is this close to 1 are collinear up to floating-point error.

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studymart.plans.links import complete
+from studymart.operators.filters import complete
 from studymart.sources.scratch import observed, stage
 
 FEATURES = {

@@ -2,11 +2,12 @@
 
 from collections.abc import Collection, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studymart.operators.filters import filter_not_like
 from studymart.operators.joins import union_all
 from studymart.operators.screening import constraint_rules, size_of
 from studymart.sources.spec import ColumnSpec, Tables, TableSpec
@@ -90,11 +91,6 @@ def column_profile(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.agg(F.array(*map(F.expr, described)).alias("columns")).select(F.inline("columns"))
 
 
-def filter_not_like(rows: DataFrame, column: str, patterns: Sequence[str]) -> DataFrame:
-    """Drop the rows that match any SQL LIKE pattern, in which ``_`` is any one character."""
-    return rows.filter(reduce(and_, (~F.col(column).like(pattern) for pattern in patterns), F.lit(True)))
-
-
 def table_inventory(tables: Tables, exclude: Sequence[str] = ()) -> DataFrame:
     """Names and row counts. Tables named like an ``exclude`` pattern are optimized away unread."""
     sizes = (rows.agg(F.lit(name), F.count("*")).toDF("table_name", "row_count") for name, rows in tables.items())

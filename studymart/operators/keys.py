@@ -16,7 +16,7 @@ def number_staged_rows(staged: DataFrame, name: str, start: int = 1, file_order:
     once the files exist, so a retried task gives out the same keys. ``staged`` comes straight from
     ``stage``, filtered at most on the column that it was split by.
     """
-    placed = staged.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
+    placed = staged.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
     files = placed.groupBy("_file").agg(F.count("*").alias("size"), F.min(file_order).alias("position"))
     earlier_rows = F.sum("size").over(Window.orderBy("position")) - F.col("size")
     # One short row per file: less than the file listing that Spark holds to plan the scan.

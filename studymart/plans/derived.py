@@ -5,6 +5,7 @@ The fact stays a plan, so Spark computes only the columns that a report asks for
 ``attempt_key``, and its course keys are unique but not consecutive.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -38,19 +39,28 @@ def _versions(sources: Tables, extracts: DataFrame) -> DataFrame:
     return courses.merge_versions(DIM_COURSE.empty(extracts.sparkSession), screening)
 
 
-def derive_dimensions(sources: Tables, load_date: date | None = None) -> dict[str, DataFrame]:
-    """The five dimensions. The course history is staged, which fixes its keys; the others stay plans."""
+def dimension_plans(sources: Tables, load_date: date | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """How to compute each dimension. Course keys are only fixed once the history has been written."""
 
     def history() -> DataFrame:
-        return stage(course_versions(sources, load_date).withColumn("course_key", F.monotonically_increasing_id() + 1))
+        return course_versions(sources, load_date).withColumn("course_key", F.monotonically_increasing_id() + 1)
 
     def after_both_loads(dimension: Type1Dimension) -> DataFrame:
         return replay_upserts([dimension.screen(earlier), dimension.screen(sources)], dimension.spec)
 
-    attempts, earlier = sources["quiz_attempt"], as_of_prior_load(sources)
-    builders = {DIM_COURSE.name: history, DIM_DATE.name: partial(calendar_for, attempts)}
-    builders |= {dimension.spec.name: partial(after_both_loads, dimension) for dimension in TYPE_1_DIMENSIONS}
-    return in_parallel(attempts.sparkSession, builders)
+    earlier = as_of_prior_load(sources)
+    plans = {DIM_COURSE.name: history, DIM_DATE.name: partial(calendar_for, sources["quiz_attempt"])}
+    return plans | {dimension.spec.name: partial(after_both_loads, dimension) for dimension in TYPE_1_DIMENSIONS}
+
+
+def derive_dimensions(sources: Tables, load_date: date | None = None) -> dict[str, DataFrame]:
+    """The five dimensions, staged side by side. The calendar scans all attempts, so it waits until it is used."""
+
+    def build(name: str) -> DataFrame:
+        return plans[name]() if name == DIM_DATE.name else stage(plans[name]())
+
+    plans = dimension_plans(sources, load_date)
+    return in_parallel(sources["quiz_attempt"].sparkSession, {name: partial(build, name) for name in plans})
 
 
 def derive_warehouse(sources: Tables, load_date: date | None = None) -> Tables:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studymart.functions.dates import date_key, date_parts, month_label
+from studymart.functions.dates import date_key, date_parts, month_label, start_of
 from studymart.operators.calendar import date_spine
 from studymart.operators.joins import lookup
 from studymart.operators.merge import insert_missing, upsert
@@ -66,6 +66,8 @@ def calendar_for(attempts: DataFrame) -> DataFrame:
 
 
 def load_calendar(draft: Draft, attempts: DataFrame) -> LoadCounts:
-    """Add the days that the stored calendar lacks. It never shrinks."""
-    draft.replace(DIM_DATE.name, insert_missing(draft.or_empty(DIM_DATE), calendar_for(attempts), DIM_DATE.key))
+    """Add the days that the stored calendar lacks to reach the attempts without a gap. It never shrinks."""
+    stored = draft.or_empty(DIM_DATE)
+    moments = attempts.select("attempt_date").union(stored.select(start_of(F.col("full_date"))))
+    draft.replace(DIM_DATE.name, insert_missing(stored, calendar_for(moments), DIM_DATE.key))
     return LoadCounts()

@@ -4,23 +4,27 @@ Everything that depends only on the quiz is resolved first, among the smaller ta
 themselves are then joined twice, by quiz and by student, and are never sorted.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studymart.functions.dates import date_key
 from studymart.functions.measures import threshold_flag
 from studymart.operators.history import is_empty_version
-from studymart.operators.joins import chain_join, lookup, star_join
+from studymart.operators.joins import chain_join, lookup, star_join, union_all
 from studymart.operators.keys import number_staged_rows, surrogate_keys
-from studymart.operators.screening import ACCEPTED, REJECTED, Screening
+from studymart.operators.screening import ACCEPTED, REJECTED, SKIPPED, Screening
 from studymart.operators.skew import HotKeys
-from studymart.plans.quarantine import LoadCounts, quarantine
+from studymart.plans.options import DEFAULTS, LoadOptions
+from studymart.plans.quarantine import LoadCounts, quarantine, quarantine_name
 from studymart.plans.schema import FACT
 from studymart.session import in_parallel
 from studymart.sources.files import OwnFolder
+from studymart.sources.platform import QUIZ_ATTEMPT
 from studymart.sources.scratch import observed, scratch_folder, stage
 from studymart.sources.spec import Tables
-from studymart.sources.store import Draft
+from studymart.sources.store import Draft, Snapshot
 
 SKIP_RULES = {
     "no_date": "attempt_date IS NULL",
@@ -35,8 +39,9 @@ REJECT_RULES = {
     "quiz_not_loaded": "_quiz_loaded IS NULL",
     "instructor_not_loaded": "_instructor_loaded IS NULL",
 }
-LAST_KEY = "last_attempt_key"
+SKIPPED_ATTEMPTS = f"skipped_{FACT.name}"
 
+_LAST_KEY, _LAST_ARRIVAL = "last_attempt_key", "last_recorded_at"
 _MEASURES = ("score", "max_score", "time_spent_seconds", "attempt_number")
 _STAGED = ("student_id", "quiz_id", "instructor_id", "course_key", "_day", *_MEASURES)
 
@@ -93,47 +98,62 @@ def as_facts(accepted: DataFrame) -> DataFrame:
     )
 
 
-def reload_facts(draft: Draft, sources: Tables, sorted_keys: bool = False) -> LoadCounts:
-    """Replace the fact from all attempts, against the draft's dimensions. Keys restart at 1.
+def outstanding_attempts(warehouse: Snapshot, attempts: DataFrame) -> DataFrame:
+    """The attempts received after all that the warehouse has seen, and those it has left out so far.
 
-    With ``sorted_keys`` they follow the day and then the other columns, so that they come out the
-    same however the source is split; that costs a sort of the whole fact.
+    The latter get another chance, because their student, quiz or course may have been loaded since.
     """
-    with scratch_folder(draft.spark, "routes") as scratch:
-        routes = quiz_routes(sources, draft, scratch)
-        return _store_facts(draft, sources["quiz_attempt"], routes, append=False, sorted_keys=sorted_keys)
+    if _LAST_ARRIVAL not in warehouse.marks:
+        return attempts
+    new = attempts.filter(F.col("recorded_at") > F.lit(warehouse.marks[_LAST_ARRIVAL]).cast("timestamp_ntz"))
+    left_out = [warehouse[name].select(attempts.columns) for name in (SKIPPED_ATTEMPTS, quarantine_name(FACT.name))]
+    return union_all([new, *left_out])
+
 
+def load_facts(draft: Draft, sources: Tables, options: LoadOptions = DEFAULTS) -> LoadCounts:
+    """Load the sources' attempts against the draft's dimensions, and start the record of those left out afresh.
 
-def append_facts(draft: Draft, attempts: DataFrame, routes: DataFrame) -> LoadCounts:
-    """Add newly arrived attempts to the stored fact, continuing its keys. Stored rows are not even read."""
-    return _store_facts(draft, attempts, routes, append=True, sorted_keys=False)
+    They replace the fact, whose keys restart at 1, unless the load is incremental.
+    """
+    draft.forget(SKIPPED_ATTEMPTS, quarantine_name(FACT.name))
+    if not options.incremental:
+        draft.forget(FACT.name, _LAST_KEY, _LAST_ARRIVAL)
+    with scratch_folder(draft.spark, "routes") as scratch:
+        return append_facts(draft, sources["quiz_attempt"], quiz_routes(sources, draft, scratch), options.sorted_keys)
 
 
-def _store_facts(draft: Draft, attempts: DataFrame, routes: DataFrame, append: bool, sorted_keys: bool) -> LoadCounts:
-    """Run the joins once into staged files, from which the fact and the quarantine are both written."""
-    last_key = draft.marks.get(LAST_KEY, 0) if append else 0
-    write = draft.append if append else draft.replace
+def append_facts(draft: Draft, attempts: DataFrame, routes: DataFrame, sorted_keys: bool = False) -> LoadCounts:
+    """Add attempts to the fact, continuing its keys, or to the skipped or rejected ones. No stored fact is read."""
+    last_key = draft.marks.get(_LAST_KEY, 0)
     with scratch_folder(draft.spark, "facts") as scratch:
-        labelled = screen_attempts(attempts, routes, draft["dim_student"]).labelled()
-        # The two timestamps are most of a row's bytes, and only the quarantine keeps them.
-        times = [f"if(status = '{REJECTED}', {name}, NULL) AS {name}" for name in ("attempt_date", "recorded_at")]
-        staged = stage(labelled.selectExpr(*_STAGED, *times, "reason", "status"), "status", scratch)
-        facts = as_facts(staged.filter(F.col("status") == ACCEPTED))
+        screened = _stage_screened(draft, attempts, routes, scratch)
+        facts = as_facts(screened.filter(F.col("status") == ACCEPTED))
         if sorted_keys:
             facts = surrogate_keys(facts, "attempt_key", ["date_key", *facts.columns], last_key + 1, scratch)
         else:
             facts = number_staged_rows(facts, "attempt_key", last_key + 1)
         facts, written = observed(facts, rows=F.count("*"))
-        left_out = staged.filter(F.col("status") != ACCEPTED)
-        done = in_parallel(
-            draft.spark,
-            {
-                "facts": lambda: write(FACT.name, facts),
-                "counts": lambda: quarantine(draft, FACT.name, left_out, append),
-            },
-        )
-    draft.marks[LAST_KEY] = last_key + written.get["rows"]
-    return done["counts"]
+        skipped = screened.filter(F.col("status") == SKIPPED).select(*QUIZ_ATTEMPT.names, "reason")
+        writes = {
+            ACCEPTED: partial(draft.append, FACT.name, facts),
+            SKIPPED: partial(draft.append, SKIPPED_ATTEMPTS, skipped),
+            REJECTED: partial(quarantine, draft, FACT.name, screened.filter(F.col("status") != ACCEPTED), append=True),
+        }
+        counts = in_parallel(draft.spark, writes)[REJECTED]
+    draft.marks[_LAST_KEY] = last_key + written.get["rows"]
+    return counts
+
+
+def _stage_screened(draft: Draft, attempts: DataFrame, routes: DataFrame, scratch: OwnFolder) -> DataFrame:
+    """Run the joins once, into separate files per status, and note the latest arrival."""
+    labelled = screen_attempts(attempts, routes, draft["dim_student"]).labelled()
+    labelled, seen = observed(labelled, latest=F.max("recorded_at").cast("string"))
+    # The two timestamps are most of a row's bytes, and the fact does not keep them.
+    times = [f"if(status = '{ACCEPTED}', NULL, {name}) AS {name}" for name in ("attempt_date", "recorded_at")]
+    staged = stage(labelled.selectExpr(*_STAGED, *times, "reason", "status"), "status", scratch)
+    if latest := seen.get["latest"]:
+        draft.marks[_LAST_ARRIVAL] = max(latest, draft.marks.get(_LAST_ARRIVAL, latest))
+    return staged
 
 
 def with_course_version(warehouse: Tables) -> DataFrame:

@@ -5,13 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from studymart.functions.dates import start_of
-from studymart.functions.measures import passes, sums
+from studymart.functions.dates import month_label
+from studymart.functions.measures import sums, threshold_flag
+from studymart.operators.filters import complete
 from studymart.plans.dimensions import load_calendar
 from studymart.plans.facts import append_facts
-from studymart.plans.links import complete, with_course
+from studymart.plans.links import with_course
 from studymart.plans.schema import DIM_DATE, FACT
 from studymart.session import in_parallel
+from studymart.sources.scratch import observed, scratch_folder, stage
 from studymart.sources.spec import Tables
 from studymart.sources.store import BATCH_NO, Draft, Snapshot, TableStore
 
@@ -19,10 +21,9 @@ DAILY_SUMMARY = "course_daily_summary"
 
 
 def add_attempts(draft: Draft, attempts: DataFrame, routes: DataFrame) -> None:
-    """Append attempts to a warehouse's fact, extending its calendar, without a gap, to their days."""
-    days = attempts.select("attempt_date").union(draft[DIM_DATE.name].select(start_of(F.col("full_date"))))
+    """Append attempts to a warehouse's fact, extending its calendar to their days."""
     loads = {
-        DIM_DATE.name: partial(load_calendar, draft, days),
+        DIM_DATE.name: partial(load_calendar, draft, attempts),
         FACT.name: partial(append_facts, draft, attempts, routes),
     }
     in_parallel(draft.spark, loads)
@@ -62,28 +63,39 @@ def fact_batches(warehouse: Snapshot) -> DataFrame:
 def merge_summary_batch(store: TableStore, batch_no: int, attempts: DataFrame, sources: Tables) -> bool:
     """Add a batch of attempts, however old, to the stored figures per course and day.
 
-    Earlier attempts are not read again: every figure can be combined. Return False if the batch was merged before.
+    Every figure can be combined, so no earlier attempt is read again, and only the months that the
+    batch touches are rewritten. Return False if the batch was merged before.
     """
 
     def merge(draft: Draft) -> None:
-        rows = with_course(complete(attempts, "quiz_id", "attempt_date", "score"), sources).select(
-            "course_id",
-            F.to_date("attempt_date").alias("attempt_day"),
-            F.lit(1).alias("attempts"),
-            passes().cast("int").alias("passed"),
-            F.col("score").alias("score_sum"),
-            F.col("score").alias("best_score"),
-            F.lit(batch_no).alias("first_batch"),
-            F.lit(batch_no).alias("last_batch"),
-        )
-        if DAILY_SUMMARY in draft:
-            rows = rows.unionByName(draft[DAILY_SUMMARY])
-        merged = rows.groupBy("course_id", "attempt_day").agg(
-            *sums("attempts", "passed", "score_sum"),
-            F.max("best_score").alias("best_score"),
-            F.min("first_batch").alias("first_batch"),
-            F.max("last_batch").alias("last_batch"),
-        )
-        draft.replace(DAILY_SUMMARY, merged)
+        summary, month = _combined(_as_figures(attempts, sources, batch_no)), month_label("attempt_day")
+        with scratch_folder(store.spark, "summary") as scratch:
+            if DAILY_SUMMARY in draft:
+                summary, seen = observed(summary, months=F.collect_set(month))
+                arrived = stage(summary, folder=scratch)
+                summary = _combined(arrived.unionByName(draft.partitions(DAILY_SUMMARY, seen.get["months"])))
+            draft.replace_partitions(DAILY_SUMMARY, summary, month)
 
     return store.apply_once(DAILY_SUMMARY, batch_no, merge)
+
+
+def _as_figures(attempts: DataFrame, sources: Tables, batch_no: int) -> DataFrame:
+    return with_course(complete(attempts, "quiz_id", "attempt_date", "score"), sources).select(
+        "course_id",
+        F.to_date("attempt_date").alias("attempt_day"),
+        F.lit(1).alias("attempts"),
+        threshold_flag("score").alias("passed"),
+        F.col("score").alias("score_sum"),
+        F.col("score").alias("best_score"),
+        F.lit(batch_no).alias("first_batch"),
+        F.lit(batch_no).alias("last_batch"),
+    )
+
+
+def _combined(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("course_id", "attempt_day").agg(
+        *sums("attempts", "passed", "score_sum"),
+        F.max("best_score").alias("best_score"),
+        F.min("first_batch").alias("first_batch"),
+        F.max("last_batch").alias("last_batch"),
+    )

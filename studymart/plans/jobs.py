@@ -24,6 +24,16 @@ def run_full_etl(spark: SparkSession, source_dir: str) -> DataFrame:
     return sandbox.full_load(Sources(spark, source_dir)).summary()
 
 
+def run_incremental_etl(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring a warehouse that has the earlier facts up to date without reloading them, and report on each table."""
+    sources = Sources(spark, source_dir)
+    store = sandbox.backfilled(sources)
+    with store.draft() as draft:
+        earlier = sources["quiz_attempt"].filter(arrived_before(PRIOR_LOAD_DATE))
+        facts.append_facts(draft, earlier, facts.quiz_routes(sources, draft))
+    return etl.run_etl(sources, store, courses.default_load_date(sources), LoadOptions(incremental=True)).summary()
+
+
 def run_first_etl(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the warehouse from today's tables alone, and report each table's size and the days it covers."""
     warehouse = etl.run_etl(Sources(spark, source_dir), scratch_store(spark), EXTRACT_DATE).after

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from studymart.operators.filters import complete
 from studymart.operators.joins import chain_join, lookup
 from studymart.sources.spec import Tables
 
@@ -20,8 +21,3 @@ def quiz_courses(sources: Tables, *course_columns: str) -> DataFrame:
 def with_course(attempts: DataFrame, sources: Tables, *course_columns: str) -> DataFrame:
     """The attempts at a quiz in ``quiz_courses``, with its columns."""
     return lookup(attempts, quiz_courses(sources, *course_columns), ["quiz_id"])
-
-
-def complete(rows: DataFrame, *columns: str, also: tuple[str, ...] = ()) -> DataFrame:
-    """The columns, from the rows that have a value in each; ``also`` names columns that may be null."""
-    return rows.filter(" AND ".join(f"{name} IS NOT NULL" for name in columns)).select(*columns, *also)

@@ -8,12 +8,15 @@ class LoadOptions:
     """How to load.
 
     strict: refuse the whole load if any row is faulty, instead of quarantining that row.
+    incremental: keep the stored facts and load only the attempts that are not among them. Old facts
+        are then not restated when, say, a course changes hands.
     null_safe: let a category name that moves to or from null open a new course version.
     sorted_keys: generate keys that do not depend on how the sources are split into files. This
         costs a sort of the whole fact.
     """
 
     strict: bool = False
+    incremental: bool = False
     null_safe: bool = False
     sorted_keys: bool = False
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from studymart.functions.dates import date_parts, month_label, month_start
 from studymart.functions.measures import percent, rounded_ratio, threshold_flag
+from studymart.operators.filters import complete
 from studymart.operators.olap import cube_totals, first_group_value, mean_of_groups, rank_groups, rollup_totals
-from studymart.plans.links import complete
 from studymart.sources.platform import Sources
 
 

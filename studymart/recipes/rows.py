@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studymart.functions.measures import bucketize, threshold_flag
-from studymart.operators.constraints import filter_not_like
+from studymart.operators.filters import filter_not_like
 from studymart.operators.history import valid_on
 from studymart.plans.derived import course_versions
 from studymart.reports.dashboard import TIME_BOUNDS, TIME_LABELS

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from studymart.functions.dates import month_label, month_start
 from studymart.functions.measures import sum_or_zero, sums
+from studymart.operators.filters import complete
 from studymart.operators.history import holds, is_empty_version
-from studymart.plans.links import complete
 
 
 def _daily(enrollments: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from studymart.functions.dates import month_label, month_start
 from studymart.functions.measures import passes, percent, sums
+from studymart.operators.filters import complete
 from studymart.operators.joins import lookup
-from studymart.plans.links import complete, quiz_courses
+from studymart.plans.links import quiz_courses
 from studymart.reports.star import fact_totals
 from studymart.sources.scratch import stage
 from studymart.sources.spec import Tables

@@ -19,6 +19,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
+    def subfolders(self, name: str) -> list[str]:
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._resolve(name)) if entry.isDirectory()]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
         try:

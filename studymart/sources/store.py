@@ -3,23 +3,24 @@
 Plain Parquet cannot be updated, and overwriting a folder shows readers half a table. So every
 write goes to a new folder, and one small manifest, written last, says which folders are current::
 
-    <location>/<table>/batch_no=<n>/write=<unique>/part-*.parquet
+    <location>/<table>/batch_no=<n>/write=<unique>/[partition=<value>/]part-*.parquet
     <location>/_manifests/<version>.json
 
 Whatever a stopped job leaves behind is in no manifest and is never read. One job writes at a time.
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from copy import deepcopy
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from studymart.sources.files import Folder, OwnFolder
 from studymart.sources.spec import TableSpec
 
 BATCH_NO = "batch_no"
+_PARTITION = "partition"
 
 
 def _manifest_name(version: int) -> str:
@@ -36,8 +37,8 @@ class Snapshot(Mapping[str, DataFrame]):
         self.manifest = manifest
 
     @property
-    def marks(self) -> dict[str, int]:
-        """Counters published with the tables, such as the last key given out."""
+    def marks(self) -> dict[str, int | str]:
+        """Bookmarks published with the tables, such as the last key given out."""
         return self.manifest["marks"]
 
     def folders(self, name: str) -> list[str]:
@@ -48,7 +49,12 @@ class Snapshot(Mapping[str, DataFrame]):
         """The table, with the number of the batch that wrote each row."""
         schema = self._schema(name).add(BATCH_NO, "integer")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.store.root.path}/{name}")
-        return reader.parquet(*self.folders(name)).drop("write")
+        return reader.parquet(*self.folders(name)).drop("write", _PARTITION)
+
+    def partitions(self, name: str, values: Iterable[str]) -> DataFrame:
+        """Some partitions of a table written by ``replace_partitions``. The others are not even listed."""
+        wanted = tuple(f"/{_PARTITION}={value}" for value in values)
+        return self._read(name, [folder for folder in self.folders(name) if folder.endswith(wanted)])
 
     def or_empty(self, spec: TableSpec) -> DataFrame:
         """The stored table, or an empty one of its layout if it has not been created yet."""
@@ -57,8 +63,11 @@ class Snapshot(Mapping[str, DataFrame]):
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self.manifest["tables"][name]["schema"])
 
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self._schema(name)).parquet(*folders)
+
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self._schema(name)).parquet(*self.folders(name))
+        return self._read(name, self.folders(name))
 
     def __contains__(self, name: object) -> bool:
         return name in self.manifest["tables"]
@@ -96,15 +105,29 @@ class Draft(Snapshot):
             raise ValueError(f"cannot append {offered} to {name}, which is {stored}")
         self.manifest["tables"][name]["folders"].append(self._write(name, rows))
 
+    def replace_partitions(self, name: str, rows: DataFrame, partition: Column) -> None:
+        """Replace the partitions that the rows fall into, and keep the files of all others."""
+        folder = self._write(name, rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION), _PARTITION)
+        stored = self.manifest["tables"][name]["folders"] if name in self else []
+        folders = {path.rpartition("/")[2]: path for path in stored}
+        folders |= {written: f"{folder}/{written}" for written in self.store.root.subfolders(folder)}
+        self.manifest["tables"][name] = {"schema": rows.schema.jsonValue(), "folders": list(folders.values())}
+
+    def forget(self, *names: str) -> None:
+        """Leave tables or marks out of this version. The files stay, since earlier versions name them."""
+        for name in names:
+            self.manifest["tables"].pop(name, None)
+            self.marks.pop(name, None)
+
     def last_written(self, name: str) -> DataFrame:
-        """Only the rows of the table's latest write."""
-        return self.spark.read.schema(self._schema(name)).parquet(self.folders(name)[-1])
+        """Only the rows of the table's latest ``append`` or ``replace``."""
+        return self._read(name, self.folders(name)[-1:])
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, split_by: str | None = None) -> str:
         root = self.store.root.path
         folder = OwnFolder(self.spark, f"{root}/{name}/{BATCH_NO}={self.batch_no}", "write=")
         self._written.append(folder)
-        rows.write.parquet(folder.path)
+        rows.write.parquet(folder.path, partitionBy=split_by)
         return folder.path.removeprefix(f"{root}/")
 
     def publish(self) -> None:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from studymart.functions.measures import sums
+from studymart.operators.filters import complete
 from studymart.operators.joins import lookup, union_all
-from studymart.plans.links import complete, with_course
+from studymart.plans.links import with_course
 from studymart.session import in_parallel
 from studymart.sources.platform import ENROLLMENT
 from studymart.sources.scratch import scratch_folder, stage

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from studymart.functions.measures import passes, rounded_ratio, sums, threshold_flag
-from studymart.plans.links import complete
+from studymart.operators.filters import complete
 from studymart.sources.store import Draft, TableStore
 from studymart.streaming.sinks import KeyedTable, into_store
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from studymart.functions.measures import passes
+from studymart.operators.filters import complete
 from studymart.operators.joins import lookup
 from studymart.operators.skew import HotKeys
-from studymart.plans.links import complete
 from studymart.sources.scratch import scratch_folder, stage
 from studymart.sources.store import BATCH_NO, Draft, Snapshot, TableStore
 from studymart.streaming.sinks import KeyedTable, into_store

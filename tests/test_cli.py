@@ -34,6 +34,10 @@ def test_a_warehouse_from_backfill_to_dashboard(spark, source_dir, tmp_path, cap
 
     store = TableStore(spark, str(tmp_path / "warehouse"))
     facts = store.read()["fact_quiz_attempt"].count()
+    statement = "SELECT count(*) FROM fact_quiz_attempt JOIN quiz ON quiz_id = quiz_key"
+    assert cli.main(["sql", statement, *warehouse, *sources, "--output", str(tmp_path / "counted")]) == 0
+    assert listed(spark.read.parquet(str(tmp_path / "counted"))) == [(facts,)]
+
     (tmp_path / "landing" / "quiz_attempt").mkdir(parents=True)
     shutil.copyfile(f"{source_dir}/quiz_attempt.parquet", tmp_path / "landing" / "quiz_attempt" / "more.parquet")
     assert cli.main(["stream", "facts", "--landing", str(tmp_path / "landing"), *warehouse]) == 1

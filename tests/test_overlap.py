@@ -13,7 +13,7 @@ ITEMS = range(45)
 
 @pytest.fixture(scope="module")
 def memberships() -> list[tuple]:
-    """Ordinary members, some with a taste in common, members of a third of the items, and three members of nearly all."""
+    """Ordinary members, some with a taste in common, members of a third of the items, and three of nearly all."""
     random = Random(3)
     rows = [(member, int(25 * random.random() ** 2)) for member in range(70) for _ in range(random.randint(1, 5))]
     rows += [(member, item) for member in range(8) for item in random.sample(range(20, 26), 5)]

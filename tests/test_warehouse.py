@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from studymart.plans import courses, etl
 from studymart.plans.facts import quiz_routes, with_course_version
-from studymart.plans.incremental import append_fact_batch
+from studymart.plans.incremental import DAILY_SUMMARY, append_fact_batch, merge_summary_batch
 from studymart.plans.options import LoadOptions
+from studymart.plans.quarantine import LoadCounts
 from studymart.plans.schema import WAREHOUSE_TABLES
 from studymart.quality.warehouse_checks import quarantine_summary, reconcile_attempts
 from studymart.reports import catalog, dashboard, inspection
@@ -272,6 +273,30 @@ def test_appended_facts_continue_the_keys_and_extend_the_calendar(spark, loaded,
     etl.require_constraints(after, WAREHOUSE_TABLES)
 
 
+def test_an_incremental_load_adds_new_attempts_and_retries_those_left_out(loaded, make_sources, copy):
+    """Three attempts arrive, of which two precede their student and their quiz."""
+    arrivals = [(*attempt(*ids, "2024-04-20", 70)[:6], datetime(2024, 5, 1)) for ids in ((1, 1), (4, 1), (1, 5))]
+    tables = TABLES | {"quiz_attempt": [*TABLES["quiz_attempt"], *arrivals]}
+    first = etl.run_etl(make_sources(**tables), copy, LATER, LoadOptions(incremental=True))
+    assert (first.after[FACT].count(), first.counts[FACT]) == (7, LoadCounts(skipped=1, rejected=1))
+
+    tables |= {"student": [*TABLES["student"], (4, "Max", LATER)], "quiz": [*TABLES["quiz"], (5, 100, "Views", 100)]}
+    second = etl.run_etl(make_sources(**tables), copy, LATER, LoadOptions(incremental=True))
+    assert second.counts[FACT] == LoadCounts() and second.after[f"rejected_{FACT}"].isEmpty()
+    assert sorted(row.attempt_key for row in second.after[FACT].collect()) == list(range(1, 10))
+    assert bag(loaded[FACT]) < bag(first.after[FACT]) < bag(second.after[FACT])
+
+
+def test_a_summary_batch_rewrites_only_its_own_months(spark, sources, store):
+    merge_summary_batch(store, 1, sources["quiz_attempt"], sources)
+    before = set(store.read().folders(DAILY_SUMMARY))
+    merge_summary_batch(store, 2, frame(spark, QUIZ_ATTEMPT.ddl, [attempt(2, 1, "2024-03-01 10:00", 80)]), sources)
+    after = store.read()
+    assert [folder[-7:] for folder in before - set(after.folders(DAILY_SUMMARY))] == ["2024-03"]
+    assert after[DAILY_SUMMARY].count() == 6
+    assert listed(after[DAILY_SUMMARY].filter("last_batch = 2")) == [(10, CHANGE_DAY, 2, 2, 140, 80, 1, 2)]
+
+
 def test_a_withdrawn_course_is_closed_once_and_can_return(spark, sources, copy):
     for _ in range(2):
         with copy.draft() as draft:
