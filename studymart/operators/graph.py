@@ -1,4 +1,4 @@
-"""Iterative graph algorithms on DataFrames of edges from ``src`` to ``dst``.
+"""Iterative graph algorithms on DataFrames of edges between the integer ids ``src`` and ``dst``.
 
 Each iteration is a salted join and an aggregation, so a hub does not end up in one task. State is
 written to the shared checkpoint folder, which keeps plans short and lets a lost executor's work
@@ -18,6 +18,8 @@ from studymart.sources.scratch import observed, scratch_folder, stage
 ITERATIONS_PER_WRITE = 4
 LEVELS_PER_MERGE = 16
 
+_MAX_ID = 2**63 - 1
+
 
 def degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with the total ``weight`` of its edges, as ``weight_in`` and ``weight_out``."""
@@ -35,37 +37,38 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     Rank that is spread evenly, by damping or from nodes without edges, passes through an extra
     node, the pool. An iteration then needs no separate global sum.
     """
-    nodes, seen = observed(degrees(nodes, edges), nodes=F.count("*"))
+    nodes, seen = observed(degrees(nodes, edges), count=F.count("*"), lowest=F.min("node"), highest=F.max("node"))
     nodes = stage(nodes)
+    if not seen.get["count"]:
+        return nodes.withColumn("rank", F.lit(0.0))
+    pool = seen.get["highest"] + 1 if seen.get["highest"] < _MAX_ID else seen.get["lowest"] - 1
+
     with scratch_folder(edges.sparkSession, "page-rank") as scratch:
-        links = stage(_transitions(nodes, seen.get["nodes"], edges), folder=scratch)
+        links = stage(_transitions(nodes, seen.get["count"], edges, pool), folder=scratch)
         receiver = F.col("dst").alias("node")
-        received = F.expr(f"sum(share * ({damping}D * rank + if(node.id IS NULL, 1 - {damping}D, 0))) AS rank")
-        ranks = links.filter("node.id IS NULL").groupBy(receiver).agg(F.sum("share").alias("rank"))
+        received = F.expr(f"sum(share * ({damping}D * rank + if(node = {pool}, 1 - {damping}D, 0))) AS rank")
+        ranks = links.filter(F.col("node") == pool).groupBy(receiver).agg(F.sum("share").alias("rank"))
         with RepeatedLookup(links, ["node"]) as outgoing:
             for iteration in range(1, iterations + 1):
                 ranks = outgoing.join(ranks).groupBy(receiver).agg(received)
                 if iteration % ITERATIONS_PER_WRITE == 0 and iteration < iterations:
                     ranks = stage(ranks, folder=scratch)
-            return nodes.join(stage(ranks.selectExpr("node.id AS node", "rank")), "node")
+            return nodes.join(stage(ranks), "node")
 
 
-def _transitions(nodes: DataFrame, node_count: int, edges: DataFrame) -> DataFrame:
+def _transitions(nodes: DataFrame, node_count: int, edges: DataFrame, pool: int) -> DataFrame:
     """The ``share`` of each ``node``'s rank that goes to each ``dst``, the pool included.
 
-    The pool's rank is that of all dead ends together, so it gets a copy of whatever they get. It
-    has no id: ids are wrapped in structs, in which null equals null.
+    The pool's rank is that of all dead ends together, so it gets a copy of whatever they get.
     """
-    along_edges = lookup(edges, nodes.selectExpr("node AS src", "weight_out"), ["src"])
-    from_pool = nodes.selectExpr("node AS dst", f"1D / {max(node_count, 1)} AS share")
-    links = union_all([along_edges.selectExpr("src", "dst", "weight / weight_out AS share"), from_pool])
+    along_edges = lookup(edges.withColumnRenamed("src", "node"), nodes, ["node"])
+    from_pool = nodes.selectExpr(f"{pool} AS node", "node AS dst", f"1D / {node_count} AS share")
+    links = along_edges.selectExpr("node", "dst", "weight / weight_out AS share").union(from_pool)
     dead_ends = nodes.filter("weight_out = 0").selectExpr("node AS dst")
-    to_pool = lookup(links, dead_ends, ["dst"], "left_semi", hot=HotKeys(edges, ["dst"])).drop("dst")
+    to_pool = lookup(links, dead_ends, ["dst"], "left_semi", hot=HotKeys(edges, ["dst"])).withColumn("dst", F.lit(pool))
     # Without any dead end the pool would receive nothing and drop out of the iteration.
-    pool_to_itself = edges.sparkSession.range(1, numPartitions=1).selectExpr("0D AS share")
-    return union_all([links, to_pool, pool_to_itself]).selectExpr(
-        "named_struct('id', src) AS node", "named_struct('id', dst) AS dst", "share"
-    )
+    pool_to_itself = edges.sparkSession.sql(f"SELECT {pool} AS node, {pool} AS dst, 0D AS share")
+    return union_all([links, to_pool, pool_to_itself])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
 from studymart.operators.skew import HotKeys, is_small, shuffle_partitions
 
@@ -13,6 +14,8 @@ LOOKUP_TYPES = ("inner", "left", "left_semi", "left_anti")
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 SALTS_PER_PARTITION = 8
 
+_EXACT_TYPES = (IntegralType, DateType, TimestampNTZType)
+
 
 def lookup(
     rows: DataFrame,
@@ -84,8 +87,13 @@ def _salt_count(rows: DataFrame) -> int:
 
 
 def _salt(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Salt by input partition: it spreads identical rows too, and a retried task salts as it did before."""
-    return rows.withColumn("_salt", F.when(hot.contain(keys), F.spark_partition_id() % _salt_count(rows)).otherwise(0))
+    """Salt by two exact values and by the input partition, which spreads even identical rows.
+
+    Nothing depends on the order of the rows, so a retried task salts them as it did before.
+    """
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES) and field.name not in keys]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *exact[:2]), _salt_count(rows))
+    return rows.withColumn("_salt", F.when(hot.contain(keys), salt).otherwise(0))
 
 
 def _copy_per_salt(table: DataFrame, rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:

@@ -14,6 +14,7 @@ from studymart.functions.measures import passes
 from studymart.operators.filters import complete
 from studymart.operators.joins import lookup
 from studymart.operators.skew import HotKeys
+from studymart.sources.files import OwnFolder
 from studymart.sources.scratch import scratch_folder, stage
 from studymart.sources.store import BATCH_NO, Draft, Snapshot, TableStore
 from studymart.streaming.sinks import KeyedTable, into_store
@@ -28,28 +29,23 @@ def study_sessions(attempts: DataFrame, store: TableStore, gap_minutes: int = 30
 
     def update(draft: Draft, batch: DataFrame) -> None:
         draft.append(_ATTEMPTS, complete(batch, "student_id", "attempt_date", also=("quiz_id", "score")))
-        stored = draft.with_batch_no(_ATTEMPTS)
-        hot = HotKeys(stored, ["student_id"])
-        touched = draft.last_written(_ATTEMPTS).select("student_id").distinct()
-        rows = lookup(stored, touched, ["student_id"], "left_semi", hot=hot).select(
+        stored = draft.with_batch_no(_ATTEMPTS).select(
             "*",
             F.window("attempt_date", f"{gap_minutes} minutes").start.alias("slot"),
             (F.col(BATCH_NO) == draft.batch_no).alias("is_new"),
         )
+        hot = HotKeys(stored, ["student_id"])
         is_hot = hot.contain(["student_id"])
-        instants = {"first_at": F.col("attempt_date"), "last_at": F.col("attempt_date")}
-        chained = _chain(rows.filter(~is_hot).withColumns(instants), gap_minutes).drop(*instants)
+        ordinary = (
+            stored.filter(~is_hot)
+            .join(draft.last_written(_ATTEMPTS).select("student_id").distinct(), "student_id", "left_semi")
+            .selectExpr("*", "attempt_date AS first_at", "attempt_date AS last_at")
+        )
+        changed = _summarize(_chain(ordinary, gap_minutes))
         with scratch_folder(draft.spark, "sessions") as scratch:
             if hot:
-                # A hot student is chained by slots, of which a day has few, and the result is joined back.
-                slots = rows.filter(is_hot).groupBy(_SLOT).agg(
-                    F.min("attempt_date").alias("first_at"),
-                    F.max("attempt_date").alias("last_at"),
-                    F.max("is_new").alias("is_new"),
-                )
-                first_slots = stage(_chain(slots, gap_minutes).select(*_SLOT, "first_slot"), folder=scratch)
-                chained = chained.unionByName(lookup(rows.filter(is_hot), first_slots, _SLOT))
-            _SESSIONS.upsert(draft, _summarize(chained), delete_where=F.col("attempts") == 0)
+                changed = changed.unionByName(_summarize(_chain_by_slot(stored.filter(is_hot), gap_minutes, scratch)))
+            _SESSIONS.upsert(draft, changed, delete_where=F.col("attempts") == 0)
 
     return into_store(attempts, store, _SESSIONS.name, update)
 
@@ -67,6 +63,14 @@ def _chain(spans: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
+def _chain_by_slot(attempts: DataFrame, gap_minutes: int, scratch: OwnFolder) -> DataFrame:
+    """For students too big for a window: chain their slots, of which a day has few, and join the result back."""
+    slots = attempts.groupBy(_SLOT).agg(
+        F.min("attempt_date").alias("first_at"), F.max("attempt_date").alias("last_at"), F.max("is_new").alias("is_new")
+    )
+    return lookup(attempts, stage(_chain(slots, gap_minutes).select(*_SLOT, "first_slot"), folder=scratch), _SLOT)
+
+
 def _summarize(chained: DataFrame) -> DataFrame:
     """One row per session, and an empty one for each stored slot whose own session may have been absorbed."""
     own = "first_slot, attempt_date, quiz_id, score"
