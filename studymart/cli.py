@@ -17,7 +17,7 @@ from studymart.plans.options import LoadOptions
 from studymart.quality.warehouse_checks import quarantine_summary
 from studymart.reports import dashboard, drilldown, inspection, restatement
 from studymart.session import STREAM_SETTINGS, build_session
-from studymart.sources.platform import SOURCE_TABLES, Sources
+from studymart.sources.platform import PRIOR_LOAD_DATE, SOURCE_TABLES, Sources
 from studymart.sources.spec import Tables
 from studymart.sources.store import Snapshot, TableStore
 from studymart.streaming import activation, attempts, sessions, warehouse
@@ -100,7 +100,7 @@ STREAMS: dict[str, Callable[[Invocation], DataStreamWriter]] = {
 
 def backfill(run: Invocation) -> None:
     """Start a warehouse from the archived extracts."""
-    etl.backfill(run.sources(), run.store("warehouse"))
+    etl.backfill(run.sources(), run.store("warehouse"), run.arguments.date)
 
 
 def load(run: Invocation) -> None:
@@ -162,7 +162,8 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{folder}", required=folder in needs, help=_FOLDERS[folder])
         return command
 
-    add(backfill, "sources", "warehouse")
+    filling = add(backfill, "sources", "warehouse")
+    filling.add_argument("--date", type=date.fromisoformat, default=PRIOR_LOAD_DATE, help="day of the previous load")
     loading = add(load, "sources", "warehouse")
     loading.add_argument("--date", type=date.fromisoformat, help="day on which course changes start (default: today)")
     loading.add_argument("--strict", action="store_true", help="publish nothing if any row is faulty")

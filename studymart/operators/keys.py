@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from studymart.operators.skew import is_small, shuffle_partitions
 from studymart.sources.files import OwnFolder
 from studymart.sources.scratch import stage
 
@@ -32,8 +33,13 @@ def surrogate_keys(
     The keys do not depend on how the input is split, except among rows that tie. Ties are cut by
     input partition, so that a large group of copies is sorted by many tasks.
     """
-    in_order = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin").drop("_origin")
-    staged = stage(in_order.withColumn("_sorted", F.monotonically_increasing_id()), folder=folder)
+    tagged, order = rows.withColumn("_origin", F.spark_partition_id()), [*order_by, "_origin"]
+    if is_small(rows):
+        in_order = tagged.orderBy(order)
+    else:
+        # Copies compress so well that Spark would merge their ranges again, unless given a number of them.
+        in_order = tagged.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(order)
+    staged = stage(in_order.drop("_origin").withColumn("_sorted", F.monotonically_increasing_id()), folder=folder)
     return number_staged_rows(staged, name, start, file_order="_sorted").drop("_sorted")
 
 

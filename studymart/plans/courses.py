@@ -12,9 +12,8 @@ from studymart.operators.keys import fill_missing_keys
 from studymart.operators.merge import any_differs, update_matching
 from studymart.operators.screening import ACCEPTED, Screening, conform_schema, constraint_rules, with_defaults
 from studymart.plans.options import DEFAULTS, LoadOptions
-from studymart.plans.quarantine import LoadCounts, quarantine
+from studymart.plans.quarantine import LoadCounts, store_screened
 from studymart.plans.schema import DIM_COURSE
-from studymart.session import in_parallel
 from studymart.sources.platform import EXTRACT_DATE
 from studymart.sources.scratch import scratch_folder
 from studymart.sources.spec import Tables
@@ -84,11 +83,7 @@ def load_courses(
     if DIM_COURSE.name in draft:
         _require_in_order(draft[DIM_COURSE.name], extracts.agg(F.min("load_date")).first()[0])
     screening = screen_courses(extracts, categories).with_unique(["course_id", "load_date", "extracted_at"])
-    writes = {
-        "history": partial(store_versions, draft, screening, options),
-        "quarantine": partial(quarantine, draft, DIM_COURSE.name, screening.labelled()),
-    }
-    return in_parallel(draft.spark, writes)["quarantine"]
+    return store_screened(draft, DIM_COURSE.name, screening, partial(store_versions, draft, screening, options))
 
 
 def _require_in_order(history: DataFrame, load_date: date | None) -> None:
@@ -108,7 +103,7 @@ def close_withdrawn(draft: Draft, courses: DataFrame, load_date: date) -> None:
 
 def preview_load(history: DataFrame, courses: DataFrame, categories: DataFrame) -> DataFrame:
     """Say for each course, without changing anything, what loading ``courses`` would do to it."""
-    screened = screen_courses(live_extract(courses, EXTRACT_DATE), categories).labelled()
+    screened = screen_courses(courses, categories).labelled()
     compared = match_current(screened, history, ["course_id"], "full_outer").withColumns(
         {f"old_{name}": F.col(f"current.{name}") for name in TRACKED} | {f"new_{name}": F.col(name) for name in TRACKED}
     )
@@ -131,5 +126,5 @@ def stage_extracts(draft: Draft, snapshots: DataFrame) -> LoadCounts:
     """Store raw extracts in the dimension's layout, unversioned, and quarantine the misfits."""
     rows = with_defaults(snapshots.withColumn("effective_date", F.to_date("extracted_at")), _UNVERSIONED)
     screening = Screening(rows, reject=constraint_rules(_UNVERSIONED))
-    draft.replace(STAGED_COURSES, conform_schema(screening.accepted(), _UNVERSIONED))
-    return quarantine(draft, STAGED_COURSES, screening.labelled())
+    staged = conform_schema(screening.accepted(), _UNVERSIONED)
+    return store_screened(draft, STAGED_COURSES, screening, partial(draft.replace, STAGED_COURSES, staged))

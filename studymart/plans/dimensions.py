@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from studymart.operators.calendar import date_spine
 from studymart.operators.joins import lookup
 from studymart.operators.merge import insert_missing, upsert
 from studymart.operators.screening import Screening, conform_schema, constraint_rules
-from studymart.plans.quarantine import LoadCounts, quarantine
+from studymart.plans.quarantine import LoadCounts, store_screened
 from studymart.plans.schema import DIM_DATE, DIM_INSTRUCTOR, DIM_QUIZ, DIM_STUDENT
 from studymart.sources.spec import Tables, TableSpec
 from studymart.sources.store import Draft
@@ -31,9 +32,8 @@ class Type1Dimension:
     def load(self, draft: Draft, sources: Tables) -> LoadCounts:
         """Upsert the source into the stored dimension and quarantine what does not fit."""
         screening = self.screen(sources).with_unique(self.spec.key)
-        accepted = conform_schema(screening.accepted(), self.spec)
-        draft.replace(self.spec.name, upsert(draft.or_empty(self.spec), accepted, self.spec.key))
-        return quarantine(draft, self.spec.name, screening.labelled())
+        merged = upsert(draft.or_empty(self.spec), conform_schema(screening.accepted(), self.spec), self.spec.key)
+        return store_screened(draft, self.spec.name, screening, partial(draft.replace, self.spec.name, merged))
 
 
 def _screen_students(sources: Tables) -> Screening:

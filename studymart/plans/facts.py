@@ -1,7 +1,7 @@
 """The attempt fact: resolving each attempt's keys, and storing the result in full or in batches.
 
 Everything that depends only on the quiz is resolved first, among the smaller tables. The attempts
-themselves are then joined twice, by quiz and by student, and are never sorted.
+themselves are then joined twice, by quiz and by student, and need no global sort.
 """
 
 from functools import partial

@@ -1,11 +1,13 @@
 """Where rejected rows go: beside each table, in ``rejected_<table>``, with their reason."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studymart.operators.screening import REJECTED, SKIPPED
+from studymart.operators.screening import ACCEPTED, REJECTED, SKIPPED, Screening
+from studymart.session import in_parallel
 from studymart.sources.scratch import observed
 from studymart.sources.store import Draft
 
@@ -41,3 +43,9 @@ def quarantine(draft: Draft, table: str, labelled: DataFrame, append: bool = Fal
     rejected = counted.filter(F.col("status") == REJECTED).drop("status", *working_columns)
     (draft.append if append else draft.replace)(quarantine_name(table), rejected)
     return LoadCounts(**counts.get)
+
+
+def store_screened(draft: Draft, table: str, screening: Screening, store_accepted: Callable[[], None]) -> LoadCounts:
+    """Run a load's own write and the write of its quarantine side by side."""
+    writes = {ACCEPTED: store_accepted, REJECTED: lambda: quarantine(draft, table, screening.labelled())}
+    return in_parallel(draft.spark, writes)[REJECTED]

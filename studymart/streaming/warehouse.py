@@ -26,7 +26,10 @@ COURSES_SEEN = TableSpec(
 
 
 def load_facts(attempts: DataFrame, routes: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Append arriving attempts, resolved by ``quiz_routes``, to the fact of the warehouse in the store."""
+    """Append arriving attempts, resolved by ``quiz_routes``, to the fact of the warehouse in the store.
+
+    An attempt whose quiz or student is newer than the routes and dimensions is kept for the next load to retry.
+    """
     return into_store(attempts, store, FACT.name, lambda draft, batch: add_attempts(draft, batch, routes))
 
 

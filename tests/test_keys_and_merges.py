@@ -20,10 +20,11 @@ def test_keys_equal_a_global_row_number_however_the_input_is_split(spark):
             assert sorted(listed(numbered)) == list(enumerate(in_order, start=10))
 
 
-def test_a_large_group_of_copies_is_sorted_by_several_tasks(spark):
+def test_a_large_group_of_copies_is_sorted_by_several_tasks(spark, nothing_is_small):
     copies = spark.range(4000, numPartitions=16).select(F.lit(1).alias("a"), (F.col("id") * 0).alias("b"))
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        assert len(surrogate_keys(copies, "key", ["a", "b"]).inputFiles()) >= 4
+    numbered = surrogate_keys(copies, "key", ["a", F.desc("b")])
+    assert len(numbered.inputFiles()) >= 4
+    assert sorted(row.key for row in numbered.collect()) == list(range(1, 4001))
 
 
 def test_staged_rows_are_numbered_without_gaps_across_files(spark):

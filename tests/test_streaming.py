@@ -3,20 +3,21 @@
 from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
-from itertools import count
+from itertools import count, pairwise
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from studymart import plain_sql
 from studymart.session import STREAM_SETTINGS
 from studymart.sources.platform import COURSE_SNAPSHOT, ENROLLMENT, QUIZ_ATTEMPT
 from studymart.sources.store import Draft
 from studymart.streaming import activation, attempts, sessions, warehouse
 from studymart.streaming.feeds import catch_up, landing_stream
 from studymart.streaming.sinks import KeyedTable
-from tests.support import arrow_table, bag, frame, listed, setting
+from tests.support import arrow_table, bag, database, frame, listed, setting
 
 NOON = datetime(2025, 3, 10, 12)
 
@@ -158,6 +159,23 @@ def test_course_extracts_may_be_split_repeated_or_stale(spark, tmp_path, make_so
     assert listed(store.read()["rejected_dim_course"].select("course_id", "reason")) == [(1, "out_of_order")]
 
 
+@pytest.mark.parametrize(
+    "statement, job, read",
+    [
+        ("stream_study_sessions", sessions.study_sessions, sessions.read_sessions),
+        ("stream_low_pass_alerts", attempts.low_pass_alerts, attempts.LOW_PASS_ALERTS.read),
+        ("stream_gradebook", attempts.gradebook, attempts.GRADEBOOK.read),
+    ],
+)
+def test_attempts_may_come_in_any_order_and_batch_size(run, awkward_dir, statement, job, read):
+    sources = database(awkward_dir)
+    shuffled = sources.table("quiz_attempt").fetchall()
+    for first, last in pairwise([0, 3, 900, 2500, len(shuffled)]):
+        tables = run(job, *shuffled[first:last])
+    expected = Counter(sources.sql(plain_sql.statement(statement)).fetchall())
+    assert expected and bag(read(tables)) == expected
+
+
 def test_compaction_keeps_a_keyed_table_the_same(spark, store):
     table, expected = KeyedTable("grades", ["key"], compact_above=2), {}
     for batch_no, rows in enumerate([[(1, 1), (2, 2)], [(1, None), (3, 3)], [(2, -1)], [(3, -1)], [(2, 5)]]):
