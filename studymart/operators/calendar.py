@@ -1,8 +1,14 @@
-"""Gap-free runs of days."""
+"""Runs of days."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_PERIODS = 16
+
 
 def date_spine(rows: DataFrame, column: str) -> DataFrame:
     """One ``full_date`` per day from the column's first day to its last; none if it has no value.
@@ -12,3 +18,27 @@ def date_spine(rows: DataFrame, column: str) -> DataFrame:
     span = rows.agg(F.to_date(F.min(column)).alias("first"), F.to_date(F.max(column)).alias("last"))
     days = span.select("first", F.explode(F.sequence(F.lit(0), F.datediff("last", "first"))).alias("offset"))
     return days.select(F.date_add("first", "offset").alias("full_date"))
+
+
+def near_days(rows: DataFrame, column: str, moments: DataFrame, margin_days: int) -> DataFrame:
+    """Narrow a table to a few periods that cover every day of a one-column DataFrame, with a margin.
+
+    The periods are plain ranges, so Parquet skips the rest of any file that is sorted by the column.
+    Days that are scattered widely share periods, so some other rows may remain too.
+    """
+    day_numbers = moments.select(F.unix_date(F.to_date(moments.columns[0]))).dropna().distinct()
+    days = sorted(row[0] for row in day_numbers.collect())
+    if not days:
+        return rows.limit(0)
+    gaps = [(before, after) for before, after in pairwise(days) if after - before > 2 * margin_days + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_PERIODS - 1]
+    ends = sorted([days[0], days[-1], *(day for gap in widest for day in gap)])
+
+    def start_of(day: int) -> Column:
+        return F.date_from_unix_date(F.lit(day)).cast(rows.schema[column].dataType)
+
+    periods = (
+        (F.col(column) >= start_of(first - margin_days)) & (F.col(column) < start_of(last + margin_days + 1))
+        for first, last in zip(ends[::2], ends[1::2])
+    )
+    return rows.filter(reduce(or_, periods))

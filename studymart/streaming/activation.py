@@ -1,14 +1,18 @@
 """Whether students start a course soon after enrolling, from two streams of which either may be late.
 
 A stream-to-stream join would keep every attempt and list every matching pair. Here attempts are
-kept as counts per student, course and day, and a batch recomputes the enrollments it can affect.
+kept as counts per student, course and day, and a batch recomputes the enrollments it can affect,
+reading only the stored days around its own.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from studymart.functions.measures import sums
+from studymart.operators.calendar import near_days
 from studymart.operators.filters import complete
 from studymart.operators.joins import lookup, union_all
 from studymart.plans.links import with_course
@@ -38,15 +42,19 @@ def enrollment_activation(
             .agg(F.count("*").alias("attempts"), F.min("attempt_date").alias("first_attempt_at"))
         )
         appends = {
-            "enrollments": lambda: draft.append(ENROLLMENT.name, enrolled),
-            "attempts": lambda: draft.append(_ACTIVE_DAYS, active_days),
+            ENROLLMENT.name: partial(draft.append, ENROLLMENT.name, enrolled.sortWithinPartitions("enroll_date")),
+            _ACTIVE_DAYS: partial(draft.append, _ACTIVE_DAYS, active_days.sortWithinPartitions("day")),
         }
         in_parallel(draft.spark, appends)
-        now_active = draft.last_written(_ACTIVE_DAYS).select(_PAIR).distinct()
-        affected = lookup(draft.base.or_empty(ENROLLMENT), now_active, _PAIR, "left_semi")
         with scratch_folder(draft.spark, "activation") as scratch:
-            due = stage(affected.unionByName(draft.last_written(ENROLLMENT.name)), folder=scratch)
-            ACTIVATION.upsert(draft, _match(due, draft[_ACTIVE_DAYS], days))
+            due = draft.last_written(ENROLLMENT.name)
+            if ENROLLMENT.name in draft.base:
+                now_active = draft.last_written(_ACTIVE_DAYS)
+                earlier = near_days(draft.base[ENROLLMENT.name], "enroll_date", now_active.select("day"), days)
+                affected = lookup(earlier, now_active.select(_PAIR).distinct(), _PAIR, "left_semi")
+                due = due.unionByName(stage(affected, folder=scratch))
+            nearby = near_days(draft[_ACTIVE_DAYS], "day", due.select("enroll_date"), days)
+            ACTIVATION.upsert(draft, _match(due, nearby, days))
 
     return into_store(union_all([enrollments, attempts]), store, ACTIVATION.name, update)
 

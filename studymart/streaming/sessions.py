@@ -1,9 +1,9 @@
 """Study sessions that attempts can extend or join, however late they come.
 
 Spark's own session windows either drop late rows or rewrite every session on every batch. Here a
-batch chains the stored attempts of only the students it touches, and writes only the sessions that
-it changed. Time is cut into slots as long as the allowed gap, so a slot never spans two sessions
-and a session can be keyed by its first slot.
+batch chains its attempts with the stored ones of the same students around the same days, and
+writes only the sessions that it changed. Time is cut into slots as long as the allowed gap, so a
+slot never spans two sessions and a session can be keyed by its first slot.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from studymart.functions.measures import passes
+from studymart.operators.calendar import near_days
 from studymart.operators.filters import complete
 from studymart.operators.joins import lookup
 from studymart.operators.skew import HotKeys
 from studymart.sources.files import OwnFolder
-from studymart.sources.scratch import scratch_folder, stage
-from studymart.sources.store import BATCH_NO, Draft, Snapshot, TableStore
+from studymart.sources.scratch import observed, scratch_folder, stage
+from studymart.sources.store import Draft, Snapshot, TableStore
 from studymart.streaming.sinks import KeyedTable, into_store
 
 _ATTEMPTS = "session_attempts"
 _SESSIONS = KeyedTable("study_sessions", ["student_id", "first_slot"])
+_LONGEST_DAYS = "longest_session_days"
 _SLOT = ["student_id", "slot"]
 
 
@@ -28,28 +30,37 @@ def study_sessions(attempts: DataFrame, store: TableStore, gap_minutes: int = 30
     """Keep each student's sessions: runs of attempts that begin at most ``gap_minutes`` apart."""
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        draft.append(_ATTEMPTS, complete(batch, "student_id", "attempt_date", also=("quiz_id", "score")))
-        stored = draft.with_batch_no(_ATTEMPTS).select(
-            "*",
-            F.window("attempt_date", f"{gap_minutes} minutes").start.alias("slot"),
-            (F.col(BATCH_NO) == draft.batch_no).alias("is_new"),
-        )
-        hot = HotKeys(stored, ["student_id"])
-        is_hot = hot.contain(["student_id"])
-        ordinary = (
-            stored.filter(~is_hot)
-            .join(draft.last_written(_ATTEMPTS).select("student_id").distinct(), "student_id", "left_semi")
-            .selectExpr("*", "attempt_date AS first_at", "attempt_date AS last_at")
-        )
-        changed = _summarize(_chain(ordinary, gap_minutes))
+        arrived = complete(batch, "student_id", "attempt_date", also=("quiz_id", "score"))
+        draft.append(_ATTEMPTS, arrived.sortWithinPartitions("attempt_date"))
+        arrived = draft.last_written(_ATTEMPTS).withColumn("is_new", F.lit(True))
+        longest = draft.marks.get(_LONGEST_DAYS, 0)
         with scratch_folder(draft.spark, "sessions") as scratch:
-            if hot:
-                changed = changed.unionByName(_summarize(_chain_by_slot(stored.filter(is_hot), gap_minutes, scratch)))
+            nearby = arrived
+            if _ATTEMPTS in draft.base:
+                # No stored session that a new attempt can join reaches further from it than this.
+                reach_days = longest + gap_minutes // (24 * 60) + 1
+                earlier = near_days(draft.base[_ATTEMPTS], "attempt_date", arrived.select("attempt_date"), reach_days)
+                earlier = lookup(earlier, arrived.select("student_id").distinct(), ["student_id"], "left_semi")
+                nearby = arrived.unionByName(stage(earlier, folder=scratch).withColumn("is_new", F.lit(False)))
+            changed = _changed_sessions(nearby, gap_minutes, scratch)
+            changed, seen = observed(changed, days=F.max(F.datediff("last_attempt_at", "session_start")))
             _SESSIONS.upsert(draft, changed, delete_where=F.col("attempts") == 0)
+        draft.marks[_LONGEST_DAYS] = max(longest, seen.get["days"] or 0)
 
     return into_store(attempts, store, _SESSIONS.name, update)
 
 
+def _changed_sessions(attempts: DataFrame, gap_minutes: int, scratch: OwnFolder) -> DataFrame:
+    slotted = attempts.withColumn("slot", F.window("attempt_date", f"{gap_minutes} minutes").start)
+    hot = HotKeys(attempts, ["student_id"])
+    is_hot = hot.contain(["student_id"])
+    ordinary = slotted.filter(~is_hot).selectExpr("*", "attempt_date AS first_at", "attempt_date AS last_at")
+    changed = _summarize(_chain(ordinary, gap_minutes))
+    if not hot:
+        return changed
+    return changed.unionByName(_summarize(_chain_by_slot(slotted.filter(is_hot), gap_minutes, scratch)))
+
+
 def _chain(spans: DataFrame, gap_minutes: int) -> DataFrame:
     """Give each span of time the ``first_slot`` of its session, and keep the sessions with something new."""
     timeline = Window.partitionBy("student_id").orderBy("first_at")

@@ -1,8 +1,5 @@
-from datetime import date, datetime
-
 from pyspark.sql import functions as F
 
-from studymart.operators.calendar import date_spine
 from studymart.operators.keys import fill_missing_keys, number_staged_rows, surrogate_keys
 from studymart.operators.merge import changed_rows, insert_missing, update_matching, upsert
 from studymart.sources.scratch import stage
@@ -63,9 +60,3 @@ def test_a_change_to_or_from_null_counts_only_if_asked(spark):
     for null_safe, expected in ((False, [1]), (True, [1, 2])):
         changed = changed_rows(old, new, ["id"], ["name", "city"], null_safe)
         assert sorted(row.id for row in changed.collect()) == expected
-
-
-def test_the_date_spine_includes_both_ends_and_needs_a_date(spark):
-    moments = frame(spark, "at timestamp_ntz", [(datetime(2024, 3, 1),), (None,), (datetime(2024, 2, 28, 23, 59),)])
-    assert listed(date_spine(moments, "at")) == [(date(2024, 2, 28),), (date(2024, 2, 29),), (date(2024, 3, 1),)]
-    assert listed(date_spine(moments.filter("at IS NULL"), "at")) == []

@@ -124,6 +124,13 @@ def test_late_attempts_extend_and_join_sessions(run, other_students):
     assert own(joined) == [(at(-20), at(60), 4, 2, 3), last]
 
 
+def test_a_session_of_many_days_is_extended_as_a_whole(run):
+    run(sessions.study_sessions, *(attempt(at(30 * step)) for step in range(400)), attempt(at(days=-40)))
+    tables = run(sessions.study_sessions, attempt(at(30 * 400)))
+    found = sorted(listed(sessions.read_sessions(tables).select("session_start", "attempts")))
+    assert found == [(at(days=-40), 1), (at(), 401)]
+
+
 def test_either_side_of_an_activation_may_arrive_first(spark, tmp_path, make_sources, run):
     sources = make_sources(quiz=[(1, 5, "Knots", 100)], course_module=[(5, 50, 1)])
     enrollments = Landing(spark, ENROLLMENT, tmp_path)
