@@ -113,6 +113,12 @@ class Draft(Snapshot):
         folders |= {written: f"{folder}/{written}" for written in self.store.root.subfolders(folder)}
         self.manifest["tables"][name] = {"schema": rows.schema.jsonValue(), "folders": list(folders.values())}
 
+    def merge_latest(self, name: str, count: int) -> None:
+        """Rewrite the table's latest appends as one, but never its first write, which may be a full load."""
+        merging = self.folders(name)[1:][-count:]
+        if len(merging) > 1:
+            self.manifest["tables"][name]["folders"][-len(merging) :] = [self._write(name, self._read(name, merging))]
+
     def forget(self, *names: str) -> None:
         """Leave tables or marks out of this version. The files stay, since earlier versions name them."""
         for name in names:

@@ -56,7 +56,8 @@ def enrollment_activation(
             nearby = near_days(draft[_ACTIVE_DAYS], "day", due.select("enroll_date"), days)
             ACTIVATION.upsert(draft, _match(due, nearby, days))
 
-    return into_store(union_all([enrollments, attempts]), store, ACTIVATION.name, update)
+    both = union_all([enrollments, attempts])
+    return into_store(both, store, ACTIVATION.name, update, growing=[ENROLLMENT.name, _ACTIVE_DAYS])
 
 
 def _match(enrollments: DataFrame, active_days: DataFrame, days: int) -> DataFrame:

@@ -37,7 +37,7 @@ def deduplicate(attempts: DataFrame, store: TableStore) -> DataStreamWriter:
     def append(draft: Draft, batch: DataFrame) -> None:
         draft.append(FIRST_DELIVERIES, batch.filter("is_new").drop("is_new"))
 
-    return into_store(firsts, store, FIRST_DELIVERIES, append, mode="update")
+    return into_store(firsts, store, FIRST_DELIVERIES, append, mode="update", growing=[FIRST_DELIVERIES])
 
 
 def hourly_activity(attempts: DataFrame, store: TableStore, max_delay_hours: int = 24) -> DataStreamWriter:
@@ -63,7 +63,7 @@ def hourly_activity(attempts: DataFrame, store: TableStore, max_delay_hours: int
         hours = figures.groupBy("window_start").agg(*sums(*additive))
         draft.replace(HOURLY_ACTIVITY, hours.withColumn("avg_score", rounded_ratio("score_sum", "scored")))
 
-    return into_store(attempts, store, HOURLY_ACTIVITY, add)
+    return into_store(attempts, store, HOURLY_ACTIVITY, add, growing=[SET_ASIDE])
 
 
 def low_pass_alerts(

@@ -47,7 +47,7 @@ def study_sessions(attempts: DataFrame, store: TableStore, gap_minutes: int = 30
             _SESSIONS.upsert(draft, changed, delete_where=F.col("attempts") == 0)
         draft.marks[_LONGEST_DAYS] = max(longest, seen.get["days"] or 0)
 
-    return into_store(attempts, store, _SESSIONS.name, update)
+    return into_store(attempts, store, _SESSIONS.name, update, growing=[_ATTEMPTS])
 
 
 def _changed_sessions(attempts: DataFrame, gap_minutes: int, scratch: OwnFolder) -> DataFrame:

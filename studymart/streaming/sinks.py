@@ -10,19 +10,31 @@ from pyspark.sql.streaming import DataStreamWriter
 from studymart.sources.store import BATCH_NO, Draft, Snapshot, TableStore
 
 COMPACT_ABOVE_BATCHES = 32
+APPENDS_PER_MERGE = 16
 
 
 def into_store(
-    stream: DataFrame, store: TableStore, name: str, apply: Callable[[Draft, DataFrame], object], mode: str = "append"
+    stream: DataFrame,
+    store: TableStore,
+    name: str,
+    apply: Callable[[Draft, DataFrame], object],
+    mode: str = "append",
+    growing: Sequence[str] = (),
 ) -> DataStreamWriter:
     """Publish each micro-batch as one version of the store, with all tables that ``apply`` writes.
 
     The batch number is published with them, so a batch that Spark repeats after a crash changes
     nothing. The stream's checkpoint is kept in the store, because the two are only valid together.
+    ``growing`` names the tables that every batch appends to, whose small files need merging.
     """
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        if not store.apply_once(f"stream.{name}", batch_no, lambda draft: apply(draft, batch)):
+        def change(draft: Draft) -> None:
+            apply(draft, batch)
+            for table in growing:
+                _merge_appends(draft, table)
+
+        if not store.apply_once(f"stream.{name}", batch_no, change):
             # Stateful operators save their state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
 
@@ -33,6 +45,14 @@ def into_store(
     )
 
 
+def _merge_appends(draft: Draft, table: str) -> None:
+    """Merge runs of appends, then runs of those merges, so that folders and rewrites both grow logarithmically."""
+    appends = draft.batch_no
+    while appends and appends % APPENDS_PER_MERGE == 0:
+        draft.merge_latest(table, APPENDS_PER_MERGE)
+        appends //= APPENDS_PER_MERGE
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table that a stream updates by key.

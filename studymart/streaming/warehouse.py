@@ -1,5 +1,7 @@
 """Keeping the warehouse, and the dashboard's headline figure, current between full loads."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,9 +10,9 @@ from studymart.functions.measures import percent, sum_or_zero, sums
 from studymart.operators.olap import TOTAL_MASK, rollup_totals
 from studymart.operators.screening import Screening
 from studymart.plans import courses
-from studymart.plans.facts import as_facts, screen_attempts
+from studymart.plans.facts import SKIPPED_ATTEMPTS, as_facts, screen_attempts
 from studymart.plans.incremental import add_attempts
-from studymart.plans.quarantine import quarantine
+from studymart.plans.quarantine import quarantine, quarantine_name
 from studymart.plans.schema import DIM_COURSE, FACT
 from studymart.reports.dashboard import ALL_CATEGORIES
 from studymart.reports.star import fact_totals, with_attributes
@@ -30,7 +32,8 @@ def load_facts(attempts: DataFrame, routes: DataFrame, store: TableStore) -> Dat
 
     An attempt whose quiz or student is newer than the routes and dimensions is kept for the next load to retry.
     """
-    return into_store(attempts, store, FACT.name, lambda draft, batch: add_attempts(draft, batch, routes))
+    growing = [FACT.name, SKIPPED_ATTEMPTS, quarantine_name(FACT.name)]
+    return into_store(attempts, store, FACT.name, partial(add_attempts, routes=routes), growing=growing)
 
 
 def load_course_history(snapshots: DataFrame, categories: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -57,7 +60,7 @@ def load_course_history(snapshots: DataFrame, categories: DataFrame, store: Tabl
         }
         in_parallel(draft.spark, writes)
 
-    return into_store(snapshots, store, DIM_COURSE.name, merge)
+    return into_store(snapshots, store, DIM_COURSE.name, merge, growing=[quarantine_name(DIM_COURSE.name)])
 
 
 def live_pass_rate(attempts: DataFrame, routes: DataFrame, dimensions: Tables, store: TableStore) -> DataStreamWriter:

@@ -14,7 +14,7 @@ from studymart import plain_sql
 from studymart.session import STREAM_SETTINGS
 from studymart.sources.platform import COURSE_SNAPSHOT, ENROLLMENT, QUIZ_ATTEMPT
 from studymart.sources.store import Draft
-from studymart.streaming import activation, attempts, sessions, warehouse
+from studymart.streaming import activation, attempts, sessions, sinks, warehouse
 from studymart.streaming.feeds import catch_up, landing_stream
 from studymart.streaming.sinks import KeyedTable
 from tests.support import arrow_table, bag, database, frame, listed, setting
@@ -183,6 +183,14 @@ def test_attempts_may_come_in_any_order_and_batch_size(run, awkward_dir, stateme
     assert expected and bag(read(tables)) == expected
 
 
+def test_small_appends_are_merged_as_a_stream_goes_on(monkeypatch, run):
+    monkeypatch.setattr(sinks, "APPENDS_PER_MERGE", 2)
+    rows = [attempt(at(minutes)) for minutes in range(5)]
+    versions = [run(attempts.deduplicate, row) for row in rows]
+    assert [len(tables.folders(attempts.FIRST_DELIVERIES)) for tables in versions] == [1, 2, 2, 3, 2]
+    assert sorted(listed(versions[-1][attempts.FIRST_DELIVERIES])) == rows
+
+
 def test_compaction_keeps_a_keyed_table_the_same(spark, store):
     table, expected = KeyedTable("grades", ["key"], compact_above=2), {}
     for batch_no, rows in enumerate([[(1, 1), (2, 2)], [(1, None), (3, 3)], [(2, -1)], [(3, -1)], [(2, 5)]]):
