@@ -5,15 +5,20 @@ from pyspark.sql import functions as F
 
 from studymart.operators.filters import complete
 from studymart.operators.graph import page_rank, shortest_hops
+from studymart.operators.joins import lookup
 from studymart.operators.ordered import with_previous
 from studymart.operators.skew import HotKeys
 from studymart.sources.scratch import stage
 
 
-def student_paths(enrollments: DataFrame) -> DataFrame:
-    """Each student's distinct courses, with the ``enrolled_on`` day and the ``previous_course`` in that order."""
+def student_paths(enrollments: DataFrame, courses: DataFrame | None = None) -> DataFrame:
+    """Each student's distinct courses, with the ``enrolled_on`` day and the ``previous_course`` in that order.
+
+    Given ``courses``, the paths lead through those alone.
+    """
     dated = complete(enrollments, "student_id", "course_id", "enroll_date")
-    firsts = dated.groupBy("student_id", "course_id").agg(F.min("enroll_date").alias("enrolled_on"))
+    wanted = dated if courses is None else lookup(dated, courses.select("course_id"), ["course_id"], "left_semi")
+    firsts = wanted.groupBy("student_id", "course_id").agg(F.min("enroll_date").alias("enrolled_on"))
     hot = HotKeys(dated, ["student_id"])
     return with_previous(firsts, ["student_id"], ["enrolled_on", "course_id"], "course_id", "previous_course", hot)
 

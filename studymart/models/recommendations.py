@@ -28,7 +28,7 @@ def recommend_courses(enrollments: DataFrame, courses: DataFrame, cutoff: date,
     student with n courses finds enough new ones among the first n + ``places`` of any ranked list.
     """
     past = enrollments.filter(F.col("enroll_date") < F.lit(cutoff))
-    paths = stage(student_paths(lookup(past, courses.select("course_id"), ["course_id"], "left_semi")))
+    paths = stage(student_paths(past, courses))
     entries = _ranked_lists(arrivals(paths))
     offers = lookup(_positions_to_read(paths, entries, places), entries.drop("source"), ["position"])
     candidates = [

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.operators.joins import lookup
+from studymart.sources.scratch import observed, stage
 from studymart.sources.spec import ColumnSpec, TableSpec
 
 ACCEPTED, SKIPPED, REJECTED = "accepted", "skipped", "rejected"
@@ -42,10 +43,17 @@ class Screening:
         return self.rows.selectExpr("*", f"coalesce({reasons}string(NULL)) AS reason").selectExpr("*", status)
 
     def with_unique(self, keys: Sequence[str]) -> "Screening":
-        """Also reject every copy of a key that comes more than once. Skipped copies count."""
-        keyed = self.rows.withColumn("_key", F.struct(*keys))
-        repeated = keyed.groupBy("_key").count().filter("count > 1").selectExpr("_key", "true AS _repeated")
-        flagged = lookup(keyed, repeated, ["_key"], "left")
+        """Also reject every copy of a key that comes more than once. Skipped copies count.
+
+        The repeats are looked for right away. There are usually none, and the rows then need no join.
+        """
+        key = F.struct(*keys).alias("_key")
+        repeated = self.rows.groupBy(*keys).count().filter("count > 1").select(key, F.lit(True).alias("_repeated"))
+        repeated, seen = observed(repeated, keys=F.count("*"))
+        repeated = stage(repeated)
+        if not seen.get["keys"]:
+            return self
+        flagged = lookup(self.rows.select("*", key), repeated, ["_key"], "left")
         return Screening(flagged, self.reject | {"repeated_key": "_repeated IS NOT NULL"}, self.skip)
 
 

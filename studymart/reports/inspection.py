@@ -10,8 +10,8 @@ from studymart.sources.spec import Tables
 
 
 def fact_preview(warehouse: Tables, rows: int = 5) -> DataFrame:
-    """The first rows of a stored fact, to show its grain."""
-    return warehouse[FACT.name].orderBy("attempt_key").limit(rows)
+    """Any few rows of a stored fact, to show its grain. Reading stops as soon as they are found."""
+    return warehouse[FACT.name].limit(rows).orderBy("attempt_key")
 
 
 def top_student_courses(warehouse: Tables, places: int = 10) -> DataFrame:

@@ -1,11 +1,14 @@
 import shutil
+from collections import Counter
 
 import pytest
 
-from studymart import cli
+from studymart import cli, plain_sql
 from studymart.jobs import JOBS
+from studymart.plans import sandbox
+from studymart.sources.platform import Sources
 from studymart.sources.store import TableStore
-from tests.support import bag, listed
+from tests.support import bag, database, listed
 
 
 @pytest.fixture(autouse=True)
@@ -13,11 +16,16 @@ def shared_session(monkeypatch, spark):
     monkeypatch.setattr(cli, "build_session", lambda settings: spark)
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def source_dir(data_dir) -> str:
     return str(data_dir / "sf0.001")
 
 
+@pytest.fixture(scope="module")
+def dimensions_dir(spark, source_dir) -> str:
+    return sandbox.with_dimensions(Sources(spark, source_dir)).root.path
+
+
 def test_a_warehouse_from_backfill_to_dashboard(spark, source_dir, tmp_path, capsys):
     sources, warehouse = ["--sources", source_dir], ["--warehouse", str(tmp_path / "warehouse")]
     assert cli.main(["report", "attempt_funnel", *warehouse]) == 1
@@ -46,6 +54,19 @@ def test_a_warehouse_from_backfill_to_dashboard(spark, source_dir, tmp_path, cap
     assert listed(store.read()["fact_quiz_attempt"].selectExpr("count(*)", "max(attempt_key)")) == [(2 * facts,) * 2]
 
 
+@pytest.mark.parametrize("name", [name for name in cli.STREAMS if name != "facts"])
+def test_every_stream_can_be_started_by_name(spark, source_dir, dimensions_dir, tmp_path, name):
+    for table in ("quiz_attempt", "enrollment", "course_snapshot"):
+        (tmp_path / table).mkdir()
+        shutil.copyfile(f"{source_dir}/{table}.parquet", tmp_path / table / "first.parquet")
+    target = str(tmp_path / "target")
+    warehouse = target if name == "course_history" else dimensions_dir
+    folders = ["--landing", str(tmp_path), "--sources", source_dir, "--warehouse", warehouse, "--into", target]
+    assert cli.main(["stream", name, *folders]) == 0
+    assert all(not rows.isEmpty() for rows in TableStore(spark, target).read().values())
+    assert TableStore(spark, target).read().version == 1
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert cli.main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()
@@ -54,7 +75,10 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_previews_show_whole_rows(spark, source_dir):
-    preview = JOBS["fact_preview"](spark, source_dir)
-    assert [row.attempt_key for row in preview.collect()] == [1, 2, 3, 4, 5]
+    preview = listed(JOBS["fact_preview"](spark, source_dir))
+    facts = database(source_dir).sql(plain_sql.statement("load_fact_quiz_attempt")).fetchall()
+    keys = {row[0] for row in preview}
+    assert len(keys) == len(preview) == 5 and keys <= set(range(1, len(facts) + 1))
+    assert Counter((row[1], *row[3:]) for row in preview) <= Counter(row[:9] for row in facts)
     few = bag(JOBS["some_attempts"](spark, source_dir))
     assert few.total() == 5 and few <= bag(JOBS["all_attempts"](spark, source_dir))
