@@ -9,7 +9,7 @@ from studymart.analytics.paths import arrivals, student_paths
 from studymart.operators.joins import lookup, union_all
 from studymart.operators.keys import surrogate_keys
 from studymart.operators.olap import top_per_group
-from studymart.operators.skew import shuffle_partitions
+from studymart.operators.skew import partitions_for
 from studymart.sources.scratch import stage
 
 # The model's memory: a student's latest courses, each counting half as much as the next newer.
@@ -71,7 +71,7 @@ def _positions_to_read(paths: DataFrame, entries: DataFrame, places: int) -> Dat
         lookup(wanted, lists, ["list"])
         .withColumn("last", F.expr("least(last, first + depth - 1)"))
         .withColumn("first", F.explode(F.sequence("first", "last", F.lit(POSITIONS_PER_ROW))))
-        .repartition(shuffle_partitions(paths.sparkSession), "student_id", "first")
+        .repartition(partitions_for(paths), "student_id", "first")
     )
     return blocks.selectExpr(
         "student_id",

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
-from studymart.operators.skew import HotKeys, is_small, shuffle_partitions
+from studymart.operators.skew import HotKeys, is_small, partitions_for
 
 LOOKUP_TYPES = ("inner", "left", "left_semi", "left_anti")
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 SALTS_PER_PARTITION = 8
 
+_SALT = "_salt"
 _EXACT_TYPES = (IntegralType, DateType, TimestampNTZType)
 
 
@@ -38,8 +39,8 @@ def lookup(
     hot = HotKeys(rows, keys) if hot is None else hot
     if is_small(rows) or not hot:
         return _join(rows, table, keys, how, where)
-    copied = _copy_per_salt(table, rows, keys, hot)
-    return _join(_salt(rows, keys, hot), copied, [*keys, "_salt"], how, where).drop("_salt")
+    salted = _Salted(rows, keys, hot)
+    return _join(salted.rows, salted.copies_of(table), salted.keys, how, where).drop(_SALT)
 
 
 class RepeatedLookup:
@@ -52,54 +53,55 @@ class RepeatedLookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
         self._keys = list(keys)
-        self._hot = HotKeys(rows, keys)
-        self._kept: DataFrame | None = None
+        self._salted: _Salted | None = None
 
     def join(self, table: DataFrame) -> DataFrame:
         if is_small(table) or is_small(self._rows):
             return lookup(self._rows, table, self._keys)
-        rows, keys = self._rows, self._keys
-        if self._hot:
-            table = _copy_per_salt(table, rows, keys, self._hot)
-            rows, keys = _salt(rows, keys, self._hot), [*keys, "_salt"]
-        if self._kept is None:
-            spread = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
-            self._kept = spread.persist(StorageLevel.DISK_ONLY)
-        return _join(self._kept, table, keys, "inner", None).drop("_salt")
+        if self._salted is None:
+            self._salted = _Salted(self._rows, self._keys, HotKeys(self._rows, self._keys))
+            self._salted.keep_shuffled()
+        return _join(self._salted.rows, self._salted.copies_of(table), self._salted.keys, "inner", None).drop(_SALT)
 
     def __enter__(self) -> "RepeatedLookup":
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        if self._kept is not None:
-            self._kept.unpersist()
+        if self._salted is not None:
+            self._salted.rows.unpersist()
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:
-    renamed = {key: f"_table_{key}" for key in keys}
-    equal = F.expr(" AND ".join(f"`{key}` = `{table_key}`" for key, table_key in renamed.items()))
-    condition = equal if where is None else equal & where
-    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+class _Salted:
+    """Rows with one more join key, which is 0 unless their own key is hot.
 
+    The salt comes from two exact values of the row and from its input partition, which spreads even
+    identical rows. Nothing depends on the order of the rows, so a retried task salts as it did before.
+    """
 
-def _salt_count(rows: DataFrame) -> int:
-    return SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], hot: HotKeys):
+        self._partitions = partitions_for(rows)
+        self._salts = SALTS_PER_PARTITION * self._partitions
+        self._is_hot = hot.contain([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+        exact = [field.name for field in rows.drop(*keys).schema if isinstance(field.dataType, _EXACT_TYPES)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *exact[:2]), self._salts)
+        self.rows = rows.withColumn(_SALT, F.when(self._is_hot, salt).otherwise(0))
+        self.keys = [*keys, _SALT] if hot else keys
 
+    def copies_of(self, table: DataFrame) -> DataFrame:
+        """The table with the rows of hot keys repeated once for each salt."""
+        last_salt = F.when(self._is_hot, self._salts - 1).otherwise(0)
+        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
-def _salt(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Salt by two exact values and by the input partition, which spreads even identical rows.
+    def keep_shuffled(self) -> None:
+        ready_to_merge = self.rows.repartition(self._partitions, *self.keys).sortWithinPartitions(*self.keys)
+        self.rows = ready_to_merge.persist(StorageLevel.DISK_ONLY)
 
-    Nothing depends on the order of the rows, so a retried task salts them as it did before.
-    """
-    exact = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES) and field.name not in keys]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *exact[:2]), _salt_count(rows))
-    return rows.withColumn("_salt", F.when(hot.contain(keys), salt).otherwise(0))
 
-
-def _copy_per_salt(table: DataFrame, rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
-    is_hot = hot.contain([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    last_salt = F.when(is_hot, _salt_count(rows) - 1).otherwise(0)
-    return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:
+    renamed = {key: f"_table_{key}" for key in keys}
+    equal = F.expr(" AND ".join(f"`{key}` = `{table_key}`" for key, table_key in renamed.items()))
+    condition = equal if where is None else equal & where
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def chain_join(rows: DataFrame, hops: Sequence[tuple[DataFrame, str]], how: str = "inner") -> DataFrame:

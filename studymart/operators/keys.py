@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studymart.operators.skew import is_small, shuffle_partitions
+from studymart.operators.skew import is_small, partitions_for
 from studymart.sources.files import OwnFolder
 from studymart.sources.scratch import stage
 
@@ -38,7 +38,7 @@ def surrogate_keys(
         in_order = tagged.orderBy(order)
     else:
         # Copies compress so well that Spark would merge their ranges again, unless given a number of them.
-        in_order = tagged.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(order)
+        in_order = tagged.repartitionByRange(partitions_for(rows), *order).sortWithinPartitions(order)
     staged = stage(in_order.drop("_origin").withColumn("_sorted", F.monotonically_increasing_id()), folder=folder)
     return number_staged_rows(staged, name, start, file_order="_sorted").drop("_sorted")
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studymart.operators.skew import HotKeys, shuffle_partitions
+from studymart.operators.skew import HotKeys, partitions_for
 from studymart.sources.scratch import stage
 
 _RANGE = "_range"
@@ -72,5 +72,5 @@ def with_previous(
 
 def _hot_ranges(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], hot: HotKeys) -> DataFrame:
     """Range boundaries come from a sample, so the rows are staged for every reader to see the same ones."""
-    cut = rows.filter(hot.contain(keys)).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order_by)
+    cut = rows.filter(hot.contain(keys)).repartitionByRange(partitions_for(rows), *keys, *order_by)
     return stage(cut.withColumn(_RANGE, F.spark_partition_id()))

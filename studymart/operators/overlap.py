@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from studymart.operators.joins import lookup, union_all
 from studymart.operators.olap import top_per_group
-from studymart.operators.skew import HotKeys, shuffle_partitions
+from studymart.operators.skew import HotKeys, partitions_for
 from studymart.sources.scratch import observed, stage
 
 BUSY_ABOVE = 512
@@ -116,7 +116,7 @@ class Overlaps:
         left = prefix.select("member", F.pmod(F.xxhash64("item"), blocks).alias("block"), entry.alias("a"))
         every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
         return (
-            left.repartition(shuffle_partitions(left.sparkSession), "member", "block")
+            left.repartition(partitions_for(left), "member", "block")
             .join(partners.select("member", every_block, entry.alias("b")), ["member", "block"])
             .filter("a.item != b.item" if best_per_item else "a.item < b.item")
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
@@ -136,7 +136,7 @@ def _extend(hits: DataFrame, count: int) -> DataFrame:
     stem, added = ["member", *(f"item_{n}" for n in range(1, count))], count + 1
     siblings = hits.selectExpr(*stem, f"item_{count} AS item_{added}", f"size_{count} AS size_{added}")
     in_order = f"size_{count} < size_{added} OR (size_{count} = size_{added} AND item_{count} < item_{added})"
-    return hits.repartition(shuffle_partitions(hits.sparkSession), *stem).join(siblings, stem).filter(in_order)
+    return hits.repartition(partitions_for(hits), *stem).join(siblings, stem).filter(in_order)
 
 
 def _add_up(counts: list[DataFrame]) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key outside the busiest thousand holds under a thousandth of the rows.
@@ -12,10 +12,6 @@ SAMPLE_BYTES = 16 << 20
 MIN_SAMPLE_FRACTION = 1e-4
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def scanned_bytes(rows: DataFrame) -> int:
     """Total size of the distinct inputs behind a DataFrame. An input of unknown size counts as huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -32,6 +28,13 @@ def is_small(rows: DataFrame) -> bool:
     return scanned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """How many tasks to spread rows over: the session's shuffle partitions, or one per core if the input is small."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_small(rows) else partitions
+
+
 class HotKeys:
     """The keys that would fill over half an average shuffle partition on their own. Null is a key too.
 
@@ -49,7 +52,7 @@ class HotKeys:
         fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(scanned_bytes(self._rows), 1)))
         sample = self._rows.select(*self._keys).sample(fraction, seed=0).select(F.xxhash64(*self._keys).alias("key"))
         busiest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        fair_share = busiest.pop(None, 0) / shuffle_partitions(self._rows.sparkSession)
+        fair_share = busiest.pop(None, 0) / partitions_for(self._rows)
         return [fingerprint for fingerprint, count in busiest.items() if count > fair_share / 2]
 
     def __bool__(self) -> bool:

@@ -6,6 +6,8 @@ writes only the sessions that it changed. Time is cut into slots as long as the
 slot never spans two sessions and a session can be keyed by its first slot.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -32,17 +34,11 @@ def study_sessions(attempts: DataFrame, store: TableStore, gap_minutes: int = 30
     def update(draft: Draft, batch: DataFrame) -> None:
         arrived = complete(batch, "student_id", "attempt_date", also=("quiz_id", "score"))
         draft.append(_ATTEMPTS, arrived.sortWithinPartitions("attempt_date"))
-        arrived = draft.last_written(_ATTEMPTS).withColumn("is_new", F.lit(True))
         longest = draft.marks.get(_LONGEST_DAYS, 0)
+        # No stored session that a new attempt can join reaches further from it than this.
+        reach_days = longest + timedelta(minutes=gap_minutes).days + 1
         with scratch_folder(draft.spark, "sessions") as scratch:
-            nearby = arrived
-            if _ATTEMPTS in draft.base:
-                # No stored session that a new attempt can join reaches further from it than this.
-                reach_days = longest + gap_minutes // (24 * 60) + 1
-                earlier = near_days(draft.base[_ATTEMPTS], "attempt_date", arrived.select("attempt_date"), reach_days)
-                earlier = lookup(earlier, arrived.select("student_id").distinct(), ["student_id"], "left_semi")
-                nearby = arrived.unionByName(stage(earlier, folder=scratch).withColumn("is_new", F.lit(False)))
-            changed = _changed_sessions(nearby, gap_minutes, scratch)
+            changed = _changed_sessions(_new_and_nearby(draft, reach_days, scratch), gap_minutes, scratch)
             changed, seen = observed(changed, days=F.max(F.datediff("last_attempt_at", "session_start")))
             _SESSIONS.upsert(draft, changed, delete_where=F.col("attempts") == 0)
         draft.marks[_LONGEST_DAYS] = max(longest, seen.get["days"] or 0)
@@ -50,6 +46,16 @@ def study_sessions(attempts: DataFrame, store: TableStore, gap_minutes: int = 30
     return into_store(attempts, store, _SESSIONS.name, update, growing=[_ATTEMPTS])
 
 
+def _new_and_nearby(draft: Draft, reach_days: int, scratch: OwnFolder) -> DataFrame:
+    """The batch's attempts, marked ``is_new``, and the same students' earlier ones from around those days."""
+    arrived = draft.last_written(_ATTEMPTS).withColumn("is_new", F.lit(True))
+    if _ATTEMPTS not in draft.base:
+        return arrived
+    earlier = near_days(draft.base[_ATTEMPTS], "attempt_date", arrived.select("attempt_date"), reach_days)
+    theirs = lookup(earlier, arrived.select("student_id").distinct(), ["student_id"], "left_semi")
+    return arrived.unionByName(stage(theirs, folder=scratch).withColumn("is_new", F.lit(False)))
+
+
 def _changed_sessions(attempts: DataFrame, gap_minutes: int, scratch: OwnFolder) -> DataFrame:
     slotted = attempts.withColumn("slot", F.window("attempt_date", f"{gap_minutes} minutes").start)
     hot = HotKeys(attempts, ["student_id"])

@@ -55,7 +55,9 @@ def test_a_lookup_cannot_keep_unmatched_table_rows(events, table):
         lookup(events, table, ["key"], "full_outer")
 
 
-def test_a_repeated_lookup_shuffles_its_rows_once(nothing_is_small, events, table):
+@pytest.mark.parametrize("kept", ["true", "key != 7"], ids=["with hot keys", "without hot keys"])
+def test_a_repeated_lookup_shuffles_its_rows_once(nothing_is_small, events, table, kept):
+    events = events.filter(kept)
     with RepeatedLookup(events, ["key"]) as repeated:
         for part in (table.filter("detail % 2 = 0"), table.filter("detail > 10")):
             joined = repeated.join(part)
