@@ -10,16 +10,17 @@ from studymart.sources.files import OwnFolder
 from studymart.sources.scratch import stage
 
 
-def number_staged_rows(staged: DataFrame, name: str, start: int = 1, file_order: str = "_file") -> DataFrame:
+def number_staged_rows(staged: DataFrame, name: str, start: int = 1, file_order: str | None = None) -> DataFrame:
     """Number the rows of whole Parquet files consecutively, without a shuffle.
 
     A key is the row's index in its file plus the number of rows in earlier files. Both are fixed
     once the files exist, so a retried task gives out the same keys. ``staged`` comes straight from
-    ``stage``, filtered at most on the column that it was split by.
+    ``stage``, filtered at most on the column that it was split by. Files are taken in the order
+    of their least ``file_order``, or else of their paths.
     """
     placed = staged.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
-    files = placed.groupBy("_file").agg(F.count("*").alias("size"), F.min(file_order).alias("position"))
-    earlier_rows = F.sum("size").over(Window.orderBy("position")) - F.col("size")
+    files = placed.groupBy("_file").agg(F.count("*").alias("size"), F.min(file_order or F.lit(0)).alias("position"))
+    earlier_rows = F.sum("size").over(Window.orderBy("position", "_file")) - F.col("size")
     # One short row per file: less than the file listing that Spark holds to plan the scan.
     offsets = F.broadcast(files.select("_file", (earlier_rows + start).alias("_first_key")))
     return placed.join(offsets, "_file").select(F.expr("_first_key + _index").alias(name), *staged.columns)

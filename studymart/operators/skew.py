@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 # A key outside the busiest thousand holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
-SAMPLE_BYTES = 16 << 20
+# Enough for about a thousand sampled rows per partition. The least fraction covers inputs of unknown size.
+SAMPLE_BYTES_PER_PARTITION = 16 << 10
 MIN_SAMPLE_FRACTION = 1e-4
 
 
@@ -49,10 +50,12 @@ class HotKeys:
 
     @cached_property
     def _fingerprints(self) -> list[int]:
-        fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(scanned_bytes(self._rows), 1)))
+        partitions = partitions_for(self._rows)
+        wanted = partitions * SAMPLE_BYTES_PER_PARTITION / max(scanned_bytes(self._rows), 1)
+        fraction = min(1.0, max(MIN_SAMPLE_FRACTION, wanted))
         sample = self._rows.select(*self._keys).sample(fraction, seed=0).select(F.xxhash64(*self._keys).alias("key"))
         busiest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        fair_share = busiest.pop(None, 0) / partitions_for(self._rows)
+        fair_share = busiest.pop(None, 0) / partitions
         return [fingerprint for fingerprint, count in busiest.items() if count > fair_share / 2]
 
     def __bool__(self) -> bool:

@@ -72,8 +72,8 @@ def quiz_routes(sources: Tables, dimensions: Tables, folder: OwnFolder | None =
     teachers = dimensions["dim_instructor"].selectExpr("instructor_key AS instructor_id", "true AS _instructor_loaded")
 
     hops = [(modules, "module_id"), (courses, "course_id"), (teachers, "instructor_id")]
-    linked = chain_join(lookup(quizzes, loaded_quizzes, ["quiz_id"], "left"), hops, "left")
-    return stage(lookup(linked, versions, ["course_id"], "left").drop("module_id", "course_id"), folder=folder)
+    routes = lookup(chain_join(quizzes, hops, "left"), versions, ["course_id"], "left").drop("module_id", "course_id")
+    return stage(routes.join(loaded_quizzes, "quiz_id", "left"), folder=folder)
 
 
 def screen_attempts(attempts: DataFrame, routes: DataFrame, dim_student: DataFrame) -> Screening:

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Delete a checkpoint once no DataFrame needs it; iterative jobs make many.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Hash a lookup table instead of sorting the attempts, wherever its measured partitions are this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load runs several hundred generated classes, which the default cache of 100 would keep recompiling.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of plans.
