@@ -58,8 +58,10 @@ def bag(rows: DataFrame) -> Counter:
 
 
 def plan_of(rows: DataFrame) -> str:
+    """The physical plan. It is captured from standard output, so call this from the test's own thread."""
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
+    assert "Physical Plan" in text.getvalue()
     return text.getvalue()
 
 
