@@ -4,7 +4,7 @@ A member of at most ``BUSY_ABOVE`` items is counted directly, at a bounded cost
 members are instead probed for the pairs that are candidates already. That misses only pairs whose
 shared members are all busy, and those are found by prefix filtering (Chaudhuri, Ganti and Kaushik,
 2006): two items that share n members still share one after each sets aside its n - 1 busiest. So
-an account that holds every item adds no pair of its own, yet counts wherever it belongs.
+unless one shared member is enough, a member of every item adds no pair, yet counts in all of them.
 """
 
 from functools import cached_property
