@@ -2,7 +2,20 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def plan_inputs(rows: DataFrame) -> list:
+    """The distinct leaves of a DataFrame's logical plan, as JVM objects."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return list({leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}.values())
+
+
+def input_roots(rows: DataFrame) -> list[str]:
+    """The files and folders that a DataFrame was told to read, without listing their contents."""
+    relations = [leaf.relation() for leaf in plan_inputs(rows) if leaf.nodeName() == "LogicalRelation"]
+    indexes = [found.location() for found in relations if found.getClass().getSimpleName() == "HadoopFsRelation"]
+    return [root for index in indexes for root in index.rootPaths().mkString("\n").splitlines()]
 
 
 class Folder:
@@ -49,7 +62,8 @@ class OwnFolder(Folder):
     """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}")
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
     def remove(self) -> None:
         self._fs.delete(self._hadoop_path(self.path), True)

@@ -1,12 +1,55 @@
-"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor.
+
+Every scratch folder belongs to the innermost open ``ScratchScope``, which removes it when it closes.
+"""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from studymart.sources.files import OwnFolder
+from studymart.sources.files import OwnFolder, input_roots
 from studymart.sources.store import TableStore
 
+_open_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
+
+
+class ScratchScope:
+    """Owns the scratch folders made inside a ``with`` block, and removes them when the block ends."""
+
+    def __enter__(self) -> "ScratchScope":
+        self.folders: list[OwnFolder] = []
+        self._outer = _open_scope.get()
+        self._token = _open_scope.set(self)
+        return self
+
+    def keep(self, result: DataFrame) -> DataFrame:
+        """Spare the folders that ``result`` reads. They pass to the enclosing scope, if there is one."""
+        roots = input_roots(result)
+        needed = [folder for folder in self.folders if any(folder.name in root for root in roots)]
+        self.folders = [folder for folder in self.folders if folder not in needed]
+        if self._outer is not None:
+            self._outer.folders.extend(needed)
+        return result
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        _open_scope.reset(self._token)
+        for folder in self.folders:
+            folder.remove()
+
+
+def tidy[**P](function: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function leave only those scratch folders behind that its result reads."""
+
+    @wraps(function)
+    def scoped(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with ScratchScope() as scope:
+            return scope.keep(function(*args, **kwargs))
+
+    return scoped
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
@@ -24,7 +67,10 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder under the shared root."""
-    return OwnFolder(spark, shared_root(spark), f"{label}-")
+    folder = OwnFolder(spark, shared_root(spark), f"{label}-")
+    if (scope := _open_scope.get()) is not None:
+        scope.folders.append(folder)
+    return folder
 
 
 def scratch_store(spark: SparkSession) -> TableStore:
@@ -39,7 +85,7 @@ def stage(rows: DataFrame, split_by: str | None = None, folder: OwnFolder | None
     differ in ``split_by`` go to different files. Pass ``folder`` to have them removed with it.
     """
     spark = rows.sparkSession
-    path = OwnFolder(spark, folder.path if folder else shared_root(spark), "stage-").path
+    path = (OwnFolder(spark, folder.path, "stage-") if folder else scratch_folder(spark, "stage")).path
     rows.write.parquet(path, partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(path)
 
