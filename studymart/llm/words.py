@@ -1,11 +1,14 @@
 """Splitting whole Arrow columns into words and hashing them, without a Python object per word."""
 
+import string
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from studymart.llm.arrays import mix, offsets_of, pack, ranges, unpack
 
@@ -84,3 +87,13 @@ class Words:
         sizes = self.ends[first + length - 1] - begins
         views = pa.LargeListViewArray.from_arrays(begins, sizes, pa.array(self.data))
         return pack(views.flatten().to_numpy(), offsets_of(sizes))
+
+
+def valid_text(text: Column | str) -> Column:
+    """A text as valid UTF-8, with null as the empty string."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
+
+
+def plain_words(texts: pa.Array) -> Words:
+    """The words of ``valid_text``, lower-cased and with ASCII punctuation taken as white space."""
+    return Words(pc.utf8_lower(texts), WHITESPACE + string.punctuation.encode())
