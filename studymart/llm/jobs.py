@@ -1,17 +1,73 @@
-"""Each corpus operator with its production parameters, applied to a folder of Parquet tables."""
+"""Each corpus operator with its production parameters, applied to a folder of Parquet tables.
 
-from pyspark.sql import DataFrame, SparkSession
+The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages``. Vocabulary files are taken from
+``tokenizer_dir``, which defaults to the environment variable ``TOKENIZER_DIR``.
+"""
+
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studymart.llm import packing, warc
+from studymart.llm.decontamination import contamination
 from studymart.llm.jaccard_join import similar_groups
+from studymart.llm.quality_classifier import KEEP_FROM, fit_quality_model
+from studymart.llm.quality_rules import BASE_RULES, COUNTS, apply_rules
 from studymart.llm.shingles import Similarity
 from studymart.llm.substring_dedup import find_repeats
+from studymart.llm.token_counts import PieceCounter, word_pieces_of
+from studymart.llm.toxicity import SEED_WORDS, fit_toxicity_chain, with_seeded_categories
+from studymart.llm.training import is_held_out
+from studymart.sources.scratch import scratch_folder, tidy
+
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT = 2
+BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return table(spark, source_dir, "labels").filter(~is_held_out(F.col("doc_id")))
+
+
+def learned_quality(docs: DataFrame, labels: DataFrame) -> Column:
+    """Fit the quality model on the labelled part of ``docs`` and give its score. The metadata is the size class."""
+    recorded = F.col("n_chars").try_cast("long") if "n_chars" in docs.columns else F.lit(None)
+    metadata = [F.floor(F.log2(F.greatest(F.coalesce(recorded, F.length("text")), F.lit(1))))]
+    return fit_quality_model(docs, labels, metadata).score(F.col("text"), metadata)
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document's quality with a model that has not seen the held-out labels."""
+    docs = table(spark, source_dir, "documents")
+    score = learned_quality(docs, training_labels(spark, source_dir))
+    scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give every document its probability of being toxic, and of each kind of toxicity that precedes it in the chain."""
+    docs = table(spark, source_dir, "documents")
+    labels = with_seeded_categories(docs, training_labels(spark, source_dir))
+    chain = fit_toxicity_chain(docs, labels, [*SEED_WORDS, "toxic"])
+    return docs.select("doc_id", chain.score(F.col("text")).alias("scores")).select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        F.col("scores.toxic").alias("score"),
+        (F.col("scores.toxic") >= 0.5).alias("toxic"),
+        *(F.col("scores")[name].alias(f"{name}_score") for name in SEED_WORDS),
+    )
+
+
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remove runs of 13 words that an earlier document holds, and give a digest of the words that stay."""
     cut = find_repeats(table(spark, source_dir, "documents"), min_words=13)
@@ -19,6 +75,45 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def word_piece_counts(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count every document's words and greedy word-piece tokens."""
+    counter = PieceCounter(word_pieces_of(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir)))
+    counted = table(spark, source_dir, "documents").select("doc_id", counter.count(F.col("text")).alias("counts"))
+    return counted.select("doc_id", "counts.*")
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Say of every document whether it holds a passage of the benchmark, even with a few words changed."""
+    return contamination(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group documents whose sets of four-word shingles have a Jaccard index of at least 0.85."""
     return similar_groups(table(spark, source_dir, "documents"), Similarity(shingle_words=4, threshold=0.85))
+
+
+@tidy
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive the pages with each payload stored once, read the archives back, and describe every page's record."""
+    archives = scratch_folder(spark, "warc").path
+    warc.write_archives(table(spark, source_dir, "pages").selectExpr("page_id", "url", "html AS payload"), archives)
+    payload = F.col("payload")
+    measures = {"payload_bytes": F.length(payload).cast("long"), "payload_digest": warc.payload_digest(payload)}
+    records = warc.read_records(spark, archives).withColumns(measures)
+    records = records.select("page_id", "record_type", "record_id", "original_record_id", *measures)
+    return warc.resolve_revisits(records, list(measures)).select("page_id", *measures, "record_type", "refers_to")
+
+
+def packed_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Lay out all documents in sequences of 1,024 tokens, with a checksum in place of each piece's ids."""
+    docs, vocabulary = table(spark, source_dir, "documents"), tokenizer_file(BYTE_LEVEL_VOCABULARY, tokenizer_dir)
+    pieces = packing.token_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.place_pieces(pieces, SEQUENCE_TOKENS, packing.shards_for(docs, SEQUENCE_TOKENS))
+
+
+def rule_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measure every document and apply the quality rules, telling the two basic ones apart."""
+    base_failed = F.arrays_overlap("broken_rules", F.lit([rule.name for rule in BASE_RULES])).alias("base_failed")
+    verdicts = apply_rules(table(spark, source_dir, "documents"))
+    return verdicts.select("doc_id", *COUNTS[:5], base_failed, "kept", F.array_join("broken_rules", ",").alias("reasons"))
