@@ -165,7 +165,10 @@ def _screen_all(terms: np.ndarray, offsets: np.ndarray, targets: np.ndarray, can
 
 
 def _fit_link(present: _Presence, earlier: np.ndarray, target: np.ndarray, used: np.ndarray) -> Link:
-    """L1-penalised logistic regression on the ``used`` examples by coordinate descent. Terms can only add toxicity."""
+    """L1-penalised logistic regression on the ``used`` examples, by coordinate descent.
+
+    Terms and earlier categories can only add toxicity, so harmless padding never hides a toxic passage.
+    """
     holders, positives = (
         np.bincount(present.columns, mark[present.rows], len(present.known)) for mark in (used, used * target)
     )
@@ -178,7 +181,7 @@ def _fit_link(present: _Presence, earlier: np.ndarray, target: np.ndarray, used:
     inputs = [
         (everyone, 1.0, 0.0, -12.0),
         *((holding, 1.0, _PENALTY, 0.0) for holding in by_term[:-1]),
-        *((everyone, probability[everyone], _PENALTY, -np.inf) for probability in earlier.T),
+        *((everyone, probability[everyone], _PENALTY, 0.0) for probability in earlier.T),
     ]
     weights = np.zeros(len(inputs))
     weights[0] = np.log((target[used].sum() + 0.1) / (used.sum() - target[used].sum() + 10))
@@ -188,7 +191,7 @@ def _fit_link(present: _Presence, earlier: np.ndarray, target: np.ndarray, used:
             predicted = logistic(margins[examples])
             curvature = np.sum(value * value * predicted * (1 - predicted)) + 0.1
             free = weights[place] + np.sum(value * (target[examples] - predicted)) / curvature
-            shrunk = max(np.sign(free) * max(abs(free) - penalty / curvature, 0), least)
+            shrunk = max(free - penalty / curvature, least)
             step = min(max(shrunk - weights[place], -1), 1)
             weights[place] += step
             margins[examples] += step * value
