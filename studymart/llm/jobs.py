@@ -117,3 +117,19 @@ def rule_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     base_failed = F.arrays_overlap("broken_rules", F.lit([rule.name for rule in BASE_RULES])).alias("base_failed")
     verdicts = apply_rules(table(spark, source_dir, "documents"))
     return verdicts.select("doc_id", *COUNTS[:5], base_failed, "kept", F.array_join("broken_rules", ",").alias("reasons"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_scores,
+        toxicity_scores,
+        repeated_passages,
+        word_piece_counts,
+        benchmark_contamination,
+        near_duplicate_groups,
+        archived_pages,
+        packed_pieces,
+        rule_verdicts,
+    )
+}
