@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studymart.operators.joins import lookup
+from studymart.operators.skew import HotKeys
 from studymart.sources.scratch import ScratchScope, observed, stage
 
 ARCHIVE_BYTES = 32 << 20
@@ -58,6 +59,7 @@ def write_archives(
     Among equal payloads of at least ``min_revisit_bytes`` the largest ``page_id`` is the response, and the
     others are revisit records that refer to it. A null payload is empty, a null URL is ``about:blank``, and
     white space in a URL is percent-encoded. A null id is the smallest. A repeated row repeats its record.
+    An archive holds at most as many records as make ``archive_bytes`` on average.
     """
     date = (written_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     url = F.coalesce(F.col("url").cast("string"), F.lit("about:blank"))
@@ -71,13 +73,13 @@ def write_archives(
     captures = captures.withColumn("record_id", _urn(F.concat_ws(" ", F.lit(date), "content", "url", "page_id")))
 
     with ScratchScope():
-        headers, seen = observed(captures.drop("payload"), size=F.sum(F.col("size") + _HEADER_BYTES))
-        revisits = _revisits(stage(headers).filter(F.col("size") >= min_revisit_bytes))
-        archives = math.ceil((seen.get["size"] or 1) / archive_bytes)
-        archives = max(archives, pages.sparkSession.sparkContext.defaultParallelism)
-        records = captures.drop("content").repartition(archives, "record_id")
-        records = records.join(revisits.repartition(archives, "record_id").hint("shuffle_hash"), "record_id", "left")
-        records.select(_record(date)).write.text(path, compression="gzip", lineSep=2 * _CRLF)
+        headers, seen = observed(captures.drop("payload"), mean_size=F.avg("size"))
+        headers = stage(headers)
+        revisits = stage(_revisits(headers.filter(F.col("size") >= min_revisit_bytes)))
+        records = lookup(captures, revisits, ["record_id"], "left", hot=HotKeys(headers, ["record_id"]))
+        per_archive = math.ceil(archive_bytes / ((seen.get["mean_size"] or 0) + _HEADER_BYTES))
+        writer = records.select(_record(date)).write.option("maxRecordsPerFile", per_archive)
+        writer.text(path, compression="gzip", lineSep=2 * _CRLF)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
