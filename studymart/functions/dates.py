@@ -19,6 +19,11 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def day_of_key(key: str) -> Column:
+    """The day that a ``date_key`` stands for."""
+    return F.expr(f"make_date(int(floor({key} / 10000)), int(pmod({key}, 10000) div 100), pmod({key}, 100))")
+
+
 def date_parts(day: Column | str) -> list[Column]:
     """The columns ``day`` (of the month), ``month``, ``quarter`` and ``year``."""
     return [

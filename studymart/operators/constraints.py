@@ -58,13 +58,22 @@ def audit_tables(tables: Tables, specs: Collection[TableSpec]) -> DataFrame:
     for spec in specs:
         rows, table = tables[spec.name], f"'{spec.name}' AS table_name"
         findings.append(_audit_rows(rows, spec).selectExpr(table, "rule", "row_count"))
-        for column in spec.columns:
-            if column.parent:
-                orphans = check_foreign_key(rows, tables[column.parent], [column.name])
-                findings.append(orphans.selectExpr(table, f"'unknown_{column.name}' AS rule", "row_count"))
+        if links := [column for column in spec.columns if column.parent]:
+            findings.append(_audit_links(rows, links, tables).selectExpr(table, "rule", "row_count"))
     return union_all(findings).groupBy("table_name", "rule").agg(F.sum("row_count").alias("violations"))
 
 
+def _audit_links(rows: DataFrame, links: Sequence[ColumnSpec], parents: Tables) -> DataFrame:
+    """Check all of a table's foreign keys in one scan, as pairs of the link's number and the key."""
+    used = rows.select(F.posexplode(F.array(*(link.name for link in links))).alias("link", "key"))
+    known = union_all(
+        parents[link.parent].selectExpr(f"{number} AS link", f"`{link.name}` AS key")
+        for number, link in enumerate(links)
+    )
+    rule = F.get(F.lit([f"unknown_{link.name}" for link in links]), "link").alias("rule")
+    return check_foreign_key(used, known, ["link", "key"]).select(rule, "row_count")
+
+
 def _audit_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Count surplus rows per key, missing values and oversized values in one scan.
 

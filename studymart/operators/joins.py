@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
-from studymart.operators.skew import HotKeys, is_small, partitions_for
+from studymart.operators.skew import HotKeys, fits_in_memory, is_small, partitions_for
 
 LOOKUP_TYPES = ("inner", "left", "left_semi", "left_anti")
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
@@ -28,14 +28,17 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one or a few rows per key, optionally with a further condition.
 
-    A table of checked size is broadcast. A larger one is shuffled, with the rows of hot keys salted
-    over all partitions and only the table's rows for those keys copied. Where ``rows`` is costly
-    to compute, pass ``hot`` measured on its input.
+    A table is broadcast if it is small both on disk and decompressed. Any other is shuffled, with
+    the rows of hot keys salted over all partitions and only the table's rows for those keys copied.
+    Where ``rows`` is costly to compute, pass ``hot`` measured on its input.
     """
     if how not in LOOKUP_TYPES:
         raise ValueError(f"how must be one of {LOOKUP_TYPES}, not {how!r}")
     if is_small(table):
-        return _join(rows, F.broadcast(table), keys, how, where)
+        if fits_in_memory(table):
+            return _join(rows, F.broadcast(table), keys, how, where)
+        # Left alone, Spark would go by the compressed size.
+        table = table.hint("merge")
     hot = HotKeys(rows, keys) if hot is None else hot
     if is_small(rows) or not hot:
         return _join(rows, table, keys, how, where)

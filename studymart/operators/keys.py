@@ -9,6 +9,9 @@ from studymart.operators.skew import is_small, partitions_for
 from studymart.sources.files import OwnFolder
 from studymart.sources.scratch import stage
 
+# Offsets are one path and one number per file, so this many take a few tens of megabytes.
+MAX_BROADCAST_FILES = 100_000
+
 
 def number_staged_rows(staged: DataFrame, name: str, start: int = 1, file_order: str | None = None) -> DataFrame:
     """Number the rows of whole Parquet files consecutively, without a shuffle.
@@ -21,8 +24,9 @@ def number_staged_rows(staged: DataFrame, name: str, start: int = 1, file_order:
     placed = staged.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
     files = placed.groupBy("_file").agg(F.count("*").alias("size"), F.min(file_order or F.lit(0)).alias("position"))
     earlier_rows = F.sum("size").over(Window.orderBy("position", "_file")) - F.col("size")
-    # One short row per file: less than the file listing that Spark holds to plan the scan.
-    offsets = F.broadcast(files.select("_file", (earlier_rows + start).alias("_first_key")))
+    offsets = files.select("_file", (earlier_rows + start).alias("_first_key"))
+    if len(staged._jdf.inputFiles()) <= MAX_BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
     return placed.join(offsets, "_file").select(F.expr("_first_key + _index").alias(name), *staged.columns)
 
 

@@ -3,21 +3,27 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
+
+from studymart.sources.files import plan_inputs, rows_in_footers
 
 # A key outside the busiest thousand holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 # Enough for about a thousand sampled rows per partition. The least fraction covers inputs of unknown size.
 SAMPLE_BYTES_PER_PARTITION = 16 << 10
 MIN_SAMPLE_FRACTION = 1e-4
+# A broadcast table may take this many times the session's threshold once it is decompressed.
+MAX_EXPANSION = 8
+
+_MAX_FOOTERS = 32
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
 
 
 def scanned_bytes(rows: DataFrame) -> int:
     """Total size of the distinct inputs behind a DataFrame. An input of unknown size counts as huge."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    inputs = (leaves.apply(position) for position in range(leaves.size()))
-    return sum({leaf.semanticHash(): leaf.stats().sizeInBytes() for leaf in inputs}.values())
+    return sum(leaf.stats().sizeInBytes() for leaf in plan_inputs(rows))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -29,6 +35,21 @@ def is_small(rows: DataFrame) -> bool:
     return scanned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_in_memory(small: DataFrame) -> bool:
+    """Whether a DataFrame that ``is_small`` on disk is also within bounds as rows times their width.
+
+    Columns of fixed width need only the row counts in the file footers. Texts are measured by a job.
+    """
+    fixed = 8 * (len(small.columns) + 1)
+    varying = [field.name for field in small.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    if not varying and (count := rows_in_footers(small, _MAX_FOOTERS)) is not None:
+        size = fixed * count
+    else:
+        width = " + ".join([f"{fixed}L", *(f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying)])
+        size = small.coalesce(1).selectExpr(f"sum({width})").first()[0] or 0
+    return size <= MAX_EXPANSION * small.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def partitions_for(rows: DataFrame) -> int:
     """How many tasks to spread rows over: the session's shuffle partitions, or one per core if the input is small."""
     spark = rows.sparkSession
@@ -36,6 +57,11 @@ def partitions_for(rows: DataFrame) -> int:
     return min(partitions, spark.sparkContext.defaultParallelism) if is_small(rows) else partitions
 
 
+def _sample_fraction(rows: DataFrame) -> float:
+    wanted = partitions_for(rows) * SAMPLE_BYTES_PER_PARTITION / max(scanned_bytes(rows), 1)
+    return min(1.0, max(MIN_SAMPLE_FRACTION, wanted))
+
+
 class HotKeys:
     """The keys that would fill over half an average shuffle partition on their own. Null is a key too.
 
@@ -50,9 +76,7 @@ class HotKeys:
 
     @cached_property
     def _fingerprints(self) -> list[int]:
-        partitions = partitions_for(self._rows)
-        wanted = partitions * SAMPLE_BYTES_PER_PARTITION / max(scanned_bytes(self._rows), 1)
-        fraction = min(1.0, max(MIN_SAMPLE_FRACTION, wanted))
+        partitions, fraction = partitions_for(self._rows), _sample_fraction(self._rows)
         sample = self._rows.select(*self._keys).sample(fraction, seed=0).select(F.xxhash64(*self._keys).alias("key"))
         busiest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         fair_share = busiest.pop(None, 0) / partitions
@@ -64,3 +88,51 @@ class HotKeys:
     def contain(self, keys: Sequence[Column | str]) -> Column:
         """Whether a row's key is hot. The columns must have the types of the measured ones."""
         return F.xxhash64(*keys).isin(self._fingerprints)
+
+
+class Profile:
+    """The row count, any other aggregates and the hot values of several columns, from one scan when first asked."""
+
+    def __init__(self, rows: DataFrame, /, columns: Sequence[str], **aggregates: Column):
+        self._rows, self._columns, self._aggregates = rows, list(columns), aggregates
+
+    @cached_property
+    def _groups(self) -> list[Row]:
+        """First the group of all rows, if there are any. Sampled rows also count in one group per column and value."""
+        whole = F.lit([-1])
+        sampled = F.when(F.rand(0) < _sample_fraction(self._rows), F.lit([-1, *range(len(self._columns))]))
+        value = F.coalesce(*(F.when(F.col("_column") == n, F.xxhash64(name)) for n, name in enumerate(self._columns)))
+        figures = [aggregate.alias(name) for name, aggregate in self._aggregates.items()]
+        return (
+            self._rows.withColumn("_column", F.explode(sampled.otherwise(whole)))
+            .groupBy("_column", value.alias("_value"))
+            .agg(F.count("*").alias("_rows"), *figures)
+            .orderBy(F.desc("_rows"), "_column")
+            .take(MAX_HOT_KEYS * len(self._columns) + 1)
+        )
+
+    @property
+    def count(self) -> int:
+        return self["_rows"] or 0
+
+    def __getitem__(self, aggregate: str):
+        """The value of an aggregate, or None if there are no rows."""
+        return self._groups[0][aggregate] if self._groups else None
+
+    def hot_fingerprints(self, column: str) -> list[int]:
+        fair_share = self.count * _sample_fraction(self._rows) / partitions_for(self._rows)
+        own = (group for group in self._groups if group["_column"] == self._columns.index(column))
+        return [group["_value"] for group in own if group["_rows"] > fair_share / 2]
+
+    def hot(self, column: str) -> HotKeys:
+        return _ProfiledKeys(self._rows, column, self)
+
+
+class _ProfiledKeys(HotKeys):
+    def __init__(self, rows: DataFrame, column: str, profile: Profile):
+        super().__init__(rows, [column])
+        self._profile = profile
+
+    @cached_property
+    def _fingerprints(self) -> list[int]:
+        return self._profile.hot_fingerprints(*self._keys)

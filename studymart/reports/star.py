@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studymart.functions.dates import date_parts, day_of_key
 from studymart.functions.measures import rounded_ratio
 from studymart.operators.joins import star_join
 from studymart.operators.skew import is_small
-from studymart.plans.schema import DIM_DATE, DIMENSIONS, FACT
+from studymart.plans.schema import DIMENSIONS, FACT
 from studymart.sources.scratch import stage
 from studymart.sources.spec import Tables
 
@@ -16,11 +17,13 @@ _KEYS = {spec.name: spec.key[0] for spec in DIMENSIONS}
 
 
 def fact_totals(warehouse: Tables, *by: str) -> DataFrame:
-    """The ``ADDITIVE`` measures per combination of fact columns and calendar columns."""
+    """The ``ADDITIVE`` measures per combination of fact columns and calendar columns.
+
+    The calendar's columns follow from the date key, so the calendar is not joined.
+    """
     fact = warehouse[FACT.name]
-    if from_calendar := [name for name in by if name not in FACT.names]:
-        # One row per day, however many facts there are.
-        fact = fact.join(F.broadcast(warehouse[DIM_DATE.name].select("date_key", *from_calendar)), "date_key")
+    if set(by) - set(FACT.names):
+        fact = fact.withColumn("full_date", day_of_key("date_key")).select("*", *date_parts("full_date"))
     return fact.groupBy(*by).agg(
         F.count("*").alias("attempts"), F.sum("pass_flag").alias("passed"), F.sum("score").alias("score_sum")
     )

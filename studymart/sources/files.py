@@ -1,6 +1,10 @@
-"""Small-file operations on whichever file system Spark itself would use for a path."""
+"""The files behind a DataFrame, and small-file operations on whichever file system Spark would use for a path."""
 
+import re
 import uuid
+from contextlib import closing
+from itertools import chain
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,13 +15,45 @@ def plan_inputs(rows: DataFrame) -> list:
     return list({leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}.values())
 
 
+def _file_relation(leaf):
+    is_files = leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation"
+    return leaf.relation() if is_files else None
+
+
 def input_roots(rows: DataFrame) -> list[str]:
     """The files and folders that a DataFrame was told to read, without listing their contents."""
-    relations = [leaf.relation() for leaf in plan_inputs(rows) if leaf.nodeName() == "LogicalRelation"]
-    indexes = [found.location() for found in relations if found.getClass().getSimpleName() == "HadoopFsRelation"]
+    indexes = [relation.location() for relation in map(_file_relation, plan_inputs(rows)) if relation is not None]
     return [root for index in indexes for root in index.rootPaths().mkString("\n").splitlines()]
 
 
+def listed_files(rows: DataFrame) -> DataFrame | None:
+    """The path, size and modification time of each file, if the DataFrame is all rows of some files; else None."""
+    if _file_relation(rows._jdf.queryExecution().analyzed()) is None or not (uris := rows.inputFiles()):
+        return None
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    files = rows.sparkSession.read.format("binaryFile").load(literal_paths)
+    return files.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
+def rows_in_footers(rows: DataFrame, max_files: int) -> int | None:
+    """The number of rows in a DataFrame's inputs if these are a few Parquet files, else None. Starts no job."""
+    relations = [_file_relation(leaf) for leaf in plan_inputs(rows)]
+    if any(relation is None or relation.toString() != "parquet" for relation in relations):
+        return None
+    listings = [relation.inputFiles() for relation in relations]
+    if sum(map(len, listings)) > max_files:
+        return None
+    spark = rows.sparkSession
+    conf, parquet = spark._jsparkSession.sessionState().newHadoopConf(), spark._jvm.org.apache.parquet
+    options = parquet.HadoopReadOptions.builder(conf).build()
+    open_reader, input_file = parquet.hadoop.ParquetFileReader.open, parquet.hadoop.util.HadoopInputFile.fromPath
+    path, uri, total = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI, 0
+    for name in chain.from_iterable(listings):
+        with closing(open_reader(input_file(path(uri(name)), conf), options)) as reader:
+            total += reader.getRecordCount()
+    return total
+
+
 class Folder:
     """A folder on HDFS, an object store or a shared mount. Names are relative to it."""
 

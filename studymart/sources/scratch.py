@@ -3,6 +3,8 @@
 Every scratch folder belongs to the innermost open ``ScratchScope``, which removes it when it closes.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable
 from contextvars import ContextVar
@@ -52,7 +54,7 @@ def tidy[**P](function: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to one that ends with it."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None) or in_use
@@ -60,6 +62,7 @@ def shared_root(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="studymart-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if in_use is None:
         context.setCheckpointDir(root)
     return root

@@ -11,9 +11,10 @@ from tests.support import setting, write_sources
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", "spark.log.level": "ERROR"}
-    session = build_session("local[*]", settings | {"spark.ui.showConsoleProgress": "false"})
+    settings |= {"spark.ui.showConsoleProgress": "false", "spark.sql.maxMetadataStringLength": "1000"}
+    session = build_session("local[*]", settings | {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     yield session
     session.stop()
 
@@ -21,6 +22,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample sources at the sizes sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

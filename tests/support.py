@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import io
+import re
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from studymart.sources.platform import SOURCE_TABLES
+from studymart.sources.scratch import shared_root
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -67,9 +69,46 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str):
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+class ScanLog:
+    """The Parquet scans of all queries that ran since it was made."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._last_before = max((query.executionId() for query in self._queries()), default=-1)
+
+    def _queries(self) -> list:
+        self._spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return self._list(self._statuses().executionsList())
+
+    def _statuses(self):
+        return self._spark._jsparkSession.sharedState().statusStore()
+
+    def _list(self, sequence) -> list:
+        return list(self._spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(sequence))
+
+    def rows_read(self, path_part: str) -> list[int]:
+        """The rows that each scan of such a path put out. A scan that never ran is left out."""
+        found = []
+        for query_id in (query.executionId() for query in self._queries()):
+            for node in self._list(self._statuses().planGraph(query_id).allNodes()) if query_id > self._last_before else []:
+                if node.name().startswith("Scan parquet") and path_part in node.desc():
+                    (metric,) = (metric for metric in self._list(node.metrics()) if "output rows" in metric.name())
+                    value = self._statuses().executionMetrics(query_id).mkString(";")
+                    found += re.findall(rf"(?:^|;){metric.accumulatorId()} -> ([\d,]+)", value)
+        return [int(count.replace(",", "")) for count in found]
+
+
+def scratch_folders(spark: SparkSession) -> set[str]:
+    """The names of the folders under the session's shared root."""
+    return {path.name for path in Path(shared_root(spark).removeprefix("file:")).iterdir()}

@@ -2,9 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from studymart.operators.joins import LOOKUP_TYPES, RepeatedLookup, chain_join, left_join, lookup
-from studymart.operators.skew import HotKeys, is_small
+from studymart.operators.skew import HotKeys, Profile, is_small
 from studymart.sources.scratch import stage
-from tests.support import bag, frame, listed, plan_of, setting
+from tests.support import ScanLog, bag, frame, listed, plan_of, setting
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,24 @@ def test_only_a_table_of_known_small_size_is_broadcast(spark, events, table):
         assert "Broadcast" not in plan_of(lookup(events, staged, ["key"], "left"))
 
 
+@pytest.mark.parametrize("count, detail", [(2000, "repeat('x', 10000)"), (1_000_000, "0L")], ids=["wide", "long"])
+def test_a_table_that_only_compresses_well_is_not_broadcast(spark, events, count, detail):
+    packed = stage(spark.range(count, numPartitions=1).selectExpr("id div 1000 AS key", f"{detail} AS detail"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1m"):
+        assert is_small(packed)
+        assert "Broadcast" not in plan_of(lookup(events, packed, ["key"], "left"))
+
+
+def test_one_scan_profiles_several_columns(spark, events):
+    staged, scans = stage(events), ScanLog(spark)
+    profile = Profile(staged, ["key", "amount"], highest=F.max("amount"))
+    assert (profile.count, profile["highest"]) == (6000, 5999)
+    for column, hot_values in {"key": {(7,), (None,)}, "amount": {(0,)}}.items():
+        assert set(listed(events.filter(profile.hot(column).contain([column])).select(column))) == hot_values
+    assert scans.rows_read("stage-") == [6000]
+    assert Profile(events.limit(0), ["key"]).count == 0
+
+
 def test_hot_keys_are_those_that_would_overfill_a_partition(spark, events):
     hot = HotKeys(events, ["key"])
     assert set(listed(events.filter(hot.contain(["key"])).select("key"))) == {(7,), (None,)}
