@@ -1,11 +1,9 @@
 """Which courses are taken by the same students. All counts are exact; see ``operators.overlap`` for how."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from studymart.operators.graph import connected_components
 from studymart.operators.joins import lookup
-from studymart.operators.olap import top_per_group
 from studymart.operators.overlap import Overlaps
 
 
@@ -16,13 +14,13 @@ def course_audiences(enrollments: DataFrame) -> Overlaps:
 
 def co_enrollment(audiences: Overlaps, places: int = 5, min_shared: int = 2) -> DataFrame:
     """For each course, the others that its students most often also take. A ``lift`` above 1 beats chance."""
-    both_ways = audiences.pairs(min_shared, best_per_item=places).selectExpr(
-        "stack(2, item_1, item_2, item_2, item_1) AS (course_id, other_course_id)",
+    return audiences.best_partners(places, min_shared).selectExpr(
+        "item AS course_id",
+        "place",
+        "other AS other_course_id",
         "shared AS shared_students",
-        f"shared * {audiences.member_count}D / (CAST(size_1 AS double) * size_2) AS lift",
+        f"shared * {audiences.member_count}D / (CAST(size AS double) * other_size) AS lift",
     )
-    best = top_per_group(both_ways, ["course_id"], [F.desc("shared_students"), "other_course_id"], places)
-    return best.select("course_id", "place", "other_course_id", "shared_students", "lift")
 
 
 def similar_courses(audiences: Overlaps, min_similarity_pct: int = 20) -> DataFrame:
@@ -38,7 +36,7 @@ def similar_courses(audiences: Overlaps, min_similarity_pct: int = 20) -> DataFr
 
 def course_families(audiences: Overlaps, min_shared: int = 3, min_similarity_pct: int = 10) -> DataFrame:
     """Group the courses that chains of shared audiences connect. A family is named after its smallest course id."""
-    links = audiences.pairs(min_shared, min_similarity_pct).selectExpr("item_1 AS src", "item_2 AS dst")
+    links = audiences.spanning_links(min_shared, min_similarity_pct)
     linked = connected_components(links).toDF("course_id", "family_id")
     sized = lookup(linked, linked.groupBy("family_id").count(), ["family_id"])
     return (

@@ -1,25 +1,28 @@
 """Exact counts of the members that items share, without pairing up everything a busy member holds.
 
 A member of at most ``BUSY_ABOVE`` items is counted directly, at a bounded cost per row. Busier
-members are instead probed for the pairs that are candidates already. That misses only pairs whose
-shared members are all busy, and those are found by prefix filtering (Chaudhuri, Ganti and Kaushik,
-2006): two items that share n members still share one after each sets aside its n - 1 busiest. So
-unless one shared member is enough, a member of every item adds no pair, yet counts in all of them.
+members become bits in a bitmap per item, so one bit count adds all of them to a pair. That misses
+only pairs whose shared members are all busy, and those are found by prefix filtering (Chaudhuri,
+Ganti and Kaushik, 2006): two items that share n members still share one after each sets aside its
+n - 1 busiest. Such a pair is scored once, at the least busy member that it shares.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studymart.operators.graph import connected_components
 from studymart.operators.joins import lookup, union_all
+from studymart.operators.keys import surrogate_keys
 from studymart.operators.olap import top_per_group
 from studymart.operators.skew import HotKeys, partitions_for
 from studymart.sources.scratch import observed, stage
 
 BUSY_ABOVE = 512
-# Setting aside fewer members than an item could only lets more candidates through.
-MAX_SET_ASIDE = 1000
+# The width of the bitmaps. Further members above the limit are counted directly, in blocks.
+MAX_BUSY = 1024
 PAIR = ["item_1", "size_1", "item_2", "size_2"]
 
 
@@ -30,45 +33,83 @@ class Overlaps:
     done at its rarest item and a very popular item starts none.
     """
 
-    def __init__(self, rows: DataFrame, member: str, item: str, busy_above: int = BUSY_ABOVE):
+    def __init__(self, rows: DataFrame, member: str, item: str, busy_above: int = BUSY_ABOVE, max_busy: int = MAX_BUSY):
         known = rows.select(F.col(member).alias("member"), F.col(item).alias("item")).dropna()
         distinct = known.distinct()
         sizes = distinct.groupBy("item").agg(F.count("*").alias("size"))
         self.memberships = stage(lookup(distinct, sizes, ["item"], hot=HotKeys(known, ["item"])))
-        self._busy_above = busy_above
 
-        loads = self.memberships.groupBy("member").agg(F.count("*").alias("load"))
-        self.member_count, greatest_load = loads.agg(F.count("*"), F.max("load")).first()
-        self._any_busy = (greatest_load or 0) > busy_above
-        self._busy_members = stage(loads.filter(F.col("load") > busy_above)) if self._any_busy else None
-
-    def pairs(self, min_shared: int = 1, min_jaccard_pct: int = 0, best_per_item: int | None = None) -> DataFrame:
-        """The pairs (``PAIR``) that reach both thresholds, with their number of ``shared`` members.
-
-        With ``best_per_item``, pairs may be absent that are not among either item's best so many,
-        by most shared members and then lowest item.
+        loads, is_large = self.memberships.groupBy("member").agg(F.count("*").alias("load")), F.col("load") > busy_above
+        self.member_count, self._large_count = loads.agg(F.count("*"), F.count_if(is_large)).first()
+        self._busy_above, self._busy_count = busy_above, min(self._large_count, max_busy)
+        self._words = range(-(-self._busy_count // 64))
+        if self._large_count:
+            self._large = stage(surrogate_keys(loads.filter(is_large), "bit", [F.desc("load"), "member"], start=0))
+
+    def pairs(self, min_shared: int = 1, min_jaccard_pct: int = 0) -> DataFrame:
+        """The pairs (``PAIR``) that reach both thresholds, with their number of ``shared`` members."""
+        return self._pairs(self._direct_hits(), min_shared, min_jaccard_pct)
+
+    def best_partners(self, count: int, min_shared: int = 1) -> DataFrame:
+        """For each ``item`` the first ``count`` ``other`` items, by most ``shared`` members and then lowest item."""
+        found = self._met(self._direct_hits(), _enough(min_shared))
+        if not self._busy_count:
+            return _best(_both_ways(found), count)
+        neighbours = self._neighbours(f"sequence(position - {count}, position - 1)").filter(f"shared >= {min_shared}")
+        so_far = stage(_best(_both_ways(_highest([found, neighbours], PAIR)), count))
+        rest = _best(_both_ways(self.contenders(so_far, count, min_shared)), count)
+        return _best(_highest([so_far, rest], ["item", "size", "other", "other_size"]), count)
+
+    def contenders(self, so_far: DataFrame, count: int, min_shared: int) -> DataFrame:
+        """The pairs, each once, whose busy members alone could displace one of the best partners ``so_far``.
+
+        An item's last place sets how many members it must share, and so how few of its own it needs to try.
+        Items with equal bitmaps tie on them, so only the lowest few of those can be anyone's partner.
         """
-
-        def enough(shared: str) -> str:
-            return f"{shared} >= {min_shared} AND 100 * {shared} >= {min_jaccard_pct} * (size_1 + size_2 - {shared})"
-
-        counts = self._ordinary_hits().filter(enough("size_1")).groupBy(*PAIR).agg(F.count("*").alias("shared"))
-        if self._any_busy:
-            needed = F.expr(f"greatest({min_shared}, ({min_jaccard_pct} * size + 99) div 100)")
-            unseen = self._busy_candidates(needed, best_per_item).filter(enough("at_most"))
-            candidates = stage(_add_up([counts, unseen.selectExpr(*PAIR, "0 AS shared")]))
-            counts = _add_up([candidates, self._busy_hits(candidates).selectExpr(*PAIR, "1 AS shared")])
-        return counts.filter(enough("shared"))
+        floors = so_far.filter(F.col("place") == count).selectExpr("item", "shared AS needed")
+        stand_ins = top_per_group(self._bitmaps, ["bits"], ["item"], count + 1).selectExpr("item", "true AS stands_in")
+        items = self._bitmaps.join(floors, "item", "left").join(stand_ins, "item", "left")
+        entries = self._entries(items.fillna({"needed": min_shared, "stands_in": False}), str(min_shared))
+        once = "NOT a.stands_in OR a.needed < b.needed OR (a.needed = b.needed AND a.item < b.item)"
+        wanted = f"abs(a.position - b.position) > {count} AND ({once})"
+        meetings = self._owned(entries.filter("place >= entry.needed"), entries.filter("entry.stands_in"), wanted)
+        return self._scored(meetings, "a.needed").filter("shared >= needed").drop("needed")
+
+    def spanning_links(self, min_shared: int = 1, min_jaccard_pct: int = 0) -> DataFrame:
+        """Links (``src``, ``dst``) that connect exactly the items that chains of ``pairs`` connect.
+
+        Items with like bitmaps are tried against each other first. Busy members then pair only items that are
+        still apart, and the largest connected group among a member's items starts no pair at all.
+        """
+        enough = _enough(min_shared, min_jaccard_pct)
+
+        def links(pairs: DataFrame) -> DataFrame:
+            return pairs.filter(enough("shared")).selectExpr("item_1 AS src", "item_2 AS dst")
+
+        found = links(self._met(self._direct_hits(), enough))
+        if not self._busy_count:
+            return found
+        # The second neighbour makes a run of equal items a shallow tree, not a long chain.
+        neighbours = self._neighbours("array_distinct(array(position - 1, position & (position - 1)))")
+        known = connected_components(found.union(links(neighbours)))
+        items = self._bitmaps.join(known.toDF("item", "label"), "item", "left")
+        entries = self._entries(items.withColumn("label", F.coalesce("label", "item")), _needed(min_shared, min_jaccard_pct))
+        groups = entries.groupBy("member", "entry.label").count()
+        largest = stage(groups.groupBy("member").agg(F.max_by("label", "count").alias("largest")))
+        entry = F.col("entry").withField("in_largest", F.expr("entry.label = largest"))
+        entries = lookup(entries, largest, ["member"]).withColumn("entry", entry)
+        apart = "a.label != b.label AND (b.in_largest OR a.item < b.item)"
+        return links(self._scored(self._owned(entries.filter("NOT entry.in_largest"), entries, apart))).union(known)
 
     def frequent_sets(self, min_shared: int, max_items: int) -> DataFrame:
         """The sets of two or more ``items`` that enough members hold, with ``shared`` and the ``largest_size``.
 
         Sets grow an item at a time, and only out of a member's frequent sets (Agrawal and Srikant, 1994).
         """
-        frequent = stage(self.pairs(min_shared))
-        hits = self._ordinary_hits().filter(f"size_1 >= {min_shared}")
+        hits = stage(self._direct_hits().filter(f"size_1 >= {min_shared}"))
+        frequent = stage(self._pairs(hits, min_shared, 0))
         hits = lookup(hits, frequent, ["item_1", "item_2"], "left_semi")
-        if self._any_busy:
+        if self._busy_count:
             hits = hits.unionByName(self._busy_hits(frequent))
         found = [frequent.selectExpr("array(item_1, item_2) AS items", "shared", "size_2 AS largest_size")]
         for count in range(3, max_items + 1):
@@ -83,52 +124,105 @@ class Overlaps:
             hits = lookup(hits, frequent, items, "left_semi")
         return union_all(found)
 
+    def _pairs(self, direct_hits: DataFrame, min_shared: int, min_jaccard_pct: int) -> DataFrame:
+        enough = _enough(min_shared, min_jaccard_pct)
+        found = self._met(direct_hits, enough)
+        if not self._busy_count:
+            return found
+        entries = self._entries(self._bitmaps, _needed(min_shared, min_jaccard_pct))
+        busy_only = self._scored(self._owned(entries, entries, "a.item < b.item")).filter(enough("shared"))
+        return _highest([found, busy_only], PAIR)
+
+    def _direct_hits(self) -> DataFrame:
+        """One row per pair and member that holds it, for the members that have no bit."""
+        held = lookup(self.memberships, self._large, ["member"], "left_anti") if self._large_count else self.memberships
+        hits = _extend(held.selectExpr("member", "item AS item_1", "size AS size_1"), 1)
+        if self._large_count == self._busy_count:
+            return hits
+        entries = lookup(self.memberships, self._large.filter(F.col("bit") >= self._busy_count), ["member"])
+        entries = stage(entries.withColumn("entry", F.struct("size", "item")))
+        in_blocks = self._meetings(entries, entries, "a < b").select("member", "a.item", "a.size", "b.item", "b.size")
+        return hits.unionByName(in_blocks.toDF("member", *PAIR))
+
+    def _met(self, direct_hits: DataFrame, enough: Callable[[str], str]) -> DataFrame:
+        """The pairs that share a directly counted member and enough members in all."""
+        counts = direct_hits.filter(enough("size_1")).groupBy(*PAIR).agg(F.count("*").alias("shared"))
+        if self._busy_count:
+            hot = HotKeys(self.memberships, ["item"])
+            for n in (1, 2):
+                bitmaps = self._bitmaps.selectExpr(f"item AS item_{n}", f"bits AS bits_{n}")
+                counts = lookup(counts, bitmaps, [f"item_{n}"], "left", hot=hot)
+            counts = counts.selectExpr(*PAIR, f"shared + coalesce({self._common('bits_1', 'bits_2')}, 0) AS shared")
+        return counts.filter(enough("shared"))
+
     @cached_property
     def _busy(self) -> DataFrame:
-        return stage(lookup(self.memberships, self._busy_members, ["member"]))
+        return stage(lookup(self.memberships, self._large.filter(F.col("bit") < self._busy_count), ["member"]))
+
+    @cached_property
+    def _bitmaps(self) -> DataFrame:
+        """Each item that has busy members, with their ``bits`` and its ``position`` in the order of these."""
+        words = (f"bit_or(if(bit div 64 = {word}, shiftleft(1L, int(bit % 64)), 0L))" for word in self._words)
+        bitmaps = self._busy.groupBy("item", "size").agg(F.expr(f"array({', '.join(words)}) AS bits"))
+        return stage(surrogate_keys(bitmaps, "position", ["bits", "size", "item"]))
+
+    def _common(self, *bitmaps: str) -> str:
+        """SQL for the number of bits that are set in all the bitmaps."""
+        return " + ".join(f"bit_count({' & '.join(f'{bits}[{word}]' for bits in bitmaps)})" for word in self._words)
+
+    def _entries(self, items: DataFrame, needed: str) -> DataFrame:
+        """Each item's row, as an ``entry`` under each member whose ``place`` among its busiest is at least ``needed``."""
+        less_busy = (
+            f"CASE WHEN bit div 64 < {word} THEN -1L WHEN bit div 64 > {word} THEN 0L"
+            " ELSE shiftleft(-2L, int(bit % 64)) END"
+            for word in self._words
+        )
+        entries = (
+            self._busy.drop("size")
+            .join(items.withColumn("entry", F.struct(*items.columns)), "item")
+            .withColumn("less_busy", F.array(*map(F.expr, less_busy)))
+            .withColumn("place", F.expr(f"{self._common('bits')} - ({self._common('bits', 'less_busy')})"))
+        )
+        return stage(entries.filter(f"place >= {needed}").select("member", "load", "less_busy", "place", "entry"))
 
-    def _ordinary_hits(self) -> DataFrame:
-        """One row per pair and member that holds it, for the members that are not busy."""
-        held = self.memberships
-        if self._any_busy:
-            held = lookup(held, self._busy_members, ["member"], "left_anti")
-        return _extend(held.selectExpr("member", "item AS item_1", "size AS size_1"), 1)
+    def _neighbours(self, positions: str) -> DataFrame:
+        """Each item paired with those at a few other positions, with the busy members that they share."""
+        item = F.struct("item", "size", "bits")
+        probes = self._bitmaps.select(item.alias("a"), F.explode(F.expr(positions)).alias("position"))
+        return self._scored(probes.join(self._bitmaps.select(item.alias("b"), "position"), "position"))
+
+    def _meetings(self, probes: DataFrame, partners: DataFrame, condition: str) -> DataFrame:
+        """Pair a member's entries, as ``a`` and ``b``. The member is cut into blocks, so that no task gets all of it."""
+        blocks = F.ceil(F.col("load") / self._busy_above)
+        left = probes.withColumn("block", F.pmod(F.xxhash64("entry.item"), blocks)).withColumnRenamed("entry", "a")
+        every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+        right = partners.select("member", every_block, F.col("entry").alias("b"))
+        return left.repartition(partitions_for(left), "member", "block").join(right, ["member", "block"]).filter(condition)
+
+    def _owned(self, probes: DataFrame, partners: DataFrame, condition: str) -> DataFrame:
+        """The meetings that take place at the least busy member that the two items share."""
+        return self._meetings(probes, partners, f"({condition}) AND {self._common('a.bits', 'b.bits', 'less_busy')} = 0")
+
+    def _scored(self, meetings: DataFrame, *carried: str) -> DataFrame:
+        ends = "struct(a.size, a.item), struct(b.size, b.item)"
+        pair = [f"{end}({ends}).{field}" for end in ("least", "greatest") for field in ("item", "size")]
+        shared = f"bigint({self._common('a.bits', 'b.bits')}) AS shared"
+        return meetings.selectExpr(*(f"{value} AS {name}" for value, name in zip(pair, PAIR)), shared, *carried)
 
     def _busy_hits(self, pairs: DataFrame) -> DataFrame:
         """One row per given pair and busy member that holds it."""
         holds_first = lookup(pairs.select(PAIR), self._busy.selectExpr("item AS item_1", "member"), ["item_1"])
         return lookup(holds_first, self._busy.selectExpr("item AS item_2", "member"), ["item_2", "member"], "left_semi")
 
-    def _busy_candidates(self, needed: Column, best_per_item: int | None) -> DataFrame:
-        """Pairs that might share the ``needed`` number of busy members.
 
-        A pair is found at the least busy member it shares, so it shares ``at_most`` as many as
-        that member's place among either item's busiest.
-        """
-        busiest = top_per_group(self._busy, ["item"], [F.desc("load"), "member"], MAX_SET_ASIDE)
-        placed = self._busy.join(busiest.select("item", "member", "place"), ["item", "member"], "left")
-        prefix = stage(placed.withColumn("place", F.coalesce("place", "size")).filter(F.col("place") >= needed))
-        partners = prefix if best_per_item is None else prefix.join(self._stand_ins(best_per_item), "item", "left_semi")
+def _enough(min_shared: int, min_jaccard_pct: int = 0) -> Callable[[str], str]:
+    """SQL for whether a pair with the given number of shared members reaches both thresholds."""
+    return lambda count: f"{count} >= {min_shared} AND 100 * {count} >= {min_jaccard_pct} * (size_1 + size_2 - {count})"
 
-        # What remains of a member is cut into blocks, so that no task gets all of it.
-        blocks = F.ceil(F.col("load") / self._busy_above)
-        entry = F.struct("size", "item", "place")
-        left = prefix.select("member", F.pmod(F.xxhash64("item"), blocks).alias("block"), entry.alias("a"))
-        every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-        return (
-            left.repartition(partitions_for(left), "member", "block")
-            .join(partners.select("member", every_block, entry.alias("b")), ["member", "block"])
-            .filter("a.item != b.item" if best_per_item else "a.item < b.item")
-            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-            .selectExpr("a.item", "a.size", "b.item", "b.size", "least(a.place, b.place)")
-            .toDF(*PAIR, "at_most")
-        )
 
-    def _stand_ins(self, best_per_item: int) -> DataFrame:
-        """Items with the very same busy members tie on them, so only the lowest few can be anyone's best."""
-        signature = [F.bit_xor(F.xxhash64(F.lit(seed), "member")).alias(f"hash_{seed}") for seed in (1, 2)]
-        signed = self._busy.groupBy("item").agg(*signature)
-        return top_per_group(signed, ["hash_1", "hash_2"], ["item"], best_per_item + 1).select("item")
+def _needed(min_shared: int, min_jaccard_pct: int) -> str:
+    """SQL for how many members an item must share with any partner."""
+    return f"greatest({min_shared}, ({min_jaccard_pct} * size + 99) div 100)"
 
 
 def _extend(hits: DataFrame, count: int) -> DataFrame:
@@ -139,5 +233,15 @@ def _extend(hits: DataFrame, count: int) -> DataFrame:
     return hits.repartition(partitions_for(hits), *stem).join(siblings, stem).filter(in_order)
 
 
-def _add_up(counts: list[DataFrame]) -> DataFrame:
-    return union_all(counts).groupBy(*PAIR).agg(F.sum("shared").alias("shared"))
+def _highest(counts: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Where a pair was counted by its busy members alone and also in full, the full count."""
+    return union_all(counts).groupBy(*keys).agg(F.max("shared").alias("shared"))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    ends = "stack(2, item_1, size_1, item_2, size_2, item_2, size_2, item_1, size_1) AS (item, size, other, other_size)"
+    return pairs.selectExpr(ends, "shared")
+
+
+def _best(partners: DataFrame, count: int) -> DataFrame:
+    return top_per_group(partners, ["item"], [F.desc("shared"), "other"], count)

@@ -2,9 +2,10 @@ from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 
-from studymart.analytics.audiences import co_enrollment
+from studymart.analytics.audiences import co_enrollment, course_families
 from studymart.operators.overlap import Overlaps
 from tests.support import bag, frame, listed
 
@@ -31,9 +32,12 @@ def members_of(memberships) -> dict[int, set[int]]:
     return members
 
 
-@pytest.fixture(scope="module", params=[6, 100], ids=["with busy members", "without busy members"])
+LIMITS = {"none busy": (100, 1024), "few busy": (6, 1024), "two words": (1, 1024), "more than fit a bitmap": (6, 2)}
+
+
+@pytest.fixture(scope="module", params=LIMITS.values(), ids=LIMITS)
 def overlaps(spark, memberships, request) -> Overlaps:
-    return Overlaps(frame(spark, "who bigint, what bigint", memberships), "who", "what", busy_above=request.param)
+    return Overlaps(frame(spark, "who bigint, what bigint", memberships), "who", "what", *request.param)
 
 
 @pytest.mark.parametrize("min_shared, min_jaccard_pct", [(1, 0), (4, 0), (1, 20), (3, 35)])
@@ -56,6 +60,18 @@ def test_best_partners_equal_brute_force(overlaps, members_of):
     assert sorted(listed(co_enrollment(overlaps, places=3).drop("lift"))) == sorted(expected)
 
 
+@pytest.mark.parametrize("min_shared, min_jaccard_pct", [(3, 45), (2, 70)])
+def test_families_equal_brute_force(overlaps, members_of, min_shared, min_jaccard_pct):
+    family = {item: item for item in members_of}
+    for a, b in combinations(members_of, 2):
+        shared, either = len(members_of[a] & members_of[b]), len(members_of[a] | members_of[b])
+        if shared >= min_shared and 100 * shared >= min_jaccard_pct * either:
+            joined = {family[a], family[b]}
+            family = {item: min(joined) if name in joined else name for item, name in family.items()}
+    assert 1 < len(set(family.values())) < len(family)
+    assert dict(listed(course_families(overlaps, min_shared, min_jaccard_pct).drop("family_size"))) == family
+
+
 def test_frequent_sets_equal_brute_force(overlaps, members_of):
     counts = {
         items: len(set.intersection(*(members_of[item] for item in items)))
@@ -74,3 +90,25 @@ def test_members_of_every_item_cost_no_more_than_their_rows(spark):
     assert everything.pairs(min_shared=3).count() == 0
     partners = bag(co_enrollment(everything, places=2).select("other_course_id", "shared_students"))
     assert partners == {(0, 2): items - 1, (1, 2): items - 1, (2, 2): 2}
+
+
+def test_one_family_of_equal_audiences_takes_a_linear_number_of_links(spark):
+    items = 2000
+    everything = Overlaps(spark.range(3 * items).selectExpr("id % 3 AS who", "id div 3 AS what"), "who", "what")
+    assert everything.spanning_links(3, 10).count() <= items
+    assert bag(course_families(everything).drop("course_id")) == {(0, items): items}
+
+
+def test_busy_members_with_random_halves_score_no_pair_twice(spark):
+    items, places = 2000, 5
+    holds = np.random.default_rng(0).random((20, items)) < 0.5
+    halves = Overlaps(frame(spark, "who bigint, what bigint", np.argwhere(holds).tolist()), "who", "what")
+    nothing_known = frame(spark, "item bigint, shared bigint, place int", [])
+    scored = halves.contenders(nothing_known, places, 2).selectExpr("count(*)", "count(DISTINCT item_1, item_2)").first()
+    assert scored[0] == scored[1] < items * (items - 1) / 2
+
+    shared = holds.T.astype(int) @ holds
+    np.fill_diagonal(shared, 0)
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :places]
+    expected = [(item, place + 1, other, shared[item, other]) for (item, place), other in np.ndenumerate(best)]
+    assert sorted(listed(co_enrollment(halves, places).drop("lift"))) == expected
