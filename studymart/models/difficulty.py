@@ -1,5 +1,6 @@
 """Quiz difficulty with the strength of the takers taken out, by alternating between the two sides."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from studymart.analytics.assessment import best_scores
 from studymart.functions.measures import PASS_MARK, USUAL_MAX_SCORE, score_share
+from studymart.operators.filters import complete
 from studymart.operators.joins import RepeatedLookup, lookup, union_all
 from studymart.operators.skew import HotKeys
 from studymart.sources.files import OwnFolder
@@ -18,10 +20,12 @@ from studymart.sources.scratch import observed, scratch_folder, stage
 PRIOR_RESULTS = 5
 MIN_VARIANCE = 1e-4
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Results:
-    """One ``result`` per student and quiz, ready to be joined to either side's estimates many times."""
+    """Students' ``result``s at quizzes, ready to be joined to either side's estimates many times."""
 
     rows: DataFrame
     mean: float
@@ -39,8 +43,8 @@ class _Results:
 
 
 @contextmanager
-def _prepared(tries: DataFrame, result: Column) -> Iterator[_Results]:
-    rows = tries.select("student_id", "quiz_id", result.alias("result"))
+def _prepared(tries: DataFrame, result: Column, *more: Column) -> Iterator[_Results]:
+    rows = tries.select("student_id", "quiz_id", result.alias("result"), *more)
     rows, seen = observed(rows, mean=F.avg("result"), variance=F.var_pop("result"))
     with scratch_folder(tries.sparkSession, "results") as scratch:
         rows = stage(rows, folder=scratch)
@@ -67,36 +71,24 @@ def adjusted_quiz_difficulty(attempts: DataFrame, iterations: int = 10) -> DataF
         return stage(quizzes.withColumn("adjusted_mean", F.col("effect") + results.mean).drop("effect"))
 
 
-def calibrate_quizzes(attempts: DataFrame, quizzes: DataFrame, iterations: int = 6) -> DataFrame:
+def calibrate_quizzes(
+    attempts: DataFrame, quizzes: DataFrame, tolerance: float = 1e-3, max_iterations: int = 200
+) -> DataFrame:
     """Put quizzes and students on one scale with the continuous response model (Samejima, 1973), fitted by EM.
 
-    The share of points in a first try is ``level + slope * ability`` plus normal noise, with
-    abilities standard normal. A student then earns the pass mark's share of the points with
-    probability ``Phi(discrimination * (ability - difficulty))``. Returns one row per ``quiz`` and
-    per ``student``; the standard error is that of the ability.
+    The share of points in any try is ``level + slope * ability + retake_gain * ln(try)`` plus normal
+    noise, with abilities standard normal. At a first try a student then earns the pass mark's share
+    of the points with probability ``Phi(discrimination * (ability - difficulty))``. Returns one row
+    per ``quiz`` and per ``student`` that has a scored attempt; the standard error is that of the ability.
+
+    A try sent twice counts once, an unnumbered one as a first try, and an unknown quiz offers the usual
+    points. Fitting stops when no level, slope or gain moves by ``tolerance``, as a share of the points.
     """
-    hot_quizzes = HotKeys(attempts, ["quiz_id"])
-    tries = lookup(_first_tries(attempts), quizzes.select("quiz_id", "max_score"), ["quiz_id"], hot=hot_quizzes)
-    with _prepared(tries, score_share("best_score")) as results:
-        variance = max(results.variance, MIN_VARIANCE)
-        precision = "(1 + sum(slope * slope / noise))"
-        posterior = [
-            F.expr(f"sum(slope * (result - level) / noise) / {precision} AS ability"),
-            F.expr(f"1 / {precision} AS uncertainty"),
-            F.count("*").alias("responses"),
-        ]
-        refit = _item_parameters(results.mean, variance)
-
-        # At first, ability and noise each explain half of the variance.
-        items = results.rows.groupBy("quiz_id").agg(
-            _shrunk_mean("result", results.mean).alias("level"),
-            F.lit((variance / 2) ** 0.5).alias("slope"),
-            F.lit(variance / 2).alias("noise"),
-            F.count("*").alias("takers"),
-        )
-        for _ in range(iterations):
-            items = results.per_quiz(results.per_student(items, *posterior), *refit)
-        items = stage(items, folder=results.scratch)
+    tries = complete(attempts, "student_id", "quiz_id", "score", also=("attempt_number", "attempt_date")).distinct()
+    tries = lookup(tries, quizzes.select("quiz_id", "max_score"), ["quiz_id"], "left", hot=HotKeys(attempts, ["quiz_id"]))
+    practice = F.log(F.greatest("attempt_number", F.lit(1))).alias("practice")
+    with _prepared(tries, score_share(), practice) as results:
+        items, gain = _fit_items(results, tolerance, max_iterations)
         calibrated = [
             items.selectExpr(
                 "'quiz' AS entity",
@@ -104,8 +96,9 @@ def calibrate_quizzes(attempts: DataFrame, quizzes: DataFrame, iterations: int =
                 "takers AS responses",
                 f"({PASS_MARK / USUAL_MAX_SCORE}D - level) / slope AS difficulty",
                 "slope / sqrt(noise) AS discrimination",
+                f"{gain}D AS retake_gain",
             ),
-            results.per_student(items, *posterior).selectExpr(
+            _abilities(results, items, gain).selectExpr(
                 "'student' AS entity",
                 "student_id AS entity_id",
                 "responses",
@@ -116,17 +109,79 @@ def calibrate_quizzes(attempts: DataFrame, quizzes: DataFrame, iterations: int =
         return stage(union_all(calibrated))
 
 
+def _fit_items(results: _Results, tolerance: float, max_iterations: int) -> tuple[DataFrame, float]:
+    """Each quiz's parameters, and the gain from retakes.
+
+    After every step the abilities are rescaled to mean 0 and variance 1, which plain EM approaches
+    only slowly (parameter expansion; Liu, Rubin and Wu, 1998).
+    """
+    variance, gain = max(results.variance, MIN_VARIANCE), 0.0
+    # At first, ability and noise each explain half of the variance.
+    start = results.rows.groupBy("quiz_id").agg(
+        _shrunk_mean("result", results.mean).alias("level"),
+        F.lit((variance / 2) ** 0.5).alias("slope"),
+        F.lit(variance / 2).alias("noise"),
+        F.count("*").alias("takers"),
+    )
+    items = fitted = stage(start, folder=results.scratch)
+    mean_practice = results.rows.agg(F.avg("practice")).first()[0]
+    if mean_practice is None:
+        return items, gain
+    # Per quiz: its part of the students' moments, and of the regression of what is unexplained on practice.
+    parts = {
+        "students": "1 / responses",
+        "abilities": "ability / responses",
+        "squares": "(ability * ability + uncertainty) / responses",
+        "p": "practice",
+        "pp": "practice * practice",
+        "pa": "practice * ability",
+        "pr": "practice * result",
+    }
+    for _ in range(max_iterations):
+        refit = _item_parameters(f"(result - {gain}D * practice)", results.mean - gain * mean_practice, variance)
+        sums = (F.sum(F.expr(part)).alias(name) for name, part in parts.items())
+        previous = fitted.selectExpr("quiz_id", "level AS old_level", "slope AS old_slope")
+        step, seen = observed(
+            results.per_quiz(_abilities(results, items, gain), *refit, *sums).join(previous, "quiz_id"),
+            moved=F.expr("max(greatest(abs(level - old_level), abs(slope - old_slope)))"),
+            centre=F.expr("sum(abilities) / sum(students)"),
+            square=F.expr("sum(squares) / sum(students)"),
+            gain=F.expr(f"sum(pr - level * p - slope * pa) / (sum(pp) + {PRIOR_RESULTS})"),
+        )
+        fitted = stage(step.select(start.columns), folder=results.scratch)
+        centre, spread = seen.get["centre"], (seen.get["square"] - seen.get["centre"] ** 2) ** 0.5
+        items = fitted.withColumns({"level": F.col("level") + centre * F.col("slope"), "slope": spread * F.col("slope")})
+        moved, gain = max(seen.get["moved"], abs(seen.get["gain"] - gain)), seen.get["gain"]
+        log.debug("calibration moved by %g", moved)
+        if moved < tolerance:
+            break
+    else:
+        log.warning("calibration has not converged after %d iterations", max_iterations)
+    return items, gain
+
+
+def _abilities(results: _Results, items: DataFrame, gain: float) -> DataFrame:
+    """The E step: each student's posterior ``ability`` and its variance, the ``uncertainty``."""
+    precision = "(1 + sum(slope * slope / noise))"
+    posterior = [
+        F.expr(f"sum(slope * (result - {gain}D * practice - level) / noise) / {precision} AS ability"),
+        F.expr(f"1 / {precision} AS uncertainty"),
+        F.count("*").alias("responses"),
+    ]
+    return results.with_quizzes.join(items).groupBy("student_id").agg(*posterior)
+
+
 def _shrunk_mean(value: str, prior: float) -> Column:
     return F.expr(f"(sum({value}) + {PRIOR_RESULTS * prior}D) / (count(*) + {PRIOR_RESULTS})")
 
 
-def _item_parameters(mean: float, variance: float) -> list[Column]:
+def _item_parameters(value: str, mean: float, variance: float) -> list[Column]:
     """The M step: regress a quiz's results on its takers' abilities, allowing for their uncertainty."""
     usual_slope = (variance / 2) ** 0.5
-    ability, result = _shrunk_mean("ability", 0.0), _shrunk_mean("result", mean)
+    ability, result = _shrunk_mean("ability", 0.0), _shrunk_mean(value, mean)
     ability_variance = _shrunk_mean("ability * ability + uncertainty", 1.0) - ability**2
-    result_variance = _shrunk_mean("result * result", mean**2 + variance) - result**2
-    covariance = _shrunk_mean("ability * result", usual_slope) - ability * result
+    result_variance = _shrunk_mean(f"{value} * {value}", mean**2 + variance) - result**2
+    covariance = _shrunk_mean(f"ability * {value}", usual_slope) - ability * result
     # A quiz that does not tell students apart keeps a small slope, so that its difficulty stays finite.
     slope = F.greatest(covariance / ability_variance, F.lit(usual_slope / 10))
     return [

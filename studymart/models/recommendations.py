@@ -12,36 +12,44 @@ from studymart.operators.olap import top_per_group
 from studymart.operators.skew import partitions_for
 from studymart.sources.scratch import stage
 
-# The model's memory: a student's latest courses, each counting half as much as the next newer.
-RECENT_COURSES = 3
+# Every course of a student counts, each half as much as the next newer.
 RECENCY_DECAY = 0.5
 # A move's probability is shrunk as if this many more students had gone elsewhere.
 PRIOR_STUDENTS = 10
-POSITIONS_PER_ROW = 1024
+
+# The latest courses are read first, to learn what score the older ones must beat. This changes no result.
+_READ_FIRST = 3
+_POSITIONS_PER_ROW = 1024
 
 
 def recommend_courses(enrollments: DataFrame, courses: DataFrame, cutoff: date, places: int = 5) -> DataFrame:
     """Recommend courses that a student has not taken, from the enrollments before the cutoff.
 
-    A course scores by the likeliest move to it from one of the student's latest courses; courses
-    without such a move follow by popularity. The result is exact without scoring every course: a
-    student with n courses finds enough new ones among the first n + ``places`` of any ranked list.
+    A course scores by the likeliest move to it from any course of the student, discounted by that
+    course's age; courses without such a move follow by popularity. The result is exact without
+    scoring every course. A student with n courses finds enough new ones among the first
+    n + ``places`` of any ranked list, and a list is left as soon as it cannot reach the last place.
     """
     past = enrollments.filter(F.col("enroll_date") < F.lit(cutoff))
     paths = stage(student_paths(past, courses))
-    entries = _ranked_lists(arrivals(paths))
-    offers = lookup(_positions_to_read(paths, entries, places), entries.drop("source"), ["position"])
-    candidates = [
-        offers.selectExpr("student_id", "course_id", "trust * weight AS score", "position"),
-        paths.selectExpr("student_id", "course_id", "true AS taken"),
-    ]
-    new_courses = (
-        union_all(candidates)
-        .groupBy("student_id", "course_id")
-        .agg(F.min(F.struct(-F.col("score"), "position")).alias("best_offer"), F.max("taken").alias("taken"))
-        .filter("taken IS NULL")
-    )
-    return top_per_group(new_courses, ["student_id"], ["best_offer"], places).select("student_id", "place", "course_id")
+    entries, history = _ranked_lists(arrivals(paths)), _history(paths, places)
+
+    def best(offers: list[DataFrame]) -> DataFrame:
+        new_courses = (
+            union_all([*offers, paths.selectExpr("student_id", "course_id", "true AS taken")])
+            .groupBy("student_id", "course_id")
+            .agg(F.min("offer").alias("offer"), F.max("taken").alias("taken"))
+            .filter("taken IS NULL")
+        )
+        return top_per_group(new_courses, ["student_id"], ["offer"], places)
+
+    by_popularity = history.filter("age = 0").withColumn("recency", F.lit(0.0)).drop("source")
+    latest = union_all([history.filter(F.col("age") < _READ_FIRST), by_popularity]).withColumn("to_beat", F.lit(0.0))
+    so_far = stage(best([_offers(latest, entries)]))
+    last_places = so_far.groupBy("student_id").agg(F.min(-F.col("offer.cost")).alias("to_beat"))
+    # A weight too small for a double adds nothing, which leaves even a huge account about a thousand lists.
+    older = history.filter(f"age >= {_READ_FIRST} AND recency > 0").join(last_places, "student_id")
+    return best([so_far, _offers(older, entries)]).select("student_id", "place", "course_id")
 
 
 def _ranked_lists(moves: DataFrame) -> DataFrame:
@@ -53,28 +61,35 @@ def _ranked_lists(moves: DataFrame) -> DataFrame:
     return surrogate_keys(entries, "position", ["source", F.desc("weight"), "course_id"])
 
 
-def _positions_to_read(paths: DataFrame, entries: DataFrame, places: int) -> DataFrame:
-    """The list entries that each student needs, with the ``trust`` that turns an entry's weight into a score."""
-    lists = entries.groupBy(F.struct("source").alias("list")).agg(
-        F.min("position").alias("first"), F.max("position").alias("last"), F.sum("weight").alias("total")
+def _history(paths: DataFrame, places: int) -> DataFrame:
+    """Every course of a student as a ``source``, with its ``age`` from 0 and the ``depth`` to read its list to."""
+    numbered = surrogate_keys(paths, "number", ["student_id", F.desc("enrolled_on"), F.desc("course_id")])
+    students = numbered.groupBy("student_id").agg(F.min("number").alias("newest"), F.count("*").alias("courses"))
+    aged = lookup(numbered, students, ["student_id"]).selectExpr(
+        "student_id", "course_id AS source", "number - newest AS age", f"courses + {places} AS depth"
     )
-    recent = top_per_group(paths, ["student_id"], [F.desc("enrolled_on"), F.desc("course_id")], RECENT_COURSES)
-    wanted = recent.join(paths.groupBy("student_id").count(), "student_id").selectExpr(
-        "student_id",
-        "place",
-        f"count + {places} AS depth",
-        f"stack(2, course_id, pow({RECENCY_DECAY}, place - 1), NULL, 0D) AS (source, recency)",
+    return stage(aged.withColumn("recency", F.pow(F.lit(RECENCY_DECAY), "age")))
+
+
+def _offers(wanted: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entries of the wanted lists that can reach the score ``to_beat``. The least ``offer`` is the best."""
+    lists = entries.groupBy(F.struct("source").alias("list")).agg(
+        F.min("position").alias("first"),
+        F.count("*").alias("length"),
+        F.max("weight").alias("heaviest"),
+        F.sum("weight").alias("total"),
     )
-    wanted = stage(wanted.filter("source IS NOT NULL OR place = 1").withColumn("list", F.struct("source")))
+    # Weights fall along a list, so its n-th entry holds at most an n-th of the total.
+    reach = "bigint(least(length, depth, try_divide(trust * total, to_beat) + 1))"
     # Positions are counted out in blocks, so that one huge account does not do it all in one task.
     blocks = (
-        lookup(wanted, lists, ["list"])
-        .withColumn("last", F.expr("least(last, first + depth - 1)"))
-        .withColumn("first", F.explode(F.sequence("first", "last", F.lit(POSITIONS_PER_ROW))))
-        .repartition(partitions_for(paths), "student_id", "first")
-    )
-    return blocks.selectExpr(
-        "student_id",
-        f"recency / (total + {PRIOR_STUDENTS}) AS trust",
-        f"explode(sequence(first, least(first + {POSITIONS_PER_ROW - 1}, last))) AS position",
+        lookup(wanted.withColumn("list", F.struct("source")), lists, ["list"])
+        .withColumn("trust", F.col("recency") / (F.col("total") + PRIOR_STUDENTS))
+        .filter("trust * heaviest >= to_beat")
+        .selectExpr("student_id", "trust", "first", f"first + {reach} - 1 AS last")
+        .withColumn("first", F.explode(F.sequence("first", "last", F.lit(_POSITIONS_PER_ROW))))
+        .repartition(partitions_for(wanted), "student_id", "first")
+        .withColumn("position", F.expr(f"explode(sequence(first, least(first + {_POSITIONS_PER_ROW - 1}, last)))"))
     )
+    offers = lookup(blocks, entries.drop("source"), ["position"])
+    return offers.selectExpr("student_id", "course_id", "struct(-trust * weight AS cost, position) AS offer")

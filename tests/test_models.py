@@ -57,18 +57,38 @@ def test_calibration_recovers_planted_parameters(spark, make_sources):
     shares = 0.6 + slope * (ability[:, None] - hardness) + random.normal(0, 0.06, size=(500, 30))
     taken = np.argwhere(random.random((500, 30)) < 0.5).tolist()
     attempts = [attempt(who, quiz, score=round(shares[who, quiz] * max_scores[quiz])) for who, quiz in taken]
-    odd_rows = [attempt(None), attempt(quiz_id=777), attempt(score=100, number=2), attempts[0]]
+    # Those who fail try again and do better. Student 0's first tries are lost, so only retakes tell of them.
+    again = 0.6 + slope * (ability[:, None] - hardness) + 0.1 * np.log(2) + random.normal(0, 0.06, size=(500, 30))
+    retakers = [(who, quiz) for who, quiz in taken if shares[who, quiz] < 0.6]
+    attempts = [row for row in attempts if row[0] != 0]
+    attempts += [attempt(who, quiz, score=round(again[who, quiz] * max_scores[quiz]), number=2) for who, quiz in retakers]
+    odd_rows = [attempt(None), attempt(quiz_id=777), attempts[0]]
     quizzes = [(quiz_id, 1, "Knots", int(points)) for quiz_id, points in enumerate(max_scores)]
     sources = make_sources(quiz_attempt=attempts + odd_rows, quiz=quizzes)
 
     fitted = difficulty.calibrate_quizzes(sources["quiz_attempt"], sources["quiz"]).orderBy("entity_id").toPandas()
     items, people = fitted[fitted.entity == "quiz"], fitted[fitted.entity == "student"]
+    assert list(items.entity_id) == [*range(30), 777] and list(people.entity_id) == list(range(500))
+    assert items.responses.sum() == people.responses.sum() == len(attempts) + 1
+    items = items[:30]
+    assert items.retake_gain.to_numpy() == pytest.approx(0.1, abs=0.01)
     assert np.abs(items.difficulty - hardness).mean() < 0.2
     assert np.corrcoef(items.discrimination, slope)[0, 1] > 0.9
     assert np.corrcoef(people.ability, ability)[0, 1] > 0.95
     assert (np.abs(people.ability - ability) < 2 * people.standard_error).mean() > 0.85
 
 
+def test_calibration_stops_on_its_tolerance_and_says_so_if_it_cannot(spark, awkward_dir, caplog):
+    sources = Sources(spark, awkward_dir)
+    with caplog.at_level("DEBUG", difficulty.__name__):
+        difficulty.calibrate_quizzes(sources["quiz_attempt"], sources["quiz"], tolerance=0.005)
+    moves = [record.args[0] for record in caplog.records if record.name == difficulty.__name__]
+    assert moves[-1] < 0.005 <= min(moves[:-1]) and "not converged" not in caplog.text
+    difficulty.calibrate_quizzes(sources["quiz_attempt"], sources["quiz"], max_iterations=1)
+    assert "not converged" in caplog.text
+    assert difficulty.calibrate_quizzes(sources["quiz_attempt"].filter("score < -99"), sources["quiz"]).isEmpty()
+
+
 def test_fast_high_scorers_are_flagged_but_not_the_merely_fast_or_good(spark, make_sources):
     random = np.random.default_rng(1)
     planted = {0: (25, 0.2), 1: (25, 1.0), 2: (-10, 0.2)}
@@ -201,16 +221,20 @@ def test_recommendations_beat_popularity(spark, sample_dir):
     assert hits(recommended(spark, sample_dir)) > 1.2 * hits(popular)
 
 
-def test_recommendations_equal_scoring_every_course(spark, nothing_is_small, awkward_dir):
-    past, _ = course_paths(awkward_dir)
+@pytest.mark.parametrize("data", ["awkward", "sample"])
+def test_recommendations_equal_scoring_every_course_from_whole_histories(
+    spark, nothing_is_small, awkward_dir, data_dir, data
+):
+    source_dir = awkward_dir if data == "awkward" else str(data_dir / "sf0.001")
+    past, _ = course_paths(source_dir)
     moves = Counter(move for path in past.values() for move in pairwise(path))
     moves_out = Counter(src for src, _ in moves.elements())
-    offered, lists = {course for path in past.values() for course in path}, recommended(spark, awkward_dir)
+    offered, lists = {course for path in past.values() for course in path}, recommended(spark, source_dir)
 
     def score(path: list[int], course: int) -> float:
         return max(
             recommendations.RECENCY_DECAY**age * moves[src, course] / (moves_out[src] + recommendations.PRIOR_STUDENTS)
-            for age, src in enumerate(path[::-1][: recommendations.RECENT_COURSES])
+            for age, src in enumerate(reversed(path))
         )
 
     for who, path in past.items():
