@@ -1,4 +1,5 @@
 SELECT student_id, quiz_id, time_spent_seconds,
-       ['1. Under 5 min', '2. 5-10 min', '3. Over 10 min']
-           [coalesce(1 + (time_spent_seconds >= 300)::INT + (time_spent_seconds >= 600)::INT, 3)] AS time_bucket
+       CASE WHEN time_spent_seconds < 300 THEN '1. Under 5 min'
+            WHEN time_spent_seconds < 600 THEN '2. 5-10 min'
+            ELSE '3. Over 10 min' END AS time_bucket
 FROM quiz_attempt

@@ -1,5 +1,6 @@
 from collections import Counter
 from datetime import datetime
+from decimal import Decimal
 from fractions import Fraction
 from math import floor
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from studymart.functions.dates import date_key, date_parts, month_label
 from studymart.functions.measures import bucketize, percent, rounded_ratio, score_share, threshold_flag
 from studymart.operators.olap import cube_totals, rank_groups, rollup_totals, top_per_group
-from tests.support import bag, frame, listed, plan_of, setting
+from studymart.recipes.rows import courses_by_price
+from tests.support import bag, frame, listed, plan_of, setting, write_sources
 
 
 def test_ratios_are_rounded_exactly_and_away_from_zero(spark):
@@ -71,3 +73,10 @@ def test_groups_are_trimmed_before_the_shuffle(spark):
     best = top_per_group(spark.range(100).withColumn("part", F.col("id") % 2), ["part"], [F.desc("id")], 2)
     assert sorted(listed(best)) == [(96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]
     assert "row_number(), 2, Partial" in plan_of(best)
+
+
+def test_courses_sort_by_category_and_price_with_nulls_as_the_largest(spark, tmp_path):
+    in_order = [(7, 1, None), (2, 1, 9), (5, 1, 9), (1, 1, 3), (6, 2, 5), (4, None, None), (3, None, 1)]
+    courses = [(key, "Knots", category, 1, price and Decimal(price)) for key, category, price in sorted(in_order)]
+    result = courses_by_price(spark, write_sources(tmp_path, {"course": courses}))
+    assert listed(result.select("course_id", "category_id", "price")) == in_order
