@@ -6,6 +6,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 MAX_PERIODS = 16
 
@@ -24,8 +25,11 @@ def near_days(rows: DataFrame, column: str, moments: DataFrame, margin_days: int
     """Narrow a table to a few periods that cover every day of a one-column DataFrame, with a margin.
 
     The periods are plain ranges, so Parquet skips the rest of any file that is sorted by the column.
+    That must be a date: on a timestamp without a zone Spark shows the filter as pushed but skips nothing.
     Days that are scattered widely share periods, so some other rows may remain too.
     """
+    if not isinstance(rows.schema[column].dataType, DateType):
+        raise TypeError(f"{column} must be a date, or else the whole table would be read")
     day_numbers = moments.select(F.unix_date(F.to_date(moments.columns[0]))).dropna().distinct()
     days = sorted(row[0] for row in day_numbers.collect())
     if not days:
@@ -35,7 +39,7 @@ def near_days(rows: DataFrame, column: str, moments: DataFrame, margin_days: int
     ends = sorted([days[0], days[-1], *(day for gap in widest for day in gap)])
 
     def start_of(day: int) -> Column:
-        return F.date_from_unix_date(F.lit(day)).cast(rows.schema[column].dataType)
+        return F.date_from_unix_date(F.lit(day))
 
     periods = (
         (F.col(column) >= start_of(first - margin_days)) & (F.col(column) < start_of(last + margin_days + 1))

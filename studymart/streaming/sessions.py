@@ -15,16 +15,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from studymart.functions.measures import passes
 from studymart.operators.calendar import near_days
 from studymart.operators.filters import complete
-from studymart.operators.joins import lookup
+from studymart.operators.joins import lookup, union_all
 from studymart.operators.skew import HotKeys
-from studymart.sources.files import OwnFolder
-from studymart.sources.scratch import observed, scratch_folder, stage
+from studymart.sources.scratch import observed, stage
 from studymart.sources.store import Draft, Snapshot, TableStore
 from studymart.streaming.sinks import KeyedTable, into_store
 
 _ATTEMPTS = "session_attempts"
 _SESSIONS = KeyedTable("study_sessions", ["student_id", "first_slot"])
-_LONGEST_DAYS = "longest_session_days"
+_LONG_SESSIONS = "long_sessions"
+# A session that crosses more midnights than this is noted, so that only its own student's batches read so far.
+_USUAL_DAYS = 1
 _SLOT = ["student_id", "slot"]
 
 
@@ -33,30 +34,40 @@ def study_sessions(attempts: DataFrame, store: TableStore, gap_minutes: int = 30
 
     def update(draft: Draft, batch: DataFrame) -> None:
         arrived = complete(batch, "student_id", "attempt_date", also=("quiz_id", "score"))
-        draft.append(_ATTEMPTS, arrived.sortWithinPartitions("attempt_date"))
-        longest = draft.marks.get(_LONGEST_DAYS, 0)
-        # No stored session that a new attempt can join reaches further from it than this.
-        reach_days = longest + timedelta(minutes=gap_minutes).days + 1
-        with scratch_folder(draft.spark, "sessions") as scratch:
-            changed = _changed_sessions(_new_and_nearby(draft, reach_days, scratch), gap_minutes, scratch)
-            changed, seen = observed(changed, days=F.max(F.datediff("last_attempt_at", "session_start")))
-            _SESSIONS.upsert(draft, changed, delete_where=F.col("attempts") == 0)
-        draft.marks[_LONGEST_DAYS] = max(longest, seen.get["days"] or 0)
+        draft.append(_ATTEMPTS, arrived.withColumn("day", F.to_date("attempt_date")).sortWithinPartitions("day"))
+        changed = _changed_sessions(_new_and_nearby(draft, timedelta(minutes=gap_minutes).days + 1), gap_minutes)
+        is_long = F.datediff("last_attempt_at", "session_start") > _USUAL_DAYS
+        changed, seen = observed(changed, long=F.count_if(is_long))
+        _SESSIONS.upsert(draft, changed, delete_where=F.col("attempts") == 0)
+        if seen.get["long"]:
+            days = ["student_id", "to_date(session_start) AS first_day", "to_date(last_attempt_at) AS last_day"]
+            noted = [draft[_LONG_SESSIONS]] if _LONG_SESSIONS in draft else []
+            spans = union_all([draft.last_written(_SESSIONS.name).filter(is_long).selectExpr(*days), *noted])
+            longest = spans.groupBy("student_id", "first_day").agg(F.max("last_day").alias("last_day"))
+            draft.replace(_LONG_SESSIONS, longest)
 
     return into_store(attempts, store, _SESSIONS.name, update, growing=[_ATTEMPTS])
 
 
-def _new_and_nearby(draft: Draft, reach_days: int, scratch: OwnFolder) -> DataFrame:
-    """The batch's attempts, marked ``is_new``, and the same students' earlier ones from around those days."""
+def _new_and_nearby(draft: Draft, gap_days: int) -> DataFrame:
+    """The batch's attempts, marked ``is_new``, and the same students' earlier ones from around those days.
+
+    The days that are read cover in full every stored session that a new attempt can join.
+    """
     arrived = draft.last_written(_ATTEMPTS).withColumn("is_new", F.lit(True))
     if _ATTEMPTS not in draft.base:
         return arrived
-    earlier = near_days(draft.base[_ATTEMPTS], "attempt_date", arrived.select("attempt_date"), reach_days)
+    days = arrived.select("day")
+    if _LONG_SESSIONS in draft:
+        touches = F.expr(f"day BETWEEN first_day - {gap_days} AND last_day + {gap_days}")
+        joined = lookup(arrived, draft[_LONG_SESSIONS], ["student_id"], where=touches).select("first_day", "last_day")
+        days = days.union(joined.distinct().select(F.explode(F.sequence("first_day", "last_day"))))
+    earlier = near_days(draft.base[_ATTEMPTS], "day", days, gap_days + _USUAL_DAYS)
     theirs = lookup(earlier, arrived.select("student_id").distinct(), ["student_id"], "left_semi")
-    return arrived.unionByName(stage(theirs, folder=scratch).withColumn("is_new", F.lit(False)))
+    return arrived.unionByName(stage(theirs).withColumn("is_new", F.lit(False)))
 
 
-def _changed_sessions(attempts: DataFrame, gap_minutes: int, scratch: OwnFolder) -> DataFrame:
+def _changed_sessions(attempts: DataFrame, gap_minutes: int) -> DataFrame:
     slotted = attempts.withColumn("slot", F.window("attempt_date", f"{gap_minutes} minutes").start)
     hot = HotKeys(attempts, ["student_id"])
     is_hot = hot.contain(["student_id"])
@@ -64,7 +75,7 @@ def _changed_sessions(attempts: DataFrame, gap_minutes: int, scratch: OwnFolder)
     changed = _summarize(_chain(ordinary, gap_minutes))
     if not hot:
         return changed
-    return changed.unionByName(_summarize(_chain_by_slot(slotted.filter(is_hot), gap_minutes, scratch)))
+    return changed.unionByName(_summarize(_chain_by_slot(slotted.filter(is_hot), gap_minutes)))
 
 
 def _chain(spans: DataFrame, gap_minutes: int) -> DataFrame:
@@ -80,12 +91,12 @@ def _chain(spans: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
-def _chain_by_slot(attempts: DataFrame, gap_minutes: int, scratch: OwnFolder) -> DataFrame:
+def _chain_by_slot(attempts: DataFrame, gap_minutes: int) -> DataFrame:
     """For students too big for a window: chain their slots, of which a day has few, and join the result back."""
     slots = attempts.groupBy(_SLOT).agg(
         F.min("attempt_date").alias("first_at"), F.max("attempt_date").alias("last_at"), F.max("is_new").alias("is_new")
     )
-    return lookup(attempts, stage(_chain(slots, gap_minutes).select(*_SLOT, "first_slot"), folder=scratch), _SLOT)
+    return lookup(attempts, stage(_chain(slots, gap_minutes).select(*_SLOT, "first_slot")), _SLOT)
 
 
 def _summarize(chained: DataFrame) -> DataFrame:

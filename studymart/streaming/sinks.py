@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from studymart.session import STREAM_SETTINGS, set_defaults
+from studymart.sources.scratch import ScratchScope
 from studymart.sources.store import BATCH_NO, Draft, Snapshot, TableStore
 
 COMPACT_ABOVE_BATCHES = 32
@@ -26,11 +28,17 @@ def into_store(
     The batch number is published with them, so a batch that Spark repeats after a crash changes
     nothing. The stream's checkpoint is kept in the store, because the two are only valid together.
     ``growing`` names the tables that every batch appends to, whose small files need merging.
+
+    A stream in update mode keeps state that never expires. Unless the session has chosen a state
+    store, this sets it to RocksDB, which holds that state on the executors' disks.
     """
+    if mode == "update":
+        set_defaults(stream.sparkSession, STREAM_SETTINGS)
 
     def publish(batch: DataFrame, batch_no: int) -> None:
         def change(draft: Draft) -> None:
-            apply(draft, batch)
+            with ScratchScope():
+                apply(draft, batch)
             for table in growing:
                 _merge_appends(draft, table)
 

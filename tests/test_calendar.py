@@ -4,7 +4,7 @@ import pytest
 
 from studymart.operators.calendar import MAX_PERIODS, date_spine, near_days
 from studymart.sources.scratch import stage
-from tests.support import frame, listed, plan_of
+from tests.support import ScanLog, frame, listed
 
 
 def test_the_date_spine_includes_both_ends_and_needs_a_date(spark):
@@ -19,7 +19,7 @@ def late_on(day: int) -> datetime:
 
 @pytest.fixture(scope="module")
 def near(spark):
-    stored = stage(frame(spark, "day int, at timestamp_ntz", [(day, late_on(day)) for day in range(2000)]))
+    stored = stage(frame(spark, "day int, at date", [(day, late_on(day).date()) for day in range(2000)]))
 
     def narrowed(days: list[int]):
         moments = frame(spark, "moment timestamp_ntz", [(None,), *((late_on(day),) for day in days)])
@@ -28,12 +28,24 @@ def near(spark):
     return narrowed
 
 
-def test_a_few_periods_are_kept_exactly_and_pushed_into_the_scan(near):
+def test_a_few_periods_are_kept_exactly(near):
     assert sorted(row.day for row in near([5, 6, 900]).collect()) == [4, 5, 6, 7, 899, 900, 901]
-    assert "PushedFilters: [Or(And(GreaterThanOrEqual(at," in plan_of(near([5, 900]))
     assert near([]).isEmpty()
 
 
+def test_the_other_periods_are_not_read(spark):
+    stored = stage(spark.range(400_000, numPartitions=2).selectExpr("date_from_unix_date(int(id div 400)) AS at"))
+    scans = ScanLog(spark)
+    assert near_days(stored, "at", frame(spark, "day date", [(date(1971, 1, 1),)]), margin_days=1).count() == 1200
+    assert 1200 <= sum(scans.rows_read("stage-")) <= 40_000
+
+
+def test_a_timestamp_is_refused_because_it_would_skip_nothing(spark):
+    moments = frame(spark, "at timestamp_ntz", [(late_on(0),)])
+    with pytest.raises(TypeError, match="must be a date"):
+        near_days(moments, "at", moments, margin_days=1)
+
+
 def test_many_scattered_days_are_all_still_covered(near):
     days = [step**2 for step in range(1, 2 * MAX_PERIODS)]
     kept = {row.day for row in near(days).collect()}

@@ -11,13 +11,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from studymart import plain_sql
-from studymart.session import STREAM_SETTINGS
-from studymart.sources.platform import COURSE_SNAPSHOT, ENROLLMENT, QUIZ_ATTEMPT
-from studymart.sources.store import Draft
+from studymart.plans.derived import derive_dimensions
+from studymart.plans.facts import quiz_routes
+from studymart.sources.platform import COURSE_SNAPSHOT, ENROLLMENT, QUIZ_ATTEMPT, Sources
+from studymart.sources.store import Draft, TableStore
 from studymart.streaming import activation, attempts, sessions, sinks, warehouse
 from studymart.streaming.feeds import catch_up, landing_stream
 from studymart.streaming.sinks import KeyedTable
-from tests.support import arrow_table, bag, database, frame, listed, setting
+from tests.support import ScanLog, arrow_table, bag, database, frame, listed, scratch_folders, setting
 
 NOON = datetime(2025, 3, 10, 12)
 
@@ -77,12 +78,27 @@ def test_a_crash_neither_loses_nor_repeats_rows(monkeypatch, run, published_firs
     assert sorted(listed(tables[attempts.FIRST_DELIVERIES])) == [first, second, third]
 
 
-def test_the_earliest_delivery_is_kept_with_state_on_disk(spark, run):
-    original, undated = attempt(at(), received=at(1)), attempt(None, None, None, received=at(5))
+@pytest.mark.parametrize("job", [attempts.deduplicate, attempts.gradebook, attempts.low_pass_alerts])
+def test_state_is_kept_on_disk_in_a_plain_session(spark, tmp_path, job):
+    plain = spark.newSession()
+    landing = Landing(plain, QUIZ_ATTEMPT, tmp_path)
+    landing.deliver(attempt(at()))
+    query = job(landing.stream, TableStore(plain, str(tmp_path / "store"))).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
+def test_a_chosen_state_store_is_left_alone(spark, landing, store):
     provider = "spark.sql.streaming.stateStore.providerClass"
-    with setting(spark, provider, STREAM_SETTINGS[provider]):
-        run(attempts.deduplicate, attempt(at(), received=at(9)), original, original, undated)
-        tables = run(attempts.deduplicate, attempt(None, None, None, received=at(days=400)), attempt(at(), score=71))
+    with setting(spark, provider, "org.example.OwnProvider"):
+        attempts.gradebook(landing.stream, store)
+        assert spark.conf.get(provider) == "org.example.OwnProvider"
+
+
+def test_the_earliest_delivery_is_kept(run):
+    original, undated = attempt(at(), received=at(1)), attempt(None, None, None, received=at(5))
+    run(attempts.deduplicate, attempt(at(), received=at(9)), original, original, undated)
+    tables = run(attempts.deduplicate, attempt(None, None, None, received=at(days=400)), attempt(at(), score=71))
     assert bag(tables[attempts.FIRST_DELIVERIES]) == Counter([original, undated, attempt(at(), score=71)])
 
 
@@ -131,6 +147,27 @@ def test_a_session_of_many_days_is_extended_as_a_whole(run):
     assert found == [(at(days=-40), 1), (at(), 401)]
 
 
+def test_a_one_day_batch_reads_little_of_a_long_history_despite_a_long_session(spark, run):
+    history = [(student_id, *attempt(at(days=-day))[1:]) for day in range(1000) for student_id in range(2, 202)]
+    run(sessions.study_sessions, *history, *(attempt(at(-30 * step)) for step in range(48 * 300)))
+    scans = ScanLog(spark)
+    tables = run(sessions.study_sessions, (2, *attempt(at(10, days=-500))[1:]))
+    assert 0 < max(scans.rows_read("session_attempts")) <= len(history) / 5
+    extended = sessions.read_sessions(tables).filter("attempts = 2").select("student_id", "session_start")
+    assert listed(extended) == [(2, at(days=-500))]
+
+
+def test_batches_leave_no_scratch_behind(spark, nothing_is_small, awkward_dir, run):
+    sources = Sources(spark, awkward_dir)
+    dimensions, arriving = derive_dimensions(sources), listed(sources["quiz_attempt"])
+    routes, before = quiz_routes(sources, dimensions), scratch_folders(spark)
+    for batch in range(5):
+        tables = run(lambda stream, to: warehouse.live_pass_rate(stream, routes, dimensions, to), *arriving[batch::5])
+    assert scratch_folders(spark) == before
+    expected = database(awkward_dir).sql(plain_sql.statement("stream_pass_rate_by_category")).fetchall()
+    assert bag(tables[warehouse.LIVE_PASS_RATE]) == Counter(expected)
+
+
 def test_either_side_of_an_activation_may_arrive_first(spark, tmp_path, make_sources, run):
     sources = make_sources(quiz=[(1, 5, "Knots", 100)], course_module=[(5, 50, 1)])
     enrollments = Landing(spark, ENROLLMENT, tmp_path)
