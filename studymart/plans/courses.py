@@ -7,22 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.operators.history import match_current, scd2_merge
-from studymart.operators.joins import lookup
+from studymart.operators.joins import lookup, union_all
 from studymart.operators.keys import fill_missing_keys
 from studymart.operators.merge import any_differs, update_matching
 from studymart.operators.screening import ACCEPTED, Screening, conform_schema, constraint_rules, with_defaults
 from studymart.plans.options import DEFAULTS, LoadOptions
 from studymart.plans.quarantine import LoadCounts, store_screened
 from studymart.plans.schema import DIM_COURSE
+from studymart.session import in_parallel
 from studymart.sources.platform import EXTRACT_DATE
-from studymart.sources.scratch import scratch_folder
+from studymart.sources.scratch import ScratchScope
 from studymart.sources.spec import Tables
-from studymart.sources.store import Draft
+from studymart.sources.store import Draft, Snapshot
 
 # A course's first version starts on this day, so that attempts older than its first load find it.
 HISTORY_START = date(2000, 1, 1)
 TRACKED = ("title", "category", "price")
 STAGED_COURSES = "staged_course"
+# A repair can remove versions. This mark keeps their keys from being given out again.
+LAST_RETIRED_KEY = "last_retired_course_key"
 
 _UNVERSIONED = DIM_COURSE.without("course_key", "version_no")
 _ATTRIBUTES = _UNVERSIONED.without("effective_date", "end_date", "is_current")
@@ -66,36 +69,41 @@ def merge_versions(history: DataFrame, screening: Screening, null_safe: bool = F
     return scd2_merge(history, accepted, ["course_id"], TRACKED, HISTORY_START, None if null_safe else "category")
 
 
-def store_versions(draft: Draft, screening: Screening, options: LoadOptions = DEFAULTS) -> None:
-    """Merge screened rows into the stored history. New versions get keys above all earlier ones."""
-    history = draft.or_empty(DIM_COURSE)
-    last_key = history.agg(F.max("course_key")).first()[0] or 0
-    versions = merge_versions(history, screening, options.null_safe)
+def store_versions(draft: Draft, screening: Screening, last_key: int, options: LoadOptions = DEFAULTS) -> None:
+    """Merge screened rows into the stored history. New versions get the keys after ``last_key``."""
+    versions = merge_versions(draft.or_empty(DIM_COURSE), screening, options.null_safe)
     key_order = ["course_id", "version_no"] if options.sorted_keys else []
-    with scratch_folder(draft.spark, "versions") as scratch:
-        draft.replace(DIM_COURSE.name, fill_missing_keys(versions, "course_key", key_order, last_key + 1, scratch))
+    with ScratchScope():
+        draft.replace(DIM_COURSE.name, fill_missing_keys(versions, "course_key", key_order, last_key + 1))
 
 
 def load_courses(
     draft: Draft, extracts: DataFrame, categories: DataFrame, options: LoadOptions = DEFAULTS
 ) -> LoadCounts:
     """Load one or more extracts; raise ValueError if one is dated before the start of a stored version."""
-    if DIM_COURSE.name in draft:
-        _require_in_order(draft[DIM_COURSE.name], extracts.agg(F.min("load_date")).first()[0])
-    screening = screen_courses(extracts, categories).with_unique(["course_id", "load_date", "extracted_at"])
-    return store_screened(draft, DIM_COURSE.name, screening, partial(store_versions, draft, screening, options))
-
-
-def _require_in_order(history: DataFrame, load_date: date | None) -> None:
-    latest_start = history.agg(F.max("effective_date")).first()[0]
+    unique = partial(screen_courses(extracts, categories).with_unique, ["course_id", "load_date", "extracted_at"])
+    checks = {"screening": unique, "last_key": partial(last_course_key, draft, extracts)}
+    screening, last_key = in_parallel(draft.spark, checks).values()
+    store = partial(store_versions, draft, screening, last_key, options)
+    return store_screened(draft, DIM_COURSE.name, screening, store)
+
+
+def last_course_key(warehouse: Snapshot, loads: DataFrame | None = None) -> int:
+    """The highest key ever given out. Raise ValueError if a ``load_date`` precedes the start of a stored version."""
+    if DIM_COURSE.name not in warehouse:
+        return 0
+    stored = warehouse[DIM_COURSE.name].selectExpr("course_key", "effective_date", "date(NULL) AS load_date")
+    both = stored if loads is None else union_all([stored, loads.select("load_date")])
+    key, latest_start, load_date = both.selectExpr("max(course_key)", "max(effective_date)", "min(load_date)").first()
     if load_date and latest_start and load_date < latest_start:
         raise ValueError(f"cannot load courses as of {load_date}: a stored version starts on {latest_start}")
+    return max(key or 0, warehouse.marks.get(LAST_RETIRED_KEY, 0))
 
 
 def close_withdrawn(draft: Draft, courses: DataFrame, load_date: date) -> None:
     """End, on the day before ``load_date``, the open version of each course that has left the source."""
     history = draft[DIM_COURSE.name]
-    _require_in_order(history, load_date)
+    last_course_key(draft, draft.spark.range(1).select(F.lit(load_date).alias("load_date")))
     withdrawn = history.filter("is_current").join(courses, "course_id", "left_anti").select("course_key")
     closing = {"end_date": F.lit(load_date - timedelta(days=1)), "is_current": F.lit(False)}
     draft.replace(DIM_COURSE.name, update_matching(history, withdrawn, closing))

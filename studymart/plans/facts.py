@@ -15,16 +15,17 @@ from studymart.operators.history import is_empty_version
 from studymart.operators.joins import chain_join, lookup, star_join, union_all
 from studymart.operators.keys import number_staged_rows, surrogate_keys
 from studymart.operators.screening import ACCEPTED, REJECTED, SKIPPED, Screening
-from studymart.operators.skew import HotKeys
+from studymart.operators.skew import Profile
+from studymart.plans import receipts
 from studymart.plans.options import DEFAULTS, LoadOptions
 from studymart.plans.quarantine import LoadCounts, quarantine, quarantine_name
+from studymart.plans.receipts import Delivery
 from studymart.plans.schema import FACT
 from studymart.session import in_parallel
-from studymart.sources.files import OwnFolder
 from studymart.sources.platform import QUIZ_ATTEMPT
-from studymart.sources.scratch import observed, scratch_folder, stage
+from studymart.sources.scratch import ScratchScope, observed, stage
 from studymart.sources.spec import Tables
-from studymart.sources.store import Draft, Snapshot
+from studymart.sources.store import Draft
 
 SKIP_RULES = {
     "no_date": "attempt_date IS NULL",
@@ -40,13 +41,14 @@ REJECT_RULES = {
     "instructor_not_loaded": "_instructor_loaded IS NULL",
 }
 SKIPPED_ATTEMPTS = f"skipped_{FACT.name}"
+LEFT_OUT = (SKIPPED_ATTEMPTS, quarantine_name(FACT.name))
 
-_LAST_KEY, _LAST_ARRIVAL = "last_attempt_key", "last_recorded_at"
+_LAST_KEY = "last_attempt_key"
 _MEASURES = ("score", "max_score", "time_spent_seconds", "attempt_number")
 _STAGED = ("student_id", "quiz_id", "instructor_id", "course_key", "_day", *_MEASURES)
 
 
-def quiz_routes(sources: Tables, dimensions: Tables, folder: OwnFolder | None = None) -> DataFrame:
+def quiz_routes(sources: Tables, dimensions: Tables) -> DataFrame:
     """Stage, for each quiz and version of its course, all that an attempt inherits from them.
 
     Missing links stay visible as nulls. A quiz's rows split all of time between them, from
@@ -73,15 +75,19 @@ def quiz_routes(sources: Tables, dimensions: Tables, folder: OwnFolder | None =
 
     hops = [(modules, "module_id"), (courses, "course_id"), (teachers, "instructor_id")]
     routes = lookup(chain_join(quizzes, hops, "left"), versions, ["course_id"], "left").drop("module_id", "course_id")
-    return stage(routes.join(loaded_quizzes, "quiz_id", "left"), folder=folder)
+    return stage(routes.join(loaded_quizzes, "quiz_id", "left"))
 
 
-def screen_attempts(attempts: DataFrame, routes: DataFrame, dim_student: DataFrame) -> Screening:
+def screen_attempts(
+    attempts: DataFrame, routes: DataFrame, dim_student: DataFrame, profile: Profile | None = None
+) -> Screening:
     """Join each attempt to its route and its student, keeping one row per attempt."""
+    profile = Delivery(attempts).profile if profile is None else profile
     on_route = F.expr("_day >= coalesce(_from, _day) AND (_until IS NULL OR _day < _until)")
-    routed = lookup(attempts.withColumn("_day", F.to_date("attempt_date")), routes, ["quiz_id"], "left", on_route)
+    dated = attempts.withColumn("_day", F.to_date("attempt_date"))
+    routed = lookup(dated, routes, ["quiz_id"], "left", on_route, profile.hot("quiz_id"))
     students = dim_student.selectExpr("student_key AS student_id", "true AS _student_loaded")
-    rows = lookup(routed, students, ["student_id"], "left", hot=HotKeys(attempts, ["student_id"]))
+    rows = lookup(routed, students, ["student_id"], "left", hot=profile.hot("student_id"))
     return Screening(rows, skip=SKIP_RULES, reject=REJECT_RULES)
 
 
@@ -98,62 +104,76 @@ def as_facts(accepted: DataFrame) -> DataFrame:
     )
 
 
-def outstanding_attempts(warehouse: Snapshot, attempts: DataFrame) -> DataFrame:
-    """The attempts received after all that the warehouse has seen, and those it has left out so far.
+def outstanding_attempts(draft: Draft, source: DataFrame, options: LoadOptions = DEFAULTS) -> Delivery:
+    """What a load has to take: the whole source, or in an incremental load what the warehouse lacks of it.
 
-    The latter get another chance, because their student, quiz or course may have been loaded since.
+    Attempts left out so far get another chance, because their student, quiz or course may have been loaded since.
     """
-    if _LAST_ARRIVAL not in warehouse.marks:
-        return attempts
-    new = attempts.filter(F.col("recorded_at") > F.lit(warehouse.marks[_LAST_ARRIVAL]).cast("timestamp_ntz"))
-    left_out = [warehouse[name].select(attempts.columns) for name in (SKIPPED_ATTEMPTS, quarantine_name(FACT.name))]
-    return union_all([new, *left_out])
+    if not options.incremental:
+        return receipts.start_over(draft, source)
+    left_out = [draft[name].select(QUIZ_ATTEMPT.names) for name in LEFT_OUT if name in draft]
+    return Delivery(union_all([receipts.admit_source(draft, source), *left_out]))
 
 
-def load_facts(draft: Draft, sources: Tables, options: LoadOptions = DEFAULTS) -> LoadCounts:
-    """Load the sources' attempts against the draft's dimensions, and start the record of those left out afresh.
+def load_facts(
+    draft: Draft, sources: Tables, options: LoadOptions = DEFAULTS, delivery: Delivery | None = None
+) -> LoadCounts:
+    """Load the ``outstanding_attempts`` against the draft's dimensions, and record afresh those left out.
 
-    They replace the fact, whose keys restart at 1, unless the load is incremental.
+    They replace the fact, whose keys restart at 1, unless the load is incremental. Raise UnbalancedLoad
+    unless facts, skipped and rejected rows then add up to the attempts that were delivered.
     """
-    draft.forget(SKIPPED_ATTEMPTS, quarantine_name(FACT.name))
+    delivery = delivery or outstanding_attempts(draft, sources["quiz_attempt"], options)
+    draft.forget(*LEFT_OUT)
     if not options.incremental:
-        draft.forget(FACT.name, _LAST_KEY, _LAST_ARRIVAL)
-    with scratch_folder(draft.spark, "routes") as scratch:
-        return append_facts(draft, sources["quiz_attempt"], quiz_routes(sources, draft, scratch), options.sorted_keys)
+        draft.forget(FACT.name, _LAST_KEY)
+    kept = draft[FACT.name].count() if FACT.name in draft else 0
+    with ScratchScope():
+        steps = {
+            "facts": lambda: append_facts(draft, delivery, quiz_routes(sources, draft), options.sorted_keys),
+            "files": partial(receipts.note_source_files, draft, sources["quiz_attempt"]),
+        }
+        counts = in_parallel(draft.spark, steps)["facts"]
+    receipts.require_balance(draft, kept + delivery.profile.count)
+    return counts
 
 
-def append_facts(draft: Draft, attempts: DataFrame, routes: DataFrame, sorted_keys: bool = False) -> LoadCounts:
-    """Add attempts to the fact, continuing its keys, or to the skipped or rejected ones. No stored fact is read."""
+def append_facts(draft: Draft, delivery: Delivery, routes: DataFrame, sorted_keys: bool = False) -> LoadCounts:
+    """Add attempts to the fact, continuing its keys, or to the skipped or rejected ones. No stored fact is read.
+
+    Raise UnbalancedLoad unless each attempt ends up in exactly one of the three.
+    """
     last_key = draft.marks.get(_LAST_KEY, 0)
-    with scratch_folder(draft.spark, "facts") as scratch:
-        screened = _stage_screened(draft, attempts, routes, scratch)
+    with ScratchScope():
+        screened = _stage_screened(draft, delivery, routes)
         facts = as_facts(screened.filter(F.col("status") == ACCEPTED))
         if sorted_keys:
-            facts = surrogate_keys(facts, "attempt_key", ["date_key", *facts.columns], last_key + 1, scratch)
+            facts = surrogate_keys(facts, "attempt_key", ["date_key", *facts.columns], last_key + 1)
         else:
             facts = number_staged_rows(facts, "attempt_key", last_key + 1)
         facts, written = observed(facts, rows=F.count("*"))
-        skipped = screened.filter(F.col("status") == SKIPPED).select(*QUIZ_ATTEMPT.names, "reason")
+        left_out = screened.filter(F.col("status") != ACCEPTED).drop("fingerprint")
+        skipped = left_out.filter(F.col("status") == SKIPPED).select(*QUIZ_ATTEMPT.names, "reason")
         writes = {
             ACCEPTED: partial(draft.append, FACT.name, facts),
             SKIPPED: partial(draft.append, SKIPPED_ATTEMPTS, skipped),
-            REJECTED: partial(quarantine, draft, FACT.name, screened.filter(F.col("status") != ACCEPTED), append=True),
+            REJECTED: partial(quarantine, draft, FACT.name, left_out, append=True),
+            receipts.RECEIPTS: partial(receipts.record, draft, delivery, screened),
         }
         counts = in_parallel(draft.spark, writes)[REJECTED]
+    if (stored := written.get["rows"] + counts.skipped + counts.rejected) != delivery.profile.count:
+        raise receipts.UnbalancedLoad(f"{delivery.profile.count} attempts would be stored as {stored} rows")
     draft.marks[_LAST_KEY] = last_key + written.get["rows"]
     return counts
 
 
-def _stage_screened(draft: Draft, attempts: DataFrame, routes: DataFrame, scratch: OwnFolder) -> DataFrame:
-    """Run the joins once, into separate files per status, and note the latest arrival."""
-    labelled = screen_attempts(attempts, routes, draft["dim_student"]).labelled()
-    labelled, seen = observed(labelled, latest=F.max("recorded_at").cast("string"))
-    # The two timestamps are most of a row's bytes, and the fact does not keep them.
-    times = [f"if(status = '{ACCEPTED}', NULL, {name}) AS {name}" for name in ("attempt_date", "recorded_at")]
-    staged = stage(labelled.selectExpr(*_STAGED, *times, "reason", "status"), "status", scratch)
-    if latest := seen.get["latest"]:
-        draft.marks[_LAST_ARRIVAL] = max(latest, draft.marks.get(_LAST_ARRIVAL, latest))
-    return staged
+def _stage_screened(draft: Draft, delivery: Delivery, routes: DataFrame) -> DataFrame:
+    """Run the joins once, into separate files per status."""
+    labelled = screen_attempts(delivery.attempts, routes, draft["dim_student"], delivery.profile).labelled()
+    # The fact does not keep the time of day, which is a good part of a row's bytes.
+    began = F.when(F.col("status") != ACCEPTED, F.col("attempt_date")).alias("attempt_date")
+    fingerprint = receipts.fingerprint().alias("fingerprint")
+    return stage(labelled.select(*_STAGED, began, "recorded_at", fingerprint, "reason", "status"), "status")
 
 
 def with_course_version(warehouse: Tables) -> DataFrame:

@@ -11,27 +11,32 @@ from studymart.operators.filters import complete
 from studymart.plans.dimensions import load_calendar
 from studymart.plans.facts import append_facts
 from studymart.plans.links import with_course
+from studymart.plans.receipts import admit
 from studymart.plans.schema import DIM_DATE, FACT
 from studymart.session import in_parallel
-from studymart.sources.scratch import observed, scratch_folder, stage
+from studymart.sources.scratch import ScratchScope, observed, scratch_folder, stage
 from studymart.sources.spec import Tables
 from studymart.sources.store import BATCH_NO, Draft, Snapshot, TableStore
 
 DAILY_SUMMARY = "course_daily_summary"
 
+_BATCH_FEED = "attempt_batches"
 
-def add_attempts(draft: Draft, attempts: DataFrame, routes: DataFrame) -> None:
-    """Append attempts to a warehouse's fact, extending its calendar to their days."""
-    loads = {
-        DIM_DATE.name: partial(load_calendar, draft, attempts),
-        FACT.name: partial(append_facts, draft, attempts, routes),
-    }
-    in_parallel(draft.spark, loads)
+
+def add_attempts(draft: Draft, attempts: DataFrame, routes: DataFrame, feed: str) -> None:
+    """Append a feed's attempts to the fact, except those that came another way, and extend the calendar to them."""
+    with ScratchScope():
+        delivery = admit(draft, feed, attempts)
+        loads = {
+            DIM_DATE.name: partial(load_calendar, draft, delivery.span()),
+            FACT.name: partial(append_facts, draft, delivery, routes),
+        }
+        in_parallel(draft.spark, loads)
 
 
 def append_fact_batch(store: TableStore, batch_no: int, attempts: DataFrame, routes: DataFrame) -> bool:
     """Publish a batch of attempts, resolved by ``quiz_routes``. Return False if it was loaded before."""
-    return store.apply_once("attempt_batches", batch_no, lambda draft: add_attempts(draft, attempts, routes))
+    return store.apply_once(_BATCH_FEED, batch_no, lambda draft: add_attempts(draft, attempts, routes, _BATCH_FEED))
 
 
 def fact_batches(warehouse: Snapshot) -> DataFrame:

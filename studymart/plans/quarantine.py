@@ -41,6 +41,8 @@ def quarantine(draft: Draft, table: str, labelled: DataFrame, append: bool = Fal
     counted, counts = observed(labelled, **_counters())
     working_columns = [name for name in labelled.columns if name.startswith("_")]
     rejected = counted.filter(F.col("status") == REJECTED).drop("status", *working_columns)
+    if append and quarantine_name(table) in draft:
+        rejected = rejected.select(draft[quarantine_name(table)].columns)
     (draft.append if append else draft.replace)(quarantine_name(table), rejected)
     return LoadCounts(**counts.get)
 

@@ -10,9 +10,10 @@ from studymart.functions.measures import percent, sum_or_zero, sums
 from studymart.operators.olap import TOTAL_MASK, rollup_totals
 from studymart.operators.screening import Screening
 from studymart.plans import courses
-from studymart.plans.facts import SKIPPED_ATTEMPTS, as_facts, screen_attempts
+from studymart.plans.facts import LEFT_OUT, as_facts, screen_attempts
 from studymart.plans.incremental import add_attempts
 from studymart.plans.quarantine import quarantine, quarantine_name
+from studymart.plans.receipts import RECEIPTS, STREAM_FEED
 from studymart.plans.schema import DIM_COURSE, FACT
 from studymart.reports.dashboard import ALL_CATEGORIES
 from studymart.reports.star import fact_totals, with_attributes
@@ -30,10 +31,12 @@ COURSES_SEEN = TableSpec(
 def load_facts(attempts: DataFrame, routes: DataFrame, store: TableStore) -> DataStreamWriter:
     """Append arriving attempts, resolved by ``quiz_routes``, to the fact of the warehouse in the store.
 
-    An attempt whose quiz or student is newer than the routes and dimensions is kept for the next load to retry.
+    Attempts that a load has already taken from the source are passed over, and no later incremental load
+    repeats those taken here. An attempt whose quiz or student is newer than the routes and dimensions is
+    kept for the next load to retry.
     """
-    growing = [FACT.name, SKIPPED_ATTEMPTS, quarantine_name(FACT.name)]
-    return into_store(attempts, store, FACT.name, partial(add_attempts, routes=routes), growing=growing)
+    add = partial(add_attempts, routes=routes, feed=STREAM_FEED)
+    return into_store(attempts, store, FACT.name, add, growing=[FACT.name, *LEFT_OUT, RECEIPTS])
 
 
 def load_course_history(snapshots: DataFrame, categories: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -54,7 +57,7 @@ def load_course_history(snapshots: DataFrame, categories: DataFrame, store: Tabl
         sightings = seen.union(batch.select("course_id", "extracted_at"))
         now_seen = sightings.groupBy("course_id").agg(F.max("last_extract").alias("last_extract"))
         writes = {
-            "history": lambda: courses.store_versions(draft, screening),
+            "history": lambda: courses.store_versions(draft, screening, courses.last_course_key(draft)),
             "quarantine": lambda: quarantine(draft, DIM_COURSE.name, screening.labelled(), append=True),
             "seen": lambda: draft.replace(COURSES_SEEN.name, now_seen),
         }

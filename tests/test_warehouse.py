@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from studymart.jobs import JOBS
 from studymart.plans import courses, etl
 from studymart.plans.facts import quiz_routes, with_course_version
 from studymart.plans.incremental import DAILY_SUMMARY, append_fact_batch, merge_summary_batch
@@ -16,9 +17,10 @@ from studymart.plans.quarantine import LoadCounts
 from studymart.plans.schema import WAREHOUSE_TABLES
 from studymart.quality.warehouse_checks import quarantine_summary, reconcile_attempts
 from studymart.reports import catalog, dashboard, inspection
+from studymart.sources.files import input_roots
 from studymart.sources.platform import QUIZ_ATTEMPT, Sources
 from studymart.sources.store import TableStore
-from tests.support import bag, frame, listed, plan_of, write_sources
+from tests.support import ScanLog, bag, frame, listed, plan_of, scratch_folders, write_sources
 
 FACT = "fact_quiz_attempt"
 START, CHANGE_DAY, LATER = date(2000, 1, 1), date(2024, 3, 1), date(2024, 5, 1)
@@ -287,6 +289,30 @@ def test_an_incremental_load_adds_new_attempts_and_retries_those_left_out(loaded
     assert bag(loaded[FACT]) < bag(first.after[FACT]) < bag(second.after[FACT])
 
 
+def test_a_load_stopped_before_the_fact_shows_nothing_then_or_afterwards(loaded, faulty_sources, copy):
+    def look_and_stop(step: str) -> None:
+        assert step == etl.DIMENSIONS_WRITTEN and contents(copy.read()) == contents(loaded)
+        raise InterruptedError(step)
+
+    with pytest.raises(InterruptedError):
+        etl.run_etl(faulty_sources, copy, LATER, progress=look_and_stop)
+    assert copy.read().version == loaded.version
+
+
+def test_a_load_reads_the_attempts_twice_and_audits_the_fact_in_two_scans(spark, nothing_is_small, sources, store):
+    scans, before = ScanLog(spark), scratch_folders(spark)
+    etl.run_etl(sources, store, LATER)
+    assert scans.rows_read("quiz_attempt.parquet") == scans.rows_read(f"/{FACT}/") == [6, 6]
+    assert scratch_folders(spark) == before
+
+
+def test_the_quarter_report_reads_the_attempts_once_and_keeps_only_what_it_needs(spark, tmp_path):
+    scans, before = ScanLog(spark), scratch_folders(spark)
+    report = JOBS["score_by_category_quarter"](spark, write_sources(tmp_path, TABLES))
+    assert report.count() and scans.rows_read("quiz_attempt.parquet") == [6]
+    assert all(any(name in root for root in input_roots(report)) for name in scratch_folders(spark) - before)
+
+
 def test_a_summary_batch_rewrites_only_its_own_months(spark, sources, store):
     merge_summary_batch(store, 1, sources["quiz_attempt"], sources)
     before = set(store.read().folders(DAILY_SUMMARY))
