@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studymart.analytics import assessment, audiences, engagement, estimates, integrity, paths
 from studymart.operators.overlap import Overlaps
 from studymart.sources.platform import Sources
-from studymart.sources.scratch import scratch_store
+from studymart.sources.scratch import scratch_store, tidy
 
 
 def _audiences(spark: SparkSession, source_dir: str) -> Overlaps:
@@ -19,111 +19,132 @@ def _stored(name: str, rows: DataFrame) -> DataFrame:
     return store.read()[name]
 
 
+@tidy
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """The share of each signup cohort that is active in each later month."""
     sources = Sources(spark, source_dir)
     return engagement.cohort_retention(sources["student"], sources["quiz_attempt"])
 
 
+@tidy
 def study_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each student's runs of study days and longest break."""
     return engagement.study_streaks(Sources(spark, source_dir)["quiz_attempt"])
 
 
+@tidy
 def module_dropoff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where students drop out along each course's modules."""
     return engagement.module_dropoff(Sources(spark, source_dir))
 
 
+@tidy
 def student_course_progress(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each enrolled student's progress through each course."""
     return engagement.student_course_progress(Sources(spark, source_dir))
 
 
+@tidy
 def student_retake_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many students reach each try, and how many tries a first pass takes."""
     return assessment.student_retake_funnel(Sources(spark, source_dir)["quiz_attempt"])
 
 
+@tidy
 def retake_score_gain(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much scores improve from one try to the next, per quiz."""
     return assessment.retake_score_gain(Sources(spark, source_dir)["quiz_attempt"])
 
 
+@tidy
 def quiz_item_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each quiz's difficulty, fairness under the fixed pass mark, and discrimination."""
     sources = Sources(spark, source_dir)
     return assessment.quiz_item_analysis(sources["quiz_attempt"], sources["quiz"])
 
 
+@tidy
 def quiz_standings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every student's rank and percentile on each quiz they took."""
     return assessment.quiz_standings(Sources(spark, source_dir)["quiz_attempt"])
 
 
+@tidy
 def overlapping_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Students who had different quizzes open at the same time."""
     return integrity.overlapping_attempts(Sources(spark, source_dir)["quiz_attempt"])
 
 
+@tidy
 def detect_suspicious_students(spark: SparkSession, source_dir: str) -> DataFrame:
     """How unusual each student's scores and timings are, with a flag for those worth a closer look."""
     sources = Sources(spark, source_dir)
     return integrity.detect_suspicious_students(sources["quiz_attempt"], sources["quiz"])
 
 
+@tidy
 def course_co_enrollment(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each course, the five that its students most often also take."""
     return audiences.co_enrollment(_audiences(spark, source_dir))
 
 
+@tidy
 def approx_similar_courses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of courses whose audiences largely coincide."""
     return audiences.similar_courses(_audiences(spark, source_dir))
 
 
+@tidy
 def course_families(spark: SparkSession, source_dir: str) -> DataFrame:
     """Families of courses connected by shared audiences."""
     return audiences.course_families(_audiences(spark, source_dir))
 
 
+@tidy
 def course_bundles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sets of up to four courses that many students take together."""
     return audiences.course_bundles(_audiences(spark, source_dir))
 
 
+@tidy
 def course_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Courses scored by how strongly students' paths lead to them."""
     return paths.course_flow_rank(Sources(spark, source_dir)["enrollment"])
 
 
+@tidy
 def course_path_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
     """The well-trodden steps from the most popular course to every other."""
     return paths.course_path_lengths(Sources(spark, source_dir)["enrollment"])
 
 
+@tidy
 def approx_active_students(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store a sketch per category and month, and estimate distinct students at every level from them."""
     sketches = _stored("student_sketches", estimates.student_sketches(Sources(spark, source_dir)))
     return estimates.active_students(sketches)
 
 
+@tidy
 def approx_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The median and tail of time spent per course."""
     return estimates.time_quantiles(Sources(spark, source_dir))
 
 
+@tidy
 def approx_heavy_quizzes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quizzes that draw a large share of all attempts."""
     return estimates.heavy_quizzes(Sources(spark, source_dir)["quiz_attempt"])
 
 
+@tidy
 def approx_category_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """The students that each two categories share, and their combined reach."""
     sources = Sources(spark, source_dir)
     return estimates.category_overlap(sources["enrollment"], sources["course"])
 
 
+@tidy
 def sampled_pass_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store a random sample of each category's attempts, and estimate pass rates from it."""
     return estimates.sampled_pass_rate(_stored("attempt_sample", estimates.draw_sample(Sources(spark, source_dir))))

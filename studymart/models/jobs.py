@@ -9,46 +9,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studymart.models import difficulty, forecast, inactivity, passing, recommendations, regression, segments
 from studymart.sources.platform import Sources
+from studymart.sources.scratch import tidy
 
 
+@tidy
 def adjusted_quiz_difficulty(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each quiz's mean first-try score, corrected for the strength of its takers."""
     return difficulty.adjusted_quiz_difficulty(Sources(spark, source_dir)["quiz_attempt"])
 
 
+@tidy
 def calibrate_quizzes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quiz difficulty, quiz discrimination and student ability on one scale."""
     sources = Sources(spark, source_dir)
     return difficulty.calibrate_quizzes(sources["quiz_attempt"], sources["quiz"])
 
 
+@tidy
 def predict_pass(spark: SparkSession, source_dir: str, cutoff: date = date(2025, 7, 1)) -> DataFrame:
     """The chance of passing each try from the cutoff on, learned from the attempts before it."""
     sources = Sources(spark, source_dir)
     return passing.backtest(sources["quiz_attempt"], sources["quiz"], cutoff)
 
 
+@tidy
 def predict_inactivity(spark: SparkSession, source_dir: str, cutoff: date = date(2025, 10, 1)) -> DataFrame:
     """Each recently active student's risk of taking no quiz in the 30 days from the cutoff."""
     return inactivity.predict_inactivity(Sources(spark, source_dir)["quiz_attempt"], cutoff)
 
 
+@tidy
 def fit_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """How score depends on time spent and attempt number in each category."""
     return regression.fit_score_model(Sources(spark, source_dir))
 
 
+@tidy
 def segment_students(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five segments of students by activity, score, pace and retaking."""
     return segments.segment_students(Sources(spark, source_dir)["quiz_attempt"])
 
 
+@tidy
 def recommend_courses(spark: SparkSession, source_dir: str, cutoff: date = date(2025, 7, 1)) -> DataFrame:
     """Five next courses for each student, from the enrollments before the cutoff."""
     sources = Sources(spark, source_dir)
     return recommendations.recommend_courses(sources["enrollment"], sources["course"], cutoff)
 
 
+@tidy
 def forecast_daily_attempts(spark: SparkSession, source_dir: str, first_day: date = date(2025, 11, 1)) -> DataFrame:
     """Each category's daily attempts for the four weeks from the given day."""
     return forecast.forecast_daily_attempts(Sources(spark, source_dir), first_day)

@@ -7,52 +7,61 @@ from studymart.plans.derived import course_versions, derive_dimensions
 from studymart.plans.schema import WAREHOUSE_TABLES
 from studymart.quality import source_checks, warehouse_checks
 from studymart.sources.platform import Sources
-from studymart.sources.scratch import stage
+from studymart.sources.scratch import stage, tidy
 
 
+@tidy
 def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """The source tables and their sizes, picked out from among all declared tables."""
     declared = {**Sources(spark, source_dir), **{spec.name: spec.empty(spark) for spec in WAREHOUSE_TABLES}}
     return source_checks.source_inventory(declared)
 
 
+@tidy
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every source column with its declaration and its observed nulls."""
     return source_checks.source_profile(Sources(spark, source_dir))
 
 
+@tidy
 def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated or incomplete natural keys in the sources."""
     return source_checks.key_violations(Sources(spark, source_dir))
 
 
+@tidy
 def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source rows that point to a missing parent row."""
     return source_checks.broken_links(Sources(spark, source_dir))
 
 
+@tidy
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source rows that lack values the warehouse requires."""
     return source_checks.missing_values(Sources(spark, source_dir))
 
 
+@tidy
 def check_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source values too long or too large for the warehouse."""
     return source_checks.oversized_values(Sources(spark, source_dir))
 
 
+@tidy
 def audit_course_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gaps, overlaps and drift from the source in each course's history."""
     sources = Sources(spark, source_dir)
     return warehouse_checks.audit_course_history(stage(course_versions(sources)), sources)
 
 
+@tidy
 def reconcile_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
     """What becomes of every source attempt in a load."""
     sources = Sources(spark, source_dir)
     return warehouse_checks.reconcile_attempts(sources, derive_dimensions(sources))
 
 
+@tidy
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the load, and count what it quarantined by table and reason."""
     return warehouse_checks.quarantine_summary(sandbox.full_load(Sources(spark, source_dir)).after)

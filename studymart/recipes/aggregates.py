@@ -8,14 +8,17 @@ from studymart.functions.measures import percent, rounded_ratio, threshold_flag
 from studymart.operators.filters import complete
 from studymart.operators.olap import cube_totals, first_group_value, mean_of_groups, rank_groups, rollup_totals
 from studymart.sources.platform import Sources
+from studymart.sources.scratch import tidy
 
 
+@tidy
 def attempts_per_try(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of attempts per quiz and attempt number."""
     attempts = Sources(spark, source_dir)["quiz_attempt"]
     return attempts.groupBy("quiz_id", "attempt_number").agg(F.count("*").alias("attempts"))
 
 
+@tidy
 def scored_attempts_per_student(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every student's number of attempts that have a score, which is 0 for a student without any."""
     sources = Sources(spark, source_dir)
@@ -23,23 +26,27 @@ def scored_attempts_per_student(spark: SparkSession, source_dir: str) -> DataFra
     return sources["student"].select("student_id").join(counts, "student_id", "left").fillna(0, ["scored_attempts"])
 
 
+@tidy
 def passes_per_quiz(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of passing attempts per quiz."""
     attempts = Sources(spark, source_dir)["quiz_attempt"]
     return attempts.groupBy("quiz_id").agg(F.sum(threshold_flag("score")).alias("passed"))
 
 
+@tidy
 def mean_score_per_quiz(spark: SparkSession, source_dir: str) -> DataFrame:
     """The unrounded mean score per quiz."""
     return Sources(spark, source_dir)["quiz_attempt"].groupBy("quiz_id").agg(F.avg("score").alias("avg_score"))
 
 
+@tidy
 def mean_score_per_student(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each student's mean score, rounded half away from zero to one decimal."""
     attempts = Sources(spark, source_dir)["quiz_attempt"]
     return attempts.groupBy("student_id").agg(rounded_ratio(F.sum("score"), F.count("score")).alias("avg_score"))
 
 
+@tidy
 def pass_rate_per_quiz(spark: SparkSession, source_dir: str) -> DataFrame:
     """The percentage of each quiz's scored attempts that pass."""
     attempts = Sources(spark, source_dir)["quiz_attempt"]
@@ -47,6 +54,7 @@ def pass_rate_per_quiz(spark: SparkSession, source_dir: str) -> DataFrame:
     return attempts.groupBy("quiz_id").agg(pass_rate.alias("pass_rate_pct"))
 
 
+@tidy
 def attempt_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """The days of the first and the last attempt."""
     attempts = Sources(spark, source_dir)["quiz_attempt"]
@@ -54,6 +62,7 @@ def attempt_period(spark: SparkSession, source_dir: str) -> DataFrame:
     return attempts.agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
 
 
+@tidy
 def enrollments_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrollments by quarter, by year and in total."""
     periods = Sources(spark, source_dir)["enrollment"].select(date_parts("enroll_date"))
@@ -61,6 +70,7 @@ def enrollments_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     return rollup_totals(periods, ["year", "quarter"], [F.count("*").alias("enrollments")], labels)
 
 
+@tidy
 def attempts_by_year_and_try(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attempts by year, by attempt number, by both and in total."""
     attempts = Sources(spark, source_dir)["quiz_attempt"].selectExpr("year(attempt_date) AS year", "attempt_number")
@@ -68,6 +78,7 @@ def attempts_by_year_and_try(spark: SparkSession, source_dir: str) -> DataFrame:
     return cube_totals(attempts, ["year", "attempt_number"], [F.count("*").alias("attempts")], labels)
 
 
+@tidy
 def course_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Courses ranked by their number of enrollments."""
     enrollments = complete(Sources(spark, source_dir)["enrollment"], "course_id")
@@ -75,11 +86,13 @@ def course_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
     return rank_groups(counts, "enrollments", "popularity_rank")
 
 
+@tidy
 def enrollments_against_typical_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each month's enrollments beside the mean of all months."""
     return _monthly_enrollments(spark, source_dir).withColumn("monthly_mean", mean_of_groups("enrollments"))
 
 
+@tidy
 def enrollments_against_first_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each month's enrollments beside those of the first month."""
     months = _monthly_enrollments(spark, source_dir)

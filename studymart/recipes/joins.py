@@ -6,14 +6,17 @@ from studymart.operators.history import match_current, point_in_time_join
 from studymart.operators.joins import bridge_join, chain_join, left_join, lookup, star_join
 from studymart.plans.derived import archived_versions, course_versions
 from studymart.sources.platform import Sources
+from studymart.sources.scratch import tidy
 
 
+@tidy
 def courses_with_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """The courses of a known category, with its name."""
     sources = Sources(spark, source_dir)
     return lookup(sources["course"], sources["category"], ["category_id"]).select("course_id", "title", "category_name")
 
 
+@tidy
 def attempts_with_instructor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attempts followed through quiz and module to their course and its instructor."""
     sources = Sources(spark, source_dir)
@@ -26,6 +29,7 @@ def attempts_with_instructor(spark: SparkSession, source_dir: str) -> DataFrame:
     return attempts.select("student_id", "quiz_id", "module_id", "course_id", "instructor_id", "score")
 
 
+@tidy
 def named_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrollments with the student's name and the course's title."""
     sources = Sources(spark, source_dir)
@@ -33,6 +37,7 @@ def named_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
     return named.selectExpr("enrollment_id", "enroll_date", "name AS student_name", "title AS course_title")
 
 
+@tidy
 def course_outlines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each course with its modules; a course without any has one row with nulls."""
     sources = Sources(spark, source_dir)
@@ -40,6 +45,7 @@ def course_outlines(spark: SparkSession, source_dir: str) -> DataFrame:
     return outlines.select("course_id", "title", "module_id", "sequence")
 
 
+@tidy
 def skill_offers(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each skill, the courses tagged with it and what they cost."""
     sources = Sources(spark, source_dir)
@@ -47,6 +53,7 @@ def skill_offers(spark: SparkSession, source_dir: str) -> DataFrame:
     return offers.select("skill_id", "skill_name", "course_id", "price")
 
 
+@tidy
 def enrollment_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each enrollment with the list price of its day."""
     sources = Sources(spark, source_dir)
@@ -54,6 +61,7 @@ def enrollment_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     return priced.select("enrollment_id", "course_id", "enroll_date", "version_no", "price")
 
 
+@tidy
 def courses_with_archived_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Today's courses beside their current version in the archived history, if they have one."""
     sources = Sources(spark, source_dir)

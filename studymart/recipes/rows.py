@@ -9,13 +9,16 @@ from studymart.operators.history import valid_on
 from studymart.plans.derived import course_versions
 from studymart.reports.dashboard import TIME_BOUNDS, TIME_LABELS
 from studymart.sources.platform import PRIOR_LOAD_DATE, Sources
+from studymart.sources.scratch import tidy
 
 
+@tidy
 def price_list(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each course's title and list price. Only those columns are read."""
     return Sources(spark, source_dir)["course"].selectExpr("course_id", "title AS course_title", "price AS list_price")
 
 
+@tidy
 def never_changed_courses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The courses whose first version is still the current one."""
     versions = course_versions(Sources(spark, source_dir))
@@ -23,41 +26,48 @@ def never_changed_courses(spark: SparkSession, source_dir: str) -> DataFrame:
     return unchanged.select("course_id", "title", "category", "price")
 
 
+@tidy
 def tidy_quiz_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quizzes whose title is not empty and has no leading, trailing or doubled space."""
     titles = Sources(spark, source_dir)["quiz"].select("quiz_id", "title")
     return filter_not_like(titles, "title", ["", " %", "% ", "%  %"])
 
 
+@tidy
 def prices_at_prior_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each course's price on the day of the previous load."""
     versions = course_versions(Sources(spark, source_dir))
     return valid_on(versions, PRIOR_LOAD_DATE).select("course_id", "version_no", "price")
 
 
+@tidy
 def graded_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every attempt with its pass flag."""
     attempts = Sources(spark, source_dir)["quiz_attempt"]
     return attempts.select("student_id", "quiz_id", "score", threshold_flag("score").alias("pass_flag"))
 
 
+@tidy
 def banded_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every attempt with its band of time spent."""
     band = bucketize("time_spent_seconds", TIME_BOUNDS, TIME_LABELS).alias("time_bucket")
     return Sources(spark, source_dir)["quiz_attempt"].select("student_id", "quiz_id", "time_spent_seconds", band)
 
 
+@tidy
 def courses_by_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Courses by category and then dearest first, with nulls sorting as the largest value."""
     courses = Sources(spark, source_dir)["course"]
     return courses.orderBy(F.asc_nulls_last("category_id"), F.desc_nulls_first("price"), "course_id")
 
 
+@tidy
 def some_attempts(spark: SparkSession, source_dir: str, rows: int = 5) -> DataFrame:
     """Any few attempts, for a first look. Reading stops as soon as they are found."""
     return Sources(spark, source_dir)["quiz_attempt"].limit(rows)
 
 
+@tidy
 def busiest_students(spark: SparkSession, source_dir: str, places: int = 10) -> DataFrame:
     """The students with the most attempts, found without a full sort."""
     attempts = Sources(spark, source_dir)["quiz_attempt"].filter("student_id IS NOT NULL")

@@ -7,7 +7,7 @@ from studymart.operators.calendar import date_spine
 from studymart.operators.keys import surrogate_keys
 from studymart.operators.merge import changed_rows, insert_missing, update_matching, upsert
 from studymart.sources.platform import COURSE, PRIOR_LOAD_DATE, Sources, arrived_before
-from studymart.sources.scratch import scratch_store, stage
+from studymart.sources.scratch import scratch_store, stage, tidy
 from studymart.sources.spec import Tables
 
 
@@ -17,11 +17,13 @@ def _last_archived(sources: Tables) -> DataFrame:
     return sources["course_snapshot"].groupBy("course_id").agg(*latest)
 
 
+@tidy
 def all_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every attempt, read with its declared schema."""
     return Sources(spark, source_dir)["quiz_attempt"]
 
 
+@tidy
 def attempt_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the attempts that the previous load saw, append the newer ones, and return the archive."""
     attempts, store = Sources(spark, source_dir)["quiz_attempt"], scratch_store(spark)
@@ -32,6 +34,7 @@ def attempt_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read()["attempt_archive"]
 
 
+@tidy
 def refreshed_courses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the archived course list, replace it wholly with today's, and return the stored table."""
     sources, store = Sources(spark, source_dir), scratch_store(spark)
@@ -41,18 +44,21 @@ def refreshed_courses(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read()["courses"]
 
 
+@tidy
 def repriced_courses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The archived course list with today's titles and prices, and today's new courses."""
     sources = Sources(spark, source_dir)
     return upsert(_last_archived(sources), sources["course"], ["course_id"], ["title", "price"])
 
 
+@tidy
 def courses_ever_offered(spark: SparkSession, source_dir: str) -> DataFrame:
     """Today's courses, and the withdrawn ones as they were last seen."""
     sources = Sources(spark, source_dir)
     return insert_missing(sources["course"], _last_archived(sources), ["course_id"])
 
 
+@tidy
 def course_availability(spark: SparkSession, source_dir: str) -> DataFrame:
     """The archived course list, with the courses that have since left the source taken off sale."""
     sources = Sources(spark, source_dir)
@@ -61,12 +67,14 @@ def course_availability(spark: SparkSession, source_dir: str) -> DataFrame:
     return update_matching(listed, withdrawn, {"on_sale": F.lit(False), "price": F.lit(None)})
 
 
+@tidy
 def edited_courses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The courses whose title or price differs from the last archived extract."""
     sources = Sources(spark, source_dir)
     return changed_rows(_last_archived(sources), sources["course"], ["course_id"], ["title", "price"])
 
 
+@tidy
 def numbered_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
     """All attempts with gap-free keys in time order, the same on every run."""
     order = ("attempt_date", "student_id", "quiz_id", "attempt_number", "score", "time_spent_seconds", "recorded_at")
@@ -74,6 +82,7 @@ def numbered_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
     return surrogate_keys(attempts, "attempt_key", [F.asc_nulls_last(name) for name in order])
 
 
+@tidy
 def enrollment_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every day from the first enrollment to the last."""
     return date_spine(Sources(spark, source_dir)["enrollment"], "enroll_date")

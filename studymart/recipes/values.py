@@ -8,23 +8,28 @@ from pyspark.sql import functions as F
 from studymart.functions.dates import date_key, date_parts, month_label
 from studymart.plans.courses import with_category
 from studymart.sources.platform import EXTRACT_DATE, Sources
+from studymart.sources.scratch import tidy
 
 
+@tidy
 def signup_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each student's month of signup."""
     return Sources(spark, source_dir)["student"].select("student_id", month_label("signup_date").alias("signup_cohort"))
 
 
+@tidy
 def enrollment_date_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each enrollment with the key that joins it to the calendar."""
     return Sources(spark, source_dir)["enrollment"].select("enrollment_id", date_key("enroll_date").alias("date_key"))
 
 
+@tidy
 def enrollment_date_parts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each enrollment's day of the month, month, quarter and year."""
     return Sources(spark, source_dir)["enrollment"].select("enrollment_id", *date_parts("enroll_date"))
 
 
+@tidy
 def attempts_for_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attempts in types that a spreadsheet keeps intact: 64-bit ids as text, plain days and 0/1 flags."""
     return Sources(spark, source_dir)["quiz_attempt"].select(
@@ -35,6 +40,7 @@ def attempts_for_export(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def student_tenure(spark: SparkSession, source_dir: str, as_of: date | None = EXTRACT_DATE) -> DataFrame:
     """Each student's days on the platform up to the last full day before ``as_of``; None means today."""
     last_full_day = F.date_sub(F.current_date() if as_of is None else F.lit(as_of), 1)
@@ -45,6 +51,7 @@ def student_tenure(spark: SparkSession, source_dir: str, as_of: date | None = EX
     )
 
 
+@tidy
 def course_shelves(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each course with its category's name, or a label where it has none."""
     sources = Sources(spark, source_dir)

@@ -14,7 +14,7 @@ from studymart.plans.derived import derive_dimensions
 from studymart.plans.facts import quiz_routes, with_course_version
 from studymart.plans.schema import DIM_COURSE
 from studymart.sources.platform import PRIOR_LOAD_DATE, SOURCE_TABLES, Sources
-from studymart.sources.scratch import scratch_store
+from studymart.sources.scratch import scratch_store, tidy
 from studymart.sources.store import Snapshot, TableStore
 from studymart.streaming import activation, attempts, sessions, warehouse
 from studymart.streaming.feeds import Feed, replay
@@ -31,6 +31,7 @@ def _replayed(
     return store.read()
 
 
+@tidy
 def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact, loaded from arriving attempts exactly once, with the course version of each."""
     sources = Sources(spark, source_dir)
@@ -39,6 +40,7 @@ def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_course_version(_replayed(job, sources, "quiz_attempt", store=store))
 
 
+@tidy
 def stream_course_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The course history, maintained from arriving extracts."""
     sources = Sources(spark, source_dir)
@@ -46,6 +48,7 @@ def stream_course_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return _replayed(job, sources, "course_snapshot")[DIM_COURSE.name]
 
 
+@tidy
 def stream_pass_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """The live pass rate per category, and in total."""
     sources = Sources(spark, source_dir)
@@ -54,33 +57,39 @@ def stream_pass_rate_by_category(spark: SparkSession, source_dir: str) -> DataFr
     return _replayed(job, sources, "quiz_attempt")[warehouse.LIVE_PASS_RATE]
 
 
+@tidy
 def stream_dedup_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each attempt once, at its first delivery."""
     return _replayed(attempts.deduplicate, Sources(spark, source_dir), "quiz_attempt")[attempts.FIRST_DELIVERIES]
 
 
+@tidy
 def stream_hourly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attempts, passes and mean score per hour, without the rows more than a day late."""
     tables = _replayed(attempts.hourly_activity, Sources(spark, source_dir), "quiz_attempt")
     return tables[attempts.HOURLY_ACTIVITY].select("window_start", "attempts", "passed", "avg_score")
 
 
+@tidy
 def stream_low_pass_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The standing alerts for quizzes with a low pass rate over seven days."""
     tables = _replayed(attempts.low_pass_alerts, Sources(spark, source_dir), "quiz_attempt")
     return attempts.LOW_PASS_ALERTS.read(tables)
 
 
+@tidy
 def stream_gradebook(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each student's best and latest score on each quiz."""
     return attempts.GRADEBOOK.read(_replayed(attempts.gradebook, Sources(spark, source_dir), "quiz_attempt"))
 
 
+@tidy
 def stream_study_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each student's study sessions."""
     return sessions.read_sessions(_replayed(sessions.study_sessions, Sources(spark, source_dir), "quiz_attempt"))
 
 
+@tidy
 def stream_enrollment_activation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each enrollment led to an attempt within 14 days."""
     sources = Sources(spark, source_dir)
