@@ -12,12 +12,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from studymart.jobs import JOBS
 from studymart.plans import etl
+from studymart.plans.erasure import erase_students, erasure_summary
 from studymart.plans.facts import quiz_routes
 from studymart.plans.options import LoadOptions
+from studymart.plans.receipts import UnbalancedLoad
+from studymart.plans.repair import insert_late_extract
 from studymart.quality.warehouse_checks import quarantine_summary
 from studymart.reports import dashboard, drilldown, inspection, restatement
-from studymart.session import STREAM_SETTINGS, build_session
+from studymart.reports.export import export_mart
+from studymart.session import build_session
 from studymart.sources.platform import PRIOR_LOAD_DATE, SOURCE_TABLES, Sources
+from studymart.sources.scratch import ScratchScope
 from studymart.sources.spec import Tables
 from studymart.sources.store import Snapshot, TableStore
 from studymart.streaming import activation, attempts, sessions, warehouse
@@ -128,6 +133,25 @@ def publish(run: Invocation) -> None:
     dashboard.publish_dashboard(run.warehouse(), run.store("into")).orderBy("report_name").show(truncate=False)
 
 
+def export(run: Invocation) -> None:
+    """Export a stored warehouse as one flat table in monthly CSV files."""
+    export_mart(run.warehouse(), run.path("into"))
+
+
+def repair(run: Invocation) -> None:
+    """Fit an archived course extract that the loads missed into the stored history."""
+    sources, given = run.sources(), run.arguments
+    late_rows = sources["course_snapshot"].filter(f"to_date(extracted_at) = DATE '{given.extracted_on}'")
+    insert_late_extract(run.warehouse().store, sources, late_rows, given.date)
+
+
+def erase(run: Invocation) -> None:
+    """Move a warehouse to a new location without the students who have left the source."""
+    before = run.warehouse()
+    erasure_summary(before, erase_students(before, run.sources()["student"], run.store("into"))).show()
+    print(f"To complete the erasure, delete {run.path('warehouse')}.")
+
+
 def stream(run: Invocation) -> None:
     """Keep a stored table current from files that arrive in <landing>/<source table>."""
     writer = STREAMS[run.arguments.name](run)
@@ -146,7 +170,7 @@ _FOLDERS = {
     "sources": "folder of the source tables",
     "warehouse": "location of the warehouse",
     "landing": "folder in which new files arrive",
-    "into": "location of the tables to maintain",
+    "into": "location of the tables or files to write",
 }
 
 
@@ -171,6 +195,11 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument("--null-safe", action="store_true", help="version a category that moves to or from null")
     loading.add_argument("--sorted-keys", action="store_true", help="generate reproducible keys, at the cost of a sort")
     add(publish, "warehouse", "into")
+    add(export, "warehouse", "into")
+    add(erase, "sources", "warehouse", "into")
+    repairing = add(repair, "sources", "warehouse")
+    repairing.add_argument("--extracted-on", type=date.fromisoformat, required=True, help="day of the missed extract")
+    repairing.add_argument("--date", type=date.fromisoformat, required=True, help="day of the latest load")
     streaming = add(stream, "landing", may_use=("sources", "warehouse", "into"))
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", type=int, metavar="SECONDS", help="keep running (default: catch up and stop)")
@@ -195,10 +224,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("studymart").setLevel(logging.INFO)
-    spark = build_session(settings=STREAM_SETTINGS if arguments.action is stream else None)
+    spark = build_session()
     try:
-        arguments.action(Invocation(arguments, spark))
-    except (etl.LoadRefused, etl.AuditFailed, dashboard.ReconciliationFailed, ValueError) as refusal:
+        with ScratchScope():
+            arguments.action(Invocation(arguments, spark))
+    except (etl.LoadRefused, etl.AuditFailed, UnbalancedLoad, dashboard.ReconciliationFailed, ValueError) as refusal:
         print(f"studymart: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -3,37 +3,42 @@
 To load a lasting warehouse, call the same steps with a ``TableStore`` of your own, or use the command line.
 """
 
+from collections import ChainMap
 from collections.abc import Callable
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studymart.operators.joins import union_all
-from studymart.plans import courses, derived, dimensions, etl, facts, incremental, sandbox
+from studymart.plans import courses, derived, dimensions, erasure, etl, facts, incremental, repair, sandbox
 from studymart.plans.options import LoadOptions
 from studymart.plans.schema import DIM_COURSE, DIM_DATE, FACT, WAREHOUSE_TABLES
 from studymart.sources.platform import EXTRACT_DATE, PRIOR_LOAD_DATE, Sources, arrived_before, as_of_prior_load
-from studymart.sources.scratch import scratch_store
+from studymart.sources.scratch import ScratchScope, scratch_store, stage, tidy
 from studymart.sources.spec import Tables, TableSpec
 from studymart.sources.store import TableStore
 
 
+@tidy
 def run_full_etl(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bring the earlier warehouse up to date in one call, and report what happened to each table."""
     return sandbox.full_load(Sources(spark, source_dir)).summary()
 
 
+@tidy
 def run_incremental_etl(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bring a warehouse that has the earlier facts up to date without reloading them, and report on each table."""
     sources = Sources(spark, source_dir)
     store = sandbox.backfilled(sources)
     with store.draft() as draft:
         earlier = sources["quiz_attempt"].filter(arrived_before(PRIOR_LOAD_DATE))
-        facts.append_facts(draft, earlier, facts.quiz_routes(sources, draft))
+        facts.load_facts(draft, ChainMap({"quiz_attempt": earlier}, sources))
     return etl.run_etl(sources, store, courses.default_load_date(sources), LoadOptions(incremental=True)).summary()
 
 
+@tidy
 def run_first_etl(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the warehouse from today's tables alone, and report each table's size and the days it covers."""
     warehouse = etl.run_etl(Sources(spark, source_dir), scratch_store(spark), EXTRACT_DATE).after
@@ -50,6 +55,7 @@ def run_first_etl(spark: SparkSession, source_dir: str) -> DataFrame:
     return _per_table(warehouse, extent)
 
 
+@tidy
 def run_full_etl_strict(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all or nothing, and report each table's violations and the rows that readers find afterwards."""
     sources = Sources(spark, source_dir)
@@ -65,6 +71,7 @@ def run_full_etl_strict(spark: SparkSession, source_dir: str) -> DataFrame:
     return _per_table(store.read(), outcome)
 
 
+@tidy
 def run_full_etl_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """A recovery drill: stop a load before the fact, run it to the end, and run it once more.
 
@@ -80,8 +87,12 @@ def run_full_etl_restart(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         return tables.select(F.lit(phase).alias("phase"), "*")
 
-    never_published = TableStore(spark, location).draft()
-    etl.load_dimensions(never_published, sources, courses.live_extract(sources["course"], load_date))
+    def stop_before_the_fact(step: str) -> None:
+        if step == etl.DIMENSIONS_WRITTEN:
+            raise InterruptedError(step)
+
+    with suppress(InterruptedError):
+        etl.run_etl(sources, TableStore(spark, location), load_date, progress=stop_before_the_fact)
     phases = [seen_after("stopped")]
     for phase in ("resumed", "repeated"):
         etl.run_etl(sources, TableStore(spark, location), load_date)
@@ -89,21 +100,25 @@ def run_full_etl_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all(phases)
 
 
+@tidy
 def load_dim_student(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the earlier students, upsert today's, and return the stored dimension with signup cohorts."""
     return _load_twice(dimensions.STUDENTS, Sources(spark, source_dir))
 
 
+@tidy
 def load_dim_instructor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the earlier instructors, upsert today's, and return the stored dimension."""
     return _load_twice(dimensions.INSTRUCTORS, Sources(spark, source_dir))
 
 
+@tidy
 def load_dim_quiz(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the earlier quizzes, upsert today's, and return the stored dimension with module positions."""
     return _load_twice(dimensions.QUIZZES, Sources(spark, source_dir))
 
 
+@tidy
 def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the calendar for the attempts that the previous load saw, extend it to all, and return it."""
     attempts, store = Sources(spark, source_dir)["quiz_attempt"], scratch_store(spark)
@@ -113,17 +128,20 @@ def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read()[DIM_DATE.name]
 
 
+@tidy
 def load_dim_course_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay the archived course extracts, merge today's courses, and return the stored history."""
     sources = Sources(spark, source_dir)
     return _store_with_history(sources, courses.default_load_date(sources)).read()[DIM_COURSE.name]
 
 
+@tidy
 def load_fact_quiz_attempt(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the fact, and return it with the course version that each attempt was tied to."""
     return facts.with_course_version(sandbox.with_facts(Sources(spark, source_dir)).read())
 
 
+@tidy
 def conform_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the raw course extracts in the warehouse's layout, and return the rows that fit."""
     store = scratch_store(spark)
@@ -132,12 +150,14 @@ def conform_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read()[courses.STAGED_COURSES]
 
 
+@tidy
 def course_load_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Say what today's course load would do to each course, without running it."""
     sources = Sources(spark, source_dir)
     return courses.preview_load(derived.archived_versions(sources), sources["course"], sources["category"])
 
 
+@tidy
 def close_withdrawn_courses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Close the stored versions of courses that have left the source, and return the history."""
     sources = Sources(spark, source_dir)
@@ -148,6 +168,7 @@ def close_withdrawn_courses(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read()[DIM_COURSE.name]
 
 
+@tidy
 def append_new_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the fact in arrival batches, the last of them twice, and report what each batch added."""
     sources = Sources(spark, source_dir)
@@ -158,6 +179,7 @@ def append_new_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.fact_batches(store.read())
 
 
+@tidy
 def merge_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the daily summary per course from arrival batches, the last of them twice, and return it."""
     sources, store = Sources(spark, source_dir), scratch_store(spark)
@@ -166,6 +188,30 @@ def merge_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read()[incremental.DAILY_SUMMARY]
 
 
+@tidy
+def backfill_course_history(spark: SparkSession, source_dir: str, delayed: date = date(2024, 10, 1)) -> DataFrame:
+    """Load without one day's course extract, fit it in afterwards, and report the facts that each version restates."""
+    sources = Sources(spark, source_dir)
+    archive, is_delayed = sources["course_snapshot"], F.to_date("extracted_at") == F.lit(delayed)
+    on_time = ChainMap({"course_snapshot": archive.filter(~is_delayed)}, sources)
+    store, load_date = scratch_store(spark), courses.default_load_date(sources)
+    etl.backfill(on_time, store)
+    before = etl.run_etl(on_time, store, load_date).after
+    repair.insert_late_extract(store, on_time, archive.filter(is_delayed), load_date)
+    return repair.restated_facts(before, store.read())
+
+
+@tidy
+def erase_students(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse, erase the students who have left the source, and report what each table lost."""
+    sources, target = Sources(spark, source_dir), scratch_store(spark)
+    # Leaving the block deletes the first warehouse, with all its earlier versions.
+    with ScratchScope() as scope:
+        before = sandbox.full_load(sources).after
+        after = erasure.erase_students(before, sources["student"], target)
+        return scope.keep(stage(erasure.erasure_summary(before, after)))
+
+
 def _deliveries(attempts: DataFrame) -> list[tuple[int, DataFrame]]:
     """What had arrived by the previous load, what has arrived since, and the latter sent again."""
     early = arrived_before(PRIOR_LOAD_DATE)

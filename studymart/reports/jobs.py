@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from studymart.operators.history import valid_on
 from studymart.plans import sandbox
 from studymart.plans.derived import course_versions, derive_warehouse
-from studymart.reports import catalog, dashboard, drilldown, inspection, pricing, restatement
+from studymart.reports import catalog, dashboard, drilldown, export, inspection, pricing, restatement
 from studymart.sources.platform import Sources
-from studymart.sources.scratch import scratch_store
+from studymart.sources.scratch import scratch_folder, scratch_store, tidy
 from studymart.sources.spec import Tables
 
 
@@ -17,129 +17,161 @@ def _warehouse(spark: SparkSession, source_dir: str) -> Tables:
     return derive_warehouse(Sources(spark, source_dir))
 
 
+@tidy
 def pass_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pass rate per category at attempt time, with a grand total."""
     return dashboard.pass_rate_by_category(_warehouse(spark, source_dir))
 
 
+@tidy
 def score_by_category_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean score by category and quarter, with every subtotal."""
     return dashboard.score_by_category_quarter(_warehouse(spark, source_dir))
 
 
+@tidy
 def instructor_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Instructors ranked by the mean score in their courses."""
     return dashboard.instructor_ranking(_warehouse(spark, source_dir))
 
 
+@tidy
 def score_by_time_spent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean score in three bands of time spent."""
     return dashboard.score_by_time_spent(_warehouse(spark, source_dir))
 
 
+@tidy
 def attempt_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """How attempts thin out from the first try to later ones."""
     return dashboard.attempt_funnel(_warehouse(spark, source_dir))
 
 
+@tidy
 def refresh_dashboard_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the warehouse, publish the five dashboard reports, and show that they add up to the fact."""
     warehouse = sandbox.full_load(Sources(spark, source_dir)).after
     return dashboard.publish_dashboard(warehouse, scratch_store(spark))
 
 
+@tidy
+def export_attempt_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse, export it as one flat table in monthly CSV files, and return what they read as."""
+    warehouse = sandbox.full_load(Sources(spark, source_dir)).after
+    return export.export_mart(warehouse, scratch_folder(spark, "mart").path)
+
+
+@tidy
 def fact_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five whole rows of the stored fact."""
     return inspection.fact_preview(sandbox.with_facts(Sources(spark, source_dir)).read())
 
 
+@tidy
 def top_student_courses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten best pairs of student name and course title."""
     return inspection.top_student_courses(_warehouse(spark, source_dir))
 
 
+@tidy
 def course_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of every course."""
     return inspection.course_history(course_versions(Sources(spark, source_dir)))
 
 
+@tidy
 def courses_valid_on(spark: SparkSession, source_dir: str, day: date = date(2024, 7, 1)) -> DataFrame:
     """The course dimension as it stood on one day."""
     return valid_on(course_versions(Sources(spark, source_dir)), day).drop("course_key")
 
 
+@tidy
 def course_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Courses with their category and instructor names."""
     return catalog.course_catalog(Sources(spark, source_dir))
 
 
+@tidy
 def enrollments_per_course(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrollments per course, courses without any included."""
     return catalog.enrollments_per_course(Sources(spark, source_dir))
 
 
+@tidy
 def course_skills(spark: SparkSession, source_dir: str) -> DataFrame:
     """The skills that each course teaches."""
     return catalog.course_skills(Sources(spark, source_dir))
 
 
+@tidy
 def course_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """What changed in each course between successive extracts."""
     return catalog.course_changes(Sources(spark, source_dir))
 
 
+@tidy
 def calendar_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Activity by month, quarter, year and overall."""
     return drilldown.calendar_rollup(_warehouse(spark, source_dir))
 
 
+@tidy
 def cohort_attempt_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every slice by signup cohort, category and attempt number."""
     return drilldown.cohort_attempt_cube(_warehouse(spark, source_dir))
 
 
+@tidy
 def instructor_rank_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each quarter's instructor ranking, beside the ranks of the quarter before."""
     return drilldown.instructor_rank_by_quarter(_warehouse(spark, source_dir))
 
 
+@tidy
 def top_courses_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five courses that reach the most students in each category."""
     return drilldown.top_courses_per_category(_warehouse(spark, source_dir))
 
 
+@tidy
 def daily_activity_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily, seven-day and running activity on a gap-free calendar."""
     return drilldown.daily_activity_trend(_warehouse(spark, source_dir))
 
 
+@tidy
 def pass_rate_by_skill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reach and pass rate of every skill."""
     sources = Sources(spark, source_dir)
     return drilldown.pass_rate_by_skill(derive_warehouse(sources), sources["course_skill_tag"], sources["skill"])
 
 
+@tidy
 def category_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """How attempts would move if reported by today's category."""
     return restatement.category_restatement(_warehouse(spark, source_dir))
 
 
+@tidy
 def instructor_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many attempts are credited to an instructor who did not teach the course at the time."""
     return restatement.instructor_restatement(Sources(spark, source_dir))
 
 
+@tidy
 def late_arrival_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far late attempts change a month's figures after it has closed."""
     return restatement.late_arrival_restatement(Sources(spark, source_dir)["quiz_attempt"])
 
 
+@tidy
 def enrollment_value_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrollments valued at the price of their day and at today's."""
     sources = Sources(spark, source_dir)
     return pricing.enrollment_value_by_month(sources["enrollment"], course_versions(sources))
 
 
+@tidy
 def price_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrollments in the 30 days before and after every price change."""
     sources = Sources(spark, source_dir)

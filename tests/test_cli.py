@@ -2,10 +2,12 @@ import shutil
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from studymart import cli, plain_sql
 from studymart.jobs import JOBS
 from studymart.plans import sandbox
+from studymart.reports.export import read_mart
 from studymart.sources.platform import Sources
 from studymart.sources.store import TableStore
 from tests.support import bag, database, listed
@@ -13,7 +15,7 @@ from tests.support import bag, database, listed
 
 @pytest.fixture(autouse=True)
 def shared_session(monkeypatch, spark):
-    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
 
 
 @pytest.fixture(scope="module")
@@ -46,13 +48,21 @@ def test_a_warehouse_from_backfill_to_dashboard(spark, source_dir, tmp_path, cap
     assert cli.main(["sql", statement, *warehouse, *sources, "--output", str(tmp_path / "counted")]) == 0
     assert listed(spark.read.parquet(str(tmp_path / "counted"))) == [(facts,)]
 
-    (tmp_path / "landing" / "quiz_attempt").mkdir(parents=True)
-    shutil.copyfile(f"{source_dir}/quiz_attempt.parquet", tmp_path / "landing" / "quiz_attempt" / "more.parquet")
+    known = Sources(spark, source_dir)["quiz_attempt"]
+    sent_again = known.withColumn("recorded_at", F.expr("recorded_at + INTERVAL 10 YEARS"))
+    known.union(sent_again).write.parquet(str(tmp_path / "landing" / "quiz_attempt"))
     assert cli.main(["stream", "facts", "--landing", str(tmp_path / "landing"), *warehouse]) == 1
     assert "needs --sources" in capsys.readouterr().err
     assert cli.main(["stream", "facts", "--landing", str(tmp_path / "landing"), *sources, *warehouse]) == 0
     assert listed(store.read()["fact_quiz_attempt"].selectExpr("count(*)", "max(attempt_key)")) == [(2 * facts,) * 2]
 
+    version = store.read().version
+    assert cli.main(["repair", *sources, *warehouse, "--extracted-on", "2024-10-01", "--date", "2026-01-01"]) == 0
+    assert store.read().version == version
+    assert cli.main(["erase", *sources, *warehouse, "--into", str(tmp_path / "erased")]) == 0
+    assert cli.main(["export", "--warehouse", str(tmp_path / "erased"), "--into", str(tmp_path / "mart")]) == 0
+    assert facts < read_mart(spark, str(tmp_path / "mart")).count() <= 2 * facts
+
 
 @pytest.mark.parametrize("name", [name for name in cli.STREAMS if name != "facts"])
 def test_every_stream_can_be_started_by_name(spark, source_dir, dimensions_dir, tmp_path, name):
