@@ -4,7 +4,7 @@
 2. Similar sets must share one of their rarest shingles (the prefix filter). Representatives connected
    that way form a *neighbourhood*. A document with enough shingles of its own is in none.
 3. A neighbourhood is cut into tiles of bounded size by bands of set size, and only tiles of the same or
-   neighbouring bands meet.
+   neighbouring bands meet. One that is large only because it is a long chain is first broken up again.
 4. Where tiles meet, bit counts of hashed bitmaps bound each overlap from above, and the pairs that
    remain are intersected exactly as sorted arrays.
 
@@ -58,17 +58,21 @@ class SimilarPairs(NamedTuple):
     links: DataFrame
 
 
-def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES, tile_bytes: int = TILE_BYTES):
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES, tile_bytes: int = TILE_BYTES
+) -> SimilarPairs:
     """The whole join, as ``SimilarPairs``. To deduplicate, prefer ``similar_groups``, which lists no pairs."""
     with ScratchScope() as scope:
         join = _Join(docs, similarity, tile_bytes)
-        placed = join.tiles(join.neighbours)
+        placed = join.tiles(join.unchained(join.neighbours))
         links = join.compare(_all_meetings(placed), _links, "doc_id long, other_id long, jaccard double")
-        return SimilarPairs(scope.keep(stage(join.members())), scope.keep(stage(links)))
+        return SimilarPairs(scope.keep(stage(join.members())), scope.keep(stage(links.distinct())))
 
 
 @tidy
-def similar_groups(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES, tile_bytes: int = TILE_BYTES):
+def similar_groups(
+    docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES, tile_bytes: int = TILE_BYTES
+) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles`` and the smallest id that it reaches by links, ``component_id``.
 
     Each tile first meets only the next one, which in linear time connects most of a large group of near
@@ -85,7 +89,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES, ti
         split = stage(split.withColumn("label", F.coalesce("component", "doc_id")).drop("component", "party"))
         parties = split.groupBy("label").agg((F.sum("weight") > tile_bytes).alias("is_large"))
         party = F.expr("if(is_large, string(label), '')")
-        placed = join.tiles(lookup(split, parties, ["label"]).withColumn("party", party))
+        placed = join.tiles(join.unchained(lookup(split, parties, ["label"]).withColumn("party", party)))
         more = connect(_all_meetings(placed))
         components = connected_components(more.union(known.select("node", "component")))
     labelled = lookup(stage(join.members()), components.toDF("representative", "component"), ["representative"], "left")
@@ -101,7 +105,11 @@ def drop_similar(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> D
 
 
 class _Join:
-    """The staged sets and neighbourhoods of one corpus."""
+    """The staged sets and neighbourhoods of one corpus.
+
+    A representative's ``label`` names what it is known to be connected with. Where one label outweighs a
+    tile, its holders form a ``party``, whose members never need to meet. All others have the empty party.
+    """
 
     def __init__(self, docs: DataFrame, similarity: Similarity, tile_bytes: int):
         self._similarity, self._tile_bytes = similarity, tile_bytes
@@ -114,7 +122,8 @@ class _Join:
         with default_settings(docs.sparkSession, _FREE_SHUFFLES):
             self._sets = stage(sets.withColumn("weight", F.octet_length("text").cast("long") + _BYTES_PER_TEXT))
         first = F.min_by(F.struct("doc_id", "n_shingles", "weight", "rarest"), "doc_id").alias("first")
-        self._classes = stage(self._sets.dropna(subset="digest").groupBy("digest").agg(first).select("digest", "first.*"))
+        classes = self._sets.dropna(subset="digest").groupBy("digest").agg(first)
+        self._classes = stage(classes.select("digest", "first.*"))
         neighbours, seen = observed(self._neighbours(), split=F.count_if("is_split"))
         self.neighbours = stage(neighbours)
         self.has_split_neighbourhood = seen.get["split"] > 0
@@ -130,11 +139,37 @@ class _Join:
         holders = self._classes.select(F.col("doc_id").alias("src"), F.explode("rarest").alias("shingle"))
         hubs = holders.groupBy("shingle").agg(F.min("src").alias("dst"), F.count("*").alias("holders"))
         edges = lookup(holders, hubs.filter("holders > 1"), ["shingle"]).select("src", "dst").distinct()
-        found = connected_components(edges).toDF("doc_id", "neighbourhood")
+        found = connected_components(edges).selectExpr("node AS doc_id", "string(component) AS neighbourhood")
         found = stage(found.join(self._classes.select("doc_id", "n_shingles", "weight"), "doc_id"))
         sizes = found.groupBy("neighbourhood").agg((F.sum("weight") > self._tile_bytes).alias("is_split"))
         return lookup(found, sizes, ["neighbourhood"]).withColumns({"label": F.col("doc_id"), "party": F.lit("")})
 
+    def unchained(self, neighbours: DataFrame) -> DataFrame:
+        """Where it moves fewer bytes, replace a neighbourhood by one for the holders of each of its rare shingles.
+
+        Any two similar sets still share one of these. Shingles with the same holders count once.
+        """
+        if not self.has_split_neighbourhood:
+            return neighbours
+        one_party = "min(nullif(party, '')) <=> max(nullif(party, ''))"
+        travelling = f"sum(if(party = '', weight, 0)) + if({one_party}, 0, sum(weight))"
+        cost = F.expr(f"sum(weight) * (1 + ({travelling}) / {self._tile_bytes}) AS cost")
+        rarest = self._classes.select("doc_id", F.explode("rarest").alias("shingle"))
+        holders = stage(neighbours.filter("is_split").join(rarest, "doc_id"))
+        who = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "doc_id")) for seed in (1, 2))).alias("who")
+        apart = (F.min("label") != F.max("label")).alias("apart")
+        circles = holders.groupBy("neighbourhood", "shingle").agg(who, apart, cost, F.sum("weight").alias("total"))
+        circles = circles.filter("apart").groupBy("neighbourhood", "who", "cost", "total")
+        circles = stage(circles.agg(F.min("shingle").alias("shingle")))
+
+        whole = neighbours.filter("is_split").groupBy("neighbourhood").agg(cost)
+        savings = whole.union(circles.select("neighbourhood", -F.col("cost"))).groupBy("neighbourhood")
+        chains = stage(savings.agg(F.sum("cost").alias("saved")).filter("saved > 0"))
+        circles = lookup(circles, chains, ["neighbourhood"], "left_semi").select("shingle", "total")
+        renamed = {"neighbourhood": F.format_string("#%d", "shingle"), "is_split": F.col("total") > self._tile_bytes}
+        pieces = lookup(holders, circles, ["shingle"]).withColumns(renamed).select(neighbours.columns)
+        return stage(lookup(neighbours, chains, ["neighbourhood"], "left_anti").union(pieces))
+
     def tiles(self, neighbours: DataFrame) -> DataFrame:
         """Give each set a size ``band`` and one of that band's ``slots``. A ``party`` gets tiles of its own.
 

@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from studymart.llm import jaccard_join
 from studymart.llm.jaccard_join import drop_similar, similar_groups, similar_pairs
 from studymart.llm.shingles import ShingleSets, Similarity, Tile
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words_of
-from tests.support import listed
+from tests.support import bag, listed
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,7 @@ def test_groups_equal_brute_force(spark, nothing_is_small, rows, similarity, til
 @pytest.mark.parametrize("tile_bytes", [1 << 20, 5000])
 def test_pairs_equal_brute_force(spark, rows, tile_bytes):
     sets, links = brute_force(rows, Similarity())
-    first = {doc_id: min(other for other in sets if sets[other] == own) if own else doc_id for doc_id, own in sets.items()}
+    first = {key: min(other for other in sets if sets[other] == own) if own else key for key, own in sets.items()}
     found = similar_pairs(documents(spark, rows), tile_bytes=tile_bytes)
     assert dict(listed(found.members.drop("n_shingles"))) == first
     between_firsts = [(a, b, float(index)) for (a, b), index in links.items() if (first[a], first[b]) == (a, b)]
@@ -61,7 +62,8 @@ def test_pairs_equal_brute_force(spark, rows, tile_bytes):
 def test_a_pair_exactly_on_the_threshold_links(spark):
     words = [f"w{number}" for number in range(20)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:]))]
-    assert sorted(listed(similar_groups(documents(spark, rows), Similarity(1, 0.85)))) == [(1, 20, 1), (2, 17, 1), (3, 16, 3)]
+    groups = similar_groups(documents(spark, rows), Similarity(1, 0.85))
+    assert sorted(listed(groups)) == [(1, 20, 1), (2, 17, 1), (3, 16, 3)]
 
 
 def test_signatures_and_labels_leave_a_tile_few_intersections(monkeypatch):
@@ -74,6 +76,23 @@ def test_signatures_and_labels_leave_a_tile_few_intersections(monkeypatch):
     assert len(intersections) == 199
 
 
+@pytest.mark.parametrize("shape, moves_per_text", [("chain", 22), ("near copies", 2)])
+def test_a_group_of_a_hundred_tiles_takes_linear_work(spark, monkeypatch, shape, moves_per_text):
+    """A text attends two chained meetings, and in a chain one more for each of the 20 shingles of its prefix."""
+    random, count, moved, compare = Random(7), 3000, [], jaccard_join._Join.compare
+    words = prose(random, 5 * count + 100)
+    texts = [words[5 * step :][:100] if shape == "chain" else edited(random, words[:100], 1) for step in range(count)]
+
+    def counting(join, meetings, **arguments):
+        moved.append(meetings.count())
+        return compare(join, meetings, **arguments)
+
+    monkeypatch.setattr(jaccard_join._Join, "compare", counting)
+    groups = similar_groups(documents(spark, list(enumerate(map(" ".join, texts)))), tile_bytes=25_000)
+    assert bag(groups.select("component_id")) == {(0,): count}
+    assert sum(moved) <= moves_per_text * count
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(5, "a b"), (3, "A  b"), (3, "A  b"), (7, "x"), (7, "y"), (8, None), (9, None), (None, "z")]
     docs = documents(spark, rows)
