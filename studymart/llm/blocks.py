@@ -41,7 +41,9 @@ class Blocks:
         block = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), self.count)
         self._rows = docs.withColumn("block", block).repartition("block")
 
-    def meet(self, other: DataFrame, combine: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str):
+    def meet(
+        self, other: DataFrame, combine: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
+    ) -> DataFrame:
         """Call ``combine`` on each block, ordered by id and text, and on the rows of ``other`` that name that block."""
 
         def in_order(block: pa.Table, rows: pa.Table) -> pa.Table:
@@ -54,9 +56,10 @@ class Blocks:
     ) -> DataFrame:
         """Call ``use`` on each parsed block with the corpus-wide ``frequency_level`` of each of its keys.
 
-        A block sends five bytes per distinct key, however many of its documents hold it, and gets one
-        byte back. A key has the same level everywhere. Keys travel in shortened form, so a level can
-        be too high, but level 0 is certain. A block adds at most 255 documents to a key's level.
+        A block sends each distinct key once, however many of its documents hold it, as five bytes in one
+        row per bucket of keys, and gets one byte back. A key has the same level everywhere. Keys travel in
+        shortened form, so a level can be too high, but level 0 is certain. A block adds at most 255
+        documents to a key's level.
         """
         buckets = self.count
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.llm.arrays import mix, slices_by_size
-from studymart.llm.words import SLICE_BYTES, plain_words, valid_text
+from studymart.llm.words import SLICE_BYTES, Words, plain_words, valid_text
 from studymart.operators.joins import lookup, union_all
 from studymart.sources.scratch import observed, stage, tidy
 
@@ -75,8 +75,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     # A context begins at word ``place`` of its text and is null beyond the text's ends.
     equal = "filter(transform(context, (word, i) -> if(word = expected[i], place + i, -1)), at -> at >= 0)"
     stretches = "transform(equal, (at, i) -> struct(at AS start, get(equal, i + needed - 1) + 1 AS stop))"
-    hits = lookup(found, expected, ["seed", "mask"]).withColumn("equal", F.expr(equal))
-    hits = hits.withColumn("verified", F.expr(f"filter({stretches}, found -> found.stop - found.start <= {rule.window})"))
+    verified = f"filter({stretches}, stretch -> stretch.stop - stretch.start <= {rule.window})"
+    hits = lookup(found, expected, ["seed", "mask"]).selectExpr("*", f"{equal} AS equal", f"{verified} AS verified")
     alignments = hits.groupBy(F.col("owner").alias("doc_id"), "item_id", F.col("place") - F.col("item_place"))
     spans = alignments.agg(
         F.min(F.array_min("verified.start")).alias("start"), F.max(F.array_max("verified.stop")).alias("stop")
@@ -115,33 +115,20 @@ def _seed_filter(known: DataFrame, seeds: int) -> Broadcast:
     return known.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
 
 
-def _is_set(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slots = hashes & (8 * len(bitmap) - 1)
-    return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).view(bool)
-
-
-def _seeds(batches: Iterator[pa.RecordBatch], rule: OverlapRule, wanted: Broadcast | None = None):
+def _seeds(
+    batches: Iterator[pa.RecordBatch], rule: OverlapRule, wanted: Broadcast | None = None
+) -> Iterator[pa.RecordBatch]:
     """Each text's seeds, or only those that pass the filter, with the word hashes around them."""
     for batch in batches:
         for part in slices_by_size(batch["text"], SLICE_BYTES):
             words = plain_words(batch["text"][part])
             for number, mask in enumerate(rule.masks):
-                seeds = np.zeros(max(len(words.hashes) - len(mask) + 1, 0), np.uint64)
-                for shift in (shift for shift, mark in enumerate(mask) if mark == "1"):
-                    seeds *= _MULTIPLIER
-                    seeds += words.hashes[shift : shift + len(seeds)]
-                seeds = mix(seeds).view(np.int64)
-                if wanted is None:
-                    at = np.arange(len(seeds))
-                else:
-                    at = np.flatnonzero(_is_set(wanted.value, seeds))
-                    at = at[_is_set(wanted.value, seeds[at] >> 32)]
+                seeds = _spaced_hashes(words.hashes, mask)
+                at = np.arange(len(seeds)) if wanted is None else _passing(wanted.value, seeds)
                 rows = np.searchsorted(words.offsets, at, "right") - 1
                 within_text = at + len(mask) <= words.offsets[rows + 1]
                 at, rows = at[within_text], rows[within_text]
                 around = at[:, None] + np.arange(len(mask) - rule.window, rule.window)
-                beyond = (around < words.offsets[rows, None]) | (around >= words.offsets[rows + 1, None])
-                context = pa.array(words.hashes.take(around.ravel(), mode="clip").view(np.int64), mask=beyond.ravel())
                 yield pa.record_batch(
                     {
                         "owner": batch["owner"][part].take(rows),
@@ -149,6 +136,34 @@ def _seeds(batches: Iterator[pa.RecordBatch], rule: OverlapRule, wanted: Broadca
                         "mask": np.full(len(at), number, np.int32),
                         "place": (around[:, 0] - words.offsets[rows]).astype(np.int32),
                         "n_words": words.counts[rows].astype(np.int32),
-                        "context": pa.ListArray.from_arrays(np.arange(len(at) + 1) * around.shape[1], context),
+                        "context": _contexts(words, rows, around),
                     }
                 )
+
+
+def _spaced_hashes(word_hashes: np.ndarray, mask: str) -> np.ndarray:
+    """For every place, a hash of the words under the ones of the mask laid there."""
+    seeds = np.zeros(max(len(word_hashes) - len(mask) + 1, 0), np.uint64)
+    for shift, mark in enumerate(mask):
+        if mark == "1":
+            seeds *= _MULTIPLIER
+            seeds += word_hashes[shift : shift + len(seeds)]
+    return mix(seeds).view(np.int64)
+
+
+def _passing(bitmap: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The places of the seeds that find both their bits set."""
+
+    def is_set(hashes: np.ndarray) -> np.ndarray:
+        slots = hashes & (8 * len(bitmap) - 1)
+        return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).view(bool)
+
+    places = np.flatnonzero(is_set(seeds))
+    return places[is_set(seeds[places] >> 32)]
+
+
+def _contexts(words: Words, rows: np.ndarray, around: np.ndarray) -> pa.Array:
+    """One list per row of ``around``: the hashes of those words, or null where they lie outside the row's text."""
+    outside = (around < words.offsets[rows, None]) | (around >= words.offsets[rows + 1, None])
+    hashes = pa.array(words.hashes.take(around.ravel(), mode="clip").view(np.int64), mask=outside.ravel())
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * around.shape[1], hashes)

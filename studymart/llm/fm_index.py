@@ -97,18 +97,18 @@ def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Every 0 ends a sequence and differs from all other zeros. The lengths have -1 at both ends.
     """
-    size, ranks_by_round = len(text), []
+    size, ranks_by_length = len(text), []
     keys = np.where(text == 0, np.arange(size) - size, text)
     while True:
         distinct, ranks = np.unique(keys, return_inverse=True)
         if len(distinct) == size:
             break
-        keys = ranks * size + np.roll(ranks, -(1 << len(ranks_by_round)))
-        ranks_by_round.append(ranks.astype(np.int32))
+        keys = ranks * size + np.roll(ranks, -(1 << len(ranks_by_length)))
+        ranks_by_length.append(ranks.astype(np.int32))
     suffixes = np.empty(size, np.int64)
     suffixes[ranks] = np.arange(size)
     common = np.zeros(size - 1, np.int32)
-    for doubling, ranks in reversed(list(enumerate(ranks_by_round))):
+    for doubling, ranks in reversed(list(enumerate(ranks_by_length))):
         common += (ranks[suffixes[:-1] + common] == ranks[suffixes[1:] + common]) * np.int32(1 << doubling)
     return suffixes, np.pad(common, 1, constant_values=-1)
 

@@ -104,7 +104,7 @@ def _template_terms(spark: SparkSession, templates: Mapping[str, Sequence[str]])
 
 
 def _best_matches(notices: DataFrame, templates: Mapping[str, Sequence[str]], min_cosine: float) -> DataFrame:
-    """The ``best`` template of each distinct ``notice`` that is close enough to any. Only shared terms are multiplied."""
+    """The ``best`` template of each distinct ``notice`` that is close enough to any, by a join on shared terms."""
     counts, total = _template_terms(notices.sparkSession, templates)
     unseen_idf = 1 + math.log(1 + total)
     known = stage(counts.withColumn("idf", unseen_idf - F.log1p(F.count("*").over(Window.partitionBy("term")))))

@@ -84,7 +84,7 @@ def place_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces for attention masks."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets`` for attention masks."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return packed.groupBy("sequence_id").agg(pieces).selectExpr(
         "sequence_id",

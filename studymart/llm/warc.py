@@ -146,7 +146,8 @@ def _record(date: str) -> Column:
         "Content-Type": F.lit("application/http;msgtype=response"),
         "Content-Length": F.octet_length(http) + F.when(is_revisit, 0).otherwise(F.col("size")),
     }
-    return F.concat(_header("WARC/1.1", fields), http, F.when(is_revisit, "").otherwise(F.col("payload").cast("string")))
+    stored = F.when(is_revisit, "").otherwise(F.col("payload").cast("string"))
+    return F.concat(_header("WARC/1.1", fields), http, stored)
 
 
 def _header(first_line: str, fields: dict[str, Column]) -> Column:

@@ -13,7 +13,7 @@ ODD_TEXTS = [
     "",
     " \t\n\v\f\r",
     "one",
-    "no break here \x00 \x1c\x85 é É 漢字 😀",
+    "no\u00a0break\u2003here \x00 \x1c\x85 é É 漢字 😀",
     "x" * 5000,
     "la " * 3000,
     "\r\nfirst line\r\nfirst line\r\n\n \nlast ",

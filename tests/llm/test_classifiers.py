@@ -41,7 +41,8 @@ def test_words_and_metadata_interact_as_no_linear_model_could(spark):
     rows = [(number, f"{['left', 'port'][number % 2]} " * 9 + f"n{number:03}") for number in range(400)]
     docs, shelf = documents(spark, rows), [F.expr("nullif(doc_id div 2 % 2, 0)")]
     labels = frame(spark, "doc_id bigint, quality int", [(number, int(number % 4 in (0, 3))) for number in range(300)])
-    scores = docs.filter("doc_id >= 300").select("doc_id", fit_quality_model(docs, labels, shelf).score(docs.text, shelf))
+    model = fit_quality_model(docs, labels, shelf)
+    scores = docs.filter("doc_id >= 300").select("doc_id", model.score(docs.text, shelf))
     assert all((score > 0.5) == (doc_id % 4 in (0, 3)) for doc_id, score in listed(scores))
 
 
@@ -62,7 +63,8 @@ def test_a_later_link_relies_on_an_earlier_one_only_as_far_as_it_generalises(spa
     random, insults = Random(3), [f"{number}zz" for number in range(100, 130)]
     marks = [(number, random.randrange(2), int(number % 3 == 0)) for number in range(900)]
     rows = [(number, " ".join(prose(random, 30) + random.sample(insults, rude))) for number, _, rude in marks]
-    labels = frame(spark, "doc_id bigint, noise int, rude int", marks[:800]).selectExpr("*", "noise AS echo", "rude AS toxic")
+    labels = frame(spark, "doc_id bigint, noise int, rude int", marks[:800])
+    labels = labels.selectExpr("*", "noise AS echo", "rude AS toxic")
     docs = documents(spark, [*rows, (900, "calm " * 100_000 + insults[0].upper() + "!")])
     chain = fit_toxicity_chain(docs, labels, ["noise", "rude", "echo", "toxic"])
     assert chain.links["toxic"].earlier[1] > 3 and abs(chain.links["echo"].earlier[0]) < 3

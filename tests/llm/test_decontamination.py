@@ -46,7 +46,8 @@ def test_overlaps_equal_brute_force(spark, monkeypatch, nothing_is_small, filter
     items = list(enumerate([*map(" ".join, items), None, ""]))
     expected = brute_force(docs, items)
     assert 30 < len({row[0] for row in expected}) < 100
-    assert sorted(listed(benchmark_overlaps(documents(spark, docs + docs[:20]), benchmark(spark, 2 * items)))) == expected
+    found = benchmark_overlaps(documents(spark, docs + docs[:20]), benchmark(spark, 2 * items))
+    assert sorted(listed(found)) == expected
 
 
 def test_a_reworded_question_is_caught_at_the_end_of_a_long_text(spark):

@@ -48,7 +48,8 @@ def test_each_stage_catches_its_own_case_and_leaves_clean_documents_alone(spark,
     clean, question = {key: prose(random, random.randint(150, 250)) for key in range(60)}, prose(random, 20)
     junk = {key: [f"{word.upper()}!!" for word in prose(random, 20)] * 9 for key in range(100, 130)}
     fresh = prose(random, 140)
-    planted = {200: clean[1], 201: edited(random, clean[2], 2), 202: fresh + clean[3][:51], 203: prose(random, 170) + question}
+    planted = {200: clean[1], 201: edited(random, clean[2], 2)}
+    planted |= {202: fresh + clean[3][:51], 203: prose(random, 170) + question}
     texts = {key: " ".join(words) for key, words in (clean | junk | planted).items()}
     source_dir = write_tables(
         tmp_path,

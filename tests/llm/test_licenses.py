@@ -47,7 +47,8 @@ def test_a_file_has_its_own_licence_or_that_of_the_nearest_licence_file_above(sp
 def test_cosines_equal_direct_computation_and_the_root_passes_its_licence_on(spark):
     templates = {"One": ["license to sail the sea"], "Two": ["license to fish the lake and the sea"]}
     notice = "license to fish fish the sea daily"
-    texts = [(name, text) for name, own in templates.items() for text in [*own, f"spdx license identifier {name.lower()}"]]
+    texts = [(name, own[0]) for name, own in templates.items()]
+    texts += [(name, f"spdx license identifier {name.lower()}") for name in templates]
 
     def vector(text: str) -> dict[str, float]:
         holders = {term: sum(term in other.split() for _, other in texts) for term in text.split()}

@@ -18,7 +18,7 @@ from studymart.llm.tokenizing import BatchEncoder
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import listed
 
-PARTS = [*" \n\t\r\x1c\x85   　", *"  aé漢😀7.ß", "'s", "the", "<|endoftext|>", "z" * 2100]
+PARTS = [*" \n\t\r\x1c\x85\u00a0\u2003\u2028\u3000", *"  aé漢😀7.ß", "'s", "the", "<|endoftext|>", "z" * 2100]
 
 
 @cache
@@ -91,7 +91,8 @@ def test_the_sample_is_packed_close_to_the_lower_bound(spark, sample_dir):
     ids = {row.doc_id: [*plain_ids(row.text), 2] for row in jobs.table(spark, sample_dir, "documents").collect()}
     pieces, tokens = jobs.packed_pieces(spark, sample_dir).collect(), sum(map(len, ids.values()))
     assert sum(row.length for row in pieces) == tokens
-    assert all(row.ids_crc32 == zlib.crc32(np.array(ids[row.doc_id][row.start :][: row.length], "<u4")) for row in pieces)
+    for row in pieces:
+        assert row.ids_crc32 == zlib.crc32(np.array(ids[row.doc_id][row.start :][: row.length], "<u4"))
     used = sequence_count([(row.sequence_id, row.offset, row.length) for row in pieces], 1024)
     assert used <= 1.01 * max(math.ceil(tokens / 1024), sum(row.length > 512 for row in pieces))
 

@@ -19,7 +19,7 @@ def brute_force(text: str | None) -> tuple:
 
 def test_counts_equal_brute_force(spark):
     random = Random(8)
-    parts = ["a", "b", "ab", "#", "<😀>", " ", " ", " ", "\n", "\n", "\r\n", "\t", " "]
+    parts = ["a", "b", "ab", "#", "<😀>", " ", " ", " ", "\n", "\n", "\r\n", "\t", "\u00a0"]
     texts = ["".join(random.choices(parts, k=random.randint(0, 90))) for _ in range(300)]
     rows = 2 * list(enumerate([*texts, *ODD_TEXTS, "a a a", "a a a a", "\n".join(prose(random, 150_000, 90))]))
     found = listed(apply_rules(documents(spark, rows)).select("doc_id", *COUNTS[:5]))
@@ -46,7 +46,7 @@ def test_each_kind_of_junk_breaks_its_own_rule(spark):
 
 
 def test_a_value_exactly_on_a_bound_passes(spark):
-    docs = documents(spark, [(symbols, "# " * symbols + "a " * (100 - symbols)) for symbols in (28, 29, 30)] + [(0, None)])
+    docs = documents(spark, [(count, "# " * count + "a " * (100 - count)) for count in (28, 29, 30)] + [(0, None)])
     verdicts = apply_rules(docs, [Rule("narrow", "n_symbols", per="n_words", least=0.29, most=0.29)])
     assert sorted(listed(verdicts.filter("kept").select("doc_id"))) == [(0,), (29,)]
     assert apply_rules(docs, []).filter("kept").count() == 4

@@ -24,15 +24,12 @@ def as_arrays(sequences: list[tuple[list[int], int]]) -> tuple[np.ndarray, np.nd
 @given(SEQUENCES, SEQUENCES)
 def test_matching_statistics_equal_brute_force(indexed, patterns):
     indexed = [*indexed, ([0, 1, 2, 3], 9)]
-    expected = [
-        max(
-            length
-            for length in range(len(pattern) - start + 1)
-            if not length or any(bytes(pattern[start:][:length]) in bytes(own) for own, owner in indexed if owner < limit)
-        )
-        for pattern, limit in patterns
-        for start in range(len(pattern))
-    ]
+
+    def longest_match(rest: bytes, limit: int) -> int:
+        allowed = [b"", *(bytes(own) for own, owner in indexed if owner < limit)]
+        return max(length for length in range(len(rest) + 1) if any(rest[:length] in own for own in allowed))
+
+    expected = [longest_match(bytes(pattern[at:]), limit) for pattern, limit in patterns for at in range(len(pattern))]
     assert FmIndex(*as_arrays(indexed)).matching_statistics(*as_arrays(patterns)).tolist() == expected
 
 

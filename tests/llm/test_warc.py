@@ -31,7 +31,8 @@ def pages(spark, rows: list[tuple]):
 
 
 def contents(spark, path) -> Counter:
-    return bag(resolve_revisits(read_records(spark, str(path))).select("page_id", "payload", "record_type", "refers_to"))
+    records = resolve_revisits(read_records(spark, str(path)))
+    return bag(records.select("page_id", "payload", "record_type", "refers_to"))
 
 
 def expected(min_bytes: int) -> Counter:

@@ -7,7 +7,7 @@ from studymart.llm.arrays import distinct_per_row, pack, ranges, row_sums, slice
 from studymart.llm.words import Words
 from tests.llm.corpus import words_of
 
-PARTS = st.sampled_from([" ", "\n", "\t", "a", "b", "\x00", "é", " ", "12345678", "x" * 31])
+PARTS = st.sampled_from([" ", "\n", "\t", "a", "b", "\x00", "é", "\u00a0", "12345678", "x" * 31])
 TEXTS = st.lists(st.none() | st.lists(PARTS, max_size=25).map("".join), max_size=6)
 
 
