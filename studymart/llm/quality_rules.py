@@ -53,7 +53,6 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("too_long", "n_words", most=100_000),
     Rule("word_length", "word_chars", per="n_words", least=3, most=10),
     Rule("symbols", "n_symbols", per="n_words", most=0.1),
     Rule("few_stop_words", "n_stop_words", per="n_words", least=0.06),

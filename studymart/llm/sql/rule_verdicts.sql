@@ -35,7 +35,6 @@ WITH split AS (
     SELECT *, concat_ws(',',
         CASE WHEN n_words < 50 THEN 'too_short' END,
         CASE WHEN n_repeat_words > 0.5 * n_words THEN 'repetitive' END,
-        CASE WHEN n_words > 100000 THEN 'too_long' END,
         CASE WHEN word_chars NOT BETWEEN 3 * n_words AND 10 * n_words THEN 'word_length' END,
         CASE WHEN n_symbols > 0.1 * n_words THEN 'symbols' END,
         CASE WHEN n_stop_words < 0.06 * n_words THEN 'few_stop_words' END,
