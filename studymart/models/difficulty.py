@@ -85,7 +85,8 @@ def calibrate_quizzes(
     points. Fitting stops when no level, slope or gain moves by ``tolerance``, as a share of the points.
     """
     tries = complete(attempts, "student_id", "quiz_id", "score", also=("attempt_number", "attempt_date")).distinct()
-    tries = lookup(tries, quizzes.select("quiz_id", "max_score"), ["quiz_id"], "left", hot=HotKeys(attempts, ["quiz_id"]))
+    hot_quizzes = HotKeys(attempts, ["quiz_id"])
+    tries = lookup(tries, quizzes.select("quiz_id", "max_score"), ["quiz_id"], "left", hot=hot_quizzes)
     practice = F.log(F.greatest("attempt_number", F.lit(1))).alias("practice")
     with _prepared(tries, score_share(), practice) as results:
         items, gain = _fit_items(results, tolerance, max_iterations)
@@ -150,7 +151,7 @@ def _fit_items(results: _Results, tolerance: float, max_iterations: int) -> tupl
         )
         fitted = stage(step.select(start.columns), folder=results.scratch)
         centre, spread = seen.get["centre"], (seen.get["square"] - seen.get["centre"] ** 2) ** 0.5
-        items = fitted.withColumns({"level": F.col("level") + centre * F.col("slope"), "slope": spread * F.col("slope")})
+        items = fitted.withColumns({"level": fitted.level + centre * fitted.slope, "slope": spread * fitted.slope})
         moved, gain = max(seen.get["moved"], abs(seen.get["gain"] - gain)), seen.get["gain"]
         log.debug("calibration moved by %g", moved)
         if moved < tolerance:

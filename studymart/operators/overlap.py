@@ -93,7 +93,8 @@ class Overlaps:
         neighbours = self._neighbours("array_distinct(array(position - 1, position & (position - 1)))")
         known = connected_components(found.union(links(neighbours)))
         items = self._bitmaps.join(known.toDF("item", "label"), "item", "left")
-        entries = self._entries(items.withColumn("label", F.coalesce("label", "item")), _needed(min_shared, min_jaccard_pct))
+        items = items.withColumn("label", F.coalesce("label", "item"))
+        entries = self._entries(items, _needed(min_shared, min_jaccard_pct))
         groups = entries.groupBy("member", "entry.label").count()
         largest = stage(groups.groupBy("member").agg(F.max_by("label", "count").alias("largest")))
         entry = F.col("entry").withField("in_largest", F.expr("entry.label = largest"))
@@ -171,7 +172,7 @@ class Overlaps:
         return " + ".join(f"bit_count({' & '.join(f'{bits}[{word}]' for bits in bitmaps)})" for word in self._words)
 
     def _entries(self, items: DataFrame, needed: str) -> DataFrame:
-        """Each item's row, as an ``entry`` under each member whose ``place`` among its busiest is at least ``needed``."""
+        """Each item as an ``entry`` under each member whose ``place`` among its busiest is at least ``needed``."""
         less_busy = (
             f"CASE WHEN bit div 64 < {word} THEN -1L WHEN bit div 64 > {word} THEN 0L"
             " ELSE shiftleft(-2L, int(bit % 64)) END"
@@ -192,16 +193,18 @@ class Overlaps:
         return self._scored(probes.join(self._bitmaps.select(item.alias("b"), "position"), "position"))
 
     def _meetings(self, probes: DataFrame, partners: DataFrame, condition: str) -> DataFrame:
-        """Pair a member's entries, as ``a`` and ``b``. The member is cut into blocks, so that no task gets all of it."""
+        """Pair a member's entries as ``a`` and ``b``, in blocks, so that no task gets the whole member."""
         blocks = F.ceil(F.col("load") / self._busy_above)
         left = probes.withColumn("block", F.pmod(F.xxhash64("entry.item"), blocks)).withColumnRenamed("entry", "a")
         every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
         right = partners.select("member", every_block, F.col("entry").alias("b"))
-        return left.repartition(partitions_for(left), "member", "block").join(right, ["member", "block"]).filter(condition)
+        spread = left.repartition(partitions_for(left), "member", "block")
+        return spread.join(right, ["member", "block"]).filter(condition)
 
     def _owned(self, probes: DataFrame, partners: DataFrame, condition: str) -> DataFrame:
         """The meetings that take place at the least busy member that the two items share."""
-        return self._meetings(probes, partners, f"({condition}) AND {self._common('a.bits', 'b.bits', 'less_busy')} = 0")
+        shared_later = self._common("a.bits", "b.bits", "less_busy")
+        return self._meetings(probes, partners, f"({condition}) AND {shared_later} = 0")
 
     def _scored(self, meetings: DataFrame, *carried: str) -> DataFrame:
         ends = "struct(a.size, a.item), struct(b.size, b.item)"

@@ -87,7 +87,8 @@ def _exchange_versions(draft: Draft, changes: DataFrame) -> None:
 
     def repoint(name: str, day: Column) -> None:
         moved = lookup(draft[name], moves, ["course_key"], "left", where=holds(day))
-        draft.replace(name, moved.withColumn("course_key", F.coalesce("new_key", "course_key")).select(draft[name].columns))
+        moved = moved.withColumn("course_key", F.coalesce("new_key", "course_key"))
+        draft.replace(name, moved.select(draft[name].columns))
 
     repoint(FACT.name, day_of_key("date_key"))
     repoint(quarantine_name(FACT.name), F.to_date("attempt_date"))

@@ -100,8 +100,8 @@ class ScanLog:
     def rows_read(self, path_part: str) -> list[int]:
         """The rows that each scan of such a path put out. A scan that never ran is left out."""
         found = []
-        for query_id in (query.executionId() for query in self._queries()):
-            for node in self._list(self._statuses().planGraph(query_id).allNodes()) if query_id > self._last_before else []:
+        for query_id in (query.executionId() for query in self._queries() if query.executionId() > self._last_before):
+            for node in self._list(self._statuses().planGraph(query_id).allNodes()):
                 if node.name().startswith("Scan parquet") and path_part in node.desc():
                     (metric,) = (metric for metric in self._list(node.metrics()) if "output rows" in metric.name())
                     value = self._statuses().executionMetrics(query_id).mkString(";")

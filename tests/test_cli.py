@@ -56,9 +56,12 @@ def test_a_warehouse_from_backfill_to_dashboard(spark, source_dir, tmp_path, cap
     assert cli.main(["stream", "facts", "--landing", str(tmp_path / "landing"), *sources, *warehouse]) == 0
     assert listed(store.read()["fact_quiz_attempt"].selectExpr("count(*)", "max(attempt_key)")) == [(2 * facts,) * 2]
 
-    version = store.read().version
-    assert cli.main(["repair", *sources, *warehouse, "--extracted-on", "2024-10-01", "--date", "2026-01-01"]) == 0
-    assert store.read().version == version
+    # This extract is in the history already. Offering it only puts its faulty rows into quarantine, and only once.
+    before = store.read()
+    for _ in range(2):
+        assert cli.main(["repair", *sources, *warehouse, "--extracted-on", "2024-10-01", "--date", "2026-01-01"]) == 0
+    assert store.read().version == before.version + 1
+    assert [name for name in before if store.read().folders(name) != before.folders(name)] == ["rejected_dim_course"]
     assert cli.main(["erase", *sources, *warehouse, "--into", str(tmp_path / "erased")]) == 0
     assert cli.main(["export", "--warehouse", str(tmp_path / "erased"), "--into", str(tmp_path / "mart")]) == 0
     assert facts < read_mart(spark, str(tmp_path / "mart")).count() <= 2 * facts

@@ -77,7 +77,8 @@ def test_no_file_of_the_new_location_holds_an_erased_student(spark, make_sources
     after = erase_students(before, staying, target)
 
     files = [pq.ParquetFile(path).read().to_pydict() for path in Path(target.root.path).rglob("*.parquet")]
-    assert {who for file in files for name in ("student_id", "student_key") for who in file.get(name, [])} == {2, 3, None}
+    named = {who for file in files for name in ("student_id", "student_key") for who in file.get(name, [])}
+    assert named == {2, 3, None}
     assert bag(after[FACT]) == bag(before[FACT].filter("student_key > 1"))
     again = erase_students(after, staying, TableStore(spark, str(tmp_path / "again")))
     assert {name: bag(rows) for name, rows in again.items()} == {name: bag(rows) for name, rows in after.items()}
@@ -93,8 +94,8 @@ def test_the_erasure_job_leaves_no_earlier_warehouse(spark, awkward_dir):
 
 def test_every_text_survives_the_export(monkeypatch, make_sources, store, tmp_path):
     # Names made up to trip a CSV writer or reader.
-    names = ["", " ", " a ", "\ta", '"', '""', 'a"b', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "a\r", "\r", "#a", "﻿a"]
-    names += ["null", "NULL", "\\N", "é", "é", "😀", "a\x00b", '",\n"']
+    names = ["", " ", " a ", "\ta", '"', '""', 'a"b', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "a\r", "\r", "#a"]
+    names += ["\ufeffa", "null", "NULL", "\\N", "e\u0301", "é", "😀", "a\x00b", '",\n"']
     edits = {
         "student": [(key, name, START) for key, name in enumerate(names)],
         "category": [(2, None), (3, "")],

@@ -61,7 +61,8 @@ def test_calibration_recovers_planted_parameters(spark, make_sources):
     again = 0.6 + slope * (ability[:, None] - hardness) + 0.1 * np.log(2) + random.normal(0, 0.06, size=(500, 30))
     retakers = [(who, quiz) for who, quiz in taken if shares[who, quiz] < 0.6]
     attempts = [row for row in attempts if row[0] != 0]
-    attempts += [attempt(who, quiz, score=round(again[who, quiz] * max_scores[quiz]), number=2) for who, quiz in retakers]
+    for who, quiz in retakers:
+        attempts.append(attempt(who, quiz, score=round(again[who, quiz] * max_scores[quiz]), number=2))
     odd_rows = [attempt(None), attempt(quiz_id=777), attempts[0]]
     quizzes = [(quiz_id, 1, "Knots", int(points)) for quiz_id, points in enumerate(max_scores)]
     sources = make_sources(quiz_attempt=attempts + odd_rows, quiz=quizzes)

@@ -104,8 +104,8 @@ def test_busy_members_with_random_halves_score_no_pair_twice(spark):
     holds = np.random.default_rng(0).random((20, items)) < 0.5
     halves = Overlaps(frame(spark, "who bigint, what bigint", np.argwhere(holds).tolist()), "who", "what")
     nothing_known = frame(spark, "item bigint, shared bigint, place int", [])
-    scored = halves.contenders(nothing_known, places, 2).selectExpr("count(*)", "count(DISTINCT item_1, item_2)").first()
-    assert scored[0] == scored[1] < items * (items - 1) / 2
+    scored = halves.contenders(nothing_known, places, 2)
+    assert scored.count() == scored.select("item_1", "item_2").distinct().count() < items * (items - 1) / 2
 
     shared = holds.T.astype(int) @ holds
     np.fill_diagonal(shared, 0)
