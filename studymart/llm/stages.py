@@ -26,10 +26,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut runs of 50 words that a smaller id also holds, and correct ``n_chars``. Documents that lose every word go."""
-    cut = cut_repeats(docs)
-    if "n_chars" not in docs.columns:
-        return cut
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut_repeats(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -51,13 +51,19 @@ def find_repeats(
     return _without_repeats(rows, "doc_id", min_words, block_bytes, hot_documents)
 
 
-def cut_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents, with all their columns, after ``find_repeats``. Those that lost every word are dropped."""
+def cut_repeats(docs: DataFrame, min_words: int = MIN_WORDS, length_column: str | None = None) -> DataFrame:
+    """The documents, with all their columns, after ``find_repeats``. Those that lost every word are dropped.
+
+    Where a text was cut, ``length_column`` gets its new number of characters.
+    """
     document = F.struct("*").withField("text", F.lit("")).alias("document")
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), document)
     cut = _without_repeats(rows, "document", min_words, BLOCK_BYTES, HOT_DOCUMENTS)
-    remaining = cut.filter("n_removed = 0 OR n_removed < n_words")
-    return remaining.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
+    restored = F.col("document").withField("text", F.col("text"))
+    if length_column:
+        length = F.when(F.col("n_removed") > 0, F.length("text").cast(docs.schema[length_column].dataType))
+        restored = restored.withField(length_column, length.otherwise(F.col("document")[length_column]))
+    return cut.filter("n_removed = 0 OR n_removed < n_words").select(restored.alias("document")).select("document.*")
 
 
 def _without_repeats(rows: DataFrame, carried: str, min_words: int, block_bytes: int, hot_documents: int) -> DataFrame:
