@@ -1,6 +1,7 @@
 """Gap-free integer keys, without passing the rows through one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,19 @@ def number_staged_rows(staged: DataFrame, name: str, start: int = 1, file_order:
     return placed.join(offsets, "_file").select(F.expr("_first_key + _index").alias(name), *staged.columns)
 
 
+def number_cached_rows(cached: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Number the rows of a persisted DataFrame, filtered or not, consecutively without writing them.
+
+    A lost partition is recomputed with the same rows, so it uses the same range of keys.
+    """
+    sizes = dict(cached.groupBy(F.spark_partition_id()).count().collect())
+    firsts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=start)
+    # The lower 33 bits of this id count the rows within a partition.
+    within = f"(monotonically_increasing_id() & {2**33 - 1})"
+    key = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[spark_partition_id()] + {within}")
+    return cached.select(key.alias(name), "*")
+
+
 def surrogate_keys(
     rows: DataFrame, name: str, order_by: Sequence[Column | str], start: int = 1, folder: OwnFolder | None = None
 ) -> DataFrame:

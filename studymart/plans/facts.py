@@ -4,6 +4,7 @@ Everything that depends only on the quiz is resolved first, among the smaller ta
 themselves are then joined twice, by quiz and by student, and need no global sort.
 """
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +14,7 @@ from studymart.functions.dates import date_key
 from studymart.functions.measures import threshold_flag
 from studymart.operators.history import is_empty_version
 from studymart.operators.joins import chain_join, lookup, star_join, union_all
-from studymart.operators.keys import number_staged_rows, surrogate_keys
+from studymart.operators.keys import number_cached_rows, number_staged_rows, surrogate_keys
 from studymart.operators.screening import ACCEPTED, REJECTED, SKIPPED, Screening
 from studymart.operators.skew import Profile
 from studymart.plans import receipts
@@ -138,19 +139,26 @@ def load_facts(
     return counts
 
 
-def append_facts(draft: Draft, delivery: Delivery, routes: DataFrame, sorted_keys: bool = False) -> LoadCounts:
+def append_facts(
+    draft: Draft, delivery: Delivery, routes: DataFrame, sorted_keys: bool = False, micro_batch: bool = False
+) -> LoadCounts:
     """Add attempts to the fact, continuing its keys, or to the skipped or rejected ones. No stored fact is read.
 
-    Raise UnbalancedLoad unless each attempt ends up in exactly one of the three.
+    The joins run once. Their result is staged, or for a ``micro_batch`` only cached, so that a stream writes
+    each row once. Raise UnbalancedLoad unless each attempt ends up in exactly one of the three tables.
     """
     last_key = draft.marks.get(_LAST_KEY, 0)
-    with ScratchScope():
-        screened = _stage_screened(draft, delivery, routes)
+    with ScratchScope(), ExitStack() as cleanup:
+        screened = _screened(draft, delivery, routes)
+        if micro_batch:
+            cleanup.callback(screened.persist().unpersist)
+        else:
+            screened = stage(screened, "status")
         facts = as_facts(screened.filter(F.col("status") == ACCEPTED))
         if sorted_keys:
             facts = surrogate_keys(facts, "attempt_key", ["date_key", *facts.columns], last_key + 1)
         else:
-            facts = number_staged_rows(facts, "attempt_key", last_key + 1)
+            facts = (number_cached_rows if micro_batch else number_staged_rows)(facts, "attempt_key", last_key + 1)
         facts, written = observed(facts, rows=F.count("*"))
         left_out = screened.filter(F.col("status") != ACCEPTED).drop("fingerprint")
         skipped = left_out.filter(F.col("status") == SKIPPED).select(*QUIZ_ATTEMPT.names, "reason")
@@ -167,13 +175,13 @@ def append_facts(draft: Draft, delivery: Delivery, routes: DataFrame, sorted_key
     return counts
 
 
-def _stage_screened(draft: Draft, delivery: Delivery, routes: DataFrame) -> DataFrame:
-    """Run the joins once, into separate files per status."""
+def _screened(draft: Draft, delivery: Delivery, routes: DataFrame) -> DataFrame:
+    """Every attempt with its ``status``, and just the columns that are stored anywhere."""
     labelled = screen_attempts(delivery.attempts, routes, draft["dim_student"], delivery.profile).labelled()
     # The fact does not keep the time of day, which is a good part of a row's bytes.
     began = F.when(F.col("status") != ACCEPTED, F.col("attempt_date")).alias("attempt_date")
     fingerprint = receipts.fingerprint().alias("fingerprint")
-    return stage(labelled.select(*_STAGED, began, "recorded_at", fingerprint, "reason", "status"), "status")
+    return labelled.select(*_STAGED, began, "recorded_at", fingerprint, "reason", "status")
 
 
 def with_course_version(warehouse: Tables) -> DataFrame:

@@ -11,7 +11,7 @@ from studymart.operators.filters import complete
 from studymart.plans.dimensions import load_calendar
 from studymart.plans.facts import append_facts
 from studymart.plans.links import with_course
-from studymart.plans.receipts import admit
+from studymart.plans.receipts import STREAM_FEED, admit
 from studymart.plans.schema import DIM_DATE, FACT
 from studymart.session import in_parallel
 from studymart.sources.scratch import ScratchScope, observed, scratch_folder, stage
@@ -29,7 +29,7 @@ def add_attempts(draft: Draft, attempts: DataFrame, routes: DataFrame, feed: str
         delivery = admit(draft, feed, attempts)
         loads = {
             DIM_DATE.name: partial(load_calendar, draft, delivery.span()),
-            FACT.name: partial(append_facts, draft, delivery, routes),
+            FACT.name: partial(append_facts, draft, delivery, routes, micro_batch=feed == STREAM_FEED),
         }
         in_parallel(draft.spark, loads)
 

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from studymart.operators.keys import fill_missing_keys, number_staged_rows, surrogate_keys
+from studymart.operators.keys import fill_missing_keys, number_cached_rows, number_staged_rows, surrogate_keys
 from studymart.operators.merge import changed_rows, insert_missing, update_matching, upsert
 from studymart.sources.scratch import stage
 from tests.support import frame, listed, setting
@@ -24,6 +24,14 @@ def test_a_large_group_of_copies_is_sorted_by_several_tasks(spark, nothing_is_sm
     assert sorted(row.key for row in numbered.collect()) == list(range(1, 4001))
 
 
+def test_cached_rows_are_numbered_without_gaps_even_after_the_cache_is_lost(spark):
+    cached = spark.range(1000, numPartitions=10).persist()
+    numbered = number_cached_rows(cached.filter("id >= 250 AND id % 3 = 0"), "key", start=5)
+    cached.unpersist(blocking=True)
+    assert sorted(row.key for row in numbered.collect()) == list(range(5, 255))
+    assert listed(number_cached_rows(cached.filter("id < 0"), "key")) == []
+
+
 def test_staged_rows_are_numbered_without_gaps_across_files(spark):
     with setting(spark, "spark.sql.files.maxRecordsPerFile", "70"):
         staged = stage(spark.range(1000, numPartitions=3))
