@@ -13,11 +13,11 @@ from studymart.llm import packing, warc
 from studymart.llm.decontamination import contamination
 from studymart.llm.jaccard_join import similar_groups
 from studymart.llm.quality_classifier import KEEP_FROM, fit_quality_model
-from studymart.llm.quality_rules import BASE_RULES, COUNTS, apply_rules
+from studymart.llm.quality_rules import BASE_RULES, apply_rules
 from studymart.llm.shingles import Similarity
 from studymart.llm.substring_dedup import find_repeats
 from studymart.llm.token_counts import PieceCounter, word_pieces_of
-from studymart.llm.toxicity import SEED_WORDS, fit_toxicity_chain, with_seeded_categories
+from studymart.llm.toxicity import SEED_WORDS, fit_toxicity_chain
 from studymart.llm.training import is_held_out
 from studymart.sources.scratch import scratch_folder, tidy
 
@@ -55,10 +55,9 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give every document its probability of being toxic, and of each kind of toxicity that precedes it in the chain."""
+    """Give every document its probability of being toxic, and of each kind of toxicity."""
     docs = table(spark, source_dir, "documents")
-    labels = with_seeded_categories(docs, training_labels(spark, source_dir))
-    chain = fit_toxicity_chain(docs, labels, [*SEED_WORDS, "toxic"])
+    chain = fit_toxicity_chain(docs, training_labels(spark, source_dir), ["toxic"], SEED_WORDS)
     return docs.select("doc_id", chain.score(F.col("text")).alias("scores")).select(
         "doc_id",
         is_held_out(F.col("doc_id")).alias("held_out"),
@@ -116,7 +115,8 @@ def rule_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure every document and apply the quality rules, telling the two basic ones apart."""
     base_failed = F.arrays_overlap("broken_rules", F.lit([rule.name for rule in BASE_RULES])).alias("base_failed")
     verdicts = apply_rules(table(spark, source_dir, "documents"))
-    return verdicts.select("doc_id", *COUNTS[:5], base_failed, "kept", F.array_join("broken_rules", ",").alias("reasons"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return verdicts.select("doc_id", *counts, base_failed, "kept", F.array_join("broken_rules", ",").alias("reasons"))
 
 
 JOBS = {

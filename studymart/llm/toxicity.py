@@ -72,27 +72,25 @@ class ToxicityChain:
         return toxicity(valid_text(text))
 
 
-def with_seeded_categories(
-    docs: DataFrame, labels: DataFrame, seeds: Mapping[str, Sequence[str]] = SEED_WORDS
-) -> DataFrame:
-    """Weak category labels where only ``toxic`` is known: a toxic text is in the categories whose seeds it has."""
-    marks = {
-        name: F.coalesce(F.col("text").rlike(rf"(?i)\b(?:{'|'.join(map(re.escape, words))})\b"), F.lit(False))
-        for name, words in seeds.items()
-    }
-    known = labels.select("doc_id", F.col("toxic").cast("boolean"))
-    marked = docs.select("doc_id", *(mark.alias(name) for name, mark in marks.items())).join(known, "doc_id")
-    return marked.withColumns({name: F.col(name) & F.col("toxic") for name in seeds})
-
-
 def fit_toxicity_chain(
-    docs: DataFrame, labels: DataFrame, categories: Sequence[str], folds: int = 4, bound: SampleBound = SampleBound()
+    docs: DataFrame,
+    labels: DataFrame,
+    categories: Sequence[str],
+    seeds: Mapping[str, Sequence[str]] | None = None,
+    folds: int = 4,
+    bound: SampleBound = SampleBound(),
 ) -> ToxicityChain:
-    """Learn the 0/1 columns ``categories`` of ``labels``, in that order, from the ``labelled_sample`` within ``bound``.
+    """Learn the 0/1 columns ``categories`` of ``labels``, in order, from the ``labelled_sample`` within ``bound``.
 
-    Put the broadest category last. A category without any positive example gets a low constant probability.
+    Put the broadest category last. Where finer labels are lacking, ``seeds`` adds weakly labelled categories
+    at the head of the chain: a text of the broadest category is in those whose seed words it holds.
+    A category without any positive example gets a low constant probability.
     """
     sample = labelled_sample(docs.select("doc_id", valid_text("text").alias("text")), labels, list(categories), bound)
+    if seeds:
+        patterns = (rf"(?i)\b(?:{'|'.join(map(re.escape, words))})\b" for words in seeds.values())
+        marks = (((F.element_at("targets", -1) == 1) & F.col("text").rlike(seed)).cast("int") for seed in patterns)
+        sample, categories = sample.withColumn("targets", F.concat(F.array(*marks), "targets")), [*seeds, *categories]
     examples = sample.mapInArrow(_examples, "draw long, targets array<int>, terms binary").toArrow().sort_by("draw")
     targets = pc.list_flatten(examples["targets"]).to_numpy().reshape(len(examples), len(categories))
     terms, offsets = unpack(examples["terms"], np.uint32)
