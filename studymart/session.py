@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A class loader per session makes every generated class slower to compile, and no job adds classes of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes a plan anew at each adaptive step, even with nobody to look at it.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
