@@ -5,15 +5,14 @@ written to the shared checkpoint folder, which keeps plans short and lets a lost
 be redone from the last write.
 """
 
-from itertools import count
+from itertools import count, cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.operators.joins import RepeatedLookup, lookup, union_all
-from studymart.operators.skew import HotKeys
-from studymart.sources.files import OwnFolder
-from studymart.sources.scratch import observed, scratch_folder, stage
+from studymart.operators.skew import HotKeys, stage_compactly
+from studymart.sources.scratch import observed, scratch_folder, stage, tidy
 
 ITERATIONS_PER_WRITE = 4
 LEVELS_PER_MERGE = 16
@@ -71,24 +70,24 @@ def _transitions(nodes: DataFrame, node_count: int, edges: DataFrame, pool: int)
     return union_all([links, to_pool, pool_to_itself])
 
 
+@tidy
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of an undirected graph with the smallest node of its ``component``.
 
     Alternates large-star and small-star steps (Kiveris et al., 2014), which needs a number of
-    iterations that grows with the logarithm of a chain's length, not with the length.
+    iterations that grows with the logarithm of a chain's length, not with the length. The links
+    are final once a step of each kind, one after the other, has moved none.
     """
-    with scratch_folder(edges.sparkSession, "components") as scratch:
-        links = edges.filter("src != dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
-        links, moved = stage(links, folder=scratch), True
-        while moved:
-            links, moved_by_large = _star_step(links, "low", "high", "coalesce(lowest, low)", scratch)
-            links, moved_by_small = _star_step(links, "high", "if(low = lowest, high, low)", "lowest", scratch)
-            moved = moved_by_large or moved_by_small
-        members = links.selectExpr("explode(array(high, low)) AS node", "low AS component")
-        return stage(members.distinct())
-
-
-def _star_step(links: DataFrame, centre: str, high: str, low: str, scratch: OwnFolder) -> tuple[DataFrame, bool]:
+    links = edges.filter("src != dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
+    steps = cycle([("low", "high", "coalesce(lowest, low)"), ("high", "if(low = lowest, high, low)", "lowest")])
+    links, still = stage(links), 0
+    while still < 2:
+        links, moved = _star_step(links, *next(steps))
+        still = 0 if moved else still + 1
+    return stage_compactly(links.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct())
+
+
+def _star_step(links: DataFrame, centre: str, high: str, low: str) -> tuple[DataFrame, bool]:
     """Rewire each link, given the ``lowest`` neighbour below its ``centre`` end. Also say whether any link moved."""
     lowest = links.groupBy(F.col("high").alias(centre)).agg(F.min("low").alias("lowest"))
     rewired = (
@@ -98,7 +97,7 @@ def _star_step(links: DataFrame, centre: str, high: str, low: str, scratch: OwnF
         .agg(F.max("moved").alias("moved"))
     )
     merged, seen = observed(rewired, moved=F.count_if("moved"))
-    return stage(merged.drop("moved"), folder=scratch), seen.get["moved"] > 0
+    return stage_compactly(merged.drop("moved")), seen.get["moved"] > 0
 
 
 def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:

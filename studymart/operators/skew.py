@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from studymart.sources.files import plan_inputs, rows_in_footers
+from studymart.sources.scratch import stage
 
 # A key outside the busiest thousand holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -18,6 +19,7 @@ MIN_SAMPLE_FRACTION = 1e-4
 MAX_EXPANSION = 8
 
 _MAX_FOOTERS = 32
+_INPUT_BYTES_PER_FILE = 1 << 20
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
 
 
@@ -46,7 +48,7 @@ def fits_in_memory(small: DataFrame) -> bool:
         size = fixed * count
     else:
         width = " + ".join([f"{fixed}L", *(f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying)])
-        size = small.coalesce(1).selectExpr(f"sum({width})").first()[0] or 0
+        size = small.selectExpr(f"sum({width})").first()[0] or 0
     return size <= MAX_EXPANSION * small.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
@@ -57,6 +59,13 @@ def partitions_for(rows: DataFrame) -> int:
     return min(partitions, spark.sparkContext.defaultParallelism) if is_small(rows) else partitions
 
 
+def stage_compactly(rows: DataFrame) -> DataFrame:
+    """``stage`` for unordered rows not much larger than their inputs: a small result is not strewn over many files."""
+    spark = rows.sparkSession
+    files = max(spark.sparkContext.defaultParallelism, scanned_bytes(rows) // _INPUT_BYTES_PER_FILE)
+    return stage(rows.coalesce(files) if files < int(spark.conf.get("spark.sql.shuffle.partitions")) else rows)
+
+
 def _sample_fraction(rows: DataFrame) -> float:
     wanted = partitions_for(rows) * SAMPLE_BYTES_PER_PARTITION / max(scanned_bytes(rows), 1)
     return min(1.0, max(MIN_SAMPLE_FRACTION, wanted))
