@@ -27,6 +27,7 @@ from studymart.llm.blocks import Blocks
 from studymart.llm.shingles import ShingleSets, Similarity, Tile
 from studymart.operators.graph import connected_components
 from studymart.operators.joins import lookup
+from studymart.operators.skew import stage_compactly
 from studymart.session import default_settings
 from studymart.sources.scratch import ScratchScope, observed, stage, tidy
 
@@ -35,6 +36,8 @@ TILE_BYTES = 2 << 20
 
 # What a text weighs in a tile besides its bytes, which also limits the number of short texts in one.
 _BYTES_PER_TEXT = 256
+# A neighbourhood whose texts each attend no more meetings than this is not worth breaking up.
+_TOLERATED_MOVES = 4
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SETS = pa.schema(
     {
@@ -66,7 +69,7 @@ def similar_pairs(
         join = _Join(docs, similarity, tile_bytes)
         placed = join.tiles(join.unchained(join.neighbours))
         links = join.compare(_all_meetings(placed), _links, "doc_id long, other_id long, jaccard double")
-        return SimilarPairs(scope.keep(stage(join.members())), scope.keep(stage(links.distinct())))
+        return SimilarPairs(scope.keep(join.members()), scope.keep(stage(links.distinct())))
 
 
 @tidy
@@ -81,18 +84,19 @@ def similar_groups(
     join = _Join(docs, similarity, tile_bytes)
     connect = partial(join.compare, task=_connections, schema="src long, dst long")
     placed = join.tiles(join.neighbours)
-    edges = stage(connect(_chained_meetings(placed)))
-    components = edges.selectExpr("src AS node", "dst AS component")
-    if join.has_split_neighbourhood:
+    edges = connect(_chained_meetings(placed))
+    if not join.has_split_neighbourhood:
+        components = stage(edges)
+    else:
         known = connected_components(edges)
         split = join.neighbours.filter("is_split").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        split = stage(split.withColumn("label", F.coalesce("component", "doc_id")).drop("component", "party"))
+        split = stage_compactly(split.withColumn("label", F.coalesce("component", "doc_id")).drop("component", "party"))
         parties = split.groupBy("label").agg((F.sum("weight") > tile_bytes).alias("is_large"))
         party = F.expr("if(is_large, string(label), '')")
         placed = join.tiles(join.unchained(lookup(split, parties, ["label"]).withColumn("party", party)))
         more = connect(_all_meetings(placed))
         components = connected_components(more.union(known.select("node", "component")))
-    labelled = lookup(stage(join.members()), components.toDF("representative", "component"), ["representative"], "left")
+    labelled = lookup(join.members(), components.toDF("representative", "component"), ["representative"], "left")
     return labelled.select("doc_id", "n_shingles", F.coalesce("component", "representative").alias("component_id"))
 
 
@@ -123,16 +127,16 @@ class _Join:
             self._sets = stage(sets.withColumn("weight", F.octet_length("text").cast("long") + _BYTES_PER_TEXT))
         first = F.min_by(F.struct("doc_id", "n_shingles", "weight", "rarest"), "doc_id").alias("first")
         classes = self._sets.dropna(subset="digest").groupBy("digest").agg(first)
-        self._classes = stage(classes.select("digest", "first.*"))
+        self._classes = stage_compactly(classes.select("digest", "first.*"))
         neighbours, seen = observed(self._neighbours(), split=F.count_if("is_split"))
-        self.neighbours = stage(neighbours)
+        self.neighbours = stage_compactly(neighbours)
         self.has_split_neighbourhood = seen.get["split"] > 0
 
     def members(self) -> DataFrame:
         sets = self._sets.select("doc_id", "n_shingles", "digest")
         alone = sets.filter("digest IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("representative"))
         firsts = self._classes.select("digest", F.col("doc_id").alias("representative"))
-        return alone.unionByName(lookup(sets.dropna(subset="digest"), firsts, ["digest"]).drop("digest"))
+        return stage_compactly(alone.union(lookup(sets.dropna(subset="digest"), firsts, ["digest"]).drop("digest")))
 
     def _neighbours(self) -> DataFrame:
         """The representatives that may have a link, each with its own id as ``label`` and in no ``party``."""
@@ -140,7 +144,7 @@ class _Join:
         hubs = holders.groupBy("shingle").agg(F.min("src").alias("dst"), F.count("*").alias("holders"))
         edges = lookup(holders, hubs.filter("holders > 1"), ["shingle"]).select("src", "dst").distinct()
         found = connected_components(edges).selectExpr("node AS doc_id", "string(component) AS neighbourhood")
-        found = stage(found.join(self._classes.select("doc_id", "n_shingles", "weight"), "doc_id"))
+        found = stage_compactly(found.join(self._classes.select("doc_id", "n_shingles", "weight"), "doc_id"))
         sizes = found.groupBy("neighbourhood").agg((F.sum("weight") > self._tile_bytes).alias("is_split"))
         return lookup(found, sizes, ["neighbourhood"]).withColumns({"label": F.col("doc_id"), "party": F.lit("")})
 
@@ -154,21 +158,27 @@ class _Join:
         one_party = "min(nullif(party, '')) <=> max(nullif(party, ''))"
         travelling = f"sum(if(party = '', weight, 0)) + if({one_party}, 0, sum(weight))"
         cost = F.expr(f"sum(weight) * (1 + ({travelling}) / {self._tile_bytes}) AS cost")
+        total = F.sum("weight").alias("total")
+        whole = neighbours.filter("is_split").groupBy("neighbourhood").agg(cost, total)
+        whole, seen = observed(whole.filter(f"cost > {_TOLERATED_MOVES} * total"), costly=F.count("*"))
+        whole = stage_compactly(whole.drop("total"))
+        if not seen.get["costly"]:
+            return neighbours
+
         rarest = self._classes.select("doc_id", F.explode("rarest").alias("shingle"))
-        holders = stage(neighbours.filter("is_split").join(rarest, "doc_id"))
+        holders = stage_compactly(lookup(neighbours, whole, ["neighbourhood"], "left_semi").join(rarest, "doc_id"))
         who = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "doc_id")) for seed in (1, 2))).alias("who")
         apart = (F.min("label") != F.max("label")).alias("apart")
-        circles = holders.groupBy("neighbourhood", "shingle").agg(who, apart, cost, F.sum("weight").alias("total"))
+        circles = holders.groupBy("neighbourhood", "shingle").agg(who, apart, cost, total)
         circles = circles.filter("apart").groupBy("neighbourhood", "who", "cost", "total")
-        circles = stage(circles.agg(F.min("shingle").alias("shingle")))
+        circles = stage_compactly(circles.agg(F.min("shingle").alias("shingle")))
 
-        whole = neighbours.filter("is_split").groupBy("neighbourhood").agg(cost)
         savings = whole.union(circles.select("neighbourhood", -F.col("cost"))).groupBy("neighbourhood")
-        chains = stage(savings.agg(F.sum("cost").alias("saved")).filter("saved > 0"))
+        chains = stage_compactly(savings.agg(F.sum("cost").alias("saved")).filter("saved > 0"))
         circles = lookup(circles, chains, ["neighbourhood"], "left_semi").select("shingle", "total")
         renamed = {"neighbourhood": F.format_string("#%d", "shingle"), "is_split": F.col("total") > self._tile_bytes}
         pieces = lookup(holders, circles, ["shingle"]).withColumns(renamed).select(neighbours.columns)
-        return stage(lookup(neighbours, chains, ["neighbourhood"], "left_anti").union(pieces))
+        return stage_compactly(lookup(neighbours, chains, ["neighbourhood"], "left_anti").union(pieces))
 
     def tiles(self, neighbours: DataFrame) -> DataFrame:
         """Give each set a size ``band`` and one of that band's ``slots``. A ``party`` gets tiles of its own.
@@ -181,7 +191,7 @@ class _Join:
         if not self.has_split_neighbourhood:
             return banded.withColumns({"slots": F.lit(1), "slot": F.lit(0)})
         slots = banded.groupBy(_BAND).agg(F.ceil(F.sum("weight") / self._tile_bytes).alias("slots"))
-        return stage(lookup(banded, slots, _BAND).withColumn("slot", F.pmod(F.xxhash64("doc_id"), "slots")))
+        return stage_compactly(lookup(banded, slots, _BAND).withColumn("slot", F.pmod(F.xxhash64("doc_id"), "slots")))
 
     def compare(self, meetings: DataFrame, task, schema: str) -> DataFrame:
         """Run ``task`` on the texts of each meeting of one tile or two."""
@@ -215,7 +225,7 @@ def _all_meetings(placed: DataFrame) -> DataFrame:
     opponents = parties.join(nearby, ["neighbourhood", "band"]).filter("party = '' OR party != other_party")
     meeting = F.concat_ws("/", F.least("tile", "other"), F.greatest("tile", "other"))
     side = F.expr("CASE WHEN tile < other THEN -1 WHEN tile > other THEN 1 ELSE 0 END")
-    return lookup(placed, stage(opponents), _BAND).withColumns({"meeting": meeting, "side": side})
+    return lookup(placed, stage_compactly(opponents), _BAND).withColumns({"meeting": meeting, "side": side})
 
 
 class _BlockSets(ShingleSets):
