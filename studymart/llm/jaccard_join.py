@@ -13,6 +13,7 @@ and rows that repeat an id count once, with the greatest of their texts.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -26,7 +27,7 @@ from studymart.llm.arrays import row_sums, run_offsets
 from studymart.llm.blocks import Blocks
 from studymart.llm.shingles import ShingleSets, Similarity, Tile
 from studymart.operators.graph import connected_components
-from studymart.operators.joins import lookup
+from studymart.operators.joins import lookup, union_all
 from studymart.operators.skew import stage_compactly
 from studymart.session import default_settings
 from studymart.sources.scratch import ScratchScope, observed, stage, tidy
@@ -43,6 +44,7 @@ _SETS = pa.schema(
     {
         "doc_id": pa.int64(),
         "n_shingles": pa.int64(),
+        "n_unique": pa.int64(),
         "digest": pa.binary(),
         "rarest": pa.list_(pa.int64()),
         "text": pa.string(),
@@ -78,8 +80,8 @@ def similar_groups(
 ) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles`` and the smallest id that it reaches by links, ``component_id``.
 
-    Each tile first meets only the next one, which in linear time connects most of a large group of near
-    copies. The full meeting of tiles that follows leaves out the pairs within such a group.
+    Each tile first meets only the next one and its neighbourhood's centre, which in linear time connects most
+    of a large group of near copies. The full meeting of tiles that follows leaves out the pairs within such a group.
     """
     join = _Join(docs, similarity, tile_bytes)
     connect = partial(join.compare, task=_connections, schema="src long, dst long")
@@ -90,9 +92,9 @@ def similar_groups(
     else:
         known = connected_components(edges)
         split = join.neighbours.filter("is_split").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        split = stage_compactly(split.withColumn("label", F.coalesce("component", "doc_id")).drop("component", "party"))
+        split = stage_compactly(split.withColumn("label", F.coalesce("component", "doc_id")).drop("component"))
         parties = split.groupBy("label").agg((F.sum("weight") > tile_bytes).alias("is_large"))
-        party = F.expr("if(is_large, string(label), '')")
+        party = F.expr("if(is_large, string(label), party)")
         placed = join.tiles(join.unchained(lookup(split, parties, ["label"]).withColumn("party", party)))
         more = connect(_all_meetings(placed))
         components = connected_components(more.union(known.select("node", "component")))
@@ -111,8 +113,9 @@ def drop_similar(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> D
 class _Join:
     """The staged sets and neighbourhoods of one corpus.
 
-    A representative's ``label`` names what it is known to be connected with. Where one label outweighs a
-    tile, its holders form a ``party``, whose members never need to meet. All others have the empty party.
+    A representative's ``label`` names what it is known to be connected with. The members of a ``party`` never
+    need to meet: they hold one label that outweighs a tile, or each has so many shingles of its own that it can
+    be similar only to a smaller set. All others have the empty party.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity, tile_bytes: int):
@@ -121,11 +124,11 @@ class _Join:
         sets = Blocks(rows).with_frequencies(
             partial(_BlockSets, shingle_words=similarity.shingle_words),
             partial(_describe, similarity=similarity),
-            "doc_id long, n_shingles long, digest binary, rarest array<long>, text string",
+            "doc_id long, n_shingles long, n_unique long, digest binary, rarest array<long>, text string",
         )
         with default_settings(docs.sparkSession, _FREE_SHUFFLES):
             self._sets = stage(sets.withColumn("weight", F.octet_length("text").cast("long") + _BYTES_PER_TEXT))
-        first = F.min_by(F.struct("doc_id", "n_shingles", "weight", "rarest"), "doc_id").alias("first")
+        first = F.min_by(F.struct("doc_id", "n_shingles", "n_unique", "weight", "rarest"), "doc_id").alias("first")
         classes = self._sets.dropna(subset="digest").groupBy("digest").agg(first)
         self._classes = stage_compactly(classes.select("digest", "first.*"))
         neighbours, seen = observed(self._neighbours(), split=F.count_if("is_split"))
@@ -139,14 +142,21 @@ class _Join:
         return stage_compactly(alone.union(lookup(sets.dropna(subset="digest"), firsts, ["digest"]).drop("digest")))
 
     def _neighbours(self) -> DataFrame:
-        """The representatives that may have a link, each with its own id as ``label`` and in no ``party``."""
+        """The representatives that may have a link. A neighbourhood's ``centre`` has the least share of its own."""
         holders = self._classes.select(F.col("doc_id").alias("src"), F.explode("rarest").alias("shingle"))
         hubs = holders.groupBy("shingle").agg(F.min("src").alias("dst"), F.count("*").alias("holders"))
-        edges = lookup(holders, hubs.filter("holders > 1"), ["shingle"]).select("src", "dst").distinct()
-        found = connected_components(edges).selectExpr("node AS doc_id", "string(component) AS neighbourhood")
-        found = stage_compactly(found.join(self._classes.select("doc_id", "n_shingles", "weight"), "doc_id"))
-        sizes = found.groupBy("neighbourhood").agg((F.sum("weight") > self._tile_bytes).alias("is_split"))
-        return lookup(found, sizes, ["neighbourhood"]).withColumns({"label": F.col("doc_id"), "party": F.lit("")})
+        edges = lookup(holders, stage_compactly(hubs.filter("holders > 1")), ["shingle"]).select("src", "dst")
+        found = connected_components(edges.distinct()).selectExpr("node AS doc_id", "string(component) neighbourhood")
+        found = stage_compactly(found.join(self._classes.drop("digest", "rarest"), "doc_id"))
+        outlines = found.groupBy("neighbourhood").agg(
+            (F.sum("weight") > self._tile_bytes).alias("is_split"),
+            F.min(F.struct(F.col("n_unique") / F.col("n_shingles"), "doc_id", "n_shingles")).alias("centre"),
+        )
+        # Similar sets share at least 2t / (1 + t) of the smaller one.
+        numerator, denominator = self._similarity.ratio
+        distant = f"(n_shingles - n_unique) * {numerator + denominator} < n_shingles * {2 * numerator}"
+        party = F.expr(f"if(is_split AND {distant}, 'distant', '')")
+        return lookup(found, outlines, ["neighbourhood"]).withColumns({"label": F.col("doc_id"), "party": party})
 
     def unchained(self, neighbours: DataFrame) -> DataFrame:
         """Where it moves fewer bytes, replace a neighbourhood by one for the holders of each of its rare shingles.
@@ -193,7 +203,7 @@ class _Join:
         slots = banded.groupBy(_BAND).agg(F.ceil(F.sum("weight") / self._tile_bytes).alias("slots"))
         return stage_compactly(lookup(banded, slots, _BAND).withColumn("slot", F.pmod(F.xxhash64("doc_id"), "slots")))
 
-    def compare(self, meetings: DataFrame, task, schema: str) -> DataFrame:
+    def compare(self, meetings: DataFrame, task: Callable[[Tile, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run ``task`` on the texts of each meeting of one tile or two."""
         similarity = self._similarity
 
@@ -207,10 +217,11 @@ class _Join:
 
 
 def _chained_meetings(placed: DataFrame) -> DataFrame:
-    """Each tile together with the next one of its band."""
+    """Each tile together with the next one of its band, and with the centre, of which its texts may be variants."""
     link = F.expr("explode(sequence(greatest(slot - 1, 0), greatest(least(slot, slots - 2), 0))) AS link")
-    meeting = F.concat_ws(":", *_BAND, "link")
-    return placed.select("*", link).withColumns({"meeting": meeting, "side": F.lit(0)})
+    chained = placed.select("*", link).withColumn("meeting", F.concat_ws(":", *_BAND, "link"))
+    centres = chained.filter("is_split").select("centre.doc_id", "centre.n_shingles", "meeting").distinct()
+    return union_all([chained, centres.withColumn("label", F.col("doc_id"))]).withColumn("side", F.lit(0))
 
 
 def _all_meetings(placed: DataFrame) -> DataFrame:
@@ -245,7 +256,7 @@ def _describe(sets: _BlockSets, levels: np.ndarray, similarity: Similarity) -> p
         digests[doc] = xxhash.xxh3_128_digest(shingles)
         rarest[doc] = shingles[by_rarity[unique[doc] : prefix[doc]]].view(np.int64)
     texts = sets.docs["text"].take(pa.array(np.arange(len(alone)), mask=alone))
-    return pa.table([sets.docs["doc_id"], sets.sizes, digests, rarest, texts], _SETS)
+    return pa.table([sets.docs["doc_id"], sets.sizes, unique, digests, rarest, texts], _SETS)
 
 
 def _connections(tile: Tile, rows: pa.Table) -> pa.Table:

@@ -76,12 +76,22 @@ def test_signatures_and_labels_leave_a_tile_few_intersections(monkeypatch):
     assert len(intersections) == 199
 
 
-@pytest.mark.parametrize("shape, moves_per_text", [("chain", 22), ("near copies", 2)])
-def test_a_group_of_a_hundred_tiles_takes_linear_work(spark, monkeypatch, shape, moves_per_text):
-    """A text attends two chained meetings, and in a chain one more for each of the 20 shingles of its prefix."""
+@pytest.mark.parametrize(
+    "shape, moves_per_text, components", [("chain", 23, 1), ("variants", 3, 1), ("templated", 3, 3000)]
+)
+def test_a_group_of_a_hundred_tiles_takes_linear_work(spark, monkeypatch, shape, moves_per_text, components):
+    """A text attends two chained meetings, and in a chain one more for each of the 20 shingles of its prefix.
+
+    The centre adds less than one move per text. Variants are similar to their original but seldom to each
+    other, and templated texts share most of their words without being similar.
+    """
     random, count, moved, compare = Random(7), 3000, [], jaccard_join._Join.compare
     words = prose(random, 5 * count + 100)
-    texts = [words[5 * step :][:100] if shape == "chain" else edited(random, words[:100], 1) for step in range(count)]
+    texts = {
+        "chain": [words[5 * step :][:100] for step in range(count)],
+        "variants": [edited(random, words[:100], 2 * (step != 1234)) for step in range(count)],
+        "templated": [words[:85] + prose(random, 15) for _ in range(count)],
+    }[shape]
 
     def counting(join, meetings, **arguments):
         moved.append(meetings.count())
@@ -89,7 +99,7 @@ def test_a_group_of_a_hundred_tiles_takes_linear_work(spark, monkeypatch, shape,
 
     monkeypatch.setattr(jaccard_join._Join, "compare", counting)
     groups = similar_groups(documents(spark, list(enumerate(map(" ".join, texts)))), tile_bytes=25_000)
-    assert bag(groups.select("component_id")) == {(0,): count}
+    assert bag(groups.select("component_id")) == {(first,): count // components for first in range(components)}
     assert sum(moved) <= moves_per_text * count
 
 
