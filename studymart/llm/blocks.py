@@ -22,6 +22,15 @@ def frequency_level(documents: np.ndarray | int) -> np.ndarray:
     return np.ceil(_LEVELS_PER_DOUBLING * np.log2(documents)).astype(np.uint8)
 
 
+def deal(rows: DataFrame, key: str, groups: int, most_per_task: int = 8) -> DataFrame:
+    """Shuffle rows for grouping by an int ``key`` below ``groups``, dealing the groups out to tasks in turn.
+
+    Hashing would give some tasks several times their share. There are enough tasks however the session is set up.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(max(min(groups, partitions), math.ceil(groups / most_per_task)), key)
+
+
 class Keyed(Protocol):
     """A parsed block. ``keys`` has the distinct 64-bit hashes of each document, one document after the other."""
 
@@ -39,7 +48,7 @@ class Blocks:
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
         self.count = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
         block = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), self.count)
-        self._rows = docs.withColumn("block", block).repartition("block")
+        self._rows = deal(docs.withColumn("block", block.cast("int")), "block", self.count)
 
     def meet(
         self, other: DataFrame, combine: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
@@ -49,7 +58,8 @@ class Blocks:
         def in_order(block: pa.Table, rows: pa.Table) -> pa.Table:
             return combine(_ordered(block), rows)
 
-        return self._rows.groupBy("block").cogroup(other.groupBy("block")).applyInArrow(in_order, schema)
+        theirs = deal(other, "block", self.count).groupBy("block")
+        return self._rows.groupBy("block").cogroup(theirs).applyInArrow(in_order, schema)
 
     def with_frequencies[Parsed: Keyed](
         self, parse: Callable[[pa.Table], Parsed], use: Callable[[Parsed, np.ndarray], pa.Table], schema: str
@@ -65,7 +75,7 @@ class Blocks:
 
         def announce(block: pa.Table) -> pa.Table:
             keys, counts = np.unique(parse(_ordered(block)).keys, return_counts=True)
-            bucket = ((keys >> 32) * buckets >> 32).astype(np.int64)
+            bucket = ((keys >> 32) * buckets >> 32).astype(np.int32)
             runs = run_offsets(bucket)
             return pa.table(
                 {
@@ -81,9 +91,9 @@ class Blocks:
             parsed, levels = parse(block), unpack(answers.sort_by("bucket")["levels"])[0]
             return use(parsed, levels[np.unique(parsed.keys, return_inverse=True)[1]])
 
-        sent = self._rows.groupBy("block").applyInArrow(announce, "bucket long, block long, tags binary, counts binary")
-        answers = sent.groupBy("bucket").applyInArrow(_add_up, "bucket long, block long, levels binary")
-        return self.meet(answers, receive, schema)
+        sent = self._rows.groupBy("block").applyInArrow(announce, "bucket int, block int, tags binary, counts binary")
+        by_bucket = deal(sent, "bucket", buckets).groupBy("bucket")
+        return self.meet(by_bucket.applyInArrow(_add_up, "bucket int, block int, levels binary"), receive, schema)
 
 
 def _ordered(block: pa.Table) -> pa.Table:

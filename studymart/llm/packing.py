@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from studymart.llm.arrays import offsets_of, pack, ranges, rows_of, slices_by_size
+from studymart.llm.blocks import deal
 from studymart.llm.tokenizing import BatchEncoder
 from studymart.llm.words import valid_text
 
@@ -73,14 +74,16 @@ def place_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
 
-    def place(shard: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    def place(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         sequences, offsets = fill_sequences(rows["length"].to_pylist(), capacity)
-        rows = rows.append_column("sequence_id", pa.array(sequences * shards + shard[0].as_py()))
-        return rows.append_column("offset", pa.array(offsets))
+        numbers = pa.array(sequences * shards + rows["sequence_id"].to_numpy())
+        return rows.drop("sequence_id").append_column("sequence_id", numbers).append_column("offset", pa.array(offsets))
 
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
-    return pieces.groupBy(F.pmod(F.xxhash64("doc_id", "piece", "length"), shards)).applyInArrow(place, schema)
+    # A shard is named by the id of its first sequence.
+    sharded = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece", "length"), shards).cast("int"))
+    return deal(sharded, "sequence_id", shards, most_per_task=1).groupBy("sequence_id").applyInArrow(place, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

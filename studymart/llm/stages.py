@@ -1,7 +1,6 @@
 """The stages of the corpus pipeline. Each takes the session, the documents kept so far, and the source folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from studymart.llm import jobs
 from studymart.llm.decontamination import drop_contaminated

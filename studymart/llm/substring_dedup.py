@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from studymart.llm.arrays import mix, offsets_of, pack, ranges, row_sums, rows_of, run_offsets
-from studymart.llm.blocks import BLOCK_BYTES, Blocks, frequency_level
+from studymart.llm.blocks import BLOCK_BYTES, Blocks, deal, frequency_level
 from studymart.llm.fm_index import FmIndex
 from studymart.llm.words import Words
 
@@ -31,8 +31,8 @@ MIN_WORDS = 50
 HOT_DOCUMENTS = 512
 
 _SHARDS_PER_BLOCK = 2
-_PASSAGES = "shard long, owner long, block long, row int, start int, passage binary"
-_INTERVALS = "block long, row int, start int, length int"
+_PASSAGES = "shard int, owner long, block int, row int, start int, passage binary"
+_INTERVALS = "block int, row int, start int, length int"
 _OUTCOME = "text string, n_words long, n_removed long, spans array<struct<start: long, length: long>>"
 
 
@@ -70,9 +70,11 @@ def _without_repeats(rows: DataFrame, carried: str, min_words: int, block_bytes:
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     blocks = Blocks(rows, block_bytes)
-    route = partial(_route, shards=_SHARDS_PER_BLOCK * blocks.count, hot_level=frequency_level(hot_documents))
+    shards = _SHARDS_PER_BLOCK * blocks.count
+    route = partial(_route, shards=shards, hot_level=frequency_level(hot_documents))
     passages = blocks.with_frequencies(partial(_Passages, window=min_words), route, _PASSAGES)
-    intervals = passages.groupBy("shard").applyInArrow(lambda shard: _search(shard, min_words), _INTERVALS)
+    by_shard = deal(passages, "shard", shards).groupBy("shard")
+    intervals = by_shard.applyInArrow(lambda shard: _search(shard, min_words), _INTERVALS)
     schema = StructType([rows.schema[carried], *StructType.fromDDL(_OUTCOME)])
     return blocks.meet(intervals, partial(_cut, carried=carried), schema)
 
@@ -134,7 +136,7 @@ def _route(passages: _Passages, levels: np.ndarray, shards: int, hot_level: int)
     place = np.concatenate([*places, words.sequence_hashes(windows[0], windows[1])])
     return pa.table(
         {
-            "shard": (place % shards).astype(np.int64),
+            "shard": (place % shards).astype(np.int32),
             "owner": passages.owners[row],
             "block": pa.repeat(block, len(row)),
             "row": row.astype(np.int32),

@@ -77,7 +77,7 @@ def test_cutting_keeps_spacing_and_columns_and_drops_only_emptied_documents(spar
 def test_the_texts_are_shuffled_once(spark):
     result = find_repeats(documents(spark, [(1, "a b c"), (2, "a b c")]), min_words=2)
     result.collect()
-    assert plan_of(result).count("ReusedExchange (") == 2
+    assert plan_of(result).count("ReusedExchange (") == 2 and "ENSURE_REQUIREMENTS" not in plan_of(result)
 
 
 def test_no_documents_give_no_rows(spark):
