@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from studymart.llm.license_templates import TEMPLATES
 from studymart.operators.joins import lookup, union_all
+from studymart.operators.skew import stage_compactly
 from studymart.sources.scratch import stage, tidy
 
 MIN_COSINE = 0.6
@@ -37,18 +38,21 @@ def scan_licenses(
     """
     files = files.select("doc_id", F.col("path").cast("string"), F.col("text").cast("string"))
     notices = stage(_notices(files))
-    matches = lookup(notices.drop("text"), stage(_best_matches(notices, templates, min_cosine)), ["notice"])
+    best = stage_compactly(_best_matches(notices, templates, min_cosine))
+    matches = lookup(notices.drop("text"), best, ["notice"])
     verdict = F.col("best").withField("found_in", F.col("path"))
     candidates = union_all([files.select(_FILE), matches.select(*_FILE, verdict.alias("own"))])
-    judged = stage(candidates.groupBy(_FILE).agg(F.max("own").alias("own")).withColumn("directory", _directory()))
+    judged = candidates.groupBy(_FILE).agg(F.max("own").alias("own"))
+    judged = stage_compactly(judged.withColumn("directory", _directory()))
 
     license_files = judged.filter(F.col("own").isNotNull() & F.col("path").rlike(_LICENSE_FILE))
-    declared = license_files.groupBy(F.col("directory").alias("ancestor")).agg(F.max("own").alias("declared"))
+    declared = license_files.groupBy(F.col("directory").alias("ancestor"))
+    declared = stage_compactly(declared.agg(F.max("own").alias("declared")))
     depth = F.explode(F.sequence(F.lit(1), F.size(F.split("directory", "/")))).alias("depth")
     ancestors = judged.select("directory").distinct().select("directory", depth)
     ancestors = ancestors.withColumn("ancestor", F.expr("substring_index(directory, '/', depth)"))
     nearest = lookup(ancestors, declared, ["ancestor"]).groupBy("directory")
-    nearest = stage(nearest.agg(F.max_by("declared", "depth").alias("inherited")))
+    nearest = stage_compactly(nearest.agg(F.max_by("declared", "depth").alias("inherited")))
 
     return lookup(judged, nearest, ["directory"], "left").selectExpr(
         *_FILE,
@@ -65,7 +69,8 @@ def _directory() -> Column:
 
 
 def _has_cue(text: Column) -> Column:
-    return text.rlike(f"(?i){'|'.join(_CUES)}")
+    """Testing the first letter beforehand spares most places the trial of every cue."""
+    return text.rlike(f"(?i)(?=[{''.join(cue[0] for cue in _CUES)}])(?:{'|'.join(_CUES)})")
 
 
 def _notices(files: DataFrame) -> DataFrame:
@@ -107,10 +112,11 @@ def _best_matches(notices: DataFrame, templates: Mapping[str, Sequence[str]], mi
     """The ``best`` template of each distinct ``notice`` that is close enough to any, by a join on shared terms."""
     counts, total = _template_terms(notices.sparkSession, templates)
     unseen_idf = 1 + math.log(1 + total)
-    known = stage(counts.withColumn("idf", unseen_idf - F.log1p(F.count("*").over(Window.partitionBy("term")))))
+    idf = unseen_idf - F.log1p(F.count("*").over(Window.partitionBy("term")))
+    known = stage_compactly(counts.withColumn("idf", idf))
     postings = _unit_vectors(known, ["template", "license"]).withColumnRenamed("weight", "template_weight")
 
-    terms = _term_counts(notices.select("notice", "text").distinct(), ["notice"])
+    terms = _term_counts(stage_compactly(notices.select("notice", "text").distinct()), ["notice"])
     terms = lookup(terms, known.select("term", "idf").distinct(), ["term"], "left").fillna({"idf": unseen_idf})
     products = lookup(_unit_vectors(terms, ["notice"]), postings, ["term"]).groupBy("notice", "template", "license")
     cosines = products.agg(F.round(F.sum(F.col("weight") * F.col("template_weight")), 6).alias("cosine"))
