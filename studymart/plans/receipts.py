@@ -58,8 +58,9 @@ class Delivery:
 
 
 def fingerprint() -> Column:
-    """A hash of a whole attempt. The hash passes over nulls, so their places are hashed too."""
-    return F.xxhash64(*QUIZ_ATTEMPT.names, *(F.isnull(name) for name in QUIZ_ATTEMPT.names))
+    """A hash of a whole attempt in its declared types. The hash passes over nulls, so their places are hashed too."""
+    values = [F.col(column.name).cast(column.type) for column in QUIZ_ATTEMPT.columns]
+    return F.xxhash64(*values, *(value.isNull() for value in values))
 
 
 def start_over(draft: Draft, source: DataFrame) -> Delivery:
