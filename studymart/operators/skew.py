@@ -5,9 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
-from studymart.sources.files import plan_inputs, rows_in_footers
+from studymart.sources.files import footer_totals, plan_inputs
 from studymart.sources.scratch import stage
 
 # A key outside the busiest thousand holds under a thousandth of the rows.
@@ -40,16 +40,18 @@ def is_small(rows: DataFrame) -> bool:
 def fits_in_memory(small: DataFrame) -> bool:
     """Whether a DataFrame that ``is_small`` on disk is also within bounds as rows times their width.
 
-    Columns of fixed width need only the row counts in the file footers. Texts are measured by a job.
+    No text is longer than the uncompressed files that hold it, so their footers often settle this. Otherwise a
+    job measures the rows.
     """
+    limit = MAX_EXPANSION * small.sparkSession._jconf.autoBroadcastJoinThreshold()
     fixed = 8 * (len(small.columns) + 1)
-    varying = [field.name for field in small.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
-    if not varying and (count := rows_in_footers(small, _MAX_FOOTERS)) is not None:
-        size = fixed * count
-    else:
-        width = " + ".join([f"{fixed}L", *(f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying)])
-        size = small.selectExpr(f"sum({width})").first()[0] or 0
-    return size <= MAX_EXPANSION * small.sparkSession._jconf.autoBroadcastJoinThreshold()
+    varying = [field for field in small.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    if all(field.dataType == StringType() for field in varying) and (totals := footer_totals(small, _MAX_FOOTERS)):
+        count, size = totals
+        if count * (fixed + len(varying) * size) <= limit:
+            return True
+    widths = [f"{fixed}L", *(f"coalesce(octet_length(string(`{field.name}`)), 0)" for field in varying)]
+    return (small.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0) <= limit
 
 
 def partitions_for(rows: DataFrame) -> int:

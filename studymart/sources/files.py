@@ -35,8 +35,8 @@ def listed_files(rows: DataFrame) -> DataFrame | None:
     return files.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
 
 
-def rows_in_footers(rows: DataFrame, max_files: int) -> int | None:
-    """The number of rows in a DataFrame's inputs if these are a few Parquet files, else None. Starts no job."""
+def footer_totals(rows: DataFrame, max_files: int) -> tuple[int, int] | None:
+    """The rows and uncompressed bytes of a DataFrame's inputs if these are a few Parquet files. Starts no job."""
     relations = [_file_relation(leaf) for leaf in plan_inputs(rows)]
     if any(relation is None or relation.toString() != "parquet" for relation in relations):
         return None
@@ -47,11 +47,12 @@ def rows_in_footers(rows: DataFrame, max_files: int) -> int | None:
     conf, parquet = spark._jsparkSession.sessionState().newHadoopConf(), spark._jvm.org.apache.parquet
     options = parquet.HadoopReadOptions.builder(conf).build()
     open_reader, input_file = parquet.hadoop.ParquetFileReader.open, parquet.hadoop.util.HadoopInputFile.fromPath
-    path, uri, total = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI, 0
+    path, uri, count, size = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI, 0, 0
     for name in chain.from_iterable(listings):
         with closing(open_reader(input_file(path(uri(name)), conf), options)) as reader:
-            total += reader.getRecordCount()
-    return total
+            count, groups = count + reader.getRecordCount(), reader.getRowGroups()
+            size += sum(groups.get(number).getTotalByteSize() for number in range(groups.size()))
+    return count, size
 
 
 class Folder:

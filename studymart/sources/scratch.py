@@ -29,7 +29,7 @@ class ScratchScope:
 
     def keep(self, result: DataFrame) -> DataFrame:
         """Spare the folders that ``result`` reads. They pass to the enclosing scope, if there is one."""
-        roots = input_roots(result)
+        roots = input_roots(result) if self.folders else []
         needed = [folder for folder in self.folders if any(folder.name in root for root in roots)]
         self.folders = [folder for folder in self.folders if folder not in needed]
         if self._outer is not None:
