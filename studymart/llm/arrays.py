@@ -52,6 +52,11 @@ def distinct_per_row(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
     return ordered[runs[:-1]], np.searchsorted(runs, offsets), np.diff(runs)
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Integers in the smallest signed type that holds them all."""
+    return values.astype(np.min_scalar_type(-int(np.abs(values).max(initial=0)) - 1))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one (the SplitMix64 finaliser)."""
     mixed = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

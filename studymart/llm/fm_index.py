@@ -1,54 +1,37 @@
-"""An FM-index over the integer sequences of one shard, searched for many patterns in lockstep.
+"""A compressed FM-index over the integer sequences of one shard, searched for many patterns in lockstep.
 
-See Ferragina and Manzini (2000) for the index, Claude, Navarro and Ordóñez (2015) for the level-wise
-wavelet tree, and Ohlebusch, Gog and Kügel (2010) for matching statistics by backward search.
+See Ferragina and Manzini (2000) for the index, and Ohlebusch, Gog and Kügel (2010) for matching statistics
+by backward search.
 """
 
 import numpy as np
 
-from studymart.llm.arrays import offsets_of, rows_of
-
-
-class WaveletTree:
-    """A sequence stored as one rank-indexed bitmap per bit of its symbols, lowest bit first."""
-
-    def __init__(self, symbols: np.ndarray):
-        self._levels = []
-        for bit in range(int(symbols.max()).bit_length()):
-            is_one = (symbols >> bit & 1).astype(bool)
-            bitmap = np.packbits(np.pad(is_one, (0, 64 - len(is_one) % 64)), bitorder="little").view("<u8")
-            ones_before = offsets_of(np.bitwise_count(bitmap)).astype(np.int32)
-            self._levels.append((bitmap, ones_before, len(symbols) - int(ones_before[-1])))
-            symbols = symbols[np.argsort(is_one, kind="stable")]
-
-    def sorted_position(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """How many stored symbols are smaller than each given one, or equal to it and before its position."""
-        for bit, (bitmap, ones_before, zeros) in enumerate(self._levels):
-            word = positions >> 6
-            below = (np.uint64(1) << (positions & 63).view(np.uint64)) - 1
-            ones = ones_before[word] + np.bitwise_count(bitmap[word] & below)
-            positions = positions - ones
-            positions += (symbols >> bit & 1) * (zeros + ones - positions)
-        return positions
+from studymart.llm.arrays import narrowed
+from studymart.llm.wavelet_tree import WaveletTree, huffman_lengths
 
 
 class FmIndex:
     """Indexes sequences of non-negative symbols, each of which has an integer owner.
 
-    The sequences are kept only as their Burrows-Wheeler transform in a wavelet tree. A match is a
-    range of sorted suffixes. Common-prefix lengths widen it, and a tree of minima finds its least owner.
+    The sequences are kept only as their Burrows-Wheeler transform in an entropy-coded wavelet tree, and no
+    suffix array is kept. A match is a range of sorted suffixes. Common-prefix lengths widen it, and the
+    ranks of the suffixes' owners tell whose it is. Both are stored in as few bytes as they need.
     """
 
     def __init__(self, symbols: np.ndarray, offsets: np.ndarray, owners: np.ndarray):
         text = np.insert(symbols + 1, offsets[1:], 0)
-        suffixes, self._common = _sort_suffixes(text)
+        code_lengths = huffman_lengths(np.bincount(text))
+        tree_order = np.argsort(np.argsort(code_lengths, kind="stable"))
+        suffixes, common = _sort_suffixes(tree_order[text], is_end=text == 0)
         self._size = len(text)
-        self._transform = WaveletTree(text[suffixes - 1])
-        self._wider_low = _previous_smaller(self._common)
-        self._wider_high = self._size - _previous_smaller(self._common[::-1])[::-1]
-        self._minima = [owners[rows_of(offsets + np.arange(len(offsets)))[suffixes]]]
-        while len(self._minima[-1]) > 1:
-            self._minima.append(np.minimum(self._minima[-1][:-1:2], self._minima[-1][1::2]))
+        self._transform = WaveletTree(text[suffixes - 1], code_lengths)
+        self._common = _Minima(common)
+        self._owners, ranks = np.unique(owners, return_inverse=True)
+        self._owner_ranks = _Minima(np.repeat(ranks, np.diff(offsets) + 1)[suffixes])
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in (self._transform, self._common, self._owners, self._owner_ranks))
 
     def matching_statistics(self, symbols: np.ndarray, offsets: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """For each position of each pattern, the length of the longest match that starts there.
@@ -56,13 +39,13 @@ class FmIndex:
         Only sequences whose owner is below the pattern's limit count. Patterns are made of indexed
         symbols and are read from right to left. A match that cannot be extended is shortened until it can.
         """
-        statistics = np.zeros(len(symbols), np.int32)
+        statistics, limits = np.zeros(len(symbols), np.int32), np.searchsorted(self._owners, limits)
         patterns = np.flatnonzero(np.diff(offsets))
         at, matched = offsets[patterns + 1] - 1, np.zeros(len(patterns), np.int64)
         bounds = np.repeat([[0], [self._size]], len(patterns), axis=1)
         while len(patterns):
             extended = self._transform.sorted_position(symbols[at] + 1, bounds)
-            found = self._has_owner_below(*extended, limits[patterns])
+            found = self._owner_ranks.any_below(*extended, limits[patterns])
             stuck = ~found & (matched > 0)
             bounds = np.where(found, extended, bounds)
             matched += found
@@ -75,30 +58,57 @@ class FmIndex:
 
     def _shorten(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The length and range of the longest prefix of a match that has more occurrences than the match."""
-        edge = np.where(self._common[low] >= self._common[high], low, high)
-        return self._common[edge], self._wider_low[edge], self._wider_high[edge]
-
-    def _has_owner_below(self, low: np.ndarray, high: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(low), bool)
-        asking = np.flatnonzero(low < high)
-        low, high = low[asking], high[asking]
-        for minima in self._minima:
-            if not len(asking):
-                break
-            found[asking] = hit = np.minimum(minima[low], minima[high - 1]) < limits[asking]
+        length = np.maximum(self._common.values[low], self._common.values[high])
+        wider_low, wider_high, some = np.zeros_like(low), np.full_like(high, self._size), np.flatnonzero(length)
+        wider_low[some] = self._common.nearest_below(low[some], length[some], -1)
+        wider_high[some] = self._common.nearest_below(high[some], length[some], 1)
+        return length, wider_low, wider_high
+
+
+class _Minima:
+    """``values`` as the leaves of a binary tree in which node ``i`` is the least of nodes ``2i`` and ``2i + 1``."""
+
+    def __init__(self, values: np.ndarray):
+        self._tree, stop = np.tile(narrowed(values), 2), len(values)
+        self.values, self.nbytes = self._tree[stop:], self._tree.nbytes
+        while stop > 1:
+            start = (stop + 1) // 2
+            children = self._tree[2 * start : 2 * stop]
+            self._tree[start:stop] = np.minimum(children[::2], children[1::2])
+            stop = start
+
+    def any_below(self, low: np.ndarray, high: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Whether each range ``low .. high`` has a value below its limit."""
+        found, asking = np.zeros(len(low), bool), np.flatnonzero(low < high)
+        low, high = low[asking] + len(self.values), high[asking] + len(self.values)
+        while len(asking):
+            found[asking] = hit = np.minimum(self._tree[low], self._tree[high - 1]) < limits[asking]
             low, high = (low + 1) >> 1, high >> 1
             undecided = np.flatnonzero(~hit & (low < high))
             asking, low, high = asking[undecided], low[undecided], high[undecided]
         return found
 
-
-def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def nearest_below(self, places: np.ndarray, limits: np.ndarray, step: int) -> np.ndarray:
+        """Going from each place by ``step``, 1 or -1: the first whose value is below the limit. There must be one."""
+        nodes, near_child = places + len(self.values), int(step < 0)
+        rising = np.arange(len(nodes))
+        while len(rising := rising[self._tree[nodes[rising]] >= limits[rising]]):
+            beside = nodes[rising] + step
+            nodes[rising] = beside >> (beside & 1 == near_child)
+        sinking = np.arange(len(nodes))
+        while len(sinking := sinking[nodes[sinking] < len(self.values)]):
+            near = 2 * nodes[sinking] + near_child
+            nodes[sinking] = near ^ (self._tree[near] >= limits[sinking])
+        return nodes - len(self.values)
+
+
+def _sort_suffixes(text: np.ndarray, is_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array by prefix doubling, and each suffix's common-prefix length with the one before it.
 
-    Every 0 ends a sequence and differs from all other zeros. The lengths have -1 at both ends.
+    The symbol that ends a sequence differs from all its other occurrences. The lengths have -1 at both ends.
     """
     size, ranks_by_length = len(text), []
-    keys = np.where(text == 0, np.arange(size) - size, text)
+    keys = text * size + is_end * np.arange(size)
     while True:
         distinct, ranks = np.unique(keys, return_inverse=True)
         if len(distinct) == size:
@@ -111,12 +121,3 @@ def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for doubling, ranks in reversed(list(enumerate(ranks_by_length))):
         common += (ranks[suffixes[:-1] + common] == ranks[suffixes[1:] + common]) * np.int32(1 << doubling)
     return suffixes, np.pad(common, 1, constant_values=-1)
-
-
-def _previous_smaller(values: np.ndarray) -> np.ndarray:
-    """For each inner position the nearest earlier one with a smaller value. The first value must be the least."""
-    previous = np.maximum(np.arange(len(values), dtype=np.int32) - 1, 0)
-    looking = np.arange(1, len(values) - 1)
-    while len(looking := looking[values[previous[looking]] >= values[looking]]):
-        previous[looking] = previous[previous[looking]]
-    return previous

@@ -33,6 +33,20 @@ def test_matching_statistics_equal_brute_force(indexed, patterns):
     assert FmIndex(*as_arrays(indexed)).matching_statistics(*as_arrays(patterns)).tolist() == expected
 
 
+def test_matches_and_owners_may_outgrow_a_byte():
+    long_text = Random(2).choices(range(5), k=400)
+    indexed = [(long_text, 2**62), *(([5, owner + 6], owner) for owner in range(300))]
+    patterns = [(long_text, 2**62 + 1), (long_text, 2**62), ([5, 305], 299), ([5, 305], 300)]
+    statistics = FmIndex(*as_arrays(indexed)).matching_statistics(*as_arrays(patterns))
+    assert statistics.tolist() == [*range(400, 0, -1), *[0] * 400, 1, 0, 2, 1]
+
+
+def test_the_whole_index_takes_under_eight_bytes_per_word():
+    symbols = np.unique(np.random.default_rng(3).zipf(1.5, 200_000), return_inverse=True)[1]
+    index = FmIndex(symbols, np.arange(0, len(symbols) + 1, 20), np.arange(len(symbols) // 20) << 40)
+    assert index.nbytes < 8 * len(symbols)
+
+
 def tangled_corpus() -> list[tuple]:
     """Copies, near copies, a passage and a short line in many contexts, tiny vocabularies, and odd rows."""
     random = Random(5)
