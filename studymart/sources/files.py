@@ -72,6 +72,13 @@ class Folder:
     def subfolders(self, name: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._resolve(name)) if entry.isDirectory()]
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Rename the files whose names end in ``old``, for a format that Spark's writers have no suffix for."""
+        for entry in self._fs.listStatus(self._hadoop_path(self.path)):
+            name = entry.getPath().getName()
+            if name.endswith(old) and not self._fs.rename(entry.getPath(), self._resolve(name.removesuffix(old) + new)):
+                raise OSError(f"cannot rename {self.path}/{name}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
         try:
