@@ -2,13 +2,14 @@
 
 Only headers are shuffled by payload digest, so a payload with very many copies burdens no task. Records are
 built by column expressions and committed by Spark's own writer, so a lost executor leaves no partial archive.
-Each archive is one gzip stream. The field ``WARC-Page-ID`` carries a page's id.
+Each record is a gzip member of its own, so it can be read by its offset. ``WARC-Page-ID`` carries a page's id.
 """
 
 import gzip
 import io
 import math
 import re
+import zlib
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from typing import BinaryIO
@@ -17,14 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studymart.operators.joins import lookup
+from studymart.operators.joins import lookup, union_all
 from studymart.operators.skew import HotKeys
+from studymart.sources.files import Folder
 from studymart.sources.scratch import ScratchScope, observed, stage
 
 ARCHIVE_BYTES = 32 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _CRLF = "\r\n"
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _HEADER_BYTES = 600
 _BATCH_BYTES = 4 << 20
 # The columns that ``read_records`` fills from header fields.
@@ -78,8 +81,7 @@ def write_archives(
         revisits = stage(_revisits(headers.filter(F.col("size") >= min_revisit_bytes)))
         records = lookup(captures, revisits, ["record_id"], "left", hot=HotKeys(headers, ["record_id"]))
         per_archive = math.ceil(archive_bytes / ((seen.get["mean_size"] or 0) + _HEADER_BYTES))
-        writer = records.select(_record(date)).write.option("maxRecordsPerFile", per_archive)
-        writer.text(path, compression="gzip", lineSep=2 * _CRLF)
+        _write_members(records, _record(date), path, per_archive)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -96,15 +98,16 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def resolve_revisits(records: DataFrame, borrowed: Sequence[str] = ("payload",)) -> DataFrame:
     """Give each revisit the ``borrowed`` columns of its response, and that response's page id as ``refers_to``.
 
-    They are null where the response is missing. The records are staged, so reduce large payloads to what
-    is needed of them first.
+    That is the response that the revisit names. If it names none, or one that is not among the records, it
+    is the one with the largest page id that declares the same payload digest. Failing that too, the columns
+    are null. The records are staged, so reduce large payloads to what is needed of them first.
     """
     records = stage(records)
     responses = records.filter("record_type = 'response'")
     originals = responses.dropDuplicates(["record_id"]).select(
         F.col("record_id").alias("original_record_id"), F.col("page_id").alias("refers_to"), *borrowed
     )
-    revisits = records.filter("record_type = 'revisit'").drop(*borrowed)
+    revisits = _redirected(records.filter("record_type = 'revisit'"), responses).drop(*borrowed)
     return responses.unionByName(lookup(revisits, originals, ["original_record_id"], "left"), allowMissingColumns=True)
 
 
@@ -124,6 +127,20 @@ def _revisits(headers: DataFrame) -> DataFrame:
     return repeated.filter("record_id != original.record_id").select("record_id", "original").distinct()
 
 
+def _redirected(revisits: DataFrame, responses: DataFrame) -> DataFrame:
+    """Point the revisits that name no known response at one with their payload digest. Only headers are shuffled."""
+    known = responses.select(F.col("record_id").alias("original_record_id"), F.lit(True).alias("_is_known")).distinct()
+    is_stray = F.col("_is_known").isNull()
+    revisits, seen = observed(lookup(revisits, known, ["original_record_id"], "left"), strays=F.count_if(is_stray))
+    revisits = stage(revisits)
+    if seen.get["strays"]:
+        latest = F.max(F.struct("page_id", "record_id"))["record_id"].alias("original_record_id")
+        strays = revisits.filter(is_stray).drop("original_record_id")
+        strays = lookup(strays, responses.groupBy("declared_digest").agg(latest), ["declared_digest"], "left")
+        revisits = stage(union_all([revisits.filter(~is_stray), strays]))
+    return revisits.drop("_is_known")
+
+
 def _urn(name: Column) -> Column:
     """A name-based UUID of version 3."""
     return F.regexp_replace(F.md5(name), "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
@@ -147,7 +164,7 @@ def _record(date: str) -> Column:
         "Content-Length": F.octet_length(http) + F.when(is_revisit, 0).otherwise(F.col("size")),
     }
     stored = F.when(is_revisit, "").otherwise(F.col("payload").cast("string"))
-    return F.concat(_header("WARC/1.1", fields), http, stored)
+    return F.concat(_header("WARC/1.1", fields), http, stored, F.lit(2 * _CRLF)).cast("binary")
 
 
 def _header(first_line: str, fields: dict[str, Column]) -> Column:
@@ -156,6 +173,27 @@ def _header(first_line: str, fields: dict[str, Column]) -> Column:
     return F.concat_ws(_CRLF, F.lit(first_line), *lines, F.lit(_CRLF))
 
 
+def _write_members(rows: DataFrame, record: Column, path: str, per_archive: int) -> None:
+    """Write each row's ``record`` as one gzip member of a ``.warc.gz`` file.
+
+    Spark's text writer ends every row with a separator, so that supplies the zero byte that ends a member.
+    """
+
+    @F.arrow_udf("binary")
+    def unfinished_members(records: pa.Array) -> pa.Array:
+        return pa.array([_member(record.as_buffer())[:-1] for record in records], pa.binary())
+
+    writer = rows.select(unfinished_members(record).cast("string")).write.option("maxRecordsPerFile", per_archive)
+    writer.text(path, compression="none", lineSep="\0")
+    Folder(rows.sparkSession, path).change_suffix(".txt", ".warc.gz")
+
+
+def _member(record: bytes | pa.Buffer) -> bytes:
+    """The gzipped record, ending in a zero byte. Members end with their size, so from 16 MiB an empty one follows."""
+    member = zlib.compress(record, wbits=_GZIP_FORMAT)
+    return member + _member(b"") if member[-1] else member
+
+
 def _parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for content in (archive.as_py() for batch in batches for archive in batch["content"]):

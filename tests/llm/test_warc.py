@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 import re
+import zlib
 from collections import Counter
 from datetime import UTC, datetime
 
@@ -72,6 +73,46 @@ def test_the_records_follow_the_standard(spark, tmp_path):
     assert revisit["WARC-Refers-To-Date"] == response["WARC-Date"] == "2025-03-01T00:00:00Z"
 
 
+def test_every_record_can_be_unzipped_on_its_own(spark, tmp_path):
+    rows = [*PAGES[-9:], (5, "http://example.org/large", b"x" * (17 << 20))]
+    write_archives(pages(spark, rows).coalesce(1), str(tmp_path / "out"))
+    members = []
+    for archive in (tmp_path / "out").glob("*.warc.gz"):
+        data = archive.read_bytes()
+        while data:
+            reader = zlib.decompressobj(wbits=31)
+            members.append(reader.decompress(data))
+            assert reader.eof
+            data = reader.unused_data
+    records = [member.partition(b"\r\n\r\n") for member in members if member]
+    assert len(records) == len(rows)
+    for head, _, block in records:
+        assert head.startswith(b"WARC/1.1\r\n") and head.endswith(b"Content-Length: %d" % (len(block) - 4))
+
+
+def test_revisits_that_name_no_known_response_are_resolved_by_digest(spark, nothing_is_small):
+    rows = [
+        (1, "response", "a", "sha1:X", None, "first"),
+        (2, "response", "b", "sha1:X", None, "second"),
+        (3, "response", "c", None, None, "undeclared"),
+        (4, "revisit", "d", "sha1:X", "a", ""),
+        (5, "revisit", "e", "sha1:X", "elsewhere", ""),
+        (6, "revisit", "f", "sha1:Y", None, ""),
+        (7, "revisit", "g", None, None, ""),
+        *[(8, "revisit", "h", "sha1:X", None, "")] * 200,
+    ]
+    columns = ["page_id", "record_type", "record_id", "declared_digest", "original_record_id", "payload"]
+    resolved = resolve_revisits(spark.createDataFrame(rows, columns)).filter("record_type = 'revisit'")
+    assert resolved.columns == [*columns, "refers_to"]
+    assert bag(resolved.select("page_id", "refers_to", "payload")) == {
+        (4, 1, "first"): 1,
+        (5, 2, "second"): 1,
+        (6, None, None): 1,
+        (7, None, None): 1,
+        (8, 2, "second"): 200,
+    }
+
+
 def test_existing_archives_are_rewritten_with_each_payload_once(spark, tmp_path):
     write_archives(pages(spark, PAGES), str(tmp_path / "plain"), min_revisit_bytes=10)
     deduplicate_archives(spark, str(tmp_path / "plain"), str(tmp_path / "lean"))
