@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from studymart.sources.files import Folder
 from studymart.sources.scratch import scratch_folder, shared_root, stage
 from studymart.sources.store import TableStore
 from tests.support import listed
@@ -87,3 +88,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_files_with_the_old_suffix_are_renamed(spark, tmp_path):
+    for name in ("a.txt", "b.txt.txt", "c.txt.gz", "_SUCCESS"):
+        (tmp_path / name).write_text(name)
+    Folder(spark, str(tmp_path)).change_suffix(".txt", ".log")
+    renamed = {path.read_text(): path.name for path in tmp_path.iterdir()}
+    assert renamed == {"a.txt": "a.log", "b.txt.txt": "b.txt.log", "c.txt.gz": "c.txt.gz", "_SUCCESS": "_SUCCESS"}
