@@ -5,9 +5,11 @@ verdict never depends on what else is in the corpus.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studymart.llm.license_templates import TEMPLATES
@@ -20,9 +22,12 @@ MIN_COSINE = 0.6
 WEAKEST = "LicenseRef-All-Rights-Reserved"
 
 _LICENSE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying)([-.][^/]*)?$"
-_CUES = ("licens", "licenc", "copyright", "rights reserved", "public domain", "redistribut", "hereby granted")
+_DATE_TERM = r"^(\d\d+|january|february|march|april|may|june|july|august|september|october|november|december)$"
 _HEADER_LINES = 3
 _FILE = ["doc_id", "path"]
+_DIGITS = 6
+# (1 + ln n)² is below 1.5 n for every count n.
+_MAX_SQUARED_TF_PER_USE = 1.5
 
 
 @tidy
@@ -35,11 +40,14 @@ def scan_licenses(
     COPYING file in its directory or the nearest one above does; ``found_in`` is the matching file's path.
     Otherwise the basis is ``none`` and the rest is null. Paths are separated by slashes. A null text matches
     nothing and a null path inherits nothing. Ties go to the greater name, and repeated rows count once.
+
+    Every line, every three lines in a row and the whole of a licence file can match. Dates aside, a match
+    shares two terms with its template or spells a licence's name: "MIT" is one, "Mit." and "June 1991" are not.
     """
     files = files.select("doc_id", F.col("path").cast("string"), F.col("text").cast("string"))
-    notices = stage(_notices(files))
-    best = stage_compactly(_best_matches(notices, templates, min_cosine))
-    matches = lookup(notices.drop("text"), best, ["notice"])
+    tagged = {name: (*own, f"SPDX-License-Identifier: {name}") for name, own in templates.items()}
+    wordings = _Templates(files.sparkSession, tagged)
+    matches = _matches(_windows(files, wordings, min_cosine), wordings, min_cosine)
     verdict = F.col("best").withField("found_in", F.col("path"))
     candidates = union_all([files.select(_FILE), matches.select(*_FILE, verdict.alias("own"))])
     judged = candidates.groupBy(_FILE).agg(F.max("own").alias("own"))
@@ -68,57 +76,130 @@ def _directory() -> Column:
     return F.regexp_replace(F.regexp_replace(F.concat(F.lit("/"), "path"), "/+", "/"), "/[^/]*$", "")
 
 
-def _has_cue(text: Column) -> Column:
-    """Testing the first letter beforehand spares most places the trial of every cue."""
-    return text.rlike(f"(?i)(?=[{''.join(cue[0] for cue in _CUES)}])(?:{'|'.join(_CUES)})")
-
-
-def _notices(files: DataFrame) -> DataFrame:
-    """What may state a licence: any line with a cue, alone and as the start of a header, and a whole licence file."""
-    lines = F.col("lines")
-
-    def headers(line: Column, at: Column) -> Column:
-        with_sequel = F.array_join(F.slice(lines, at + 1, _HEADER_LINES), "\n")
-        return F.when(_has_cue(line), F.array(line, with_sequel)).otherwise(F.array())
-
-    whole = F.when(F.col("path").rlike(_LICENSE_FILE), F.array("text")).otherwise(F.array())
-    notices = F.array_distinct(F.concat(F.flatten(F.transform(lines, headers)), whole))
-    split = files.withColumn("lines", F.split("text", "\n"))
-    return split.select(*_FILE, F.explode(notices).alias("text")).withColumn("notice", F.md5("text"))
-
-
-def _term_counts(texts: DataFrame, keys: list[str]) -> DataFrame:
+def _terms(text: Column) -> Column:
     """Terms are words and version numbers, where 3.0 is the same as 3."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower("text"), r"(?<=\d)\.0\b", ""), "licenc", "licens")
-    terms = F.explode(F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)).alias("term")
-    return texts.select(*keys, terms).groupBy(*keys, "term").count()
-
-
-def _unit_vectors(counts: DataFrame, keys: list[str]) -> DataFrame:
-    weight = (1 + F.log("count")) * F.col("idf")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*keys)))
-    return counts.select(*keys, "term", (weight / length).alias("weight"))
+    plain = F.replace(F.regexp_replace(F.lower(text), r"\.(?<=\d\.)0\b", ""), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
 
 
-def _template_terms(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> tuple[DataFrame, int]:
-    """The term counts of every template and of each licence's SPDX tag, and the number of these texts."""
-    texts = [(name, text) for name, own in templates.items() for text in (*own, f"SPDX-License-Identifier: {name}")]
-    rows = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in texts))
-    listed = spark.range(0, 1, numPartitions=1).select(F.posexplode(rows)).selectExpr("pos AS template", "col.*")
-    return _term_counts(listed, ["template", "license"]), len(texts)
+def _term_counts(texts: DataFrame, keys: list[str], terms: Column) -> DataFrame:
+    return texts.select(*keys, F.explode(terms).alias("term")).groupBy(*keys, "term").count()
 
 
-def _best_matches(notices: DataFrame, templates: Mapping[str, Sequence[str]], min_cosine: float) -> DataFrame:
+def _unit_weight(key: str) -> Column:
+    weight = (1 + F.log("count")) * F.col("idf")
+    return weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
+
+
+def _least_share(min_cosine: float) -> float:
+    """The part of either vector's squared length that the shared terms of a match hold at least (Cauchy-Schwarz)."""
+    return max(min_cosine - 10**-_DIGITS, 0) ** 2
+
+
+class _Templates:
+    """The TF-IDF vectors of the templates, and bounds that rule a text out only if it cannot match any of them."""
+
+    def __init__(self, spark: SparkSession, templates: Mapping[str, Sequence[str]]):
+        texts = [(name, text) for name, own in templates.items() for text in own]
+        rows = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in texts))
+        listed = spark.range(0, 1, numPartitions=1).select(F.posexplode(rows)).selectExpr("pos AS template", "col.*")
+        self.names = list(templates)
+        self.unseen_idf = 1 + math.log(1 + len(texts))
+        idf = self.unseen_idf - F.log1p(F.count("*").over(Window.partitionBy("term")))
+        counts = _term_counts(listed, ["template", "license"], _terms(F.col("text"))).withColumn("idf", idf)
+        self.postings = stage_compactly(counts.withColumn("template_weight", _unit_weight("template")))
+
+    @cached_property
+    def _rows(self) -> list[Row]:
+        """The postings, beginning with the short and widespread words that any prose is likely to hold."""
+        return sorted(self.postings.collect(), key=lambda row: (not row.term.isalpha(), len(row.term) * row.idf, row))
+
+    @cached_property
+    def _idf(self) -> dict[str, float]:
+        return {row.term: row.idf for row in self._rows}
+
+    @cached_property
+    def _shares(self) -> dict[int, dict[str, float]]:
+        """Each term's part of each template's squared length."""
+        shares = defaultdict(dict)
+        for row in self._rows:
+            shares[row.template][row.term] = row.template_weight**2
+        return shares
+
+    def has_key(self, terms: Column, min_cosine: float) -> Column:
+        """Whether ``terms`` hold a key. All other terms together weigh too little in any template to match it."""
+        keys, spared = [], [0.0] * len(self._shares)
+        for term in self._idf:
+            with_term = [share + own.get(term, 0) for share, own in zip(spared, self._shares.values())]
+            if max(with_term) < _least_share(min_cosine):
+                spared = with_term
+            else:
+                keys.append(term)
+        return F.exists(terms, lambda term: term.isin(keys))
+
+    def knows_enough(self, terms: Column, min_cosine: float) -> Column:
+        """Whether the known ``terms`` at their heaviest reach a match's share against the others at their lightest."""
+        vocabulary, share = list(self._idf), _least_share(min_cosine)
+        squares = F.expr(_map_sql({term: idf**2 for term, idf in self._idf.items()}))
+        known = F.filter(terms, lambda term: term.isin(vocabulary))
+        heaviest = _MAX_SQUARED_TF_PER_USE * F.aggregate(known, F.lit(0.0), lambda total, term: total + squares[term])
+        lightest = F.size(F.array_except(terms, known)) * self.unseen_idf**2
+        return heaviest * (1 - share) >= lightest * share
+
+
+def _map_sql(values: Mapping[str, float]) -> str:
+    """A map literal. Terms hold only letters, digits and dots, so they need no escaping."""
+    return "map(" + ", ".join(f"'{term}', {value}D" for term, value in values.items()) + ")"
+
+
+def _part(items: Column, first: Column, length: Column | int) -> Column:
+    """Those of the ``length`` items from ``first`` on that exist. Within a lambda ``slice`` copies the whole array."""
+    places = F.sequence(F.greatest(first, F.lit(0)), F.least(first + length, F.size(items)) - 1)
+    return F.transform(places, lambda at: F.get(items, at))
+
+
+def _window(text: Column, terms: Column) -> Column:
+    return F.struct(text.alias("text"), terms.alias("terms"))
+
+
+def _windows(files: DataFrame, templates: _Templates, min_cosine: float) -> DataFrame:
+    """The ``text`` and ``terms`` of every line, header and whole licence file that the bounds do not rule out."""
+    lines, line_terms, keyed = F.col("lines"), F.col("line_terms"), F.col("keyed")
+
+    def starting_at(line: Column, at: Column) -> Column:
+        text, terms, keys = (_part(column, at, _HEADER_LINES) for column in (lines, line_terms, keyed))
+        header = F.array(_window(F.array_join(text, "\n"), F.flatten(terms)))
+        own = F.array(_window(line, line_terms[at]))
+        return F.when(keyed[at], F.concat(own, header)).when(F.array_contains(keys, True), header).otherwise(F.array())
+
+    split = files.withColumn("lines", F.split("text", "\n")).withColumn("line_terms", F.transform(lines, _terms))
+    split = split.withColumn("keyed", F.transform(line_terms, lambda terms: templates.has_key(terms, min_cosine)))
+    whole = F.array(_window(F.col("text"), F.flatten(line_terms)))
+    whole = F.when(F.col("path").rlike(_LICENSE_FILE), whole).otherwise(F.array())
+    windows = split.select(*_FILE, F.inline(F.concat(F.flatten(F.transform(lines, starting_at)), whole)))
+    return windows.filter(templates.knows_enough(F.col("terms"), min_cosine))
+
+
+def _matches(windows: DataFrame, templates: _Templates, min_cosine: float) -> DataFrame:
+    """The file and ``best`` template of each window that matches one. Equal windows are scored once, as one notice."""
+    named = F.exists(F.lit(templates.names), lambda name: F.col("text").contains(name)).alias("named")
+    notices = windows.select(*_FILE, named, F.array_join("terms", " ").alias("terms"))
+    notices = stage(notices.withColumn("notice", F.md5(F.concat_ws(" ", "named", "terms"))))
+    best = _best_matches(stage_compactly(notices.drop(*_FILE).distinct()), templates, min_cosine)
+    return lookup(notices.select(*_FILE, "notice"), stage_compactly(best), ["notice"])
+
+
+def _best_matches(notices: DataFrame, templates: _Templates, min_cosine: float) -> DataFrame:
     """The ``best`` template of each distinct ``notice`` that is close enough to any, by a join on shared terms."""
-    counts, total = _template_terms(notices.sparkSession, templates)
-    unseen_idf = 1 + math.log(1 + total)
-    idf = unseen_idf - F.log1p(F.count("*").over(Window.partitionBy("term")))
-    known = stage_compactly(counts.withColumn("idf", idf))
-    postings = _unit_vectors(known, ["template", "license"]).withColumnRenamed("weight", "template_weight")
-
-    terms = _term_counts(stage_compactly(notices.select("notice", "text").distinct()), ["notice"])
-    terms = lookup(terms, known.select("term", "idf").distinct(), ["term"], "left").fillna({"idf": unseen_idf})
-    products = lookup(_unit_vectors(terms, ["notice"]), postings, ["term"]).groupBy("notice", "template", "license")
-    cosines = products.agg(F.round(F.sum(F.col("weight") * F.col("template_weight")), 6).alias("cosine"))
+    keys = ["notice", "named"]
+    terms = _term_counts(notices, keys, F.split("terms", " "))
+    terms = lookup(terms, templates.postings.select("term", "idf").distinct(), ["term"], "left")
+    terms = terms.fillna({"idf": templates.unseen_idf}).select(*keys, "term", _unit_weight("notice").alias("weight"))
+    products = lookup(terms, templates.postings, ["term"]).groupBy(*keys, "template", "license")
+    cosines = products.agg(
+        F.round(F.sum(F.col("weight") * F.col("template_weight")), _DIGITS).alias("cosine"),
+        F.count_if(~F.col("term").rlike(_DATE_TERM)).alias("shared"),
+    )
+    close = cosines.filter((F.col("cosine") >= min_cosine) & (F.col("named") | (F.col("shared") > 1)))
     best = F.max(F.struct((F.col("license") != WEAKEST).alias("grants"), "cosine", "license"))
-    return cosines.filter(F.col("cosine") >= min_cosine).groupBy("notice").agg(best.alias("best"))
+    return close.groupBy("notice").agg(best.alias("best"))

@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from studymart.llm.license_templates import TEMPLATES
 from studymart.llm.licenses import scan_licenses
 from tests.support import frame, listed, plan_of
 
+LICENSE_FILES = {file.stem: file.read_text() for file in (Path(__file__).parent / "license_files").iterdir()}
+
 
 def files(spark, rows: list[tuple]):
     extra = {name: F.lit(name) for name in ("directory", "license", "lines", "notice", "own")}
@@ -65,3 +68,29 @@ def test_every_template_is_recognised_as_itself_and_no_files_give_no_rows(spark)
     rows = [(0, f"{name}/{number}", text) for name, own in TEMPLATES.items() for number, text in enumerate(own)]
     assert all(row.path.startswith(f"{row.license}/") for row in scan_licenses(files(spark, rows)).collect())
     assert listed(scan_licenses(files(spark, []))) == []
+
+
+def licenses_of(spark, texts) -> dict[str, str | None]:
+    scanned = scan_licenses(files(spark, [(number, "file", text) for number, text in enumerate(texts)]))
+    return dict(zip(texts, (row.license for row in sorted(scanned.collect()))))
+
+
+def test_real_licence_files_are_recognised_and_inherited(spark):
+    rows = [(0, f"{name}/LICENSE", text) for name, text in LICENSE_FILES.items()]
+    rows += [(1, f"{name}/src/main.c", "") for name in LICENSE_FILES]
+    found = {row.path: row.license for row in scan_licenses(files(spark, rows)).collect()}
+    assert found == {path: path.split("/")[0] for _, path, _ in rows}
+
+
+def test_a_notice_may_begin_with_any_words_but_a_date_or_a_stray_word_is_none(spark):
+    # File contents made up for the test.
+    expected = {
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": "MPL-2.0",
+        "CC0 1.0 Universal": "CC0-1.0",
+        "Unlicense": "Unlicense",
+        "MIT": "MIT",
+        "Mit oder ohne Zucker?\nMit.": None,
+        "Minutes of the meeting\nJanuary 2004": None,
+        "29 June 2007": None,
+    }
+    assert licenses_of(spark, expected) == expected
