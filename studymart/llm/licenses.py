@@ -18,11 +18,15 @@ from studymart.operators.skew import stage_compactly
 from studymart.sources.scratch import stage, tidy
 
 MIN_COSINE = 0.6
+# An excerpt is cut wherever it fits best, so it must be closer: "all the rights" in prose reserves none.
+MIN_EXCERPT_COSINE = 0.85
 # A reservation of rights also opens many permissive licences, so any other match takes precedence.
 WEAKEST = "LicenseRef-All-Rights-Reserved"
 
 _LICENSE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying)([-.][^/]*)?$"
 _DATE_TERM = r"^(\d\d+|january|february|march|april|may|june|july|august|september|october|november|december)$"
+_SENTENCE_GAP = r"\s(?<=[.!?;|]\s)"
+_LINE_DECORATION = " \t\r\n#*/-"
 _HEADER_LINES = 3
 _FILE = ["doc_id", "path"]
 _DIGITS = 6
@@ -41,8 +45,10 @@ def scan_licenses(
     Otherwise the basis is ``none`` and the rest is null. Paths are separated by slashes. A null text matches
     nothing and a null path inherits nothing. Ties go to the greater name, and repeated rows count once.
 
-    Every line, every three lines in a row and the whole of a licence file can match. Dates aside, a match
-    shares two terms with its template or spells a licence's name: "MIT" is one, "Mit." and "June 1991" are not.
+    Every line, every sentence of a line, every three lines in a row and the whole of a licence file can match.
+    So can any excerpt with as many terms as the template, if it also reaches ``MIN_EXCERPT_COSINE``. Dates aside,
+    a match shares two terms with its template, speaks of a licence or is a bare identifier. So a line "MIT" is a
+    notice, but the German "Mit." and "June 1991" are not.
     """
     files = files.select("doc_id", F.col("path").cast("string"), F.col("text").cast("string"))
     tagged = {name: (*own, f"SPDX-License-Identifier: {name}") for name, own in templates.items()}
@@ -107,6 +113,7 @@ class _Templates:
         self.unseen_idf = 1 + math.log(1 + len(texts))
         idf = self.unseen_idf - F.log1p(F.count("*").over(Window.partitionBy("term")))
         counts = _term_counts(listed, ["template", "license"], _terms(F.col("text"))).withColumn("idf", idf)
+        counts = counts.withColumn("length", F.sum("count").over(Window.partitionBy("template")))
         self.postings = stage_compactly(counts.withColumn("template_weight", _unit_weight("template")))
 
     @cached_property
@@ -146,6 +153,39 @@ class _Templates:
         lightest = F.size(F.array_except(terms, known)) * self.unseen_idf**2
         return heaviest * (1 - share) >= lightest * share
 
+    def excerpts(self, terms: Column, min_cosine: float) -> Column:
+        """The runs of ``terms`` that are as long as a template and hold a match's share of its weight.
+
+        They are sought around a template's anchors: terms so heavy together that no match can lack them all.
+        """
+        share, anchored = _least_share(min_cosine), defaultdict(list)
+        lengths = {row.template: row.length for row in self._rows}
+        for template, own in self._shares.items():
+            rest = 1.0
+            for term in sorted(own, key=lambda term: len(term) * own[term], reverse=True):
+                if rest >= share:
+                    anchored[term].append(f"struct({lengths[template]} AS length, {_map_sql(own)} AS shares)")
+                    rest -= own[term]
+        entries = (f"'{term}', array({', '.join(templates)})" for term, templates in anchored.items())
+        by_anchor = F.expr(f"map({', '.join(entries)})")
+
+        def around(at: Column, template: Column) -> Column:
+            length, shares = template["length"], template["shares"]
+
+            def holds_share(run: Column) -> Column:
+                shared = F.array_intersect(run, F.map_keys(shares))
+                return F.aggregate(shared, F.lit(0.0), lambda total, term: total + shares[term]) >= share
+
+            runs = F.transform(F.sequence(at - length + 1, at), lambda first: _part(terms, first, length))
+            runs = F.filter(runs, lambda run: (F.size(run) == length) & holds_share(run))
+            return F.when(holds_share(_part(terms, at - length + 1, 2 * length - 1)), runs).otherwise(F.array())
+
+        def anchored_at(term: Column, at: Column) -> Column:
+            runs = F.flatten(F.transform(by_anchor[term], lambda template: around(at, template)))
+            return F.when(term.isin(list(anchored)), runs).otherwise(F.array())
+
+        return F.flatten(F.transform(terms, anchored_at))
+
 
 def _map_sql(values: Mapping[str, float]) -> str:
     """A map literal. Terms hold only letters, digits and dots, so they need no escaping."""
@@ -158,48 +198,56 @@ def _part(items: Column, first: Column, length: Column | int) -> Column:
     return F.transform(places, lambda at: F.get(items, at))
 
 
-def _window(text: Column, terms: Column) -> Column:
-    return F.struct(text.alias("text"), terms.alias("terms"))
+def _window(text: Column, terms: Column, is_excerpt: bool = False) -> Column:
+    excerpt_length = F.size(terms) if is_excerpt else F.lit(0)
+    return F.struct(text.alias("text"), terms.alias("terms"), excerpt_length.alias("excerpt_length"))
 
 
 def _windows(files: DataFrame, templates: _Templates, min_cosine: float) -> DataFrame:
-    """The ``text`` and ``terms`` of every line, header and whole licence file that the bounds do not rule out."""
+    """The ``text`` and ``terms`` of every line, sentence, header, excerpt and whole licence file that could match."""
     lines, line_terms, keyed = F.col("lines"), F.col("line_terms"), F.col("keyed")
 
     def starting_at(line: Column, at: Column) -> Column:
         text, terms, keys = (_part(column, at, _HEADER_LINES) for column in (lines, line_terms, keyed))
         header = F.array(_window(F.array_join(text, "\n"), F.flatten(terms)))
-        own = F.array(_window(line, line_terms[at]))
+        sentences = F.transform(F.split(line, _SENTENCE_GAP), lambda sentence: _window(sentence, _terms(sentence)))
+        sentences = F.filter(sentences, lambda sentence: templates.has_key(sentence["terms"], min_cosine))
+        own = F.concat(F.array(_window(line, line_terms[at])), F.filter(sentences, lambda part: part["text"] != line))
         return F.when(keyed[at], F.concat(own, header)).when(F.array_contains(keys, True), header).otherwise(F.array())
 
     split = files.withColumn("lines", F.split("text", "\n")).withColumn("line_terms", F.transform(lines, _terms))
     split = split.withColumn("keyed", F.transform(line_terms, lambda terms: templates.has_key(terms, min_cosine)))
-    whole = F.array(_window(F.col("text"), F.flatten(line_terms)))
+    split = split.withColumn("all_terms", F.flatten(line_terms))
+    whole = F.array(_window(F.col("text"), F.col("all_terms")))
     whole = F.when(F.col("path").rlike(_LICENSE_FILE), whole).otherwise(F.array())
-    windows = split.select(*_FILE, F.inline(F.concat(F.flatten(F.transform(lines, starting_at)), whole)))
+    excerpts = templates.excerpts(F.col("all_terms"), max(min_cosine, MIN_EXCERPT_COSINE))
+    excerpts = F.transform(excerpts, lambda terms: _window(F.lit(""), terms, is_excerpt=True))
+    windows = split.select(*_FILE, F.inline(F.concat(F.flatten(F.transform(lines, starting_at)), excerpts, whole)))
     return windows.filter(templates.knows_enough(F.col("terms"), min_cosine))
 
 
 def _matches(windows: DataFrame, templates: _Templates, min_cosine: float) -> DataFrame:
     """The file and ``best`` template of each window that matches one. Equal windows are scored once, as one notice."""
-    named = F.exists(F.lit(templates.names), lambda name: F.col("text").contains(name)).alias("named")
-    notices = windows.select(*_FILE, named, F.array_join("terms", " ").alias("terms"))
-    notices = stage(notices.withColumn("notice", F.md5(F.concat_ws(" ", "named", "terms"))))
+    terms = F.array_join("terms", " ")
+    named = terms.contains("licens") | F.btrim("text", F.lit(_LINE_DECORATION)).isin(templates.names)
+    notices = windows.select(*_FILE, named.alias("named"), "excerpt_length", terms.alias("terms"))
+    notices = stage(notices.withColumn("notice", F.md5(F.concat_ws(" ", "named", "excerpt_length", "terms"))))
     best = _best_matches(stage_compactly(notices.drop(*_FILE).distinct()), templates, min_cosine)
     return lookup(notices.select(*_FILE, "notice"), stage_compactly(best), ["notice"])
 
 
 def _best_matches(notices: DataFrame, templates: _Templates, min_cosine: float) -> DataFrame:
     """The ``best`` template of each distinct ``notice`` that is close enough to any, by a join on shared terms."""
-    keys = ["notice", "named"]
+    keys = ["notice", "named", "excerpt_length"]
     terms = _term_counts(notices, keys, F.split("terms", " "))
     terms = lookup(terms, templates.postings.select("term", "idf").distinct(), ["term"], "left")
     terms = terms.fillna({"idf": templates.unseen_idf}).select(*keys, "term", _unit_weight("notice").alias("weight"))
-    products = lookup(terms, templates.postings, ["term"]).groupBy(*keys, "template", "license")
+    products = lookup(terms, templates.postings, ["term"]).groupBy(*keys, "template", "license", "length")
     cosines = products.agg(
         F.round(F.sum(F.col("weight") * F.col("template_weight")), _DIGITS).alias("cosine"),
         F.count_if(~F.col("term").rlike(_DATE_TERM)).alias("shared"),
     )
     close = cosines.filter((F.col("cosine") >= min_cosine) & (F.col("named") | (F.col("shared") > 1)))
+    close = close.filter(f"excerpt_length = 0 OR (excerpt_length = length AND cosine >= {MIN_EXCERPT_COSINE})")
     best = F.max(F.struct((F.col("license") != WEAKEST).alias("grants"), "cosine", "license"))
     return close.groupBy("notice").agg(best.alias("best"))

@@ -2,6 +2,7 @@ import math
 import re
 from collections import Counter
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,3 +95,58 @@ def test_a_notice_may_begin_with_any_words_but_a_date_or_a_stray_word_is_none(sp
         "29 June 2007": None,
     }
     assert licenses_of(spark, expected) == expected
+
+
+def test_a_notice_is_found_among_other_words_of_its_line(spark):
+    # File contents made up for the test.
+    prose = "the ferry left the harbour long before dawn and nobody waved " * 3
+    expected = {
+        "# Copyright 2020 Acme Widgets Inc. Licensed under the MIT License.": "MIT",
+        "# Copyright 2020 Acme Widgets Inc. MIT License.": "MIT",
+        "Home | About | 2020 Acme Widgets Inc, all rights reserved": "LicenseRef-All-Rights-Reserved",
+        f"{prose}. Licensed under the Apache License, Version 2.0. {prose}": "Apache-2.0",
+        f"{prose * 1000}released under the MIT license {prose}": "MIT",
+        f"{prose}licensed under CC\nBY-NC 4.0 {prose}": "CC-BY-NC-4.0",
+        f"{prose}and she sold all the rights to her story {prose}": None,
+        "KOMM! MIT! UNS!": None,
+    }
+    expected |= {" ".join(LICENSE_FILES[name].split()): name for name in ("BSD-3-Clause", "MPL-2.0")}
+    assert licenses_of(spark, expected) == expected
+
+
+def test_verdicts_equal_those_of_scoring_every_window(spark):
+    def terms(text: str) -> list[str]:
+        return re.findall(r"[a-z]+|\d+(?:\.\d+)?", re.sub(r"(?<=\d)\.0\b", "", text.lower()))
+
+    def vector(words: list[str]) -> dict[str, float]:
+        idf = {term: 1 + math.log((1 + len(wordings)) / (1 + holders[term])) for term in words}
+        weights = {term: (1 + math.log(count)) * idf[term] for term, count in Counter(words).items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    def matches(text: str):
+        lines, words = text.split("\n"), terms(text)
+        parts = [*lines, *("\n".join(lines[at : at + 3]) for at in range(len(lines)))]
+        parts += [sentence for line in lines for sentence in re.split(r"(?<=[.!?;|])\s", line)]
+        windows = [(vector(terms(part)), "licens" in part.lower() or part.strip() in TEMPLATES, 0.6) for part in parts]
+        for name, wording in wordings:
+            template, n = vector(terms(wording)), len(terms(wording))
+            excerpts = [(vector(words[at : at + n]), False, 0.85) for at in range(len(words) - n + 1)]
+            for window, named, least in windows + excerpts:
+                cosine = round(sum(weight * template.get(term, 0) for term, weight in window.items()), 6)
+                if cosine >= least and (named or len(window.keys() & template.keys() - dates) > 1):
+                    yield not name.endswith("Reserved"), cosine, name
+
+    wordings = [(name, text) for name, own in TEMPLATES.items() for text in (*own, f"SPDX-License-Identifier: {name}")]
+    holders = Counter(term for _, wording in wordings for term in set(terms(wording)))
+    dates = {"19", "29", "1991", "2004", "2007", "january", "may", "june", "november"}
+    # Notices garbled for the test: words are dropped, and others and line breaks are put in.
+    random, texts = Random(1), []
+    for _, wording in wordings * 6:
+        words = [word for word in wording.split() if random.random() < 0.8]
+        for _ in range(random.randint(0, 6)):
+            words.insert(random.randint(0, len(words)), random.choice(["ferry", "dawn.", "the", "of", "\n", "\n"]))
+        texts.append(random.choice(["", "old grey stone walls "]) + " ".join(words))
+    expected = [max(matches(text), default=(None, None, None))[1:] for text in texts]
+    assert 50 < sum(name is None for _, name in expected) < len(texts) - 50
+    scanned = scan_licenses(files(spark, [(number, "file", text) for number, text in enumerate(texts)]))
+    assert [(row.cosine, row.license) for row in sorted(scanned.collect())] == expected
