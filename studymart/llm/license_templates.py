@@ -1,4 +1,10 @@
-"""The customary notices and opening words of common public licences, by SPDX identifier."""
+"""The customary notices, opening words and full texts of common public licences, by SPDX identifier."""
+
+from pathlib import Path
+
+FULL_TEXTS: dict[str, str] = {
+    path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("license_texts/*.txt"))
+}
 
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "AGPL-3.0": (

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studymart.llm.license_templates import TEMPLATES
+from studymart.llm.license_templates import FULL_TEXTS, TEMPLATES
 from studymart.operators.joins import lookup, union_all
 from studymart.operators.skew import stage_compactly
 from studymart.sources.scratch import stage, tidy
@@ -36,7 +36,10 @@ _MAX_SQUARED_TF_PER_USE = 1.5
 
 @tidy
 def scan_licenses(
-    files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, min_cosine: float = MIN_COSINE
+    files: DataFrame,
+    templates: Mapping[str, Sequence[str]] = TEMPLATES,
+    min_cosine: float = MIN_COSINE,
+    full_texts: Mapping[str, str] = FULL_TEXTS,
 ) -> DataFrame:
     """One row per ``doc_id`` and ``path`` of ``files``, with its ``license``, ``cosine``, ``basis`` and ``found_in``.
 
@@ -49,11 +52,18 @@ def scan_licenses(
     So can any excerpt with as many terms as the template, if it also reaches ``MIN_EXCERPT_COSINE``. Dates aside,
     a match shares two terms with its template, speaks of a licence or is a bare identifier. So a line "MIT" is a
     notice, but the German "Mit." and "June 1991" are not.
+
+    A licence file is also compared with the ``full_texts`` of the licences in ``templates``. These have document
+    frequencies of their own, so they do not change the weights of the short templates.
     """
     files = files.select("doc_id", F.col("path").cast("string"), F.col("text").cast("string"))
     tagged = {name: (*own, f"SPDX-License-Identifier: {name}") for name, own in templates.items()}
     wordings = _Templates(files.sparkSession, tagged)
     matches = _matches(_windows(files, wordings, min_cosine), wordings, min_cosine)
+    if texts := {name: [text] for name, text in full_texts.items() if name in templates}:
+        whole = files.filter(F.col("path").rlike(_LICENSE_FILE))
+        whole = whole.select(*_FILE, F.inline(F.array(_window(F.col("text"), _terms(F.col("text"))))))
+        matches = union_all([matches, _matches(whole, _Templates(files.sparkSession, texts), min_cosine)])
     verdict = F.col("best").withField("found_in", F.col("path"))
     candidates = union_all([files.select(_FILE), matches.select(*_FILE, verdict.alias("own"))])
     judged = candidates.groupBy(_FILE).agg(F.max("own").alias("own"))

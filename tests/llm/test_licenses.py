@@ -1,5 +1,6 @@
 import math
 import re
+import textwrap
 from collections import Counter
 from pathlib import Path
 from random import Random
@@ -7,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from studymart.llm.license_templates import TEMPLATES
+from studymart.llm.license_templates import FULL_TEXTS, TEMPLATES
 from studymart.llm.licenses import scan_licenses
 from tests.support import frame, listed, plan_of
 
@@ -150,3 +151,13 @@ def test_verdicts_equal_those_of_scoring_every_window(spark):
     assert 50 < sum(name is None for _, name in expected) < len(texts) - 50
     scanned = scan_licenses(files(spark, [(number, "file", text) for number, text in enumerate(texts)]))
     assert [(row.cosine, row.license) for row in sorted(scanned.collect())] == expected
+
+
+def test_a_rewrapped_licence_file_with_a_copyright_line_matches_its_full_text(spark):
+    # The copyright holder is made up for the test.
+    texts = {name: f"Copyright (c) 2020 Acme Widgets\n\n{textwrap.fill(text, 60)}" for name, text in FULL_TEXTS.items()}
+    rows = [(0, f"{name}/LICENSE", text) for name, text in texts.items()]
+    untitled = FULL_TEXTS["Apache-2.0"].split("1. Definitions.")[1].split("END OF TERMS")[0]
+    rows.append((0, "Apache-2.0/COPYING", untitled))
+    found = {row.path: (row.license, row.cosine > 0.9) for row in scan_licenses(files(spark, rows)).collect()}
+    assert found == {path: (path.split("/")[0], True) for _, path, _ in rows}
