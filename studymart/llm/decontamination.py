@@ -25,30 +25,43 @@ from studymart.sources.scratch import observed, stage, tidy
 _FILTER_BITS_PER_SEED = 128
 _MAX_FILTER_BITS = 1 << 27
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_SEEDS = "owner long, seed long, mask int, place int, n_words int, context array<long>"
+_SEEDS = "owner long, seed long, mask string, place int, context array<long>"
 
 
 @dataclass(frozen=True)
 class OverlapRule:
     """An overlap is a stretch of at most ``window`` aligned words of which ``window - substitutions`` are equal.
 
-    An item too short for that overlaps where it stands whole. One of fewer than ``min_item_words`` words
-    is too common a phrase to count. The ``masks`` are checked to hit every overlap.
+    An item shorter than ``window`` is allowed its proportion of the substitutions, rounded down, and one of fewer
+    than ``verbatim_below`` words must stand whole. The ``masks`` are checked to hit every overlap of full size.
+    An item that needs fewer equal words is seeded by runs so short that its substitutions must leave one intact.
     """
 
     window: int = 16
     substitutions: int = 3
-    min_item_words: int = 8
+    verbatim_below: int = 8
     masks: tuple[str, ...] = ("1110111", "111000010011")
 
     def __post_init__(self):
-        if any(mask[0] + mask[-1] != "11" for mask in self.masks) or min(map(len, self.masks)) > self.min_item_words:
-            raise ValueError("masks must begin and end with 1, and one of them must fit the shortest item")
+        if any(mask[0] + mask[-1] != "11" for mask in self.masks):
+            raise ValueError("masks must begin and end with 1")
         placed = [int(mask, 2) << shift for mask in self.masks for shift in range(self.window - len(mask) + 1)]
         for changed in combinations(range(self.window), self.substitutions):
             if all(mask & sum(1 << place for place in changed) for mask in placed):
                 raise ValueError(f"the masks miss some windows with {self.substitutions} substitutions")
 
+    def needed(self, n_words: int) -> int:
+        """How many equal words make an overlap with an item of ``n_words`` words."""
+        allowed = 0 if n_words < self.verbatim_below else n_words * self.substitutions // self.window
+        return min(n_words - allowed, self.window - self.substitutions)
+
+    def masks_for(self, n_words: int) -> tuple[str, ...]:
+        """Masks that hit every overlap with an item of ``n_words`` words."""
+        needed = self.needed(n_words)
+        if needed == self.window - self.substitutions:
+            return self.masks
+        return ("1" * (n_words // (n_words - needed + 1)),)
+
 
 @tidy
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -58,20 +71,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     ``stop`` that its overlaps span. Null and empty texts overlap nothing, and repeated rows add nothing.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("owner"), valid_text("text").alias("text"))
-    known, seen = observed(items.distinct().mapInArrow(partial(_seeds, rule=rule), _SEEDS), seeds=F.count("*"))
+    known = items.distinct().mapInArrow(partial(_item_seeds, rule=rule), f"{_SEEDS}, needed int")
+    known, seen = observed(known, seeds=F.count("*"), masks=F.array_join(F.collect_set("mask"), " "))
     known = stage(known)
     wanted = _seed_filter(known, seen.get["seeds"])
     texts = docs.select(F.col("doc_id").cast("long").alias("owner"), valid_text("text").alias("text"))
-    found = stage(texts.mapInArrow(partial(_seeds, rule=rule, wanted=wanted), _SEEDS).drop("n_words"))
-
-    expected = known.filter(F.col("n_words") >= rule.min_item_words).selectExpr(
-        "seed",
-        "mask",
-        "owner AS item_id",
-        "place AS item_place",
-        "context AS expected",
-        f"least(n_words, {rule.window - rule.substitutions}) AS needed",
-    )
+    seeding = partial(_document_seeds, window=rule.window, masks=seen.get["masks"].split(), wanted=wanted)
+    found = stage(texts.mapInArrow(seeding, _SEEDS))
+
+    expected = known.withColumnsRenamed({"owner": "item_id", "place": "item_place", "context": "expected"})
     # A context begins at word ``place`` of its text and is null beyond the text's ends.
     equal = "filter(transform(context, (word, i) -> if(word = expected[i], place + i, -1)), at -> at >= 0)"
     stretches = "transform(equal, (at, i) -> struct(at AS start, get(equal, i + needed - 1) + 1 AS stop))"
@@ -115,30 +123,58 @@ def _seed_filter(known: DataFrame, seeds: int) -> Broadcast:
     return known.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
 
 
-def _seeds(
-    batches: Iterator[pa.RecordBatch], rule: OverlapRule, wanted: Broadcast | None = None
+def _item_seeds(batches: Iterator[pa.RecordBatch], rule: OverlapRule) -> Iterator[pa.RecordBatch]:
+    """Each item's seeds under the masks for its length, with the number of equal words that it needs."""
+    for owners, words in _sliced_words(batches):
+        lengths, length_of = np.unique(words.counts, return_inverse=True)
+        needed = np.array([rule.needed(length) for length in lengths.tolist()], np.int32)[length_of]
+        masks = [rule.masks_for(length) if length else () for length in lengths.tolist()]
+        for mask in set().union(*masks):
+            seeds = _spaced_hashes(words.hashes, mask)
+            uses_mask = np.array([mask in own for own in masks])[length_of]
+            at, rows = _within_texts(words, np.flatnonzero(np.repeat(uses_mask, words.counts)), mask)
+            batch = _seed_batch(owners, words, mask, seeds, at, rows, rule.window)
+            yield batch.append_column("needed", pa.array(needed[rows]))
+
+
+def _document_seeds(
+    batches: Iterator[pa.RecordBatch], window: int, masks: list[str], wanted: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's seeds, or only those that pass the filter, with the word hashes around them."""
+    """Those seeds of each document that pass the filter."""
+    for owners, words in _sliced_words(batches):
+        for mask in masks:
+            seeds = _spaced_hashes(words.hashes, mask)
+            at, rows = _within_texts(words, _passing(wanted.value, seeds), mask)
+            yield _seed_batch(owners, words, mask, seeds, at, rows, window)
+
+
+def _sliced_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words]]:
     for batch in batches:
         for part in slices_by_size(batch["text"], SLICE_BYTES):
-            words = plain_words(batch["text"][part])
-            for number, mask in enumerate(rule.masks):
-                seeds = _spaced_hashes(words.hashes, mask)
-                at = np.arange(len(seeds)) if wanted is None else _passing(wanted.value, seeds)
-                rows = np.searchsorted(words.offsets, at, "right") - 1
-                within_text = at + len(mask) <= words.offsets[rows + 1]
-                at, rows = at[within_text], rows[within_text]
-                around = at[:, None] + np.arange(len(mask) - rule.window, rule.window)
-                yield pa.record_batch(
-                    {
-                        "owner": batch["owner"][part].take(rows),
-                        "seed": seeds[at],
-                        "mask": np.full(len(at), number, np.int32),
-                        "place": (around[:, 0] - words.offsets[rows]).astype(np.int32),
-                        "n_words": words.counts[rows].astype(np.int32),
-                        "context": _contexts(words, rows, around),
-                    }
-                )
+            yield batch["owner"][part], plain_words(batch["text"][part])
+
+
+def _within_texts(words: Words, at: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
+    """The places from which the mask ends in the same text, and the rows of those texts."""
+    rows = np.searchsorted(words.offsets, at, "right") - 1
+    fits = at + len(mask) <= words.offsets[rows + 1]
+    return at[fits], rows[fits]
+
+
+def _seed_batch(
+    owners: pa.Array, words: Words, mask: str, seeds: np.ndarray, at: np.ndarray, rows: np.ndarray, window: int
+) -> pa.RecordBatch:
+    """The seeds at the given places, with the word hashes around them."""
+    around = at[:, None] + np.arange(len(mask) - window, window)
+    return pa.record_batch(
+        {
+            "owner": owners.take(rows),
+            "seed": seeds[at],
+            "mask": pa.repeat(mask, len(at)),
+            "place": (around[:, 0] - words.offsets[rows]).astype(np.int32),
+            "context": _contexts(words, rows, around),
+        }
+    )
 
 
 def _spaced_hashes(word_hashes: np.ndarray, mask: str) -> np.ndarray:

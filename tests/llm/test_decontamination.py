@@ -1,5 +1,6 @@
 import re
 import string
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -23,8 +24,8 @@ def brute_force(docs: list[tuple], items: list[tuple]) -> list[tuple]:
 
     found = []
     for doc_id, words in ((doc_id, plain(text)) for doc_id, text in set(docs)):
-        for item_id, expected in ((item_id, plain(text)) for item_id, text in set(items) if len(plain(text)) >= 8):
-            needed = min(13, len(expected))
+        for item_id, expected in ((item_id, plain(text)) for item_id, text in set(items) if plain(text)):
+            needed = {8: 7, 9: 8, 10: 9, 11: 9, 12: 10, 13: 11, 14: 12}.get(len(expected), min(13, len(expected)))
             for shift in range(-len(expected), len(words)):
                 equal = [at for at, word in enumerate(expected, shift) if 0 <= at < len(words) and words[at] == word]
                 if stretches := [(a, b + 1) for a, b in zip(equal, equal[needed - 1 :]) if b - a < 16]:
@@ -60,6 +61,19 @@ def test_a_reworded_question_is_caught_at_the_end_of_a_long_text(spark):
     assert clean.dtypes == docs.dtypes and sorted(row[0] for row in listed(clean)) == [2, 2, 3]
 
 
+def test_a_short_item_is_found_whole_or_with_its_share_of_substitutions_at_any_places(spark):
+    items, docs, expected = [], [], []
+    for length, allowed in enumerate([0] * 7 + [1] * 3 + [2] * 5, 1):
+        item = [f"item{length}word{at}" for at in range(length)]
+        items.append((length, " ".join(item)))
+        for changed in (places for count in range(allowed + 2) for places in combinations(range(length), count)):
+            if len(changed) <= allowed:
+                expected.append((len(docs), length))
+            docs.append((len(docs), " ".join("other" if at in changed else word for at, word in enumerate(item))))
+    found = benchmark_overlaps(documents(spark, docs), benchmark(spark, items))
+    assert sorted(listed(found.select("doc_id", "item_id"))) == expected
+
+
 def test_either_table_may_be_empty(spark):
     assert listed(contamination(documents(spark, [(1, QUESTION)]), benchmark(spark, []))) == [(1, False, 0, 0)]
     assert listed(contamination(documents(spark, []), benchmark(spark, [(1, QUESTION)]))) == []
