@@ -20,10 +20,14 @@ def passes(score: Column | str = "score") -> Column:
     return _column(score) >= PASS_MARK
 
 
+def points_on_offer(max_score: Column | str = "max_score") -> Column:
+    """A quiz's maximum score, or the usual one if it is missing or not positive."""
+    return F.when(_column(max_score) > 0, _column(max_score)).otherwise(USUAL_MAX_SCORE)
+
+
 def score_share(score: Column | str = "score", max_score: Column | str = "max_score") -> Column:
     """A score as a share of the points on offer, kept within 0 and 1, so that quizzes can be compared."""
-    on_offer = F.when(_column(max_score) > 0, _column(max_score)).otherwise(USUAL_MAX_SCORE)
-    return F.greatest(F.least(_column(score) / on_offer, F.lit(1.0)), F.lit(0.0))
+    return F.greatest(F.least(_column(score) / points_on_offer(max_score), F.lit(1.0)), F.lit(0.0))
 
 
 def threshold_flag(value: Column | str, threshold: int = PASS_MARK) -> Column:

@@ -9,17 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.analytics.assessment import best_scores
-from studymart.functions.measures import PASS_MARK, USUAL_MAX_SCORE, score_share
+from studymart.functions.measures import PASS_MARK, USUAL_MAX_SCORE, points_on_offer
+from studymart.models import blocks, item_response
+from studymart.models.item_response import PRIOR_RESULTS
 from studymart.operators.filters import complete
 from studymart.operators.joins import RepeatedLookup, lookup, union_all
-from studymart.operators.skew import HotKeys
+from studymart.operators.skew import combine_hot, tasks_for
 from studymart.sources.files import OwnFolder
 from studymart.sources.scratch import observed, scratch_folder, stage
 
-# Every estimate is pulled towards the platform's average as if by this many average results.
-PRIOR_RESULTS = 5
-MIN_VARIANCE = 1e-4
-
 log = logging.getLogger(__name__)
 
 
@@ -29,7 +27,6 @@ class _Results:
 
     rows: DataFrame
     mean: float
-    variance: float
     with_students: RepeatedLookup
     with_quizzes: RepeatedLookup
     scratch: OwnFolder
@@ -43,14 +40,14 @@ class _Results:
 
 
 @contextmanager
-def _prepared(tries: DataFrame, result: Column, *more: Column) -> Iterator[_Results]:
-    rows = tries.select("student_id", "quiz_id", result.alias("result"), *more)
-    rows, seen = observed(rows, mean=F.avg("result"), variance=F.var_pop("result"))
+def _prepared(tries: DataFrame, result: Column) -> Iterator[_Results]:
+    rows = tries.select("student_id", "quiz_id", result.alias("result"))
+    rows, seen = observed(rows, mean=F.avg("result"))
     with scratch_folder(tries.sparkSession, "results") as scratch:
         rows = stage(rows, folder=scratch)
-        mean, variance = seen.get["mean"] or 0.0, seen.get["variance"] or 0.0
+        mean = seen.get["mean"] or 0.0
         with RepeatedLookup(rows, ["student_id"]) as with_students, RepeatedLookup(rows, ["quiz_id"]) as with_quizzes:
-            yield _Results(rows, mean, variance, with_students, with_quizzes, scratch)
+            yield _Results(rows, mean, with_students, with_quizzes, scratch)
 
 
 def _first_tries(attempts: DataFrame) -> DataFrame:
@@ -84,110 +81,41 @@ def calibrate_quizzes(
     A try sent twice counts once, an unnumbered one as a first try, and an unknown quiz offers the usual
     points. Fitting stops when no level, slope or gain moves by ``tolerance``, as a share of the points.
     """
-    tries = complete(attempts, "student_id", "quiz_id", "score", also=("attempt_number", "attempt_date")).distinct()
-    hot_quizzes = HotKeys(attempts, ["quiz_id"])
-    tries = lookup(tries, quizzes.select("quiz_id", "max_score"), ["quiz_id"], "left", hot=hot_quizzes)
-    practice = F.log(F.greatest("attempt_number", F.lit(1))).alias("practice")
-    with _prepared(tries, score_share(), practice) as results:
-        items, gain = _fit_items(results, tolerance, max_iterations)
-        calibrated = [
-            items.selectExpr(
-                "'quiz' AS entity",
-                "quiz_id AS entity_id",
-                "takers AS responses",
-                f"({PASS_MARK / USUAL_MAX_SCORE}D - level) / slope AS difficulty",
-                "slope / sqrt(noise) AS discrimination",
-                f"{gain}D AS retake_gain",
-            ),
-            _abilities(results, items, gain).selectExpr(
-                "'student' AS entity",
-                "student_id AS entity_id",
-                "responses",
-                "ability",
-                "sqrt(uncertainty) AS standard_error",
-            ),
-        ]
-        return stage(union_all(calibrated))
-
-
-def _fit_items(results: _Results, tolerance: float, max_iterations: int) -> tuple[DataFrame, float]:
-    """Each quiz's parameters, and the gain from retakes.
-
-    After every step the abilities are rescaled to mean 0 and variance 1, which plain EM approaches
-    only slowly (parameter expansion; Liu, Rubin and Wu, 1998).
-    """
-    variance, gain = max(results.variance, MIN_VARIANCE), 0.0
-    # At first, ability and noise each explain half of the variance.
-    start = results.rows.groupBy("quiz_id").agg(
-        _shrunk_mean("result", results.mean).alias("level"),
-        F.lit((variance / 2) ** 0.5).alias("slope"),
-        F.lit(variance / 2).alias("noise"),
-        F.count("*").alias("takers"),
+    keys = ["quiz_id", "student_id"]
+    sent = complete(attempts, *keys, "score", also=("attempt_number", "attempt_date"))
+    tasks, id_type = tasks_for(sent), sent.select(F.coalesce(*keys)).dtypes[0][1]
+    # Ranges are even in size, and split only the quizzes at their edges or too popular for one block.
+    tries = combine_hot(sent, sent.columns, lambda hot: hot.distinct(), tasks).repartitionByRange(tasks, *sent.columns)
+    tries = tries.distinct().select(
+        *(F.col(key).cast(id_type) for key in keys),
+        F.col("score").cast("double"),
+        F.log(F.greatest("attempt_number", F.lit(1))).alias("practice"),
+    )
+    with scratch_folder(attempts.sparkSession, "results") as scratch:
+        packed = blocks.pack(tries, keys, scratch)
+        listed = lookup(blocks.placements(packed, "quiz_id"), quizzes.select("quiz_id", "max_score"), keys[:1], "left")
+        points = points_on_offer().cast("double").alias("points")
+        on_offer = listed.select("block", F.lit("on_offer").alias("name"), "position", points)
+        with blocks.hold(packed, keys, on_offer, scratch) as held:
+            fitted, gain = item_response.fit(held, id_type, tolerance, max_iterations, scratch, log)
+            return stage(_on_one_scale(fitted, gain))
+
+
+def _on_one_scale(fitted: DataFrame, gain: float) -> DataFrame:
+    is_quiz, estimates = F.col("entity") == "quiz", F.col("estimates")
+    level, slope, noise = (F.when(is_quiz, estimates[place]) for place in range(3))
+    ability, uncertainty = (F.when(~is_quiz, estimates[place]) for place in range(2))
+    return fitted.select(
+        "entity",
+        "entity_id",
+        "responses",
+        ((PASS_MARK / USUAL_MAX_SCORE - level) / slope).alias("difficulty"),
+        (slope / F.sqrt(noise)).alias("discrimination"),
+        F.when(is_quiz, gain).alias("retake_gain"),
+        ability.alias("ability"),
+        F.sqrt(uncertainty).alias("standard_error"),
     )
-    items = fitted = stage(start, folder=results.scratch)
-    mean_practice = results.rows.agg(F.avg("practice")).first()[0]
-    if mean_practice is None:
-        return items, gain
-    # Per quiz: its part of the students' moments, and of the regression of what is unexplained on practice.
-    parts = {
-        "students": "1 / responses",
-        "abilities": "ability / responses",
-        "squares": "(ability * ability + uncertainty) / responses",
-        "p": "practice",
-        "pp": "practice * practice",
-        "pa": "practice * ability",
-        "pr": "practice * result",
-    }
-    for _ in range(max_iterations):
-        refit = _item_parameters(f"(result - {gain}D * practice)", results.mean - gain * mean_practice, variance)
-        sums = (F.sum(F.expr(part)).alias(name) for name, part in parts.items())
-        previous = fitted.selectExpr("quiz_id", "level AS old_level", "slope AS old_slope")
-        step, seen = observed(
-            results.per_quiz(_abilities(results, items, gain), *refit, *sums).join(previous, "quiz_id"),
-            moved=F.expr("max(greatest(abs(level - old_level), abs(slope - old_slope)))"),
-            centre=F.expr("sum(abilities) / sum(students)"),
-            square=F.expr("sum(squares) / sum(students)"),
-            gain=F.expr(f"sum(pr - level * p - slope * pa) / (sum(pp) + {PRIOR_RESULTS})"),
-        )
-        fitted = stage(step.select(start.columns), folder=results.scratch)
-        centre, spread = seen.get["centre"], (seen.get["square"] - seen.get["centre"] ** 2) ** 0.5
-        items = fitted.withColumns({"level": fitted.level + centre * fitted.slope, "slope": spread * fitted.slope})
-        moved, gain = max(seen.get["moved"], abs(seen.get["gain"] - gain)), seen.get["gain"]
-        log.debug("calibration moved by %g", moved)
-        if moved < tolerance:
-            break
-    else:
-        log.warning("calibration has not converged after %d iterations", max_iterations)
-    return items, gain
-
-
-def _abilities(results: _Results, items: DataFrame, gain: float) -> DataFrame:
-    """The E step: each student's posterior ``ability`` and its variance, the ``uncertainty``."""
-    precision = "(1 + sum(slope * slope / noise))"
-    posterior = [
-        F.expr(f"sum(slope * (result - {gain}D * practice - level) / noise) / {precision} AS ability"),
-        F.expr(f"1 / {precision} AS uncertainty"),
-        F.count("*").alias("responses"),
-    ]
-    return results.with_quizzes.join(items).groupBy("student_id").agg(*posterior)
 
 
 def _shrunk_mean(value: str, prior: float) -> Column:
     return F.expr(f"(sum({value}) + {PRIOR_RESULTS * prior}D) / (count(*) + {PRIOR_RESULTS})")
-
-
-def _item_parameters(value: str, mean: float, variance: float) -> list[Column]:
-    """The M step: regress a quiz's results on its takers' abilities, allowing for their uncertainty."""
-    usual_slope = (variance / 2) ** 0.5
-    ability, result = _shrunk_mean("ability", 0.0), _shrunk_mean(value, mean)
-    ability_variance = _shrunk_mean("ability * ability + uncertainty", 1.0) - ability**2
-    result_variance = _shrunk_mean(f"{value} * {value}", mean**2 + variance) - result**2
-    covariance = _shrunk_mean(f"ability * {value}", usual_slope) - ability * result
-    # A quiz that does not tell students apart keeps a small slope, so that its difficulty stays finite.
-    slope = F.greatest(covariance / ability_variance, F.lit(usual_slope / 10))
-    return [
-        (result - slope * ability).alias("level"),
-        slope.alias("slope"),
-        (result_variance - 2 * slope * covariance + slope**2 * ability_variance).alias("noise"),
-        F.count("*").alias("takers"),
-    ]

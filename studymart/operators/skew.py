@@ -1,6 +1,6 @@
 """The two measurements that decide how a join or window is spread: input size and hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
@@ -17,7 +17,11 @@ SAMPLE_BYTES_PER_PARTITION = 16 << 10
 MIN_SAMPLE_FRACTION = 1e-4
 # A broadcast table may take this many times the session's threshold once it is decompressed.
 MAX_EXPANSION = 8
+# Narrow rows take tens of times their size in Parquet once they are hashed and sorted in memory.
+INPUT_BYTES_PER_TASK = 8 << 20
+ROWS_PER_TASK = 400_000
 
+_UNKNOWN_BYTES = 1 << 50
 _MAX_FOOTERS = 32
 _INPUT_BYTES_PER_FILE = 1 << 20
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
@@ -61,6 +65,23 @@ def partitions_for(rows: DataFrame) -> int:
     return min(partitions, spark.sparkContext.defaultParallelism) if is_small(rows) else partitions
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks give each a bounded share of narrow rows, and each core some work.
+
+    Spark's own choice stops at the session's shuffle partitions, and merges them by their compressed size.
+    """
+    size, partitions = scanned_bytes(rows), partitions_for(rows)
+    if size >= _UNKNOWN_BYTES:
+        return partitions
+    return max(min(partitions, rows.sparkSession.sparkContext.defaultParallelism), size // INPUT_BYTES_PER_TASK)
+
+
+def tasks_by_count(rows: DataFrame) -> int:
+    """``tasks_for`` rows that are cheap to count. Few rows get few tasks, however large the files they come from."""
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, count * cores // ROWS_PER_TASK), count // ROWS_PER_TASK)
+
+
 def stage_compactly(rows: DataFrame) -> DataFrame:
     """``stage`` for unordered rows not much larger than their inputs: a small result is not strewn over many files."""
     spark = rows.sparkSession
@@ -68,8 +89,8 @@ def stage_compactly(rows: DataFrame) -> DataFrame:
     return stage(rows.coalesce(files) if files < int(spark.conf.get("spark.sql.shuffle.partitions")) else rows)
 
 
-def _sample_fraction(rows: DataFrame) -> float:
-    wanted = partitions_for(rows) * SAMPLE_BYTES_PER_PARTITION / max(scanned_bytes(rows), 1)
+def _sample_fraction(rows: DataFrame, partitions: int | None = None) -> float:
+    wanted = (partitions or partitions_for(rows)) * SAMPLE_BYTES_PER_PARTITION / max(scanned_bytes(rows), 1)
     return min(1.0, max(MIN_SAMPLE_FRACTION, wanted))
 
 
@@ -78,16 +99,22 @@ class HotKeys:
 
     They are estimated from a sample when first asked for. The estimate only decides where rows
     are processed: a missed or spurious key costs time and never changes a result. So ``rows`` may
-    be any DataFrame that is cheap to scan and has about the right mix of keys.
+    be any DataFrame that is cheap to scan and has about the right mix of keys. Give ``partitions`` if
+    the shuffle will not have the session's number of them.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], partitions: int | None = None):
         self._rows = rows
         self._keys = keys
+        self._partitions = partitions
+
+    @cached_property
+    def partitions(self) -> int:
+        return self._partitions or partitions_for(self._rows)
 
     @cached_property
     def _fingerprints(self) -> list[int]:
-        partitions, fraction = partitions_for(self._rows), _sample_fraction(self._rows)
+        partitions, fraction = self.partitions, _sample_fraction(self._rows, self.partitions)
         sample = self._rows.select(*self._keys).sample(fraction, seed=0).select(F.xxhash64(*self._keys).alias("key"))
         busiest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         fair_share = busiest.pop(None, 0) / partitions
@@ -101,6 +128,26 @@ class HotKeys:
         return F.xxhash64(*keys).isin(self._fingerprints)
 
 
+def combine_hot(
+    rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], tasks: int
+) -> DataFrame:
+    """Aggregate the rows of hot keys and leave all others, so that a shuffle by the keys overfills no task."""
+    hot = HotKeys(rows, keys, tasks)
+    if is_small(rows) or not hot:
+        return rows
+    return rows.filter(~hot.contain(keys)).unionByName(combine(rows.filter(hot.contain(keys))))
+
+
+def combine_in_tasks(
+    rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], tasks: int
+) -> DataFrame:
+    """Aggregate into nearly as many groups as there are rows, with a bounded number of them in any task.
+
+    ``combine`` groups by at least the keys, and accepts its own result. ``rows`` should be cheap to scan.
+    """
+    return combine(combine_hot(rows, keys, combine, tasks).repartition(tasks, *keys))
+
+
 class Profile:
     """The row count, any other aggregates and the hot values of several columns, from one scan when first asked."""
 

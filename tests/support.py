@@ -108,6 +108,15 @@ class ScanLog:
                     found += re.findall(rf"(?:^|;){metric.accumulatorId()} -> ([\d,]+)", value)
         return [int(count.replace(",", "")) for count in found]
 
+    def rows_shuffled(self) -> list[int]:
+        """The rows that each shuffle wrote."""
+        found = []
+        for query in (query for query in self._queries() if query.executionId() > self._last_before):
+            values = self._statuses().executionMetrics(query.executionId()).mkString(";")
+            for metric in set(re.findall(r"shuffle records written,(\d+)", query.metrics().mkString(";"))):
+                found += re.findall(rf"(?:^|;){metric} -> ([\d,]+)", values)
+        return [int(count.replace(",", "")) for count in found]
+
 
 def scratch_folders(spark: SparkSession) -> set[str]:
     """The names of the folders under the session's shared root."""
