@@ -7,7 +7,7 @@ from studymart.functions.measures import score_share
 from studymart.operators.filters import complete
 from studymart.operators.joins import lookup
 from studymart.operators.ordered import RunningSums, running_sums
-from studymart.operators.skew import HotKeys
+from studymart.operators.skew import HotKeys, combine_in_tasks, tasks_for
 from studymart.sources.scratch import observed, stage
 
 # A quiz's norms lean on the platform's as much as on this many takers of its own.
@@ -15,6 +15,8 @@ PRIOR_TAKERS = 5
 # One wild attempt, such as a quiz left open for days, counts as at most this many standard deviations.
 Z_LIMIT = 4.0
 
+_ATTEMPT = ["student_id", "quiz_id", "attempt_date", "time_spent_seconds"]
+
 
 def overlapping_attempts(attempts: DataFrame) -> DataFrame:
     """The students who had different quizzes open at the same time.
@@ -23,13 +25,22 @@ def overlapping_attempts(attempts: DataFrame) -> DataFrame:
     overlap a given one are those that start before it ends, less those that end before it starts;
     taking away the same count within its own quiz leaves those at other quizzes.
     """
-    attempt = ["student_id", "quiz_id", "attempt_date", "time_spent_seconds"]
+    timed = complete(attempts, *_ATTEMPT).filter("time_spent_seconds > 0")
+    # Each attempt makes two events.
+    tasks = 2 * tasks_for(timed)
+    hot = HotKeys(timed, ["student_id"], tasks)
+    is_hot = hot.contain(["student_id"])
+    # For ordinary students, one shuffle serves every step of the sweep.
+    ordinary = _sweep(timed.filter(~is_hot).repartition(tasks, "student_id").distinct())
+    if not hot:
+        return ordinary
+    crowded = combine_in_tasks(timed.filter(is_hot), _ATTEMPT, lambda rows: rows.distinct(), tasks)
+    return ordinary.unionByName(_sweep(crowded, hot))
+
+
+def _sweep(spans: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     ends_at = "attempt_date + make_dt_interval(0, 0, 0, time_spent_seconds)"
-    timed = complete(attempts, *attempt).filter("time_spent_seconds > 0")
-    hot = HotKeys(timed, ["student_id"])
-    # Without a hot student, one shuffle by student serves every step below.
-    spans = (timed if hot else timed.repartition("student_id")).distinct()
-    events = spans.selectExpr(*attempt, f"stack(2, attempt_date, 1, {ends_at}, 0) AS (moment, is_start)")
+    events = spans.selectExpr(*_ATTEMPT, f"stack(2, attempt_date, 1, {ends_at}, 0) AS (moment, is_start)")
     is_start = F.col("is_start")
     scopes = [
         RunningSums({"started": is_start, "ended": 1 - is_start}),
@@ -38,9 +49,11 @@ def overlapping_attempts(attempts: DataFrame) -> DataFrame:
     # Ends sort before starts at the same moment, so attempts that only touch do not overlap.
     order = ["moment", "is_start", "quiz_id", "time_spent_seconds"]
     swept = running_sums(events, ["student_id"], order, scopes, hot)
+    if hot:
+        swept = swept.repartition(hot.partitions, *_ATTEMPT)
     others_started, others_ended = F.expr("started - started_here"), F.expr("ended - ended_here")
     return (
-        swept.groupBy(attempt)
+        swept.groupBy(_ATTEMPT)
         .agg(
             F.sum(F.when(is_start == 1, -others_ended).otherwise(others_started)).alias("partners"),
             F.sum(is_start * (others_started - others_ended)).alias("open_at_start"),

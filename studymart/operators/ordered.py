@@ -26,7 +26,7 @@ class RunningSums:
 
 
 def running_sums(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], scopes: Sequence[RunningSums], hot: HotKeys
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], scopes: Sequence[RunningSums], hot: HotKeys | None
 ) -> DataFrame:
     """Add sums up to and including each row. With the widest scope first, all share one shuffle."""
 
@@ -72,5 +72,5 @@ def with_previous(
 
 def _hot_ranges(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], hot: HotKeys) -> DataFrame:
     """Range boundaries come from a sample, so the rows are staged for every reader to see the same ones."""
-    cut = rows.filter(hot.contain(keys)).repartitionByRange(partitions_for(rows), *keys, *order_by)
+    cut = rows.filter(hot.contain(keys)).repartitionByRange(max(partitions_for(rows), hot.partitions), *keys, *order_by)
     return stage(cut.withColumn(_RANGE, F.spark_partition_id()))
