@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from studymart.functions.measures import passes, rounded_ratio, sums, threshold_flag
+from studymart.operators.calendar import near_days
 from studymart.operators.filters import complete
+from studymart.operators.joins import union_all
+from studymart.operators.skew import combine_in_tasks, tasks_by_count
+from studymart.sources.scratch import stage
 from studymart.sources.store import Draft, TableStore
 from studymart.streaming.sinks import KeyedTable, into_store
 
 FIRST_DELIVERIES = "first_deliveries"
+DELIVERED_BY_DAY = "delivered_by_day"
 HOURLY_ACTIVITY = "hourly_activity"
 SET_ASIDE = "set_aside_attempts"
 GRADEBOOK = KeyedTable("gradebook", ["student_id", "quiz_id"])
@@ -23,21 +28,36 @@ LOW_PASS_ALERTS = KeyedTable("low_pass_alerts", ["quiz_id", "window_start"])
 def deduplicate(attempts: DataFrame, store: TableStore) -> DataStreamWriter:
     """Append each attempt once, with its earliest ``recorded_at``, however much later it is sent again.
 
-    ``dropDuplicates`` would keep any one of the deliveries in a batch, so this aggregates instead.
-    In a stream the current time is the batch's own, also on a retry. An attempt is therefore new
-    exactly if the first batch to have seen it is also the last.
+    A batch is grouped with the attempts delivered so far, which are stored in the order of their day. The
+    state has one row per day, not per attempt, and tells which of the batch's days have to be read for that.
+    In a stream the current time is the batch's own, also on a retry. A day therefore recurs exactly if the
+    first batch to have seen it is not the last.
     """
     identity = [name for name in attempts.columns if name != "recorded_at"]
-    firsts = (
-        attempts.withColumn("batch_time", F.current_timestamp())
-        .groupBy(identity)
-        .agg(F.min("recorded_at").alias("recorded_at"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    day = F.coalesce(F.to_date("attempt_date"), F.date_from_unix_date(F.lit(0))).alias("attempt_day")
+    days = (
+        attempts.select(day, F.current_timestamp().alias("batch_time"))
+        .groupBy("attempt_day")
+        .agg((F.min("batch_time") != F.max("batch_time")).alias("recurs"))
     )
 
-    def append(draft: Draft, batch: DataFrame) -> None:
-        draft.append(FIRST_DELIVERIES, batch.filter("is_new").drop("is_new"))
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(identity).agg(F.min("recorded_at").alias("recorded_at"), F.max("known").alias("known"))
 
-    return into_store(firsts, store, FIRST_DELIVERIES, append, mode="update", growing=[FIRST_DELIVERIES])
+    def append(draft: Draft, batch: DataFrame) -> None:
+        batch = stage(batch)
+        sightings = [batch.filter("recurs IS NULL").select(*attempts.columns, F.lit(False).alias("known"))]
+        if DELIVERED_BY_DAY in draft:
+            recurring = batch.filter("recurs").select("attempt_day")
+            delivered = near_days(draft[DELIVERED_BY_DAY], "attempt_day", recurring, margin_days=0)
+            sightings.append(delivered.select(*identity, F.lit(True).alias("known")))
+        rows = union_all(sightings)
+        firsts = combine_in_tasks(rows, identity, earliest, tasks_by_count(rows)).filter("NOT known").drop("known")
+        draft.append(FIRST_DELIVERIES, firsts.sortWithinPartitions(day))
+        draft.append(DELIVERED_BY_DAY, draft.last_written(FIRST_DELIVERIES).select(day, *identity))
+
+    stream, tables = union_all([attempts, days]), [FIRST_DELIVERIES, DELIVERED_BY_DAY]
+    return into_store(stream, store, FIRST_DELIVERIES, append, mode="update", growing=tables)
 
 
 def hourly_activity(attempts: DataFrame, store: TableStore, max_delay_hours: int = 24) -> DataStreamWriter:
