@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
 from studymart.operators.skew import HotKeys, fits_in_memory, is_small, partitions_for
+from studymart.sources.scratch import stage
 
 LOOKUP_TYPES = ("inner", "left", "left_semi", "left_anti")
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
@@ -25,12 +26,14 @@ def lookup(
     how: str = "inner",
     where: Column | None = None,
     hot: HotKeys | None = None,
+    tasks: int = 0,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one or a few rows per key, optionally with a further condition.
 
     A table is broadcast if it is small both on disk and decompressed. Any other is shuffled, with
     the rows of hot keys salted over all partitions and only the table's rows for those keys copied.
-    Where ``rows`` is costly to compute, pass ``hot`` measured on its input.
+    Where ``rows`` is costly to compute, pass ``hot`` measured on its input. A shuffle has ``tasks``
+    partitions if these are more than the session's.
     """
     if how not in LOOKUP_TYPES:
         raise ValueError(f"how must be one of {LOOKUP_TYPES}, not {how!r}")
@@ -40,10 +43,29 @@ def lookup(
         # Left alone, Spark would go by the compressed size.
         table = table.hint("merge")
     hot = HotKeys(rows, keys) if hot is None else hot
-    if is_small(rows) or not hot:
-        return _join(rows, table, keys, how, where)
-    salted = _Salted(rows, keys, hot)
-    return _join(salted.rows, salted.copies_of(table), salted.keys, how, where).drop(_SALT)
+    if not is_small(rows) and hot:
+        salted = _Salted(rows, keys, hot)
+        rows, table, keys = salted.rows, salted.copies_of(table), salted.keys
+    if tasks and tasks > partitions_for(rows):
+        rows = rows.repartition(tasks, *keys)
+    return _join(rows, table, keys, how, where).drop(_SALT)
+
+
+def flag_known(rows: DataFrame, known: DataFrame, key: str, name: str, hot: HotKeys | None = None) -> DataFrame:
+    """Add the column ``name``: true where the key is among the distinct keys of ``known``, else null.
+
+    Integer keys that are too many to broadcast are marked off as bits, 64 to a row. If that makes them few
+    enough, ``rows`` is not shuffled. Otherwise this is an ordinary ``lookup``.
+    """
+    flags = known.select(key, F.lit(True).alias(name))
+    are_integers = all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, known))
+    if are_integers and not is_small(flags):
+        word, bit = F.shiftright(F.col(key).cast("long"), 6), F.expr(f"shiftleft(1L, CAST(`{key}` & 63 AS int))")
+        words = stage(flags.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+        if is_small(words) and fits_in_memory(words):
+            marked = _join(rows.withColumn("_word", word), F.broadcast(words), ["_word"], "left", None)
+            return marked.withColumn(name, F.when(F.col("_bits").bitwiseAND(bit) != 0, True)).drop("_word", "_bits")
+    return lookup(rows, flags, [key], "left", hot=hot)
 
 
 class RepeatedLookup:

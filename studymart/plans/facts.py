@@ -1,7 +1,7 @@
 """The attempt fact: resolving each attempt's keys, and storing the result in full or in batches.
 
 Everything that depends only on the quiz is resolved first, among the smaller tables. The attempts
-themselves are then joined twice, by quiz and by student, and need no global sort.
+themselves are then joined by quiz and checked against the loaded students, and need no global sort.
 """
 
 from contextlib import ExitStack
@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from studymart.functions.dates import date_key
 from studymart.functions.measures import threshold_flag
 from studymart.operators.history import is_empty_version
-from studymart.operators.joins import chain_join, lookup, star_join, union_all
+from studymart.operators.joins import chain_join, flag_known, lookup, star_join, union_all
 from studymart.operators.keys import number_cached_rows, number_staged_rows, surrogate_keys
 from studymart.operators.screening import ACCEPTED, REJECTED, SKIPPED, Screening
-from studymart.operators.skew import Profile
+from studymart.operators.skew import Profile, tasks_for
 from studymart.plans import receipts
 from studymart.plans.options import DEFAULTS, LoadOptions
 from studymart.plans.quarantine import LoadCounts, quarantine, quarantine_name
 from studymart.plans.receipts import Delivery
 from studymart.plans.schema import FACT
-from studymart.session import in_parallel
+from studymart.session import dense_codec, in_parallel
 from studymart.sources.platform import QUIZ_ATTEMPT
 from studymart.sources.scratch import ScratchScope, observed, stage
 from studymart.sources.spec import Tables
@@ -46,7 +46,7 @@ LEFT_OUT = (SKIPPED_ATTEMPTS, quarantine_name(FACT.name))
 
 _LAST_KEY = "last_attempt_key"
 _MEASURES = ("score", "max_score", "time_spent_seconds", "attempt_number")
-_STAGED = ("student_id", "quiz_id", "instructor_id", "course_key", "_day", *_MEASURES)
+_STAGED = ("student_id", "quiz_id", "instructor_id", "course_key", *_MEASURES, "attempt_date", "recorded_at")
 
 
 def quiz_routes(sources: Tables, dimensions: Tables) -> DataFrame:
@@ -85,10 +85,10 @@ def screen_attempts(
     """Join each attempt to its route and its student, keeping one row per attempt."""
     profile = Delivery(attempts).profile if profile is None else profile
     on_route = F.expr("_day >= coalesce(_from, _day) AND (_until IS NULL OR _day < _until)")
-    dated = attempts.withColumn("_day", F.to_date("attempt_date"))
-    routed = lookup(dated, routes, ["quiz_id"], "left", on_route, profile.hot("quiz_id"))
-    students = dim_student.selectExpr("student_key AS student_id", "true AS _student_loaded")
-    rows = lookup(routed, students, ["student_id"], "left", hot=profile.hot("student_id"))
+    dated = _dated(attempts)
+    routed = lookup(dated, routes, ["quiz_id"], "left", on_route, profile.hot("quiz_id"), tasks_for(attempts))
+    students = dim_student.selectExpr("student_key AS student_id")
+    rows = flag_known(routed, students, "student_id", "_student_loaded", profile.hot("student_id"))
     return Screening(rows, skip=SKIP_RULES, reject=REJECT_RULES)
 
 
@@ -153,14 +153,14 @@ def append_facts(
         if micro_batch:
             cleanup.callback(screened.persist().unpersist)
         else:
-            screened = stage(screened, "status")
-        facts = as_facts(screened.filter(F.col("status") == ACCEPTED))
+            screened = stage(screened, "status", codec=dense_codec(draft.spark))
+        facts = as_facts(_dated(screened.filter(F.col("status") == ACCEPTED)))
         if sorted_keys:
             facts = surrogate_keys(facts, "attempt_key", ["date_key", *facts.columns], last_key + 1)
         else:
             facts = (number_cached_rows if micro_batch else number_staged_rows)(facts, "attempt_key", last_key + 1)
         facts, written = observed(facts, rows=F.count("*"))
-        left_out = screened.filter(F.col("status") != ACCEPTED).drop("fingerprint")
+        left_out = screened.filter(F.col("status") != ACCEPTED)
         skipped = left_out.filter(F.col("status") == SKIPPED).select(*QUIZ_ATTEMPT.names, "reason")
         writes = {
             ACCEPTED: partial(draft.append, FACT.name, facts),
@@ -175,13 +175,14 @@ def append_facts(
     return counts
 
 
+def _dated(attempts: DataFrame) -> DataFrame:
+    return attempts.withColumn("_day", F.to_date("attempt_date"))
+
+
 def _screened(draft: Draft, delivery: Delivery, routes: DataFrame) -> DataFrame:
     """Every attempt with its ``status``, and just the columns that are stored anywhere."""
     labelled = screen_attempts(delivery.attempts, routes, draft["dim_student"], delivery.profile).labelled()
-    # The fact does not keep the time of day, which is a good part of a row's bytes.
-    began = F.when(F.col("status") != ACCEPTED, F.col("attempt_date")).alias("attempt_date")
-    fingerprint = receipts.fingerprint().alias("fingerprint")
-    return labelled.select(*_STAGED, began, "recorded_at", fingerprint, "reason", "status")
+    return labelled.select(*_STAGED, "reason", "status")
 
 
 def with_course_version(warehouse: Tables) -> DataFrame:

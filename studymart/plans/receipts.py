@@ -98,10 +98,10 @@ def note_source_files(draft: Draft, source: DataFrame) -> None:
 
 
 def record(draft: Draft, delivery: Delivery, rows: DataFrame) -> None:
-    """Write any outstanding receipts of a delivery, given the ``recorded_at`` and ``fingerprint`` of its rows."""
+    """Write any outstanding receipts of a delivery, given its attempts in a form that is cheap to read."""
     if feed := delivery.unrecorded_feed:
         once = F.lit(1).cast("long")
-        receipts = rows.withColumns({"arrival_day": _arrival_day(), "copies": once, "taken": once})
+        receipts = _identified(rows).withColumns({"copies": once, "taken": once})
         _append(draft, feed, receipts, delivery.profile.count, delivery.profile.count)
 
 

@@ -34,6 +34,11 @@ STREAM_SETTINGS = {
 }
 
 
+def dense_codec(spark: SparkSession) -> str:
+    """The Parquet codec for tables with a row per attempt: the session's own choice, or else Zstandard."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. No result depends on these settings, so any other session works too."""
     builder = SparkSession.builder.appName("studymart").config(map={**SETTINGS, **(settings or {})})

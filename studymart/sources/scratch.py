@@ -81,7 +81,9 @@ def scratch_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, scratch_folder(spark, "store").path)
 
 
-def stage(rows: DataFrame, split_by: str | None = None, folder: OwnFolder | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame, split_by: str | None = None, folder: OwnFolder | None = None, codec: str | None = None
+) -> DataFrame:
     """Write rows as Parquet and read them back.
 
     The result is computed once, has a known size and can be read a column at a time. Rows that
@@ -89,7 +91,7 @@ def stage(rows: DataFrame, split_by: str | None = None, folder: OwnFolder | None
     """
     spark = rows.sparkSession
     path = (OwnFolder(spark, folder.path, "stage-") if folder else scratch_folder(spark, "stage")).path
-    rows.write.parquet(path, partitionBy=split_by)
+    rows.write.parquet(path, partitionBy=split_by, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 

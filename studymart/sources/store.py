@@ -16,6 +16,7 @@ from copy import deepcopy
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from studymart.session import dense_codec
 from studymart.sources.files import Folder, OwnFolder
 from studymart.sources.spec import TableSpec
 
@@ -133,7 +134,7 @@ class Draft(Snapshot):
         root = self.store.root.path
         folder = OwnFolder(self.spark, f"{root}/{name}/{BATCH_NO}={self.batch_no}", "write=")
         self._written.append(folder)
-        rows.write.parquet(folder.path, partitionBy=split_by)
+        rows.write.parquet(folder.path, partitionBy=split_by, compression=dense_codec(self.spark))
         return folder.path.removeprefix(f"{root}/")
 
     def publish(self) -> None:
