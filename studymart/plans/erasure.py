@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.functions.measures import sum_or_zero
-from studymart.operators.joins import lookup, union_all
+from studymart.operators.joins import flag_known, union_all
 from studymart.plans import receipts
 from studymart.plans.etl import require_constraints
 from studymart.plans.facts import LEFT_OUT
@@ -72,5 +72,5 @@ def _student_column(rows: DataFrame) -> str | None:
 def _without_leavers(rows: DataFrame, students: DataFrame) -> DataFrame:
     if (student := _student_column(rows)) is None:
         return rows
-    staying = students.selectExpr(f"student_id AS {student}", "true AS _stays").distinct()
-    return lookup(rows, staying, [student], "left").filter(f"_stays OR {student} IS NULL").drop("_stays")
+    staying = students.selectExpr(f"student_id AS {student}").distinct()
+    return flag_known(rows, staying, student, "_stays").filter(f"_stays OR {student} IS NULL").drop("_stays")
