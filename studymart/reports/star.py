@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.functions.dates import date_parts, day_of_key
-from studymart.functions.measures import rounded_ratio
+from studymart.functions.measures import rounded_ratio, sums
 from studymart.operators.joins import star_join
-from studymart.operators.skew import is_small
+from studymart.operators.skew import combine_in_tasks, is_small, tasks_by_count
 from studymart.plans.schema import DIMENSIONS, FACT
 from studymart.sources.scratch import stage
 from studymart.sources.spec import Tables
@@ -19,11 +19,16 @@ _KEYS = {spec.name: spec.key[0] for spec in DIMENSIONS}
 def fact_totals(warehouse: Tables, *by: str) -> DataFrame:
     """The ``ADDITIVE`` measures per combination of fact columns and calendar columns.
 
-    The calendar's columns follow from the date key, so the calendar is not joined.
+    The calendar's columns follow from the date key, so the calendar is not joined. Totals per student are
+    nearly as many as the facts, so they come in tasks of bounded size, with each student's rows in one.
     """
     fact = warehouse[FACT.name]
     if set(by) - set(FACT.names):
         fact = fact.withColumn("full_date", day_of_key("date_key")).select("*", *date_parts("full_date"))
+    if "student_key" in by and not is_small(fact):
+        rows = stage(fact.selectExpr(*by, "1 AS attempts", "pass_flag AS passed", "score AS score_sum"))
+        tasks = tasks_by_count(rows)
+        return combine_in_tasks(rows, ["student_key"], lambda part: part.groupBy(*by).agg(*sums(*ADDITIVE)), tasks)
     return fact.groupBy(*by).agg(
         F.count("*").alias("attempts"), F.sum("pass_flag").alias("passed"), F.sum("score").alias("score_sum")
     )
