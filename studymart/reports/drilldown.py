@@ -1,6 +1,6 @@
 """Further slices of the fact, with exact counts of distinct students."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studymart.functions.measures import percent, precise_ratio, sum_or_zero, sums
@@ -14,19 +14,29 @@ TREND_DAYS = 7
 
 
 def calendar_rollup(warehouse: Tables) -> DataFrame:
-    """Attempts, students, pass rate and mean score by month, quarter, year and overall."""
-    measures = [
-        sum_or_zero("attempts").alias("attempts"),
-        F.count_distinct("student_key").alias("students"),
-        *sums("passed", "score_sum"),
-    ]
+    """Attempts, students, pass rate and mean score by month, quarter, year and overall.
+
+    A student counts towards a period in their first active month of it. These counts add up, so only one
+    row per month is rolled up.
+    """
     levels = ["year", "quarter", "month"]
+    periods = {"month": levels, "quarter": levels[:2], "year": levels[:1], "all": []}
+    timeline = Window.partitionBy("student_key").orderBy(*levels)
+
+    def opens(grain: str) -> Column:
+        period = F.struct("student_key", *periods[grain])
+        return F.col("student_key").isNotNull() & ~period.eqNullSafe(F.lag(period).over(timeline))
+
+    firsts = {f"new_in_{grain}": opens(grain).cast("int") for grain in periods}
+    totals = fact_totals(warehouse, *levels, "student_key").withColumns(firsts)
+    months = totals.groupBy(*levels).agg(*sums(*ADDITIVE, *firsts))
+    measures = [*(sum_or_zero(name).alias(name) for name in ("attempts", *firsts)), *sums("passed", "score_sum")]
     grain = F.expr(f"CASE {TOTAL_MASK} WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'all' END")
-    return rollup_totals(fact_totals(warehouse, *levels, "student_key"), levels, measures).select(
+    return rollup_totals(months, levels, measures).select(
         grain.alias("grain"),
         *levels,
         "attempts",
-        "students",
+        F.coalesce(*(F.when(grain == name, F.col(f"new_in_{name}")) for name in periods)).alias("students"),
         percent("passed", "attempts").alias("pass_rate_pct"),
         avg_score(),
     )
