@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from studymart.functions.dates import month_label
 from studymart.functions.measures import sums, threshold_flag
 from studymart.operators.filters import complete
+from studymart.operators.skew import combine_in_tasks, tasks_by_count
 from studymart.plans.dimensions import load_calendar
 from studymart.plans.facts import append_facts
 from studymart.plans.links import with_course
@@ -73,8 +74,9 @@ def merge_summary_batch(store: TableStore, batch_no: int, attempts: DataFrame, s
     """
 
     def merge(draft: Draft) -> None:
-        summary, month = _combined(_as_figures(attempts, sources, batch_no)), month_label("attempt_day")
         with scratch_folder(store.spark, "summary") as scratch:
+            figures = stage(_as_figures(attempts, sources, batch_no), folder=scratch)
+            summary, month = _combined(figures), month_label("attempt_day")
             if DAILY_SUMMARY in draft:
                 summary, seen = observed(summary, months=F.collect_set(month))
                 arrived = stage(summary, folder=scratch)
@@ -98,6 +100,10 @@ def _as_figures(attempts: DataFrame, sources: Tables, batch_no: int) -> DataFram
 
 
 def _combined(figures: DataFrame) -> DataFrame:
+    return combine_in_tasks(figures, ["course_id", "attempt_day"], _per_course_and_day, tasks_by_count(figures))
+
+
+def _per_course_and_day(figures: DataFrame) -> DataFrame:
     return figures.groupBy("course_id", "attempt_day").agg(
         *sums("attempts", "passed", "score_sum"),
         F.max("best_score").alias("best_score"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from studymart.operators.filters import complete
 from studymart.operators.joins import chain_join, lookup
+from studymart.operators.skew import tasks_for
 from studymart.sources.spec import Tables
 
 
@@ -20,4 +21,4 @@ def quiz_courses(sources: Tables, *course_columns: str) -> DataFrame:
 
 def with_course(attempts: DataFrame, sources: Tables, *course_columns: str) -> DataFrame:
     """The attempts at a quiz in ``quiz_courses``, with its columns."""
-    return lookup(attempts, quiz_courses(sources, *course_columns), ["quiz_id"])
+    return lookup(attempts, quiz_courses(sources, *course_columns), ["quiz_id"], tasks=tasks_for(attempts))
