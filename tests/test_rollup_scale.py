@@ -1,12 +1,14 @@
 from pyspark.sql import functions as F
 
+from studymart.operators import skew
 from studymart.plans.schema import FACT
 from studymart.reports.drilldown import calendar_rollup
 from tests.support import ScanLog, bag
 from tests.test_student_totals_scale import FACTS, facts_with_a_hot_student
 
 
-def test_students_are_counted_at_every_level_from_one_shuffle(spark, nothing_is_small):
+def test_students_are_counted_at_every_level_from_one_shuffle(monkeypatch, spark, nothing_is_small):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200, raising=False)
     fact = facts_with_a_hot_student(spark)
     report, log = calendar_rollup({FACT.name: fact}), ScanLog(spark)
     found = bag(report.select("year", "quarter", "month", "attempts", "students"))
