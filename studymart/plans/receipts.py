@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from studymart.functions.measures import sum_or_zero
 from studymart.operators.joins import union_all
 from studymart.operators.skew import Profile, partitions_for
+from studymart.session import dense_codec
 from studymart.sources.files import listed_files
 from studymart.sources.platform import QUIZ_ATTEMPT
 from studymart.sources.scratch import stage
@@ -100,9 +101,7 @@ def note_source_files(draft: Draft, source: DataFrame) -> None:
 def record(draft: Draft, delivery: Delivery, rows: DataFrame) -> None:
     """Write any outstanding receipts of a delivery, given its attempts in a form that is cheap to read."""
     if feed := delivery.unrecorded_feed:
-        once = F.lit(1).cast("long")
-        receipts = _identified(rows).withColumns({"copies": once, "taken": once})
-        _append(draft, feed, receipts, delivery.profile.count, delivery.profile.count)
+        _append(draft, feed, _each_taken(_identified(rows)), delivery.profile.count, delivery.profile.count)
 
 
 def carry_over(warehouse: Snapshot, draft: Draft) -> None:
@@ -136,6 +135,15 @@ def _identified(attempts: DataFrame) -> DataFrame:
     return attempts.withColumns({"arrival_day": _arrival_day(), "fingerprint": fingerprint()})
 
 
+def _each_taken(attempts: DataFrame) -> DataFrame:
+    once = F.lit(1).cast("long")
+    return attempts.withColumns({"copies": once, "taken": once})
+
+
+def _arrival_days(rows: DataFrame) -> list[int]:
+    return [row[0] for row in rows.select(F.unix_date("arrival_day")).distinct().collect()]
+
+
 def _on_days(rows: DataFrame, days: Collection[int]) -> DataFrame:
     listed = ", ".join(f"date_from_unix_date({day})" for day in days)
     return rows.filter(f"arrival_day IN ({listed})" if days else "false")
@@ -160,16 +168,19 @@ def _reconcile(draft: Draft, feed: str, attempts: DataFrame, restated_days: list
     """Compare attempts with the receipts of their days as multisets, record them, and stage those to take.
 
     The attempts add to what the feed has delivered, or with ``restated_days`` are all it has for these days.
+    A day without receipts has nothing to compare, so its attempts are taken without a shuffle.
     """
     if draft.marks.setdefault(_ONLY_FEED, feed) != feed:
         draft.marks[_ONLY_FEED] = ""
     offered, days = _identified(attempts).withColumn("offered", F.lit(1)), restated_days
     if days is None:
-        days = [row[0] for row in offered.select(F.unix_date("arrival_day")).distinct().collect()]
+        days = _arrival_days(offered)
+    earlier = _on_days(_receipts(draft), days)
+    known_days = _arrival_days(earlier)
     delivered = sum_or_zero(F.when(F.col("feed") == feed, F.col("copies")))
     copies = sum_or_zero("offered") - (0 if restated_days is None else delivered)
     compared = (
-        union_all([offered, _on_days(_receipts(draft), days)])
+        union_all([_on_days(offered, known_days), earlier])
         .groupBy(_IDENTITY)
         .agg(
             *(F.max(name).alias(name) for name in QUIZ_ATTEMPT.names if name not in _IDENTITY),
@@ -178,7 +189,8 @@ def _reconcile(draft: Draft, feed: str, attempts: DataFrame, restated_days: list
         )
         .withColumnsRenamed({"new_copies": "copies", "to_take": "taken"})
     )
-    changes = stage(compared.filter("copies != 0"))
+    fresh = _each_taken(_on_days(offered, sorted(set(days) - set(known_days)))).select(compared.columns)
+    changes = stage(compared.filter("copies != 0").union(fresh), codec=dense_codec(draft.spark))
     figures = [sum_or_zero("copies"), sum_or_zero("taken"), F.max("taken"), sum_or_zero(F.least("copies", F.lit(0)))]
     new_copies, taken, most_taken, vanished = changes.agg(*figures).first()
     if vanished:
