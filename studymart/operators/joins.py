@@ -68,6 +68,15 @@ def flag_known(rows: DataFrame, known: DataFrame, key: str, name: str, hot: HotK
     return lookup(rows, flags, [key], "left", hot=hot)
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, where: Column | None = None) -> DataFrame:
+    """A left ``lookup`` in which few rows find their key, and only those are shuffled. ``rows`` may be read twice."""
+    if is_small(table) and fits_in_memory(table):
+        return _join(rows, F.broadcast(table), [key], "left", where)
+    flagged = flag_known(rows, stage(table.select(key).distinct()), key, "_in_table")
+    found = lookup(flagged.filter("_in_table"), table, [key], "left", where)
+    return union_all([found, flagged.filter("_in_table IS NULL")]).drop("_in_table")
+
+
 class RepeatedLookup:
     """``lookup`` for rows that meet a new table in every iteration. Use it as a context manager.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from studymart.functions.dates import day_of_key
 from studymart.functions.measures import sum_or_zero
 from studymart.operators.history import holds
-from studymart.operators.joins import lookup, union_all
+from studymart.operators.joins import flag_known, lookup, sparse_lookup, union_all
 from studymart.operators.keys import fill_missing_keys
 from studymart.operators.screening import REJECTED
 from studymart.plans import courses
@@ -64,17 +64,32 @@ def insert_late_extract(store: TableStore, sources: Tables, late_rows: DataFrame
 
 
 def restated_facts(before: Tables, after: Tables) -> DataFrame:
-    """Each course version with its ``facts``, and how many of them were absent before or described differently."""
-    earlier = before[FACT.name].selectExpr("attempt_key", "course_key AS old_key")
-    moves = after[FACT.name].select("attempt_key", "course_key").join(earlier, "attempt_key", "left")
+    """Each course version with its ``facts``, and how many were absent or described differently before a repair."""
     old = before[DIM_COURSE.name].select(F.col("course_key").alias("old_key"), F.struct(*courses.TRACKED).alias("old"))
-    moves = lookup(stage(moves.groupBy("course_key", "old_key").count()), old, ["old_key"], "left")
+    moves = lookup(stage(_fact_moves(before, after).groupBy("course_key", "old_key").count()), old, ["old_key"], "left")
     restated = F.when(~F.struct(*courses.TRACKED).eqNullSafe(F.col("old")), F.col("count"))
     versions = after[DIM_COURSE.name].join(moves, "course_key", "left").groupBy(DIM_COURSE.names)
     counts = sum_or_zero("count").alias("facts"), sum_or_zero(restated).alias("facts_restated")
     return versions.agg(*counts).drop("course_key")
 
 
+def _fact_moves(before: Tables, after: Tables) -> DataFrame:
+    """Each fact's ``course_key`` after a repair, and its ``old_key``, which is null if the fact is new.
+
+    Facts move only within a course that lost a version, so only those of such courses are paired up.
+    Any other is where it was, or is new and has a key above all earlier ones.
+    """
+    old, new = (tables[DIM_COURSE.name].select("course_key", "course_id") for tables in (before, after))
+    reworked = old.join(new, "course_key", "left_anti").select("course_id")
+    movable = stage(old.union(new).join(reworked, "course_id", "left_semi").select("course_key").distinct())
+    earlier, later = (flag_known(tables[FACT.name], movable, "course_key", "_movable") for tables in (before, after))
+    earlier = earlier.filter("_movable").selectExpr("attempt_key", "course_key AS old_key")
+    paired = later.filter("_movable").join(earlier, "attempt_key", "left").select("course_key", "old_key")
+    last_key = before[FACT.name].agg(F.max("attempt_key")).first()[0] or 0
+    same_key = F.when(F.col("attempt_key") <= last_key, F.col("course_key"))
+    return paired.union(later.filter("_movable IS NULL").select("course_key", same_key))
+
+
 def _exchange_versions(draft: Draft, changes: DataFrame) -> None:
     """Retire the versions in ``changes`` that have a key, add those that have none, and repoint all attempts."""
     retired, added = changes.dropna(subset="course_key"), changes.filter("course_key IS NULL")
@@ -86,7 +101,7 @@ def _exchange_versions(draft: Draft, changes: DataFrame) -> None:
     moves = stage(retired.select("course_key", "course_id").join(successors, "course_id").drop("course_id"))
 
     def repoint(name: str, day: Column) -> None:
-        moved = lookup(draft[name], moves, ["course_key"], "left", where=holds(day))
+        moved = sparse_lookup(draft[name], moves, "course_key", where=holds(day))
         moved = moved.withColumn("course_key", F.coalesce("new_key", "course_key"))
         draft.replace(name, moved.select(draft[name].columns))
 
