@@ -3,12 +3,12 @@
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from studymart.sources.files import footer_totals, plan_inputs
-from studymart.sources.scratch import stage
+from studymart.sources.scratch import observed, stage
 
 # A key outside the busiest thousand holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -154,33 +154,37 @@ class Profile:
     def __init__(self, rows: DataFrame, /, columns: Sequence[str], **aggregates: Column):
         self._rows, self._columns, self._aggregates = rows, list(columns), aggregates
 
+    def take_during(self, write: Callable[[DataFrame], None]) -> None:
+        """Measure the rows while ``write`` stores all of them, which saves the scan."""
+        rows, seen = observed(self._sampled(), **self._measures())
+        write(rows.drop("_sampled"))
+        self._figures = seen.get
+
     @cached_property
-    def _groups(self) -> list[Row]:
-        """First the group of all rows, if there are any. Sampled rows also count in one group per column and value."""
-        whole = F.lit([-1])
-        sampled = F.when(F.rand(0) < _sample_fraction(self._rows), F.lit([-1, *range(len(self._columns))]))
-        value = F.coalesce(*(F.when(F.col("_column") == n, F.xxhash64(name)) for n, name in enumerate(self._columns)))
-        figures = [aggregate.alias(name) for name, aggregate in self._aggregates.items()]
-        return (
-            self._rows.withColumn("_column", F.explode(sampled.otherwise(whole)))
-            .groupBy("_column", value.alias("_value"))
-            .agg(F.count("*").alias("_rows"), *figures)
-            .orderBy(F.desc("_rows"), "_column")
-            .take(MAX_HOT_KEYS * len(self._columns) + 1)
-        )
+    def _figures(self) -> dict:
+        return self._sampled().agg(*(value.alias(name) for name, value in self._measures().items())).first().asDict()
+
+    def _sampled(self) -> DataFrame:
+        return self._rows.withColumn("_sampled", F.rand(0) < _sample_fraction(self._rows))
+
+    def _measures(self) -> dict[str, Column]:
+        busiest = {
+            f"_busiest_{name}": F.expr(f"approx_top_k(if(_sampled, xxhash64(`{name}`), NULL), {MAX_HOT_KEYS + 1})")
+            for name in self._columns
+        }
+        return {"_rows": F.count("*"), **busiest, **self._aggregates}
 
     @property
     def count(self) -> int:
-        return self["_rows"] or 0
+        return self["_rows"]
 
     def __getitem__(self, aggregate: str):
-        """The value of an aggregate, or None if there are no rows."""
-        return self._groups[0][aggregate] if self._groups else None
+        """The value of an aggregate over all rows."""
+        return self._figures[aggregate]
 
     def hot_fingerprints(self, column: str) -> list[int]:
         fair_share = self.count * _sample_fraction(self._rows) / partitions_for(self._rows)
-        own = (group for group in self._groups if group["_column"] == self._columns.index(column))
-        return [group["_value"] for group in own if group["_rows"] > fair_share / 2]
+        return [value for value, count in self[f"_busiest_{column}"] if value is not None and count > fair_share / 2]
 
     def hot(self, column: str) -> HotKeys:
         return _ProfiledKeys(self._rows, column, self)

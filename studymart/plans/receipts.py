@@ -40,10 +40,9 @@ class UnbalancedLoad(Exception):
 
 @dataclass(frozen=True)
 class Delivery:
-    """Attempts to load. If ``unrecorded_feed`` is set, all are new and the load still has to ``record`` them."""
+    """Attempts to load."""
 
     attempts: DataFrame
-    unrecorded_feed: str | None = None
 
     @cached_property
     def profile(self) -> Profile:
@@ -71,10 +70,13 @@ def start_over(draft: Draft, source: DataFrame) -> Delivery:
 
 
 def admit(draft: Draft, feed: str, attempts: DataFrame) -> Delivery:
-    """Of a feed's further attempts, those that no other feed has brought already."""
-    if draft.marks.setdefault(_ONLY_FEED, feed) == feed:
-        return Delivery(attempts, feed)
-    return Delivery(_reconcile(draft, feed, attempts))
+    """Record a feed's further attempts, and return those that no other feed has brought already."""
+    if draft.marks.setdefault(_ONLY_FEED, feed) != feed:
+        return Delivery(_reconcile(draft, feed, attempts))
+    delivery = Delivery(attempts)
+    delivery.profile.take_during(lambda rows: _record(draft, feed, _each_taken(_identified(rows))))
+    _count(draft, feed, delivery.profile.count, delivery.profile.count)
+    return delivery
 
 
 def admit_source(draft: Draft, source: DataFrame) -> DataFrame:
@@ -98,12 +100,6 @@ def note_source_files(draft: Draft, source: DataFrame) -> None:
         draft.replace(_SOURCE_FILES, files)
 
 
-def record(draft: Draft, delivery: Delivery, rows: DataFrame) -> None:
-    """Write any outstanding receipts of a delivery, given its attempts in a form that is cheap to read."""
-    if feed := delivery.unrecorded_feed:
-        _append(draft, feed, _each_taken(_identified(rows)), delivery.profile.count, delivery.profile.count)
-
-
 def carry_over(warehouse: Snapshot, draft: Draft) -> None:
     """Copy the receipts to another location, where a stream that delivers its rows once more is a new feed."""
     if RECEIPTS in warehouse:
@@ -195,7 +191,8 @@ def _reconcile(draft: Draft, feed: str, attempts: DataFrame, restated_days: list
     new_copies, taken, most_taken, vanished = changes.agg(*figures).first()
     if vanished:
         raise UnbalancedLoad(f"{-vanished} attempts have left the source or changed there; run a full load")
-    _append(draft, feed, changes, new_copies, taken)
+    _record(draft, feed, changes)
+    _count(draft, feed, new_copies, taken)
 
     # A flood of copies is counted out in blocks, so that many tasks share it.
     blocks = changes.filter("taken > 0").selectExpr("*", f"explode(sequence(1, taken, {_COPIES_PER_ROW})) AS first")
@@ -205,9 +202,12 @@ def _reconcile(draft: Draft, feed: str, attempts: DataFrame, restated_days: list
     return rows.select(QUIZ_ATTEMPT.names)
 
 
-def _append(draft: Draft, feed: str, rows: DataFrame, copies: int, taken: int) -> None:
+def _record(draft: Draft, feed: str, rows: DataFrame) -> None:
     receipts = rows.select(*_IDENTITY, F.lit(feed).alias("feed"), "copies", "taken")
     draft.append(RECEIPTS, receipts.sortWithinPartitions("arrival_day"))
+
+
+def _count(draft: Draft, feed: str, copies: int, taken: int) -> None:
     in_source = copies if feed == SOURCE_FEED else 0
     draft.marks[_IN_SOURCE] = draft.marks.get(_IN_SOURCE, 0) + in_source
     draft.marks[_AHEAD] = draft.marks.get(_AHEAD, 0) + taken - in_source
