@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.operators.filters import filter_not_like
-from studymart.operators.joins import union_all
+from studymart.operators.joins import union_all, word_and_bit
 from studymart.operators.screening import constraint_rules, size_of
 from studymart.sources.spec import ColumnSpec, Tables, TableSpec
 
@@ -64,14 +64,26 @@ def audit_tables(tables: Tables, specs: Collection[TableSpec]) -> DataFrame:
 
 
 def _audit_links(rows: DataFrame, links: Sequence[ColumnSpec], parents: Tables) -> DataFrame:
-    """Check all of a table's foreign keys in one scan, as pairs of the link's number and the key."""
+    """Check all of a table's foreign keys in one scan, as pairs of the link's number and the key.
+
+    That scan is made right away. If it finds broken links, a second one counts their rows.
+    """
     used = rows.select(F.posexplode(F.array(*(link.name for link in links))).alias("link", "key"))
     known = union_all(
         parents[link.parent].selectExpr(f"{number} AS link", f"`{link.name}` AS key")
         for number, link in enumerate(links)
     )
     rule = F.get(F.lit([f"unknown_{link.name}" for link in links]), "link").alias("rule")
-    return check_foreign_key(used, known, ["link", "key"]).select(rule, "row_count")
+    broken = used.filter(F.col("link").isin(_broken_links(used, known)))
+    return check_foreign_key(broken, known, ["link", "key"]).select(rule, "row_count")
+
+
+def _broken_links(used: DataFrame, known: DataFrame) -> list[int]:
+    """The links that use a key which is not known. Tasks send their keys as bits, 64 to a row."""
+    word, bit = word_and_bit("key")
+    marks = union_all([used.withColumn("used", bit), known.withColumn("known", bit)])
+    words = marks.groupBy("link", word).agg(F.expr("bit_or(used) & ~coalesce(bit_or(known), 0L) AS unknown"))
+    return [row.link for row in words.filter("unknown != 0").select("link").distinct().collect()]
 
 
 def _audit_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -51,6 +51,11 @@ def lookup(
     return _join(rows, table, keys, how, where).drop(_SALT)
 
 
+def word_and_bit(key: str) -> tuple[Column, Column]:
+    """An integer key's place in a bitmap: the number of its 64-bit word, and its bit in that word."""
+    return F.shiftright(F.col(key).cast("long"), 6), F.expr(f"shiftleft(1L, CAST(`{key}` & 63 AS int))")
+
+
 def flag_known(rows: DataFrame, known: DataFrame, key: str, name: str, hot: HotKeys | None = None) -> DataFrame:
     """Add the column ``name``: true where the key is among the distinct keys of ``known``, else null.
 
@@ -60,7 +65,7 @@ def flag_known(rows: DataFrame, known: DataFrame, key: str, name: str, hot: HotK
     flags = known.select(key, F.lit(True).alias(name))
     are_integers = all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, known))
     if are_integers and not is_small(flags):
-        word, bit = F.shiftright(F.col(key).cast("long"), 6), F.expr(f"shiftleft(1L, CAST(`{key}` & 63 AS int))")
+        word, bit = word_and_bit(key)
         words = stage(flags.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
         if is_small(words) and fits_in_memory(words):
             marked = _join(rows.withColumn("_word", word), F.broadcast(words), ["_word"], "left", None)
