@@ -152,11 +152,11 @@ def chain_join(rows: DataFrame, hops: Sequence[tuple[DataFrame, str]], how: str
     return lookup(rows, chain_join(table, further, how) if further else table, [key], how)
 
 
-def star_join(fact: DataFrame, dimensions: Iterable[tuple[DataFrame, str]]) -> DataFrame:
+def star_join(fact: DataFrame, dimensions: Iterable[tuple[DataFrame, str]], tasks: int = 0) -> DataFrame:
     """Add the columns of each dimension, given with its key. Rows without a match are left out."""
     rows = fact
     for dimension, key in dimensions:
-        rows = lookup(rows, dimension, [key], hot=HotKeys(fact, [key]))
+        rows = lookup(rows, dimension, [key], hot=HotKeys(fact, [key]), tasks=tasks)
     return rows
 
 

@@ -16,7 +16,7 @@ from studymart.operators.history import is_empty_version
 from studymart.operators.joins import chain_join, flag_known, lookup, star_join, union_all
 from studymart.operators.keys import number_cached_rows, number_staged_rows, surrogate_keys
 from studymart.operators.screening import ACCEPTED, REJECTED, SKIPPED, Screening
-from studymart.operators.skew import Profile, tasks_for
+from studymart.operators.skew import Profile, is_small, tasks_by_count, tasks_for
 from studymart.plans import receipts
 from studymart.plans.options import DEFAULTS, LoadOptions
 from studymart.plans.quarantine import LoadCounts, quarantine, quarantine_name
@@ -194,4 +194,7 @@ def with_course_version(warehouse: Tables) -> DataFrame:
     """The fact with the ``course_id`` and ``version_no`` that each course key stands for."""
     fact = warehouse[FACT.name]
     versions = warehouse["dim_course"].select("course_key", "course_id", "version_no")
-    return star_join(fact, [(versions, "course_key")])
+    if not is_small(versions):
+        # Without the dimension's texts, these three columns may well be small enough to broadcast.
+        versions = stage(versions, codec=dense_codec(fact.sparkSession))
+    return star_join(fact, [(versions, "course_key")], tasks_by_count(fact))
