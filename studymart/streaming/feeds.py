@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from studymart.session import dense_codec
 from studymart.sources.scratch import scratch_folder
 from studymart.sources.spec import TableSpec
 
@@ -55,6 +56,6 @@ def replay(job: Callable[..., DataStreamWriter], feeds: Sequence[Feed], stops: S
             streams = []
             for feed in feeds:
                 folder = f"{landing.path}/{feed.spec.name}"
-                feed.arrived(since, before).write.parquet(folder, mode="append")
+                feed.arrived(since, before).write.parquet(folder, mode="append", compression=dense_codec(spark))
                 streams.append(landing_stream(spark, feed.spec, folder))
             catch_up(job(*streams))
