@@ -63,16 +63,23 @@ def flag_known(rows: DataFrame, known: DataFrame, key: str, name: str, hot: HotK
     enough, ``rows`` is not shuffled. Otherwise this is an ordinary ``lookup``.
     """
     flags = known.select(key, F.lit(True).alias(name))
-    are_integers = all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, known))
-    if are_integers and not is_small(flags):
-        word, bit = word_and_bit(key)
-        words = stage(flags.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-        if is_small(words) and fits_in_memory(words):
-            marked = _join(rows.withColumn("_word", word), F.broadcast(words), ["_word"], "left", None)
-            return marked.withColumn(name, F.when(F.col("_bits").bitwiseAND(bit) != 0, True)).drop("_word", "_bits")
+    if not is_small(flags) and (flagged := flag_by_bitmap(rows, known, key, name)) is not None:
+        return flagged
     return lookup(rows, flags, [key], "left", hot=hot)
 
 
+def flag_by_bitmap(rows: DataFrame, known: DataFrame, key: str, name: str) -> DataFrame | None:
+    """``flag_known`` without a shuffle of ``rows``, or None if the keys do not fit a broadcast bitmap."""
+    if not all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, known)):
+        return None
+    word, bit = word_and_bit(key)
+    words = stage(known.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    if not (is_small(words) and fits_in_memory(words)):
+        return None
+    marked = _join(rows.withColumn("_word", word), F.broadcast(words), ["_word"], "left", None)
+    return marked.withColumn(name, F.when(F.col("_bits").bitwiseAND(bit) != 0, True)).drop("_word", "_bits")
+
+
 def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, where: Column | None = None) -> DataFrame:
     """A left ``lookup`` in which few rows find their key, and only those are shuffled. ``rows`` may be read twice."""
     if is_small(table) and fits_in_memory(table):

@@ -1,7 +1,7 @@
 """The attempt fact: resolving each attempt's keys, and storing the result in full or in batches.
 
 Everything that depends only on the quiz is resolved first, among the smaller tables. The attempts
-themselves are then joined by quiz and checked against the loaded students, and need no global sort.
+themselves are then checked against the loaded students and joined by quiz, and need no global sort.
 """
 
 from contextlib import ExitStack
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from studymart.functions.dates import date_key
 from studymart.functions.measures import threshold_flag
 from studymart.operators.history import is_empty_version
-from studymart.operators.joins import chain_join, flag_known, lookup, star_join, union_all
+from studymart.operators.joins import chain_join, flag_by_bitmap, flag_known, lookup, star_join, union_all
 from studymart.operators.keys import number_cached_rows, number_staged_rows, surrogate_keys
 from studymart.operators.screening import ACCEPTED, REJECTED, SKIPPED, Screening
 from studymart.operators.skew import Profile, is_small, tasks_by_count, tasks_for
@@ -29,7 +29,7 @@ from studymart.sources.spec import Tables
 from studymart.sources.store import Draft
 
 SKIP_RULES = {
-    "no_date": "attempt_date IS NULL",
+    "no_date": "_day IS NULL",
     "no_quiz": "_has_quiz IS NULL",
     "no_module": "_has_module IS NULL",
     "no_course": "_has_course IS NULL",
@@ -44,6 +44,15 @@ REJECT_RULES = {
 SKIPPED_ATTEMPTS = f"skipped_{FACT.name}"
 LEFT_OUT = (SKIPPED_ATTEMPTS, quarantine_name(FACT.name))
 
+# No rule applies to a sound attempt if all routes of its quiz are sound and the first of them has begun.
+_SOUND_ATTEMPT = """
+    _student_loaded AND score IS NOT NULL AND time_spent_seconds IS NOT NULL AND attempt_number IS NOT NULL
+"""
+_SOUND_ROUTE = """
+    _has_module AND _has_course AND _quiz_loaded AND _instructor_loaded AND max_score IS NOT NULL
+    AND _valid_from IS NOT NULL AND (_valid_to IS NULL OR datediff(_until, _valid_to) <= 1)
+"""
+
 _LAST_KEY = "last_attempt_key"
 _MEASURES = ("score", "max_score", "time_spent_seconds", "attempt_number")
 _TIMES = ("attempt_date", "recorded_at")
@@ -81,16 +90,42 @@ def quiz_routes(sources: Tables, dimensions: Tables) -> DataFrame:
 
 
 def screen_attempts(
-    attempts: DataFrame, routes: DataFrame, dim_student: DataFrame, profile: Profile | None = None
+    attempts: DataFrame, routes: DataFrame, dim_student: DataFrame, profile: Profile | None = None, light: bool = False
 ) -> Screening:
-    """Join each attempt to its route and its student, keeping one row per attempt."""
+    """Join each attempt to its student and its route, keeping one row per attempt.
+
+    With ``light``, attempts that are sure to be accepted leave their timestamps behind before the shuffle.
+    """
     profile = Delivery(attempts).profile if profile is None else profile
-    on_route = F.expr("_day >= coalesce(_from, _day) AND (_until IS NULL OR _day < _until)")
-    dated = _dated(attempts)
-    routed = lookup(dated, routes, ["quiz_id"], "left", on_route, profile.hot("quiz_id"), tasks_for(attempts))
+    rows = _with_student(attempts, dim_student, profile)
+    if light:
+        rows = _without_times(_mark_sure(rows, routes), F.col("_sure")).drop("_sure")
+    return _screen_on_routes(rows, routes, profile, tasks_for(attempts))
+
+
+def _with_student(attempts: DataFrame, dim_student: DataFrame, profile: Profile) -> DataFrame:
     students = dim_student.selectExpr("student_key AS student_id")
-    rows = flag_known(routed, students, "student_id", "_student_loaded", profile.hot("student_id"))
-    return Screening(rows, skip=SKIP_RULES, reject=REJECT_RULES)
+    return _dated(flag_known(attempts, students, "student_id", "_student_loaded", profile.hot("student_id")))
+
+
+def _screen_on_routes(rows: DataFrame, routes: DataFrame, profile: Profile, tasks: int) -> Screening:
+    on_route = F.expr("_day >= coalesce(_from, _day) AND (_until IS NULL OR _day < _until)")
+    routed = lookup(rows, routes, ["quiz_id"], "left", on_route, profile.hot("quiz_id"), tasks)
+    return Screening(routed, skip=SKIP_RULES, reject=REJECT_RULES)
+
+
+def _mark_sure(rows: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add ``_sure``: whether an attempt is known, without a shuffle, to pass every rule on any route of its quiz.
+
+    False decides nothing. All rows get it if the routes are small, or their quizzes do not fit a bitmap.
+    """
+    if not is_small(routes):
+        sound = routes.groupBy("quiz_id").agg(F.expr(f"every(({_SOUND_ROUTE}) IS TRUE) AS sound")).filter("sound")
+        if (flagged := flag_by_bitmap(rows, sound, "quiz_id", "_sound_quiz")) is not None:
+            latest_start = routes.filter("_from IS NULL").agg(F.max(F.unix_date("_valid_from"))).first()[0]
+            sure = F.col("_sound_quiz") & F.expr(_SOUND_ATTEMPT) & (F.unix_date("_day") >= F.lit(latest_start))
+            return flagged.withColumn("_sure", sure.eqNullSafe(True)).drop("_sound_quiz")
+    return rows.withColumn("_sure", F.lit(False))
 
 
 def as_facts(accepted: DataFrame) -> DataFrame:
@@ -186,8 +221,8 @@ def _without_times(attempts: DataFrame, becomes_fact: Column) -> DataFrame:
 
 def _screened(draft: Draft, delivery: Delivery, routes: DataFrame) -> DataFrame:
     """Every attempt with its ``status``, and just the columns that are stored anywhere."""
-    labelled = screen_attempts(delivery.attempts, routes, draft["dim_student"], delivery.profile).labelled()
-    return _without_times(labelled, F.col("status") == ACCEPTED).select(*_STAGED, "reason", "status")
+    screening = screen_attempts(delivery.attempts, routes, draft["dim_student"], delivery.profile, light=True)
+    return _without_times(screening.labelled(), F.col("status") == ACCEPTED).select(*_STAGED, "reason", "status")
 
 
 def with_course_version(warehouse: Tables) -> DataFrame:
