@@ -103,6 +103,14 @@ def screen_attempts(
     return _screen_on_routes(rows, routes, profile, tasks_for(attempts))
 
 
+def attempt_reasons(attempts: DataFrame, routes: DataFrame, dim_student: DataFrame) -> DataFrame:
+    """Each attempt with the ``reason`` why a load leaves it out, or null. Those sure to load are not shuffled."""
+    profile = Delivery(attempts).profile
+    rows = _mark_sure(_with_student(attempts, dim_student, profile), routes)
+    in_doubt = _screen_on_routes(rows.filter("NOT _sure"), routes, profile, tasks_for(attempts)).labelled()
+    return union_all([in_doubt, rows.filter("_sure")]).select(*attempts.columns, "reason")
+
+
 def _with_student(attempts: DataFrame, dim_student: DataFrame, profile: Profile) -> DataFrame:
     students = dim_student.selectExpr("student_key AS student_id")
     return _dated(flag_known(attempts, students, "student_id", "_student_loaded", profile.hot("student_id")))

@@ -7,7 +7,7 @@ from studymart.functions.measures import sum_or_zero
 from studymart.operators.history import match_current, timeline_audit
 from studymart.operators.joins import union_all
 from studymart.plans.courses import TRACKED, with_category
-from studymart.plans.facts import REJECT_RULES, SKIP_RULES, quiz_routes, screen_attempts
+from studymart.plans.facts import REJECT_RULES, SKIP_RULES, attempt_reasons, quiz_routes
 from studymart.plans.quarantine import quarantine_name
 from studymart.plans.schema import WAREHOUSE_TABLES
 from studymart.sources.spec import Tables
@@ -29,7 +29,7 @@ def audit_course_history(dim_course: DataFrame, sources: Tables) -> DataFrame:
 def reconcile_attempts(sources: Tables, dimensions: Tables) -> DataFrame:
     """Account for every source attempt: it loads, or the first reason why not. Unused outcomes show zeros."""
     attempts = sources["quiz_attempt"]
-    screened = screen_attempts(attempts, quiz_routes(sources, dimensions), dimensions["dim_student"]).labelled()
+    screened = attempt_reasons(attempts, quiz_routes(sources, dimensions), dimensions["dim_student"])
     every_outcome = F.explode(F.lit([*SKIP_RULES, *REJECT_RULES, LOADED])).alias("outcome")
     outcomes = attempts.sparkSession.range(1, numPartitions=1).select(every_outcome)
     return (

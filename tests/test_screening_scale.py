@@ -4,11 +4,13 @@ from datetime import date, datetime
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from studymart.plans import facts
+from studymart.quality.warehouse_checks import reconcile_attempts
 from studymart.sources.platform import QUIZ_ATTEMPT, Sources
 from studymart.sources.scratch import stage
-from tests.support import bag, frame, listed, setting, write_sources
+from tests.support import ScanLog, bag, frame, listed, setting, write_sources
 
 ONLY_BITMAPS_ARE_SMALL = "spark.sql.autoBroadcastJoinThreshold", "2k"
 START = date(2000, 1, 1)
@@ -65,3 +67,13 @@ def test_attempts_sure_to_load_are_shuffled_without_their_timestamps(spark, sour
     assert left_out[0] == left_out[1]
     timeless = light.filter("attempt_date IS NULL AND recorded_at IS NULL").groupBy("quiz_id").count()
     assert sorted(listed(timeless)) == [(1, len(USUAL) + 2), (4, 2), (11, 2)]
+
+
+def test_reconciling_shuffles_only_the_attempts_in_doubt(spark, sources, dimensions):
+    routes = facts.quiz_routes(sources, dimensions)
+    whole = facts.screen_attempts(sources["quiz_attempt"], routes, dimensions["dim_student"]).labelled()
+    expected = bag(whole.fillna("loaded", "reason").groupBy("reason").agg(F.count("*"), F.sum("score")))
+    log = ScanLog(spark)
+    with setting(spark, *ONLY_BITMAPS_ARE_SMALL):
+        assert bag(reconcile_attempts(sources, dimensions)) == expected
+    assert max(log.rows_shuffled()) < len(ATTEMPTS)
