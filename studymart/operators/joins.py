@@ -14,6 +14,10 @@ from studymart.sources.scratch import stage
 LOOKUP_TYPES = ("inner", "left", "left_semi", "left_anti")
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 SALTS_PER_PARTITION = 8
+# This many words hold up to 67 million keys, and take some tens of megabytes as a broadcast table.
+MAX_BITMAP_WORDS = 1 << 20
+# With fewer keys to a word, a bitmap saves little over a table of the keys, and is judged like one.
+MIN_KEYS_PER_WORD = 4
 
 _SALT = "_salt"
 _EXACT_TYPES = (IntegralType, DateType, TimestampNTZType)
@@ -72,14 +76,24 @@ def flag_by_bitmap(rows: DataFrame, known: DataFrame, key: str, name: str) -> Da
     """``flag_known`` without a shuffle of ``rows``, or None if the keys do not fit a broadcast bitmap."""
     if not all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, known)):
         return None
+    if rows.sparkSession._jconf.autoBroadcastJoinThreshold() < 0:
+        return None
     word, bit = word_and_bit(key)
     words = stage(known.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    if not (is_small(words) and fits_in_memory(words)):
+    if not _bitmap_fits(words):
         return None
     marked = _join(rows.withColumn("_word", word), F.broadcast(words), ["_word"], "left", None)
     return marked.withColumn(name, F.when(F.col("_bits").bitwiseAND(bit) != 0, True)).drop("_word", "_bits")
 
 
+def _bitmap_fits(words: DataFrame) -> bool:
+    """Whether to broadcast a bitmap: it is as small as any broadcast table, or well filled and of bounded size."""
+    if is_small(words) and fits_in_memory(words):
+        return True
+    count, keys = words.agg(F.count("*"), F.sum(F.bit_count("_bits"))).first()
+    return count <= MAX_BITMAP_WORDS and (keys or 0) >= MIN_KEYS_PER_WORD * count
+
+
 def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, where: Column | None = None) -> DataFrame:
     """A left ``lookup`` in which few rows find their key, and only those are shuffled. ``rows`` may be read twice."""
     if is_small(table) and fits_in_memory(table):
