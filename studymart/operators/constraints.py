@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.operators.filters import filter_not_like
-from studymart.operators.joins import union_all, word_and_bit
+from studymart.operators.joins import flag_by_bitmap, union_all, word_and_bit
 from studymart.operators.screening import constraint_rules, size_of
+from studymart.operators.skew import is_small
+from studymart.sources.scratch import ScratchScope
 from studymart.sources.spec import ColumnSpec, Tables, TableSpec
 
 
@@ -68,16 +70,31 @@ def _audit_links(rows: DataFrame, links: Sequence[ColumnSpec], parents: Tables)
 
     That scan is made right away. If it finds broken links, a second one counts their rows.
     """
-    used = rows.select(F.posexplode(F.array(*(link.name for link in links))).alias("link", "key"))
+    pairs = F.posexplode(F.array(*(link.name for link in links))).alias("link", "key")
     known = union_all(
         parents[link.parent].selectExpr(f"{number} AS link", f"`{link.name}` AS key")
         for number, link in enumerate(links)
     )
     rule = F.get(F.lit([f"unknown_{link.name}" for link in links]), "link").alias("rule")
-    broken = used.filter(F.col("link").isin(_broken_links(used, known)))
+    with ScratchScope():
+        in_doubt = _without_known_keys(rows, links, parents).select(pairs).dropna(subset="key")
+        broken = rows.select(pairs).filter(F.col("link").isin(_broken_links(in_doubt, known)))
     return check_foreign_key(broken, known, ["link", "key"]).select(rule, "row_count")
 
 
+def _without_known_keys(rows: DataFrame, links: Sequence[ColumnSpec], parents: Tables) -> DataFrame:
+    """Null the foreign keys that a broadcast bitmap of their parent holds.
+
+    Each task of a large table meets keys from all over a parent, so sending them would grow with both tables at once.
+    """
+    if is_small(rows):
+        return rows
+    for link in links:
+        if (flagged := flag_by_bitmap(rows, parents[link.parent], link.name, "_known")) is not None:
+            rows = flagged.withColumn(link.name, F.when(F.col("_known").isNull(), F.col(link.name))).drop("_known")
+    return rows
+
+
 def _broken_links(used: DataFrame, known: DataFrame) -> list[int]:
     """The links that use a key which is not known. Tasks send their keys as bits, 64 to a row."""
     word, bit = word_and_bit("key")

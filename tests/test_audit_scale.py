@@ -1,7 +1,11 @@
+import pytest
+
 from studymart.operators.constraints import audit_tables
-from tests.support import ScanLog, listed
+from tests.support import ScanLog, listed, scratch_folders, setting
 from tests.test_constraints import BOOK
 
+BOOKS_ARE_LARGE = "spark.sql.autoBroadcastJoinThreshold", "20k"
+
 
 def test_sound_links_are_audited_without_shuffling_each_key(spark):
     shelves = spark.range(-10_000, 10_000).toDF("shelf_id")
@@ -12,3 +16,24 @@ def test_sound_links_are_audited_without_shuffling_each_key(spark):
     for missing, count in [("shelf_id = -1", 1), ("shelf_id BETWEEN 64 AND 127", 64)]:
         tables = {"shelf": shelves.filter(f"NOT ({missing})"), "book": books}
         assert listed(audit_tables(tables, [BOOK])) == [("book", "unknown_shelf_id", count)]
+
+
+def test_tasks_do_not_each_send_the_keys_of_a_sound_link(spark):
+    shelves = spark.range(64_000).toDF("shelf_id")
+    columns = "id AS book_id", "id % 1000 * 64 AS shelf_id", "'a' AS title", "1 AS price"
+    books = spark.range(40_000, numPartitions=40).selectExpr(*columns)
+    log, before = ScanLog(spark), scratch_folders(spark)
+    with setting(spark, *BOOKS_ARE_LARGE):
+        assert listed(audit_tables({"shelf": shelves, "book": books}, [BOOK])) == []
+    assert max(log.rows_shuffled()) < 2000
+    assert scratch_folders(spark) == before
+
+
+@pytest.mark.parametrize("key", ["id", "xxhash64(id)"], ids=["dense", "scattered"])
+def test_broken_links_of_a_large_table_are_counted(spark, key):
+    numbers = spark.range(-10_000, 10_000)
+    books = numbers.selectExpr("id AS book_id", f"{key} AS shelf_id", "'a' AS title", "1 AS price")
+    with setting(spark, *BOOKS_ARE_LARGE):
+        for missing, count in [("id = -1", 1), ("id BETWEEN 64 AND 127", 64), ("true", 20_000)]:
+            tables = {"shelf": numbers.filter(f"NOT ({missing})").selectExpr(f"{key} AS shelf_id"), "book": books}
+            assert listed(audit_tables(tables, [BOOK])) == [("book", "unknown_shelf_id", count)]
